@@ -1,0 +1,22 @@
+"""The Spark session that the command line uses."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Forest training shuffles many small objects, which Java serialization handles slowly.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Recording the Python call site of every Column costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Results never depend on these settings, only speed does."""
+    builder = SparkSession.builder.appName("modelyard").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

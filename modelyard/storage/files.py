@@ -1,0 +1,45 @@
+"""Small bookkeeping files on any file system that Spark is configured to reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder seen through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The names in the folder, sorted and without hidden ones; none if it is absent."""
+        if not self._files.exists(self._path):
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def contains(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
+    def size_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all; an existing one is never replaced."""
+        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.contains(name) or not self._files.rename(draft, self._new_path(self._path, name)):
+            raise FileExistsError(f"Another writer has created {name} in {self._path.toString()}.")

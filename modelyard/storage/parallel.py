@@ -1,0 +1,18 @@
+"""Submitting independent Spark actions side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions concurrently, in the caller's job group, and return their results in order.
+
+    If one fails, its error is raised once all the others have ended.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
