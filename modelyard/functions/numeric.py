@@ -27,14 +27,5 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def nan_to_null(value: Column | str) -> Column:
-    return F.nanvl(as_column(value), F.lit(None))
-
-
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
-def is_noise(difference: Column, magnitude: Column) -> Column:
-    """Whether a non-negative difference is mere rounding error next to ``magnitude``."""
-    return difference <= F.abs(magnitude) * ROUNDING_NOISE
