@@ -28,6 +28,12 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("start_time"), F.asc("run_id")]
 
 
+def of_newest_run(value: Column) -> Column:
+    """An aggregate: ``value`` of the run that comes first in ``newest_first`` order."""
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - start_time")
+    return F.min_by(value, F.struct(F.col("start_time").isNull(), age, "run_id"))
+
+
 def last_entry(entries: Column | str, key: Column | str) -> Column:
     """The value last set for ``key`` in a list of parameters or tags; null if it never was."""
     return F.try_element_at(F.filter(entries, lambda entry: entry["key"] == key), F.lit(-1))["value"]

@@ -46,7 +46,7 @@ def forecast_with_fleet_network(
 ) -> DataFrame:
     """Save one network for all series as ``<output>/fleet_model`` and forecast the test rows.
 
-    The saved row also holds the validation loss of every round and the round that was kept.
+    The saved row also holds the validation loss of every iteration and the number of the one kept.
     """
     frame = materialize(split_frame)
     saved = Table(frame.sparkSession, f"{output}/fleet_model")

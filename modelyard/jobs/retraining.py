@@ -204,7 +204,7 @@ def _record_training(
     keys, was_retrained = cycle.keys, "outcome = 'retrained'"
     train_id, check_id = cycle.run_id("train"), cycle.run_id("check")
     trained, curve = outcomes.where("outcome <> 'rejected'"), metric_curve("val_loss", "val_losses")
-    sizes = {name: F.col(name) for name in ("train_rows", "test_rows", "best_round")}
+    sizes = {name: F.col(name) for name in ("train_rows", "test_rows", "best_iteration")}
     parents = describe_runs(
         trained.join(initial, keys),
         train_id,

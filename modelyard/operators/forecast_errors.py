@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.numeric import is_finite
 from modelyard.functions.times import hour_of
 from modelyard.operators.ordering import greatest_row
-from modelyard.operators.regression import error_totals, metrics_from_totals
+from modelyard.operators.regression import error_totals, merge_totals, metrics_from_totals
 from modelyard.operators.series import SeriesLayout
 
 # Two models whose RMSE differs by less than this are equally good.
@@ -46,19 +46,7 @@ def rolling_metrics(pairs: DataFrame, keys: Sequence[str], days: int = 7) -> Dat
     """For every ``target_day`` with pairs, the metrics over the ``days`` calendar days that end with it."""
     daily = error_totals(pairs, [*keys, F.col("hour_start").cast("date").alias("target_day")])
     trailing = Window.partitionBy(*keys).orderBy(F.unix_date("target_day")).rangeBetween(1 - days, 0)
-    summed = ("pairs", "squared_error", "absolute_error", "squared_deviation")
-    totals = daily.select(
-        *keys,
-        "target_day",
-        *[F.sum(name).over(trailing).alias(name) for name in summed],
-        F.min("lowest").over(trailing).alias("lowest"),
-        F.max("highest").over(trailing).alias("highest"),
-        F.expr("sum(mean * pairs)").over(trailing).alias("target_sum"),
-        F.expr("collect_list(struct(pairs, mean))").over(trailing).alias("days"),
-    )
-    # Deviation within the days plus that between them; a raw sum of squares would lose digits.
-    deviation = "aggregate(days, squared_deviation, (total, d) -> total + d.pairs * pow(d.mean - target_sum / pairs, 2))"
-    return metrics_from_totals(totals.withColumn("squared_deviation", F.expr(deviation)), [*keys, "target_day"])
+    return metrics_from_totals(merge_totals(daily, [*keys, "target_day"], trailing), [*keys, "target_day"])
 
 
 def compare_models(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

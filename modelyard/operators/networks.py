@@ -2,7 +2,7 @@
 
 Training draws the hidden layer at random and learns only the linear head, by boosting with
 ridge steps under squared loss. Both the steps and the validation loss depend on the rows only
-through their second moments. All rounds therefore cost one pass over the data, not one each.
+through their second moments. All iterations therefore cost one pass over the data, not one each.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,7 +24,7 @@ FITTED = pa.schema(
         "layers": pa.list_(pa.list_(pa.struct(dict.fromkeys(network.GATES, _WEIGHTS)))),
         "head": _WEIGHTS,
         "val_losses": _WEIGHTS,
-        "best_round": pa.int32(),
+        "best_iteration": pa.int32(),
     }
 )
 
@@ -34,12 +34,12 @@ STEP_PENALTY, PENALTY_ROWS, LAST_VALUE_PENALTY = 0.1, 300, 0.01
 
 
 class Training(NamedTuple):
-    """Training ends after ``patience`` rounds without a lower validation loss and keeps the best.
+    """Training ends after ``patience`` iterations without a lower validation loss and keeps the best.
 
     The latest ``validation_share`` of each series' training rows are used only for that loss.
     """
 
-    max_rounds: int = 50
+    max_iterations: int = 50
     patience: int = 10
     validation_share: float = 0.2
     random_units: int = 26
@@ -155,12 +155,12 @@ def _fit_head(layer: np.ndarray, moments: np.ndarray, level: float, training: Tr
     step = np.linalg.pinv(products + np.diag(penalty * variance), rcond=1e-12, hermitian=True)
 
     heads, losses, head = [], [], np.zeros(len(products))
-    for round_no in range(training.max_rounds):
+    for iteration in range(training.max_iterations):
         head = head + step @ (with_target - products @ head)
         residual = np.append(head, -1)
         heads.append(head)
         losses.append(max(float(residual @ validating @ residual), 0.0))
-        if round_no - np.argmin(losses) >= training.patience:
+        if iteration - np.argmin(losses) >= training.patience:
             break
     best = int(np.argmin(losses))
     heads[best][-1] += level

@@ -49,7 +49,7 @@ def with_preceding(
         .select(
             F.struct(*keys, "_slice").alias("_place"),
             F.count("*").over(earlier_slices).alias("_earlier"),
-            *[running.aggregate(name).over(earlier_slices).alias(f"_{name}") for name, running in columns.items()],
+            *[running.aggregate(name).over(earlier_slices).alias(f"_carried_{name}") for name, running in columns.items()],
         )
         .where("_earlier > 0")
     )
@@ -60,7 +60,7 @@ def with_preceding(
     return joined.select(
         *rows.columns,
         *[
-            running.combine(F.col(f"_{name}"), running.aggregate(running.value).over(earlier_rows)).alias(name)
+            running.combine(F.col(f"_carried_{name}"), running.aggregate(running.value).over(earlier_rows)).alias(name)
             for name, running in columns.items()
         ],
     )

@@ -47,11 +47,21 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.gap_report(read_readings(spark, data_dir), METERS)
 
 
+def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means of the hours that have readings."""
+    return resampling.hourly_means(read_readings(spark, data_dir), METERS)
+
+
 def resample_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means on a grid that shows the empty hours too."""
     return resampling.dense_hourly_means(read_readings(spark, data_dir), METERS)
 
 
+def supervised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete hour with all its means and those of the hour before, to forecast any measure."""
+    return supervised(resampling.filled_hourly_means(read_readings(spark, data_dir), METERS), METERS)
+
+
 def supervised_multistep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three lags and a horizon of two hours, with incomplete rows kept and marked."""
     hourly = resampling.filled_hourly_means(read_readings(spark, data_dir), METERS)

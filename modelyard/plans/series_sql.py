@@ -97,6 +97,10 @@ WITH {_GRID}
 SELECT meter_id, hour_start, coalesce(readings, 0) AS readings, {_each("m#")}
 FROM grid LEFT JOIN ({RESAMPLE_HOURLY}) USING (meter_id, hour_start)"""
 
+SUPERVISED_FRAME = f"""
+WITH {FRAME_STEPS}
+SELECT meter_id, hour_start, {FEATURES}, {_each("m# AS var#_now")} FROM frame JOIN hourly USING (meter_id, hour_start)"""
+
 SUPERVISED_MULTISTEP = f"""
 WITH {FRAME_STEPS}, {_GRID},
 shifted AS (

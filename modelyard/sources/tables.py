@@ -19,6 +19,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def without_columns(rows: DataFrame, excluded: Collection[str]) -> DataFrame:
     """All other columns, in order; the excluded ones are pruned from the scan.
 
@@ -39,3 +43,12 @@ def require_columns(rows: DataFrame, names: Iterable[str], usable: type | tuple[
     ]
     if problems:
         raise SchemaError("; ".join(problems))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits for the costly work that follows.
+
+    A large input already has enough of them and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

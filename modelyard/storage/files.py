@@ -13,6 +13,10 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute address, in the spelling of file systems outside Hadoop."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
     def names(self) -> list[str]:
         """The names in the folder, sorted and without hidden ones; none if it is absent."""
         if not self._files.exists(self._path):

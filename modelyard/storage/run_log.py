@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.functions.columns import stable_id
 from modelyard.functions.signatures import signature_of
@@ -16,6 +17,7 @@ from modelyard.storage.parallel import run_together
 from modelyard.storage.scratch import materialize
 from modelyard.storage.table import Table
 
+_LISTED = "run_id string, experiment_id string, run_name string, lifecycle_stage string, start_time timestamp_ntz"
 _POINTS = "array<struct<metric: string, step: bigint, metric_value: double>>"
 
 
@@ -86,6 +88,15 @@ class RunLog:
         """The rows of a table such as ``metrics`` that belong to recorded runs."""
         return self._recorded(self._table(name).read())
 
+    def listed_runs(self) -> DataFrame:
+        """The columns by which recorded runs are listed and numbered; no rows if there is none yet."""
+        if not self.runs.exists():
+            return self.spark.createDataFrame([], _LISTED).limit(0)
+        return self.runs.read().select(StructType.fromDDL(_LISTED).names)
+
+    def has_run(self, run_id: str) -> bool:
+        return not self.listed_runs().where(F.col("run_id") == run_id).isEmpty()
+
     def entries(self) -> DataFrame:
         """The parameters, tags and metrics of all recorded runs as one table, told apart by ``kind``."""
         text = ("key AS entry_key", "value AS text_value", "double(NULL) AS metric_value")

@@ -32,3 +32,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for several later uses."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_files(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet, so that later plans can prune it and know its size."""
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
