@@ -1,0 +1,279 @@
+"""The command line: ``python -m modelyard <command> --help``.
+
+An input path is either Parquet or a table that another command has written.
+"""
+
+import argparse
+import json
+import pkgutil
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from modelyard.jobs import classifiers, frames, ingest, retraining, scoring, tracking
+from modelyard.operators import registry
+from modelyard.operators.forests import Forest
+from modelyard.operators.labeled import LabeledLayout
+from modelyard.operators.regression import BASELINE, TOLERANCE, Scores
+from modelyard.operators.series import SeriesLayout
+from modelyard.plans.catalog import CLASSIFIER_EXPERIMENT, EXCLUDED_MEASURE, METERS, REQUEST_FEATURES, SPECIMENS
+from modelyard.session import build_session
+from modelyard.sources import schemas
+from modelyard.sources.folder_tree import list_files
+from modelyard.sources.records import records_table
+from modelyard.sources.run_store import RunStore
+from modelyard.sources.tables import without_columns
+from modelyard.storage.model_store import load_model
+from modelyard.storage.run_log import RunLog
+from modelyard.storage.table import Table
+from modelyard.streaming.aggregates import keep_hourly_means
+from modelyard.streaming.frames import keep_frame
+from modelyard.streaming.inbox import read_inbox
+from modelyard.streaming.retraining import forecast_and_retrain
+
+Handler = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Option = tuple[str, dict]
+
+READING_STREAMS = {"hourly-means": keep_hourly_means, "frame": keep_frame, "forecast": forecast_and_retrain}
+_COMMANDS: list[tuple[Handler, tuple[Option, ...]]] = []
+
+
+def option(flag: str, text: str, **settings) -> Option:
+    """A command's option; it is required unless it has a default."""
+    return flag, {"help": text, "required": "default" not in settings, **settings}
+
+
+def command(*options: Option) -> Callable[[Handler], Handler]:
+    """Make a function a command, named after it and described by its docstring."""
+
+    def register(handler: Handler) -> Handler:
+        _COMMANDS.append((handler, options))
+        return handler
+
+    return register
+
+
+OUTPUT = option("--output", "the folder that the job writes to")
+CYCLE = option("--cycle", "names this execution; repeat it to restart after a stop")
+MODELS = option("--models", "the table of logged models")
+VERSIONS = option("--versions", "the model registry")
+SERIES = (
+    option("--source", "the table of readings"),
+    option("--exclude", "columns to leave unread", nargs="*", default=[EXCLUDED_MEASURE]),
+    option("--time", "the time column", default="dt"),
+    option("--keys", "the columns that tell series apart; none for a single series", nargs="*", default=[]),
+    option("--row-id", "a column that orders readings with equal times", default=None),
+)
+LIMITS = (
+    option("--baseline", "RMSE, R-squared and MAE to hold a series to", nargs=3, type=float, default=BASELINE),
+    option("--tolerance", "by how much each may be missed", nargs=3, type=float, default=TOLERANCE),
+)
+STORE = (
+    option("--store", "the root of a run store, or a table of its files"),
+    option("--layout", "which of the two it is", choices=["folder", "table"], default="folder"),
+)
+
+
+@command(
+    option("--name", "a query of modelyard.plans, such as series.gap_report"),
+    option("--data-dir", "the folder of the standard tables"),
+    option("--output", "a table to replace with the result", default=None),
+)
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query."""
+    result = pkgutil.resolve_name(f"modelyard.plans.{args.name}")(spark, args.data_dir)
+    if args.output:
+        Table(spark, args.output).replace(result)
+        return _read(spark, args.output)
+    return result
+
+
+@command(
+    option("--url", "the JDBC address"),
+    option("--table", "the table to read"),
+    option("--exclude", "columns to leave unread", nargs="*", default=[EXCLUDED_MEASURE]),
+    option("--time", "the time column by which the read is divided", default="dt"),
+    option("--ranges", "the number of parallel reads", type=int, default=None),
+    option("--properties", "a JSON file of connection properties, such as user and password", type=Path, default=None),
+    OUTPUT,
+)
+def extract_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a database table to files."""
+    properties = json.loads(args.properties.read_text()) if args.properties else None
+    return ingest.extract_sql_table(
+        spark, args.url, args.table, args.output, args.exclude, args.time, args.ranges, properties
+    )
+
+
+@command(*SERIES, option("--arrival", "an arrival time column: merge only new readings", default=None), OUTPUT)
+def prepare_frame(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the supervised frame of a table of readings."""
+    readings, layout = _series(spark, args)
+    if args.arrival:
+        return frames.refresh_frame(readings, layout, args.output, args.arrival)
+    return frames.write_frame(readings, layout, args.output)
+
+
+@command(*SERIES, option("--strict", "fail on non-finite values", action="store_true", default=False))
+def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find the series that are unfit for training."""
+    return frames.audit_readings(*_series(spark, args), args.strict)
+
+
+@command(*SERIES, *LIMITS, OUTPUT, CYCLE)
+def train_forecasters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a forecaster per series, retrain those that fall short and record the runs."""
+    return retraining.train_and_retrain(
+        _read(spark, args.source),
+        args.output,
+        args.cycle,
+        exclude=args.exclude,
+        time=args.time,
+        keys=args.keys,
+        row_id=args.row_id,
+        baseline=Scores(*args.baseline),
+        tolerance=Scores(*args.tolerance),
+    )
+
+
+@command(*SERIES, option("--forecasts", "the log of issued forecasts"), *LIMITS, OUTPUT, CYCLE)
+def check_forecasters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Test the forecasts in service and refit the degraded series."""
+    readings, layout = _series(spark, args)
+    limits = {"baseline": Scores(*args.baseline), "tolerance": Scores(*args.tolerance)}
+    forecasts = _read(spark, args.forecasts)
+    return retraining.evaluate_and_retrain(readings, forecasts, layout, args.output, args.cycle, **limits)
+
+
+@command(
+    option("--table", "the labeled table"),
+    option("--features", "its feature columns", nargs="+", default=SPECIMENS.features),
+    option("--label", "its label column", default=SPECIMENS.label),
+    option("--row-id", "its unique id column", default=SPECIMENS.row_id),
+    option("--experiment", "the experiment, created if absent", default=CLASSIFIER_EXPERIMENT),
+    option("--trees", "the size of the forest", type=int, default=Forest().n_estimators),
+    option("--artifact-location", "where to save the model; by default in the output folder", default=None),
+    OUTPUT,
+    CYCLE,
+)
+def train_classifier(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train, evaluate and record a random forest as its experiment's next numbered run."""
+    rows, layout = _read(spark, args.table), LabeledLayout(tuple(args.features), args.row_id, args.label)
+    return classifiers.train_versioned(
+        rows, layout, args.output, args.cycle, args.experiment, Forest(args.trees), args.artifact_location
+    )
+
+
+@command(
+    option("--log", "the output folder of train-classifier"),
+    option("--model-uri", "runs:/<run_id>/model"),
+    option("--records", "a JSON array of records", type=json.loads),
+)
+def classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a saved classifier and predict the classes of a few records."""
+    return load_model(RunLog(spark, args.log), args.model_uri).classify(records_table(spark, args.records))
+
+
+@command(
+    option("--requests", "the table of scoring requests"),
+    MODELS,
+    option("--features", "what records call the features, in order", nargs="+", default=REQUEST_FEATURES),
+    OUTPUT,
+)
+def score_requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer scoring requests with the saved classifiers that they name."""
+    return scoring.score_requests(_read(spark, args.requests), _read(spark, args.models), args.features, args.output)
+
+
+@command(
+    option("--runs", "the table of runs"),
+    option("--experiments", "the table of experiments"),
+    option("--name", "list only the experiment with exactly this name", default=None),
+)
+def list_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List active runs, newest first."""
+    listed = tracking.list_experiment_runs(_read(spark, args.runs), _read(spark, args.experiments), args.name)
+    return listed.orderBy("experiment_name", "place")
+
+
+@command(VERSIONS, MODELS, option("--name", "the registered name"))
+def search_versions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List every version of a registered model."""
+    found = registry.search_versions(_read(spark, args.versions), _read(spark, args.models), args.name)
+    return found.orderBy("version_no", ascending=False)
+
+
+@command(VERSIONS, option("--requests", "the table of tracking requests"), OUTPUT)
+def apply_transitions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply pending stage transitions to the registry."""
+    return tracking.apply_transitions(_read(spark, args.versions), _read(spark, args.requests), args.output)
+
+
+@command(
+    VERSIONS,
+    option("--name", "the registered name"),
+    option("--version", "the version number", type=int),
+    option("--stage", "None, Staging, Production or Archived", default="Production"),
+    OUTPUT,
+)
+def promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move one version to a stage."""
+    return tracking.transition_version(_read(spark, args.versions), args.name, args.version, args.stage, args.output)
+
+
+@command(VERSIONS, option("--requests", "the table of tracking requests"), MODELS, OUTPUT)
+def register_versions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Register models as the next versions of their names."""
+    tables = [_read(spark, path) for path in (args.versions, args.requests, args.models)]
+    return tracking.register_versions(*tables, args.output)
+
+
+@command(*STORE)
+def list_artifacts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List a store's artifacts without opening any file."""
+    files = list_files(spark, args.store) if args.layout == "folder" else _read(spark, args.store)
+    return RunStore(files).artifacts()
+
+
+@command(*STORE, OUTPUT)
+def ingest_store(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn a folder-based run store into run-history tables."""
+    store = RunStore.from_folder(spark, args.store) if args.layout == "folder" else RunStore(_read(spark, args.store))
+    return ingest.ingest_store(store, args.output)
+
+
+@command(
+    option("--keep", "what to keep current", choices=READING_STREAMS),
+    option("--inbox", "the folder in which Parquet files of meter readings arrive"),
+    option("--files-per-batch", "at most this many files in a batch", type=int, default=None),
+    option("--interval", "run on, at this interval; by default stop when the inbox is drained", default=None),
+    OUTPUT,
+)
+def stream_readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep hourly means, frames or forecasts current as readings arrive."""
+    readings = read_inbox(spark, args.inbox, schemas.METER_READINGS, args.files_per_batch)
+    return READING_STREAMS[args.keep](readings, METERS, args.output, interval=args.interval)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command and print the first rows of its result."""
+    parser = argparse.ArgumentParser(prog="modelyard", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for handler, options in _COMMANDS:
+        usage = commands.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__)
+        usage.set_defaults(handler=handler)
+        for flag, settings in (*options, option("--show", "the number of rows to print", type=int, default=20)):
+            usage.add_argument(flag, **settings)
+    args = parser.parse_args(argv)
+    args.handler(SparkSession.getActiveSession() or build_session(), args).show(args.show, truncate=False)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
+def _series(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, SeriesLayout]:
+    readings = without_columns(_read(spark, args.source), args.exclude)
+    return readings, SeriesLayout.discover(readings, args.time, args.keys, args.row_id)

@@ -133,8 +133,8 @@ def _runs(dated: DataFrame, layout: SeriesLayout, head_rows: int) -> DataFrame:
         offset = TaskContext.get().partitionId() << 40
         for piece in _pieces(batches, piece_rows):
             borders = _series_borders(piece, keys)
-            for measure in measures:
-                start, stop, before, after = _missing_runs(piece[measure].to_numpy(zero_copy_only=False), borders)
+            for measure, values in zip(measures, piece.columns[-len(measures) :]):
+                start, stop, before, after = _missing_runs(values.to_numpy(zero_copy_only=False), borders)
                 last_row = np.maximum(stop - 1, 0)
                 columns = [
                     *[piece[name].take(last_row) for name in keys],
@@ -150,7 +150,9 @@ def _runs(dated: DataFrame, layout: SeriesLayout, head_rows: int) -> DataFrame:
                 yield pa.record_batch(columns, names=schema.names)
             offset += len(piece) + 1
 
-    in_order = dated.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # mapInArrow cannot take a column with a dot in its name, so the measures go by number.
+    numbered = dated.toDF(*keys, *order, *[f"_{number}" for number in range(len(measures))])
+    in_order = numbered.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     runs = in_order.mapInArrow(find_runs, schema).withColumn("lane", F.expr("IF(at_edge, -1, position)"))
     lane = Window.partitionBy(*keys, "measure", "lane").orderBy("position")
     return runs.withColumn("gap_no", F.count("before").over(lane))

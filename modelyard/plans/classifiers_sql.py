@@ -1,6 +1,6 @@
 """DuckDB statements of the classifier queries whose results are fixed."""
 
-LABELED_SCORES = """
+SCORE_STEPS = """
 labeled AS (
     SELECT * FROM class_scores JOIN specimens USING (specimen_id) WHERE label IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY score_id) = 1),
@@ -28,7 +28,7 @@ SELECT DISTINCT score_id, model_id, c.specimen_id, label, predicted,
 FROM class_scores c LEFT JOIN specimens s ON s.specimen_id = c.specimen_id"""
 
 CONFUSION_MATRIX = f"""
-WITH {LABELED_SCORES}
+WITH {SCORE_STEPS}
 SELECT a.model_id, a.context, a.class_id AS label, b.class_id AS predicted, count(score_id) AS pairs
 FROM classes a JOIN classes b USING (model_id, context)
 LEFT JOIN paired p
@@ -36,7 +36,7 @@ LEFT JOIN paired p
 GROUP BY ALL"""
 
 PER_CLASS_REPORT = f"""
-WITH {LABELED_SCORES},
+WITH {SCORE_STEPS},
 counted AS (
     SELECT model_id, context, class_id, count(*) FILTER (WHERE label = class_id) AS support,
            count(*) FILTER (WHERE predicted = class_id) AS predicted_count,
@@ -52,7 +52,7 @@ SELECT model_id, context, class_id, support, predicted_count,
 FROM counted LEFT JOIN mistakes USING (model_id, context, class_id)"""
 
 CLASSIFICATION_METRICS = f"""
-WITH {LABELED_SCORES}
+WITH {SCORE_STEPS}
 SELECT * FROM (SELECT model_id, context, count(*) AS pairs, avg((label = predicted)::INT) AS accuracy
                FROM paired GROUP BY ALL)
 JOIN (SELECT model_id, context, weighted_avg(class_precision, support) AS weighted_precision,
@@ -65,13 +65,13 @@ def _probability(row: str, class_id: str) -> str:
 
 
 LOG_LOSS = f"""
-WITH {LABELED_SCORES}
+WITH {SCORE_STEPS}
 SELECT model_id, context, count(*) AS scored_rows,
        avg(-ln(least(greatest({_probability("scored", "label")}, pow(2, -52)), 1 - pow(2, -52)))) AS log_loss
 FROM scored GROUP BY ALL"""
 
 ROC_AUC = f"""
-WITH {LABELED_SCORES},
+WITH {SCORE_STEPS},
 directed AS (
     SELECT model_id, context, count(DISTINCT a.score_id) + count(DISTINCT b.score_id) AS weight,
            avg((1 + sign({_probability("a", "a.label")} - {_probability("b", "a.label")})) / 2) AS share

@@ -1,6 +1,6 @@
 """DuckDB statements of what the streaming queries must end up with."""
 
-from modelyard.plans.classifiers_sql import LABELED_SCORES
+from modelyard.plans.classifiers_sql import SCORE_STEPS
 from modelyard.plans.forecasting_sql import DEGRADED, REGRESSION_METRICS
 from modelyard.plans.history_sql import CURRENT_POINTS
 from modelyard.plans.series_sql import PREPARE_SERIES, RESAMPLE_HOURLY
@@ -21,7 +21,7 @@ LEFT JOIN (SELECT run_id, metric, min(metric_value) AS lowest_value, max(metric_
            FROM run_metrics WHERE isfinite(metric_value) GROUP BY ALL) USING (run_id, metric)"""
 
 STREAM_CLASS_ACCURACY = f"""
-WITH {LABELED_SCORES}
+WITH {SCORE_STEPS}
 SELECT model_id, date_trunc('week', scored_at)::DATE AS week_start, count(*) AS pairs,
        count(*) FILTER (WHERE label = predicted) AS correct, avg((label = predicted)::INT) AS accuracy
 FROM paired WHERE context = 'eval' GROUP BY ALL"""

@@ -1,7 +1,9 @@
 """Single records given by a caller, as tables that the jobs can treat like any other."""
 
 import time
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ def one_row(spark: SparkSession, **values) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
 
 
+def records_table(spark: SparkSession, records: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few records to score, with a column for every key that any of them has."""
+    names = dict.fromkeys(name for record in records for name in record)
+    return spark.createDataFrame(pa.table({name: [record.get(name) for record in records] for name in names}))
+
+
 def tracking_request(
     spark: SparkSession,
     kind: str,

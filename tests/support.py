@@ -3,10 +3,22 @@
 import math
 import os
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from modelyard.storage.table import Table
+
+NAN, INF = math.nan, math.inf
+# Makes small tables take the paths meant for large ones: no broadcasts and many partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def data_dir(scale: str) -> str:
@@ -21,6 +33,43 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def read_records(folder: str, name: str) -> list[dict]:
+    """A table as plain Python records, for brute-force checks."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def make_table(spark, schema: str, rows):
+    """A DataFrame of tuples or dicts; a dict's absent keys are null."""
+    fields = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def at(hours: float) -> datetime:
+    """A time shortly before the session's zone skips an hour, plus ``hours``."""
+    return datetime(2024, 3, 10) + timedelta(hours=hours)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(table_name: str, after_writes: int = 0):
+    """Expect the block to be stopped when its rows for a table are written but not yet published."""
+    publish, left = Table._publish, [after_writes]
+
+    def publish_or_stop(table, *arguments, **changes):
+        if table.path.endswith(f"/{table_name}"):
+            left[0] -= 1
+            if left[0] < 0:
+                raise Stop(f"stopped at {table_name}")
+        publish(table, *arguments, **changes)
+
+    with mock.patch.object(Table, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped at"):
+        yield
+
+
 def tuples(rows, *columns) -> list[tuple]:
     """The rows of a DataFrame, or some of their columns, as sorted tuples."""
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_row_order)
