@@ -1,8 +1,6 @@
 """General helpers for building expressions."""
 
-import operator
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +15,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def over(partition_by: Sequence[str], order_by: str, whole: bool = False) -> str:
+    """An OVER clause for SQL text; its frame ends at the current row unless it is the ``whole`` partition."""
+    partition = f"PARTITION BY {', '.join(map(quoted, partition_by))} " if partition_by else ""
+    frame = " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING" if whole else ""
+    return f"OVER ({partition}ORDER BY {quoted(order_by)}{frame})"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

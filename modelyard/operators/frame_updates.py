@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import quoted
-from modelyard.functions.times import hour_of, hours
+from modelyard.functions.times import hour_of
 from modelyard.operators.framing import feature_names, prepare_frame
 from modelyard.operators.joins import lookup
 from modelyard.operators.series import SeriesLayout
-from modelyard.storage.scratch import materialize
+from modelyard.storage.scratch import materialize_as_files
 from modelyard.storage.table import DELETED
 
+# A rebuild starts from the last complete reading that is this much older than the arrivals.
+# Where that is not far enough back, it reads the whole series instead.
+LOOK_BACK_HOURS = 48
+
 
 def frame_changes(stored: DataFrame, readings: DataFrame, arrivals: DataFrame, layout: SeriesLayout) -> DataFrame:
     """The upserts and deletions that turn ``stored`` into the frame of ``readings``.
@@ -21,8 +25,9 @@ def frame_changes(stored: DataFrame, readings: DataFrame, arrivals: DataFrame, l
     if not layout.keys:
         raise ValueError("Updating a frame needs a series key; give a single series a constant one.")
     keys, row_key = list(layout.keys), [*layout.keys, "hour_start"]
-    scope = materialize(_rebuild_scope(layout.dated(readings), layout.dated(arrivals), layout))
-    needed = lookup(layout.dated(readings), scope, keys, layout.order, "inner").where(
+    dated = layout.dated(readings)
+    scope = materialize_as_files(_rebuild_scope(dated, arrivals, layout))
+    needed = lookup(dated, scope, keys, layout.order, "inner").where(
         f"read_from IS NULL OR {quoted(layout.time)} >= read_from"
     )
 
@@ -38,25 +43,24 @@ def frame_changes(stored: DataFrame, readings: DataFrame, arrivals: DataFrame, l
     )
 
 
-def _rebuild_scope(readings: DataFrame, arrivals: DataFrame, layout: SeriesLayout) -> DataFrame:
+def _rebuild_scope(dated: DataFrame, arrivals: DataFrame, layout: SeriesLayout) -> DataFrame:
     """Per series with arrivals, the first hour to rebuild and the first time to read; null for all.
 
     No fill reaches across a reading that has every measure. Changes therefore begin in the hour
     of the last such reading before the arrivals. Rebuilding that hour takes the hour before it,
-    which in turn takes the readings back to an earlier complete one.
+    which in turn takes the readings back to a complete one that is earlier still.
     """
-    keys, time = list(layout.keys), F.col(layout.time)
-    complete = readings.dropna(subset=[quoted(name) for name in layout.measures]).select(*keys, *layout.order)
-
-    def last_complete_before(bounds: DataFrame) -> DataFrame:
-        earlier = lookup(complete, bounds, keys, layout.order, "inner").where(time < F.col("bound"))
-        return earlier.groupBy(*keys).agg(F.max(time).alias("anchor"))
-
-    touched = arrivals.groupBy(*keys).agg(F.min(time).alias("bound"))
-    rebuilt = last_complete_before(touched).select(*keys, hour_of("anchor").alias("rebuild_from"))
-    read = last_complete_before(rebuilt.select(*keys, (F.col("rebuild_from") - hours(1)).alias("bound")))
-    return (
-        touched.join(rebuilt, keys, "left")
-        .join(read, keys, "left")
-        .select(*keys, "rebuild_from", F.col("anchor").alias("read_from"))
+    keys, time = list(layout.keys), quoted(layout.time)
+    touched = materialize_as_files(arrivals.groupBy(keys).agg(F.expr(f"min({time}) AS first_new")).dropna())
+    complete = dated.dropna(subset=[quoted(name) for name in layout.measures]).select(*keys, *layout.order)
+    anchors = (
+        lookup(complete, touched, keys, layout.order, "inner")
+        .groupBy(keys)
+        .agg(
+            F.expr(f"max({time}) FILTER (WHERE {time} < first_new) AS nearest"),
+            F.expr(f"max({time}) FILTER (WHERE {time} < first_new - INTERVAL {LOOK_BACK_HOURS} HOURS) AS earlier"),
+        )
+        .withColumn("rebuild_from", hour_of("nearest"))
     )
+    read_from = "IF(earlier < rebuild_from - INTERVAL 1 HOUR, earlier, NULL) AS read_from"
+    return touched.join(anchors, keys, "left").select(*keys, "rebuild_from", F.expr(read_from))

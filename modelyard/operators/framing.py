@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import quoted
+from modelyard.functions.columns import over, quoted
 from modelyard.functions.numeric import all_finite
-from modelyard.functions.times import hours_between
 from modelyard.operators.gaps import FILL_LIMIT
 from modelyard.operators.resampling import filled_hourly_means, with_empty_hours
 from modelyard.operators.series import SeriesLayout
@@ -34,22 +33,21 @@ def supervised(
     """
     if lags < 0 or horizon < 1:
         raise ValueError("lags must be at least 0 and horizon at least 1")
-    keys, measures = layout.keys, [quoted(name) for name in layout.measures]
-    series = Window.partitionBy(*keys).orderBy("hour_start")
+    measures, series = list(map(quoted, layout.measures)), over(layout.keys, "hour_start")
     shifted = {
-        name: F.lead(measure, shift).over(series) if shift else F.col(measure)
+        name: f"lead({measure}, {shift}) {series}" if shift else measure
         for shift in range(-lags, horizon)
         for name, measure in zip(shifted_names(len(measures), shift), measures)
     }
-    columns = [*keys, "hour_start", *[value.alias(name) for name, value in shifted.items()]]
+    columns = [*map(quoted, layout.keys), "hour_start", *[f"{value} AS {name}" for name, value in shifted.items()]]
     if not drop_incomplete:
-        complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in shifted))
-        return with_empty_hours(hourly, keys).select(*columns).withColumn("complete", complete)
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in shifted)
+        return with_empty_hours(hourly, layout.keys).selectExpr(*columns).selectExpr("*", f"{complete} AS complete")
 
     # No grid is needed here: a stretch of complete hours counts if none is skipped in it.
-    span = hours_between(F.lag("hour_start", lags).over(series), F.lead("hour_start", horizon - 1).over(series))
-    stretches = hourly.dropna(subset=measures).select(*columns, span.alias("_span"))
-    return stretches.where(f"_span = {lags + horizon - 1}").drop("_span")
+    span = f"lead(hour_start, {horizon - 1}) {series} - lag(hour_start, {lags}) {series} AS _span"
+    stretches = hourly.dropna(subset=measures).selectExpr(*columns, span)
+    return stretches.where(f"_span = INTERVAL {lags + horizon - 1} HOURS").drop("_span")
 
 
 def prepare_frame(readings: DataFrame, layout: SeriesLayout, lags: int = 1, fill_limit: int = FILL_LIMIT) -> DataFrame:
@@ -59,7 +57,7 @@ def prepare_frame(readings: DataFrame, layout: SeriesLayout, lags: int = 1, fill
     hours' means as features and its own mean of the first measure as ``target``.
     """
     frame = supervised(filled_hourly_means(readings, layout, fill_limit), layout, lags)
-    return frame.select(*layout.keys, "hour_start", *feature_names(layout, lags), F.col("var1_now").alias("target"))
+    return frame.selectExpr(*map(quoted, layout.keys), "hour_start", *feature_names(layout, lags), "var1_now AS target")
 
 
 def finite_rows(frame: DataFrame, features: Sequence[str]) -> DataFrame:

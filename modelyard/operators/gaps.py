@@ -12,21 +12,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructType
 
-from modelyard.functions.columns import all_of, quoted
+from modelyard.functions.columns import over, quoted
 from modelyard.operators.series import SeriesLayout
 
 FILL_LIMIT = 10
 PIECE_ROWS = 500_000
 
-# The fill of a gap's row number `step`. Interpolating from an infinity gives NaN; the sum of
-# both ends is then that infinity, or NaN again between opposite ones.
+# Interpolating from an infinity gives NaN. The sum of both ends is then that infinity, or NaN
+# again between opposite ones.
 _FILL = """
     CASE WHEN after IS NULL THEN before
-         ELSE nanvl(before + (after - before) * step / (gap_rows + 1), nanvl(before + after, NULL))
+         ELSE nanvl(before + (after - before) * (earlier_rows + row_in_run + 1) / (gap_rows + 1),
+                    nanvl(before + after, NULL))
     END"""
 
 
@@ -48,7 +49,7 @@ def gap_report(readings: DataFrame, layout: SeriesLayout, limit: int = FILL_LIMI
     )
     return gaps.where("gap_rows > 0").select(
         *layout.keys,
-        "measure",
+        F.lit(list(layout.measures))[F.col("measure")].alias("measure"),
         *[F.col("first")[name].alias(f"first_{name}") for name in reversed(layout.order)],
         F.col("last_time").alias(f"last_{layout.time}"),
         "gap_rows",
@@ -57,48 +58,45 @@ def gap_report(readings: DataFrame, layout: SeriesLayout, limit: int = FILL_LIMI
     )
 
 
-def gap_fills(readings: DataFrame, layout: SeriesLayout, limit: int = FILL_LIMIT) -> DataFrame:
-    """The values that interpolation supplies, shaped like readings that hold one measure each.
+def gap_fills(dated: DataFrame, layout: SeriesLayout, limit: int = FILL_LIMIT) -> DataFrame:
+    """The values that interpolation adds to ``layout.dated`` readings, as rows of one measure each.
 
     The first ``limit`` rows of a gap are filled linearly by row position, not by time, between
     the values on both sides of the whole gap. A trailing gap repeats the last value and a
     leading gap stays empty. Note that a fill looks ahead to the value that ends its gap.
     """
-    gap = Window.partitionBy(*layout.keys, "measure", "lane", "gap_no").orderBy("position")
-    whole_gap = gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = _runs(layout.dated(readings), layout, head_rows=limit).select(
-        *layout.keys,
-        "measure",
-        "head",
-        (F.sum("rows").over(gap) - F.col("rows")).alias("earlier_rows"),
-        F.sum("rows").over(whole_gap).alias("gap_rows"),
-        F.max("before").over(whole_gap).alias("before"),
-        F.max("after").over(whole_gap).alias("after"),
-    )
-    fills = (
-        runs.selectExpr("*", "posexplode(head) AS (row_in_run, reading)")
-        .withColumn("step", F.expr("earlier_rows + row_in_run + 1"))
-        .where(f"step <= {limit} AND before IS NOT NULL")
-        .withColumn("fill", F.expr(_FILL))
-    )
-    measure, fill = F.col("measure"), F.col("fill")
-    return fills.select(
-        *layout.keys, "reading.*", *[F.when(measure == name, fill).alias(name) for name in layout.measures]
+    keys, gap = list(map(quoted, layout.keys)), [*layout.keys, "measure", "lane", "gap_no"]
+    whole_gap = over(gap, "position", whole=True)
+    measures = [f"IF(measure = {number}, fill, NULL) AS {quoted(name)}" for number, name in enumerate(layout.measures)]
+    return (
+        _runs(dated, layout, head_rows=limit)
+        .selectExpr(
+            *keys,
+            "measure",
+            "head",
+            f"sum(rows) {over(gap, 'position')} - rows AS earlier_rows",
+            f"sum(rows) {whole_gap} AS gap_rows",
+            f"max(before) {whole_gap} AS before",
+            f"max(after) {whole_gap} AS after",
+        )
+        .selectExpr("*", "posexplode(head) AS (row_in_run, reading)")
+        .where(f"earlier_rows + row_in_run < {limit} AND before IS NOT NULL")
+        .selectExpr("*", f"{_FILL} AS fill")
+        .selectExpr(*keys, "reading.*", *measures)
     )
 
 
 def interpolate(readings: DataFrame, layout: SeriesLayout, limit: int = FILL_LIMIT) -> DataFrame:
     """The dated readings with ``gap_fills`` put in place; what is still missing is null."""
-    identity = [*layout.keys, *layout.order]
+    dated, identity = layout.dated(readings), [*layout.keys, *layout.order]
     fills = (
-        gap_fills(readings, layout, limit)
+        gap_fills(dated, layout, limit)
         .groupBy(*identity)
-        .agg(*[F.max(quoted(name)).alias(name) for name in layout.measures])
+        .agg(*[F.expr(f"max({name}) AS {name}") for name in map(quoted, layout.measures)])
     )
-    same_row = all_of(F.expr(f"given.{name} <=> filled.{name}") for name in map(quoted, identity))
+    same_row = F.expr(" AND ".join(f"given.{name} <=> filled.{name}" for name in map(quoted, identity)))
     return (
-        layout.dated(readings)
-        .alias("given")
+        dated.alias("given")
         .join(fills.alias("filled"), same_row, "left")
         .selectExpr(
             *[f"given.{name}" for name in map(quoted, identity)],
@@ -108,7 +106,7 @@ def interpolate(readings: DataFrame, layout: SeriesLayout, limit: int = FILL_LIM
 
 
 def _runs(dated: DataFrame, layout: SeriesLayout, head_rows: int) -> DataFrame:
-    """Runs of missing values; those of one gap share their series, measure, lane and gap_no.
+    """Runs of missing values; those of one gap share their series, measure number, lane and gap_no.
 
     ``before`` and ``after`` are the values next to the run, where its piece holds them, and
     ``head`` identifies its first rows. A run inside a piece is a whole gap and has a lane of its
@@ -118,7 +116,7 @@ def _runs(dated: DataFrame, layout: SeriesLayout, head_rows: int) -> DataFrame:
     fields = dated.schema.toNullable()
     schema = (
         StructType([fields[name] for name in keys])
-        .add("measure", StringType())
+        .add("measure", LongType())
         .add("position", LongType())
         .add("at_edge", BooleanType())
         .add("rows", LongType())
@@ -133,7 +131,7 @@ def _runs(dated: DataFrame, layout: SeriesLayout, head_rows: int) -> DataFrame:
         offset = TaskContext.get().partitionId() << 40
         for piece in _pieces(batches, piece_rows):
             borders = _series_borders(piece, keys)
-            for measure, values in zip(measures, piece.columns[-len(measures) :]):
+            for measure, values in enumerate(piece.columns[-len(measures) :]):
                 start, stop, before, after = _missing_runs(values.to_numpy(zero_copy_only=False), borders)
                 last_row = np.maximum(stop - 1, 0)
                 columns = [
@@ -153,9 +151,8 @@ def _runs(dated: DataFrame, layout: SeriesLayout, head_rows: int) -> DataFrame:
     # mapInArrow cannot take a column with a dot in its name, so the measures go by number.
     numbered = dated.toDF(*keys, *order, *[f"_{number}" for number in range(len(measures))])
     in_order = numbered.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    runs = in_order.mapInArrow(find_runs, schema).withColumn("lane", F.expr("IF(at_edge, -1, position)"))
-    lane = Window.partitionBy(*keys, "measure", "lane").orderBy("position")
-    return runs.withColumn("gap_no", F.count("before").over(lane))
+    runs = in_order.mapInArrow(find_runs, schema).selectExpr("*", "IF(at_edge, -1, position) AS lane")
+    return runs.selectExpr("*", f"count(before) {over([*keys, 'measure', 'lane'], 'position')} AS gap_no")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], piece_rows: int) -> Iterator[pa.RecordBatch]:

@@ -41,7 +41,8 @@ def filled_hourly_means(readings: DataFrame, layout: SeriesLayout, limit: int =
 
     Means skip nulls, so the fills are averaged in as extra rows and never joined to their readings.
     """
-    values = layout.dated(readings).unionByName(gap_fills(readings, layout, limit))
+    dated = layout.dated(readings)
+    values = dated.union(gap_fills(dated, layout, limit))
     return values.groupBy(*layout.keys, hour_of(layout.time).alias("hour_start")).agg(*measure_means(layout.measures))
 
 

@@ -1,0 +1,24 @@
+"""Decisions that depend on how large the optimizer estimates a table to be."""
+
+from pyspark.sql import DataFrame
+
+# Spark does not cut a scan into splits smaller than this.
+MIN_SPLIT_BYTES = 4 * 2**20
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _at_most(table, table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input ahead of costly work per row.
+
+    A large input already has enough partitions and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _at_most(rows, cores * MIN_SPLIT_BYTES) else rows
+
+
+def _at_most(rows: DataFrame, size_bytes: int) -> bool:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= size_bytes

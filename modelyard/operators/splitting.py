@@ -5,9 +5,11 @@ from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import over
+
 # 500 days of hourly rows.
 TRAIN_ROWS = 500 * 24
 TRAIN_SHARE = 0.7
@@ -28,13 +30,11 @@ def split_by_time(
     its first ``train_share``, rounded down. The remaining rows are for testing.
     """
     share = Fraction(str(train_share))
-    series = Window.partitionBy(*keys).orderBy("hour_start")
-    length = F.count("*").over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    cut = f"IF(train_rows > {train_rows}, {train_rows}, train_rows * {share.numerator} DIV {share.denominator})"
-    return (
-        frame.withColumns({"row_no": F.row_number().over(series).cast("bigint"), "train_rows": length})
-        .withColumn("train_rows", F.expr(cut))
-        .withColumn("split", F.expr("IF(row_no <= train_rows, 'train', 'test')"))
+    row_no = f"bigint(row_number() {over(keys, 'hour_start')}) AS row_no"
+    length = f"count(*) {over(keys, 'hour_start', whole=True)} AS _length"
+    cut = f"IF(_length > {train_rows}, {train_rows}, _length * {share.numerator} DIV {share.denominator})"
+    return frame.selectExpr("*", row_no, length).selectExpr(
+        "* EXCEPT (_length)", f"{cut} AS train_rows", f"IF(row_no <= {cut}, 'train', 'test') AS split"
     )
 
 

@@ -9,9 +9,10 @@ from modelyard.operators import classification, forests, probabilities
 from modelyard.operators.forests import Forest
 from modelyard.operators.joins import lookup
 from modelyard.operators.labeled import profile_datasets
+from modelyard.operators.sizing import spread
 from modelyard.operators.splitting import SEED, split_at_random
 from modelyard.plans.catalog import CLASSIFIER_EXPERIMENT, SPECIMENS
-from modelyard.sources.tables import read_table, read_tables, spread
+from modelyard.sources.tables import discover_table, read_table, read_tables
 from modelyard.storage.model_store import load_model
 from modelyard.storage.run_log import RunLog
 from modelyard.storage.scratch import new_folder
@@ -28,7 +29,7 @@ def labeled_scores(spark: SparkSession, data_dir: str, column: str) -> DataFrame
 
 def labeled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specimens as feature lists and labels, with those set aside that no classifier can train on."""
-    specimens = read_table(spark, data_dir, "specimens")
+    specimens = discover_table(spark, data_dir, "specimens")
     return classifiers.load_labeled_table(specimens, SPECIMENS, new_folder(spark, "labeled"))
 
 
@@ -93,7 +94,7 @@ def forest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabeled specimens, classified by a forest both before it was saved and after it was loaded."""
-    specimens, output = read_table(spark, data_dir, "specimens"), new_folder(spark, "forest")
+    specimens, output = discover_table(spark, data_dir, "specimens"), new_folder(spark, "forest")
     fitted, address = classifiers.train_on_all(specimens, SPECIMENS, output, "first", CLASSIFIER_EXPERIMENT)
     before = forests.classify(SPECIMENS.unlabeled(specimens), fitted).withColumnRenamed("predicted", "fitted_prediction")
     after = load_model(RunLog(spark, output), address).classify(before.drop("probabilities"))

@@ -7,7 +7,7 @@ from modelyard.jobs import forecasters, retraining
 from modelyard.operators import forecast_errors, linear, regression
 from modelyard.operators.logged_metrics import recorded_baselines
 from modelyard.plans.catalog import EXCLUDED_MEASURE, METER_FEATURES, METERS
-from modelyard.plans.series import finite_frame, read_readings, split_frame
+from modelyard.plans.series import discover_readings, finite_frame, read_readings, split_frame
 from modelyard.sources.tables import read_table
 from modelyard.storage.scratch import new_folder
 
@@ -71,7 +71,7 @@ def evaluate_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_train_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forecaster per meter from raw readings, test it and retrain it if it falls short."""
     return retraining.train_and_retrain(
-        read_readings(spark, data_dir),
+        discover_readings(spark, data_dir),
         new_folder(spark, "training"),
         cycle_id="first",
         exclude=[EXCLUDED_MEASURE],

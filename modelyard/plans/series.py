@@ -11,7 +11,7 @@ from modelyard.operators.framing import finite_rows, prepare_frame, supervised
 from modelyard.operators.ordering import first_rows
 from modelyard.operators.splitting import split_by_time
 from modelyard.plans.catalog import EXCLUDED_MEASURE, METER_FEATURES, METERS
-from modelyard.sources.tables import read_table, without_columns
+from modelyard.sources.tables import discover_table, read_table, without_columns
 from modelyard.storage.scratch import new_folder
 
 FIRST_LOAD_BEFORE = datetime(2024, 9, 9)
@@ -21,6 +21,10 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_readings")
 
 
+def discover_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discover_table(spark, data_dir, "meter_readings")
+
+
 def finite_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's frame without the rows that hold an infinity."""
     return finite_rows(prepare_frame(read_readings(spark, data_dir), METERS), METER_FEATURES)
@@ -33,7 +37,7 @@ def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_excluding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings without the excluded measure; names in another case or unknown exclude nothing."""
-    return without_columns(read_readings(spark, data_dir), [EXCLUDED_MEASURE, "M1", "no_such_column"])
+    return without_columns(discover_readings(spark, data_dir), [EXCLUDED_MEASURE, "M1", "no_such_column"])
 
 
 def interpolate_limited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def supervised_multistep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's supervised frame, written to a table and read back."""
-    return frames.write_frame(read_readings(spark, data_dir), METERS, new_folder(spark, "frame"))
+    return frames.write_frame(discover_readings(spark, data_dir), METERS, new_folder(spark, "frame"))
 
 
 def prepare_single_series(spark: SparkSession, data_dir: str) -> DataFrame:

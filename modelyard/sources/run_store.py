@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from modelyard.functions.json_text import parse_json
 from modelyard.functions.times import from_epoch_millis
 from modelyard.functions.yaml_text import parse_yaml_mapping
+from modelyard.operators.sizing import spread
 from modelyard.sources.folder_tree import list_files, with_file_text
-from modelyard.sources.tables import spread
 from modelyard.storage.scratch import materialize_as_files
 
 # What each part of a path looks like.

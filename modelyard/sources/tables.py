@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from modelyard.functions.columns import quoted
+from modelyard.sources import schemas
 
 TIME_TYPES = (TimestampType, TimestampNTZType)
 
@@ -14,11 +15,16 @@ class SchemaError(ValueError):
     """An input lacks a column that a job needs, or holds it in an unusable type."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, with the columns found in its files."""
+def discover_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``, with whatever columns its files have."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard table, with its declared schema."""
+    return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
@@ -43,12 +49,3 @@ def require_columns(rows: DataFrame, names: Iterable[str], usable: type | tuple[
     ]
     if problems:
         raise SchemaError("; ".join(problems))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the costly work that follows.
-
-    A large input already has enough of them and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from modelyard.storage.files import Folder
 
@@ -23,6 +23,8 @@ DELETED = "_deleted"
 # Reads merge the pending upserts; at this many, the table is rewritten without them.
 MAX_PENDING_UPSERTS = 32
 
+_CHANGE_FIELDS = (StructField(DELETED, BooleanType()), StructField("_version", LongType()))
+
 Notes = Mapping[str, str | int]
 
 
@@ -58,10 +60,12 @@ class Table:
         base = self._scan(manifest["base"], schema)
         if not manifest["upserts"]:
             return base
-        changes = self._latest_changes(manifest["upserts"], StructType(schema.fields[:]).add(DELETED, "boolean"))
+        changes = self._scan(manifest["upserts"], StructType([*schema, *_CHANGE_FIELDS]))
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        changed = changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-        return changed.unionByName(untouched)
+        if len(manifest["upserts"]) > 1:
+            recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_recency", recency).where("_recency = 1")
+        return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_version", "_recency").unionByName(untouched)
 
     def read_or_create(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table, first writing ``build()`` unless an earlier attempt already has."""
@@ -88,8 +92,8 @@ class Table:
             return
         if not self.key:
             raise ValueError(f"Upserting into {self.path} needs a key.")
-        schema = self._widened(rows)
-        self._publish(notes, schema=schema, upserts=[*self._manifest["upserts"], self._write(rows)])
+        schema, changes = self._widened(rows), rows.selectExpr("*", f"{self._version}L AS _version")
+        self._publish(notes, schema=schema, upserts=[*self._manifest["upserts"], self._write(changes)])
         if len(self._manifest["upserts"]) >= MAX_PENDING_UPSERTS:
             self.compact()
 
@@ -111,13 +115,6 @@ class Table:
         scans = [self.spark.read.schema(schema).parquet(*group) for group in groups]
         return reduce(DataFrame.unionByName, scans).to(schema.toNullable()) if self.partition_by else scans[0]
 
-    def _latest_changes(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if len(folders) == 1:
-            return self._scan(folders, schema)
-        numbered = (self._scan([folder], schema).withColumn("_write", F.lit(n)) for n, folder in enumerate(folders))
-        recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_write")))
-        return reduce(DataFrame.unionByName, numbered).withColumn("_write", recency).where("_write = 1").drop("_write")
-
     def _widened(self, rows: DataFrame) -> dict:
         """The table's schema plus any new columns of ``rows``; a changed type is refused."""
         schema = StructType.fromJson(self._manifest["schema"])

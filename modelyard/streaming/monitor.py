@@ -1,6 +1,8 @@
 """Matching streams of forecasts and readings to keep every model's errors current."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import is_finite
@@ -15,9 +17,8 @@ from modelyard.operators.regression import (
     metrics_from_totals,
 )
 from modelyard.operators.series import SeriesLayout
-from modelyard.storage.scratch import materialize
 from modelyard.storage.table import Table
-from modelyard.streaming.sinks import run_stream
+from modelyard.streaming.sinks import append_once, run_stream
 
 
 def monitor_degradation(
@@ -32,45 +33,49 @@ def monitor_degradation(
     """Keep each model's metrics and ``degraded`` flag in ``<output>/model_status``.
 
     A stream-stream join cannot revise a pair when a late reading or a reissued forecast comes.
-    Instead both streams feed one aggregate by hour. Each batch pairs up again only the days in
-    which an hour changed, and a model's status is merged from its daily totals.
+    Instead each batch of both streams is reduced to hourly parts, which are kept. Only the days that
+    got a new part are paired up again, and a model's status is merged from its daily totals.
     """
     spark, keys = readings.sparkSession, list(layout.keys)
     day_key, model_key = [*keys, "day"], [*keys, "model_id"]
-    hours = Table(spark, f"{output}/hourly_values", key=[*day_key, "hour_start", "is_forecast", "model_id"])
+    parts = Table(spark, f"{output}/hourly_parts")
     days = Table(spark, f"{output}/daily_errors", key=day_key)
     status = Table(spark, f"{output}/model_status", key=model_key)
 
-    def revise(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed)
-        hours.upsert(changed)
-        touched = hours.read().join(changed.select(day_key).distinct(), day_key, "left_semi")
-        actuals = touched.where("NOT is_forecast").select(*keys, "hour_start", "target")
-        pairs = touched.where("is_forecast").drop("target").join(actuals, [*keys, "hour_start"])
-        days.upsert(error_totals(pairs, [*day_key, "model_id"]))
-        history = days.read().join(changed.select(keys).distinct(), keys, "left_semi")
+    def revise(events: DataFrame, batch_id: int) -> None:
+        append_once(parts, _by_hour(events, keys).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        kept = parts.read()
+        new = kept.where(f"batch_id = {batch_id}")
+        touched = _by_hour(kept.join(new.select(day_key).distinct(), day_key, "left_semi"), keys)
+        days.upsert(error_totals(_pairs(touched, keys), [*day_key, "model_id"]))
+        history = days.read().join(new.select(keys).distinct(), keys, "left_semi")
         metrics = metrics_from_totals(merge_totals(history, model_key), model_key)
         status.upsert(metrics.withColumn("degraded", is_degraded(baseline, tolerance)))
 
-    run_stream(_hourly_values(forecasts, readings, layout), revise, f"{status.path}/checkpoint", interval)
+    run_stream(_events(forecasts, readings, layout), revise, f"{status.path}/checkpoint", interval)
     return status.read()
 
 
-def _hourly_values(forecasts: DataFrame, readings: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Per series and hour, a row with the mean reading and one with each model's standing forecast."""
-    measure = layout.measures[0]
+def _events(forecasts: DataFrame, readings: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """Both streams as one: a reading has a ``total`` of ``readings``, a forecast a model and a ``forecast``."""
+    measure, issue = layout.measures[0], F.struct("issued_at", "forecast_id", "predicted")
     measured = readings.where(is_finite(measure)).select(
-        *layout.keys, hour_of(layout.time).alias("hour_start"), F.lit("").alias("model_id"), F.col(measure).alias("value")
+        *layout.keys, hour_of(layout.time).alias("hour_start"), F.col(measure).alias("total"), F.expr("1L AS readings")
     )
     issued = forecasts.where(is_finite("predicted")).select(
-        *layout.keys,
-        hour_of("target_hour").alias("hour_start"),
-        "model_id",
-        F.struct("issued_at", "forecast_id", "predicted").alias("forecast"),
-    )
-    return (
-        measured.unionByName(issued, allowMissingColumns=True)
-        .groupBy(*layout.keys, "hour_start", "model_id", F.col("forecast").isNotNull().alias("is_forecast"))
-        .agg(F.avg("value").alias("target"), F.max("forecast")["predicted"].alias("prediction"))
-        .withColumn("day", F.col("hour_start").cast("date"))
+        *layout.keys, hour_of("target_hour").alias("hour_start"), "model_id", issue.alias("forecast")
     )
+    return measured.unionByName(issued, allowMissingColumns=True)
+
+
+def _by_hour(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge events, or parts made of them: per hour, one row for the readings and one for each model."""
+    merged = ("sum(total) AS total", "sum(readings) AS readings", "max(forecast) AS forecast")
+    hours = events.groupBy(*keys, "hour_start", "model_id").agg(*map(F.expr, merged))
+    return hours.selectExpr("*", "date(hour_start) AS day")
+
+
+def _pairs(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
+    actual = F.expr("max(total / readings)").over(Window.partitionBy(*keys, "hour_start"))
+    paired = hours.withColumns({"target": actual, "prediction": F.col("forecast.predicted")})
+    return paired.where("target IS NOT NULL AND prediction IS NOT NULL")
