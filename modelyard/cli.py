@@ -261,7 +261,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="modelyard", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for handler, options in _COMMANDS:
-        usage = commands.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__)
+        name = handler.__name__.replace("_", "-")
+        usage = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         usage.set_defaults(handler=handler)
         for flag, settings in (*options, option("--show", "the number of rows to print", type=int, default=20)):
             usage.add_argument(flag, **settings)

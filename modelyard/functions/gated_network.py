@@ -58,7 +58,7 @@ def draw_layer(mean: np.ndarray, spread: np.ndarray, random_units: int, seed: in
 
 
 def _weigh(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    # Unlike a BLAS product, einsum rounds a row the same way wherever it stands in the batch.
+    # Unlike a BLAS product, einsum gives a row the same bits wherever it stands in the batch.
     return np.einsum("ri,ui->ru", inputs, weights[:, :-1]) + weights[:, -1]
 
 

@@ -21,6 +21,12 @@ def hour_of(time: Column | str) -> Column:
     return F.window(as_column(time), "1 hour")["start"]
 
 
+def hour_number(time: Column | str) -> Column:
+    """The clock hour of a time, counted from 1970."""
+    time = as_column(time)
+    return F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
+
+
 def hours_between(earlier: Column | str, later: Column | str) -> Column:
     """The whole hours from one time to another."""
     return (as_column(later) - as_column(earlier)).cast("interval hour").cast("bigint")

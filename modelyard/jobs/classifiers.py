@@ -68,8 +68,8 @@ def import_history(experiments: DataFrame, runs: DataFrame, output: str) -> None
     log = RunLog(runs.sparkSession, output)
     run_together(
         log.spark,
-        lambda: log.experiments.read_or_create(lambda: experiments),
-        lambda: log.runs.read_or_create(lambda: with_run_name(runs).drop("params", "tags")),
+        lambda: log.experiments.read_or_create(experiments),
+        lambda: log.runs.read_or_create(with_run_name(runs).drop("params", "tags")),
     )
 
 

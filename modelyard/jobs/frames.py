@@ -38,6 +38,7 @@ def refresh_frame(
     rows can still turn up with the latest arrival times, hold those back with ``arrived_before``.
     """
     require_columns(readings, [arrival], TIME_TYPES)
+    readings, layout = layout.keyed(readings)
     table = frame_table(readings.sparkSession, output, layout)
     arrived, time_type = F.col(arrival), readings.schema[arrival].dataType
     if arrived_before:

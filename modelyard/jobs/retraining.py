@@ -1,43 +1,29 @@
 """Jobs that test forecasters against their baselines, retrain the degraded and record it all.
 
-A ``cycle_id``, such as the scheduler's date, names one execution. Every step stores its result
-under ``<output>/cycles/<cycle_id>`` and every run id is derived from the cycle. A restart with
-the same id therefore continues after the last finished step and records no run twice.
+A ``cycle_id``, such as the scheduler's date, names one execution; repeat it to restart after a stop.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import stable_id
+from modelyard.jobs.cycle import Cycle
 from modelyard.operators import linear, networks
 from modelyard.operators.audits import finite_audit
 from modelyard.operators.forecast_errors import standing_forecasts
 from modelyard.operators.framing import feature_names, prepare_frame
-from modelyard.operators.regression import (
-    BASELINE,
-    LOGGED_NAMES,
-    TOLERANCE,
-    Scores,
-    check_against_baselines,
-    regression_metrics,
-)
+from modelyard.operators.networks import Training
+from modelyard.operators.regression import BASELINE, LOGGED_NAMES, TOLERANCE, Scores, regression_metrics
 from modelyard.operators.series import SeriesLayout
 from modelyard.operators.splitting import split_by_time
 from modelyard.sources.tables import without_columns
-from modelyard.storage.parallel import run_together
-from modelyard.storage.run_log import RunLog, describe_models, describe_runs, metric_curve, metric_points
-from modelyard.storage.table import Table
+from modelyard.storage.run_log import describe_runs, metric_curve, metric_points
 
 EXPERIMENT = "Forecast retraining"
 
 
-def baseline_table(spark: SparkSession, output: str, keys: Sequence[str]) -> Table:
-    """Per series, the ``rmse``, ``r2`` and ``mae`` it is held to and the ``source_run_id`` that set them."""
-    return Table(spark, f"{output}/baselines", key=keys)
-
-
 def train_and_retrain(
     source: DataFrame,
     output: str,
@@ -49,7 +35,7 @@ def train_and_retrain(
     row_id: str | None = None,
     baseline: Scores = BASELINE,
     tolerance: Scores = TOLERANCE,
-    training: networks.Training = networks.Training(),
+    training: Training = Training(),
     experiment: str = EXPERIMENT,
 ) -> DataFrame:
     """From raw readings to recorded models: train a network per series, and again if it falls short.
@@ -59,32 +45,22 @@ def train_and_retrain(
     or 'retrained', in which case the fresh model and its metrics take over even if they are worse.
     """
     readings = without_columns(source, exclude)
-    if not keys:
-        readings, keys = readings.withColumn("series", F.lit("all")), ["series"]
-    layout = SeriesLayout.discover(readings, time, keys, row_id)
-    keys, features = list(keys), feature_names(layout)
-    cycle = _Cycle(source.sparkSession, output, f"train-{cycle_id}", keys, experiment)
-    frame, rejected = cycle.prepare(readings, layout)
-
-    def fit_and_score(phase: str, rows: DataFrame, settings: networks.Training) -> tuple[DataFrame, DataFrame]:
-        models = cycle.step(f"{phase}_model", lambda: networks.fit_per_series(rows, keys, features, settings))
+    readings, layout = SeriesLayout.discover(readings, time, keys, row_id).keyed(readings)
+    keys, features = list(layout.keys), feature_names(layout)
+    cycle = Cycle(source.sparkSession, output, f"train-{cycle_id}", keys, experiment)
+    frame, rejected = _prepare(cycle, readings, layout)
+
+    def fit_and_score(step: str, rows: DataFrame, settings: Training) -> tuple[DataFrame, DataFrame]:
+        models = cycle.step(step, networks.fit_per_series(rows, keys, features, settings))
         forecasts = networks.apply_per_series(rows.where("split = 'test'"), models, keys, features)
         return models, regression_metrics(forecasts, keys)
 
-    initial, scores = fit_and_score("initial", frame.join(rejected, keys, "left_anti"), training)
-    checks = cycle.step("checks", lambda: cycle.check(scores, baseline, tolerance))
+    initial, scores = fit_and_score("initial_model", frame.join(rejected, keys, "left_anti"), training)
+    checks = cycle.check(scores, baseline, tolerance)
     degraded = frame.join(checks.where("degraded"), keys, "left_semi")
-    retrained, new_scores = fit_and_score("retrained", degraded, training._replace(seed=training.seed + 1))
+    retrained, new_scores = fit_and_score("retrained_model", degraded, training._replace(seed=training.seed + 1))
 
-    sizes = frame.groupBy(*keys).agg(*[F.expr(f"count_if(split = '{s}') AS {s}_rows") for s in ("train", "test")])
-    outcome = F.expr("CASE degraded WHEN true THEN 'retrained' WHEN false THEN 'kept' ELSE 'rejected' END AS outcome")
-    joined = (
-        sizes.where("train_rows > 0")
-        .join(checks.select(*keys, "degraded", *_prefixed("initial_")), keys, "left")
-        .join(new_scores.select(*keys, *_prefixed("final_")), keys, "left")
-    )
-    metrics = [phase + name for phase in ("initial_", "final_") for name in Scores._fields]
-    outcomes = cycle.step("outcomes", lambda: joined.select(*keys, "train_rows", "test_rows", outcome, *metrics))
+    outcomes = cycle.step("outcomes", _training_outcomes(frame, checks, new_scores, keys))
     _record_training(cycle, outcomes, initial, retrained, features, training)
     return outcomes
 
@@ -104,23 +80,24 @@ def evaluate_and_retrain(
 
     Returns each checked series' metrics, whether it was ``retrained`` and its baseline from now on.
     """
+    (forecasts, _), (readings, layout) = layout.keyed(forecasts), layout.keyed(readings)
     keys = list(layout.keys)
-    cycle = _Cycle(readings.sparkSession, output, f"check-{cycle_id}", keys, experiment)
-    frame, rejected = cycle.prepare(readings, layout)
+    cycle = Cycle(readings.sparkSession, output, f"check-{cycle_id}", keys, experiment)
+    frame, rejected = _prepare(cycle, readings, layout)
     test = frame.where("split = 'test' AND train_rows > 0").join(rejected, keys, "left_anti")
 
-    in_service = regression_metrics(test.join(standing_forecasts(forecasts, keys), [*keys, "hour_start"]), keys)
-    checks = cycle.step("checks", lambda: cycle.check(in_service, baseline, tolerance))
+    in_service = test.join(standing_forecasts(forecasts, keys), [*keys, "hour_start"])
+    checks = cycle.check(regression_metrics(in_service, keys), baseline, tolerance)
     to_refit = frame.where("split = 'train'").join(checks.where("degraded"), keys, "left_semi")
-    lines = cycle.step("retrained_model", lambda: linear.fit_lines(to_refit, keys))
-    new_scores = regression_metrics(linear.apply_lines(test, lines, keys), keys).select(*keys, *_prefixed("new_"))
-    outcomes = cycle.step("outcomes", lambda: checks.join(new_scores, keys, "left"))
+    lines = cycle.step("retrained_model", linear.fit_lines(to_refit, keys))
+    new_scores = regression_metrics(linear.apply_lines(test, lines, keys), keys).select(*keys, *_scores("", "new_"))
+    outcomes = cycle.step("outcomes", checks.join(new_scores, keys, "left"))
 
-    run_id = cycle.run_id("check")
-    points = [_logged("current_", ""), _logged("new_", "new_", when="degraded")]
+    run_id, params = cycle.run_id("check"), {"pairs": F.col("pairs")}
+    points = [_logged("", "current_"), _logged("new_", "new_", when="degraded")]
     cycle.record(
-        describe_runs(outcomes, run_id, "Check forecaster", keep=keys, params={"pairs": F.col("pairs")}, metrics=points),
-        new_baselines=outcomes.where("degraded").select(*keys, *_unprefixed("new_"), run_id.alias("source_run_id")),
+        describe_runs(outcomes, run_id, "Check forecaster", keep=keys, params=params, metrics=points),
+        new_baselines=outcomes.where("degraded").select(*keys, *_scores("new_", ""), run_id.alias("source_run_id")),
         models=cycle.describe_models(lines, "check", "retrained_model", [linear.LAST_VALUE], ["intercept", "slope"]),
     )
     current = [F.expr(f"IF(degraded, new_{name}, baseline_{name}) AS baseline_{name}") for name in Scores._fields]
@@ -134,8 +111,8 @@ def record_evaluations(
 
     Returns the parameters, tags and metrics of the nested runs, as read back from the log.
     """
-    cycle = _Cycle(pairs.sparkSession, output, f"evaluate-{cycle_id}", keys, experiment)
-    scores = cycle.step("scores", lambda: regression_metrics(pairs, [*keys, "model_id"]))
+    cycle = Cycle(pairs.sparkSession, output, f"evaluate-{cycle_id}", keys, experiment)
+    scores = cycle.step("scores", regression_metrics(pairs, [*keys, "model_id"]))
     parent_id = cycle.run_id("series")
     parents = describe_runs(scores.select(*keys).distinct(), parent_id, "Evaluate forecasters", keep=keys)
     nested = describe_runs(
@@ -149,56 +126,34 @@ def record_evaluations(
     )
     cycle.record(parents.unionByName(nested, allowMissingColumns=True))
     recorded = cycle.log.runs.read().where(F.col("parent_run_id") == parent_id)
-    entries = recorded.join(cycle.log.entries(), "run_id")
-    return entries.select(*keys, "model_id", "run_id", "parent_run_id", "kind", "entry_key", "text_value", "metric_value")
-
-
-class _Cycle:
-    """The steps, run ids and shared tables of one execution."""
-
-    def __init__(self, spark: SparkSession, output: str, name: str, keys: Sequence[str], experiment: str):
-        self.spark, self.name, self.keys, self.experiment = spark, name, list(keys), experiment
-        self.folder = f"{output}/cycles/{name}"
-        self.log = RunLog(spark, output)
-        self.baselines = baseline_table(spark, output, keys)
-
-    def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return Table(self.spark, f"{self.folder}/{name}").read_or_create(build)
-
-    def run_id(self, role: str) -> Column:
-        return stable_id(F.lit(self.name), F.lit(role), *self.keys)
+    return recorded.join(cycle.log.entries(), "run_id").select(
+        *keys, "model_id", "run_id", "parent_run_id", "kind", "entry_key", "text_value", "metric_value"
+    )
 
-    def prepare(self, readings: DataFrame, layout: SeriesLayout) -> tuple[DataFrame, DataFrame]:
-        """The split frame, and the series quarantined for non-finite values with their verdict."""
-        frame = self.step("frame", lambda: split_by_time(prepare_frame(readings, layout), self.keys))
-        audit = finite_audit(frame, self.keys, feature_names(layout))
-        return frame, self.step("quarantine", lambda: audit.where("verdict <> 'ok'"))
 
-    def check(self, scores: DataFrame, default: Scores, tolerance: Scores) -> DataFrame:
-        """Test scores against the baselines that earlier cycles left, or else against the default."""
-        stored = self.baselines.read() if self.baselines.exists() else None
-        return check_against_baselines(scores, stored, self.keys, default, tolerance)
+def _prepare(cycle: Cycle, readings: DataFrame, layout: SeriesLayout) -> tuple[DataFrame, DataFrame]:
+    """The split frame, and the series quarantined for non-finite values with their verdict."""
+    frame = cycle.step("frame", split_by_time(prepare_frame(readings, layout), layout.keys))
+    audit = finite_audit(frame, layout.keys, feature_names(layout))
+    return frame, cycle.step("quarantine", audit.where("verdict <> 'ok'"))
 
-    def describe_models(
-        self, models: DataFrame, role: str, step: str, features: Sequence[str], body: Sequence[str]
-    ) -> DataFrame:
-        return describe_models(models, self.run_id(role), step, f"{self.folder}/{step}", features, body)
 
-    def record(self, runs: DataFrame, new_baselines: DataFrame | None = None, **details: DataFrame) -> None:
-        writes = [lambda: self.log.record(self.log.ensure_experiment(self.experiment), runs, **details)]
-        # Repeating an old cycle must not bring back baselines that a later one has replaced.
-        if new_baselines is not None and self.name not in self.baselines.notes:
-            writes.append(lambda: self.baselines.upsert(new_baselines, {self.name: "merged"}))
-        run_together(self.spark, *writes)
+def _training_outcomes(frame: DataFrame, checks: DataFrame, new_scores: DataFrame, keys: list[str]) -> DataFrame:
+    sizes = [F.expr(f"count_if(split = '{split}') AS {split}_rows") for split in ("train", "test")]
+    outcome = F.expr("CASE degraded WHEN true THEN 'retrained' WHEN false THEN 'kept' ELSE 'rejected' END AS outcome")
+    metrics = [phase + name for phase in ("initial_", "final_") for name in Scores._fields]
+    return (
+        frame.groupBy(keys)
+        .agg(*sizes)
+        .where("train_rows > 0")
+        .join(checks.select(*keys, "degraded", *_scores("", "initial_")), keys, "left")
+        .join(new_scores.select(*keys, *_scores("", "final_")), keys, "left")
+        .select(*keys, "train_rows", "test_rows", outcome, *metrics)
+    )
 
 
 def _record_training(
-    cycle: _Cycle,
-    outcomes: DataFrame,
-    initial: DataFrame,
-    retrained: DataFrame,
-    features: Sequence[str],
-    training: networks.Training,
+    cycle: Cycle, outcomes: DataFrame, initial: DataFrame, retrained: DataFrame, features: list[str], training: Training
 ) -> None:
     """Per trained series: a run with its initial model, and a nested check run with any retrained one."""
     keys, was_retrained = cycle.keys, "outcome = 'retrained'"
@@ -220,25 +175,19 @@ def _record_training(
         parent_run_id=train_id,
         keep=keys,
         params={"outcome": F.col("outcome")},
-        metrics=[_logged("new_", "final_", when=was_retrained), curve],
+        metrics=[_logged("final_", "new_", when=was_retrained), curve],
     )
     first_models = cycle.describe_models(initial, "train", "initial_model", features, ["layers", "head"])
     new_models = cycle.describe_models(retrained, "check", "retrained_model", features, ["layers", "head"])
-    cycle.record(
-        parents.unionByName(nested),
-        new_baselines=trained.where(was_retrained).select(*keys, *_unprefixed("final_"), check_id.alias("source_run_id")),
-        models=first_models.unionByName(new_models),
-    )
-
-
-def _logged(phase: str, column_prefix: str, when: str = "true") -> Column:
-    """The three score columns with ``column_prefix`` as the metric points of a phase."""
-    return metric_points({phase + logged: column_prefix + name for name, logged in LOGGED_NAMES.items()}, when)
+    baselines = trained.where(was_retrained).select(*keys, *_scores("final_", ""), check_id.alias("source_run_id"))
+    cycle.record(parents.unionByName(nested), baselines, models=first_models.unionByName(new_models))
 
 
-def _prefixed(prefix: str) -> list[Column]:
-    return [F.col(name).alias(prefix + name) for name in Scores._fields]
+def _scores(prefix: str, new_prefix: str) -> list[Column]:
+    """The three score columns that start with ``prefix``, renamed to start with ``new_prefix``."""
+    return [F.expr(f"{prefix}{name} AS {new_prefix}{name}") for name in Scores._fields]
 
 
-def _unprefixed(prefix: str) -> list[Column]:
-    return [F.col(prefix + name).alias(name) for name in Scores._fields]
+def _logged(prefix: str, phase: str, when: str = "true") -> Column:
+    """The three score columns that start with ``prefix``, as the metric points of a phase."""
+    return metric_points({phase + logged: prefix + name for name, logged in LOGGED_NAMES.items()}, when)

@@ -7,6 +7,7 @@ from pyspark.sql.types import NumericType
 
 from modelyard.operators import serving
 from modelyard.operators.labeled import LabeledLayout
+from modelyard.operators.sizing import spread
 from modelyard.sources.tables import require_columns
 from modelyard.storage.table import Table
 
@@ -29,7 +30,8 @@ def score_table(
 ) -> DataFrame:
     """Classify every row with the Production version of ``name``, replacing ``<output>/predictions``."""
     require_columns(rows, layout.features, NumericType)
-    scored = serving.classify_with_production_model(rows, layout.features, versions, models, name)
+    inputs = spread(rows.select(layout.row_id, *layout.features))
+    scored = serving.classify_with_production_model(inputs, layout.features, versions, models, name)
     predictions = Table(rows.sparkSession, f"{output}/predictions")
     predictions.replace(scored.select(layout.row_id, "version_no", "prediction", "vote_share"))
     return predictions.read()

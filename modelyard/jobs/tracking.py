@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.jobs.retraining import baseline_table
+from modelyard.jobs.cycle import baseline_table
 from modelyard.operators import registry
 from modelyard.operators.experiments import requested_experiments
 from modelyard.operators.ordering import greatest_row
@@ -41,7 +41,7 @@ def ensure_experiments(experiments: DataFrame, requests: DataFrame, output: str)
     Returns that table; ``created`` marks the experiments that came from requests.
     """
     table = Table(experiments.sparkSession, f"{output}/experiments", key=["experiment_name"])
-    stored = table.read_or_create(lambda: experiments)
+    stored = table.read_or_create(experiments)
     missing = requested_experiments(requests).join(stored, "experiment_name", "left_anti")
     table.append(missing.withColumn("created", F.lit(True)))
     return table.read().fillna({"created": False})
@@ -110,7 +110,7 @@ def update_baselines(
 def _registry(versions: DataFrame, output: str) -> tuple[Table, DataFrame]:
     table = Table(versions.sparkSession, f"{output}/registry", key=VERSION_KEY)
     history = ("bigint(NULL) AS registered_by", "bigint(NULL) AS moved_by", "string(NULL) AS moved_from")
-    return table, table.read_or_create(lambda: versions.selectExpr("*", *history))
+    return table, table.read_or_create(versions.selectExpr("*", *history))
 
 
 def _apply(write: Callable[[DataFrame], None], changes: DataFrame, checked: DataFrame, quarantine: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import quoted
 from modelyard.functions.numeric import all_finite
-from modelyard.functions.times import hours, month_of
+from modelyard.functions.times import hour_number, hours, month_of
 from modelyard.operators.framing import prepare_frame
 from modelyard.operators.series import SeriesLayout
 from modelyard.operators.splitting import TRAIN_ROWS
@@ -29,9 +29,7 @@ def finite_audit(
     It is the first that applies of 'empty', 'bad_features', 'bad_target' and 'ok'. Series that
     occur in ``series`` are reported even if they have no frame rows.
     """
-    flags = frame.select(
-        *keys, "hour_start", (~all_finite(features)).alias("bad_features"), (~all_finite(["target"])).alias("bad_target")
-    )
+    flags = frame.withColumns({"bad_features": ~all_finite(features), "bad_target": ~all_finite(["target"])})
     audit = flags.groupBy(*keys).agg(
         F.count("*").alias("frame_rows"),
         F.count_if("bad_features").alias("bad_feature_rows"),
@@ -69,9 +67,8 @@ def series_coverage(
     by_time = readings.groupBy(*keys, time).agg(
         F.count("*").alias("readings"), F.count_if(F.col(arrival) > time + hours(1)).alias("late")
     )
-    hour_no = F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
     received = (
-        by_time.withColumn("hour_no", hour_no)
+        by_time.withColumn("hour_no", hour_number(time))
         .groupBy(*keys)
         .agg(
             F.expr("sum(readings) AS readings"),

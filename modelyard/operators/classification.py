@@ -55,7 +55,7 @@ def per_class_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A ratio whose denominator is zero counts as 0.
     """
-    sides = F.expr("inline(array(struct(label AS class_id, true AS actual), struct(predicted AS class_id, false AS actual)))")
+    sides = F.expr("stack(2, label, true, predicted, false) AS (class_id, actual)")
     totals = (
         "sum(IF(actual, pairs, 0)) AS support",
         "sum(IF(actual, 0, pairs)) AS predicted_count",

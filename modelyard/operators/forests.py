@@ -90,11 +90,13 @@ def cross_validate(
         """What the trees from ``grown`` to ``size`` say about the fold, for each size that includes them."""
         further = forest._replace(n_estimators=size - grown, seed=forest.seed + grown)
         model = fit_forest(dealt.where(F.col("fold") != fold), features, further)
-        sizes_with_them = F.explode(F.lit([larger for _, larger in steps if larger >= size])).alias("n_estimators")
-        scored = classify(dealt.where(F.col("fold") == fold), model).select("*", sizes_with_them)
-        return materialize(
-            scored.select(row_id, "label", "fold", "n_estimators", F.posexplode("probabilities").alias("class_id", "share"))
-        ).withColumn("votes", F.col("share") * further.n_estimators)
+        sizes_with_them = F.lit([larger for _, larger in steps if larger >= size])
+        return (
+            materialize(classify(dealt.where(F.col("fold") == fold), model).drop(*features))
+            .withColumn("n_estimators", F.explode(sizes_with_them))
+            .selectExpr("*", "posexplode(probabilities) AS (class_id, share)")
+            .withColumn("votes", F.col("share") * further.n_estimators)
+        )
 
     parts = run_together(rows.sparkSession, *[partial(votes, k, *step) for step in steps for k in range(1, folds + 1)])
     row_key = ["n_estimators", "fold", row_id, "label"]

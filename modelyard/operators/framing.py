@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import over, quoted
 from modelyard.functions.numeric import all_finite
+from modelyard.functions.times import hour_number
 from modelyard.operators.gaps import FILL_LIMIT
 from modelyard.operators.resampling import filled_hourly_means, with_empty_hours
 from modelyard.operators.series import SeriesLayout
 
+HOURS_PER_BLOCK = 7 * 24
+
 
 def shifted_names(measures: int, shift: int) -> list[str]:
     """Column names of all measures ``shift`` hours ahead: ``var1_lag2``, ``var1_now``, ``var1_lead1``."""
@@ -33,20 +36,13 @@ def supervised(
     """
     if lags < 0 or horizon < 1:
         raise ValueError("lags must be at least 0 and horizon at least 1")
-    measures, series = list(map(quoted, layout.measures)), over(layout.keys, "hour_start")
-    shifted = {
-        name: f"lead({measure}, {shift}) {series}" if shift else measure
-        for shift in range(-lags, horizon)
-        for name, measure in zip(shifted_names(len(measures), shift), measures)
-    }
-    columns = [*map(quoted, layout.keys), "hour_start", *[f"{value} AS {name}" for name, value in shifted.items()]]
     if not drop_incomplete:
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in shifted)
-        return with_empty_hours(hourly, layout.keys).selectExpr(*columns).selectExpr("*", f"{complete} AS complete")
+        shifted = _shifted(with_empty_hours(hourly, layout.keys), layout, lags, horizon).drop("_span")
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in shifted.columns[len(layout.keys) + 1 :])
+        return shifted.selectExpr("*", f"{complete} AS complete")
 
     # No grid is needed here: a stretch of complete hours counts if none is skipped in it.
-    span = f"lead(hour_start, {horizon - 1}) {series} - lag(hour_start, {lags}) {series} AS _span"
-    stretches = hourly.dropna(subset=measures).selectExpr(*columns, span)
+    stretches = _shifted(hourly.dropna(subset=list(map(quoted, layout.measures))), layout, lags, horizon)
     return stretches.where(f"_span = INTERVAL {lags + horizon - 1} HOURS").drop("_span")
 
 
@@ -68,3 +64,23 @@ def finite_rows(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 def feature_tensor(layout: SeriesLayout, lags: int = 1) -> Column:
     """A frame row's features as ``[timesteps][measures]``, the shape that sequence models take."""
     return F.array(*[F.array(*shifted_names(len(layout.measures), shift)) for shift in range(-lags, 0)])
+
+
+def _shifted(hourly: DataFrame, layout: SeriesLayout, lags: int, horizon: int) -> DataFrame:
+    """Each row's neighbouring rows as columns, and the ``_span`` of time from the first to the last."""
+    series = over(layout.keys or ["_block"], "hour_start")
+    columns = [*map(quoted, layout.keys), "hour_start"]
+    for shift in range(-lags, horizon):
+        for name, measure in zip(shifted_names(len(layout.measures), shift), map(quoted, layout.measures)):
+            columns.append(f"lead({measure}, {shift}) {series} AS {name}" if shift else f"{measure} AS {name}")
+    columns.append(f"lead(hour_start, {horizon - 1}) {series} - lag(hour_start, {lags}) {series} AS _span")
+    if layout.keys:
+        return hourly.selectExpr(*columns)
+
+    # A single series has no key to divide the work by. It is cut into blocks of time, and an hour
+    # is also lent to the blocks whose rows reach it.
+    def block(shift: int) -> Column:
+        return F.floor((hour_number("hour_start") + shift) / HOURS_PER_BLOCK)
+
+    lent = hourly.withColumn("_block", F.explode(F.sequence(block(1 - horizon), block(lags))))
+    return lent.selectExpr("_block", *columns).where(F.col("_block") == block(0)).drop("_block")

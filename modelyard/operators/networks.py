@@ -78,7 +78,8 @@ def fit_fleet(split_frame: DataFrame, features: Sequence[str], training: Trainin
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
     cells = rows.mapInArrow(task_moments, "cell bigint, value double").groupBy("cell").agg(F.sum("value"))
-    moments = cells.toArrow().sort_by("cell").column(1).to_numpy().reshape(shape)
+    places, sums = cells.toArrow().columns
+    moments = np.bincount(places, sums, np.prod(shape)).reshape(shape)
     return rows.sparkSession.createDataFrame(_fit_head(layer, moments, mean[-1], training))
 
 

@@ -43,27 +43,27 @@ def with_preceding(
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
+    before_slice = [running.aggregate(name).over(earlier_slices).alias(name) for name, running in columns.items()]
     carried = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*[running.aggregate(running.value).alias(name) for name, running in columns.items()])
+        .agg(*per_slice)
         .select(
-            F.struct(*keys, "_slice").alias("_place"),
+            F.struct(*keys, "_slice").alias("_stretch"),
+            F.struct(*before_slice).alias("_carried"),
             F.count("*").over(earlier_slices).alias("_earlier"),
-            *[running.aggregate(name).over(earlier_slices).alias(f"_carried_{name}") for name, running in columns.items()],
         )
         .where("_earlier > 0")
     )
     # Only the first group of a slice can have begun earlier: at most one row per slice is broadcast.
-    joined = sliced.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_place"), "left")
+    joined = sliced.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_stretch"), "left")
 
     earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return joined.select(
-        *rows.columns,
-        *[
-            running.combine(F.col(f"_carried_{name}"), running.aggregate(running.value).over(earlier_rows)).alias(name)
-            for name, running in columns.items()
-        ],
-    )
+    results = [
+        running.combine(F.col("_carried")[name], running.aggregate(running.value).over(earlier_rows)).alias(name)
+        for name, running in columns.items()
+    ]
+    return joined.select(*rows.columns, *results)
 
 
 def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

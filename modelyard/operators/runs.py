@@ -169,5 +169,6 @@ def latest_retrainings(runs: DataFrame, points: DataFrame, keys: Sequence[str])
 def _in_experiments(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     """The runs of known experiments, with both names."""
     named = with_run_name(runs).select("run_id", "experiment_id", "run_name", "start_time")
-    known = lookup(named, experiments.select("experiment_id", "experiment_name"), ["experiment_id"], ["run_id"], "inner")
+    names = experiments.select("experiment_id", "experiment_name")
+    known = lookup(named, names, ["experiment_id"], ["run_id"], "inner")
     return known.select("run_id", "experiment_id", "experiment_name", "run_name", "start_time")

@@ -1,7 +1,7 @@
 """How a table of readings is laid out."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -38,6 +38,12 @@ class SeriesLayout:
         """The columns that order the readings of one series."""
         return (self.time, self.row_id) if self.row_id else (self.time,)
 
+    def keyed(self, rows: DataFrame) -> tuple[DataFrame, "SeriesLayout"]:
+        """The rows and layout with a key to join on; a single series gets the constant key ``series``."""
+        if self.keys:
+            return rows, self
+        return rows.selectExpr("*", "'all' AS series"), replace(self, keys=("series",))
+
     def dated(self, readings: DataFrame) -> DataFrame:
         """Check the columns and return the readings that have a time, with NaN turned into null."""
         if not self.measures:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import over
+from modelyard.operators.ordering import with_place
 
 # 500 days of hourly rows.
 TRAIN_ROWS = 500 * 24
@@ -29,13 +30,16 @@ def split_by_time(
     A series longer than ``train_rows`` trains on its first ``train_rows`` rows, a shorter one on
     its first ``train_share``, rounded down. The remaining rows are for testing.
     """
+    if keys:
+        row_no, length = f"row_number() {over(keys, 'hour_start')}", f"count(*) {over(keys, 'hour_start', whole=True)}"
+        numbered = frame.selectExpr("*", f"bigint({row_no}) AS row_no", f"{length} AS _length")
+    else:
+        placed = with_place(frame, keys, ["hour_start"]).withColumnRenamed("place", "row_no")
+        numbered = placed.selectExpr("*", f"{placed.count()}L AS _length")
     share = Fraction(str(train_share))
-    row_no = f"bigint(row_number() {over(keys, 'hour_start')}) AS row_no"
-    length = f"count(*) {over(keys, 'hour_start', whole=True)} AS _length"
     cut = f"IF(_length > {train_rows}, {train_rows}, _length * {share.numerator} DIV {share.denominator})"
-    return frame.selectExpr("*", row_no, length).selectExpr(
-        "* EXCEPT (_length)", f"{cut} AS train_rows", f"IF(row_no <= {cut}, 'train', 'test') AS split"
-    )
+    split = f"IF(row_no <= {cut}, 'train', 'test') AS split"
+    return numbered.selectExpr("* EXCEPT (_length)", f"{cut} AS train_rows", split)
 
 
 def split_at_random(rows: DataFrame, row_id: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

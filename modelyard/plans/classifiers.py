@@ -96,8 +96,9 @@ def forest_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabeled specimens, classified by a forest both before it was saved and after it was loaded."""
     specimens, output = discover_table(spark, data_dir, "specimens"), new_folder(spark, "forest")
     fitted, address = classifiers.train_on_all(specimens, SPECIMENS, output, "first", CLASSIFIER_EXPERIMENT)
-    before = forests.classify(SPECIMENS.unlabeled(specimens), fitted).withColumnRenamed("predicted", "fitted_prediction")
-    after = load_model(RunLog(spark, output), address).classify(before.drop("probabilities"))
+    before = forests.classify(SPECIMENS.unlabeled(specimens), fitted).drop("probabilities")
+    loaded = load_model(RunLog(spark, output), address)
+    after = loaded.classify(before.withColumnRenamed("predicted", "fitted_prediction"))
     return after.selectExpr("specimen_id", "predicted AS prediction", "fitted_prediction")
 
 

@@ -24,7 +24,8 @@ FROM (SELECT *, CASE WHEN isfinite(sepal_length) IS NOT TRUE THEN 'sepal_length'
 ALIGN_LABELS = """
 SELECT DISTINCT score_id, model_id, c.specimen_id, label, predicted,
        CASE WHEN s.specimen_id IS NULL THEN 'no_specimen' WHEN label IS NULL THEN 'no_label'
-            WHEN predicted IS NULL THEN 'no_prediction' WHEN predicted = label THEN 'correct' ELSE 'wrong' END AS outcome
+            WHEN predicted IS NULL THEN 'no_prediction' WHEN predicted = label THEN 'correct'
+            ELSE 'wrong' END AS outcome
 FROM class_scores c LEFT JOIN specimens s ON s.specimen_id = c.specimen_id"""
 
 CONFUSION_MATRIX = f"""
@@ -47,8 +48,10 @@ mistakes AS (
     GROUP BY model_id, context, label, predicted
     QUALIFY row_number() OVER (PARTITION BY model_id, context, label ORDER BY count(*) DESC, predicted) = 1)
 SELECT model_id, context, class_id, support, predicted_count,
-       if(correct = 0, 0, correct / predicted_count) AS class_precision, if(correct = 0, 0, correct / support) AS class_recall,
-       if(correct = 0, 0, 2 * class_precision * class_recall / (class_precision + class_recall)) AS class_f1, mistaken_for
+       if(correct = 0, 0, correct / predicted_count) AS class_precision,
+       if(correct = 0, 0, correct / support) AS class_recall,
+       if(correct = 0, 0, 2 * class_precision * class_recall / (class_precision + class_recall)) AS class_f1,
+       mistaken_for
 FROM counted LEFT JOIN mistakes USING (model_id, context, class_id)"""
 
 CLASSIFICATION_METRICS = f"""

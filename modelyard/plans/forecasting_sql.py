@@ -36,7 +36,8 @@ def _recorded(metric: str, default: float) -> str:
 
 
 DEGRADATION_CHECK = f"""
-SELECT *, coalesce(rmse > baseline_rmse + 0.1 OR r2 < baseline_r2 - 0.05 OR mae > baseline_mae + 0.05, false) AS degraded
+SELECT *, coalesce(rmse > baseline_rmse + 0.1 OR r2 < baseline_r2 - 0.05
+                   OR mae > baseline_mae + 0.05, false) AS degraded
 FROM (SELECT * EXCLUDE (pairs), {_recorded("rmse", 0.5)} AS baseline_rmse,
              {_recorded("r2_score", 0.8)} AS baseline_r2, {_recorded("mae", 0.3)} AS baseline_mae
       FROM ({REGRESSION_METRICS}) scores)"""
@@ -61,14 +62,16 @@ WITH {_PAIRS}
 SELECT meter_id, a.model_id AS model_a, b.model_id AS model_b, count(*) AS shared_hours,
        sqrt(avg((a.target - a.prediction) ^ 2)) AS rmse_a, sqrt(avg((b.target - b.prediction) ^ 2)) AS rmse_b,
        avg(abs(a.target - a.prediction)) AS mae_a, avg(abs(b.target - b.prediction)) AS mae_b,
-       CASE WHEN abs(rmse_a - rmse_b) < 1e-9 THEN NULL WHEN rmse_a < rmse_b THEN model_a ELSE model_b END AS better_model
+       CASE WHEN abs(rmse_a - rmse_b) < 1e-9 THEN NULL
+            WHEN rmse_a < rmse_b THEN model_a ELSE model_b END AS better_model
 FROM paired a JOIN paired b USING (meter_id, target_hour)
 WHERE a.model_id < b.model_id GROUP BY meter_id, a.model_id, b.model_id"""
 
 FORECAST_PER_SERIES = f"""
 WITH {SPLIT_STEPS}
 SELECT meter_id, hour_start, intercept, slope, target, intercept + slope * var1_lag1 AS prediction
-FROM split_frame JOIN (SELECT meter_id, {_LINE} FROM split_frame WHERE split = 'train' GROUP BY meter_id) USING (meter_id)
+FROM split_frame
+JOIN (SELECT meter_id, {_LINE} FROM split_frame WHERE split = 'train' GROUP BY meter_id) USING (meter_id)
 WHERE split = 'test'"""
 
 TRAINING_LENGTH_SEARCH = f"""

@@ -5,7 +5,8 @@ NEWEST_FIRST = "start_time DESC NULLS LAST, run_id"
 CURRENT_POINTS = """
 current_points AS (
     SELECT run_id, metric, step, logged_at, metric_value FROM run_metrics
-    QUALIFY row_number() OVER (PARTITION BY run_id, metric ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, metric ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1)"""
 
 
 def finite_value(metric: str, column: str) -> str:

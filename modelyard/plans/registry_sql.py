@@ -33,7 +33,8 @@ WHERE target_name <> '' AND status = 2"""
 STAGE_HISTORY = f"""
 WITH {_TRANSITIONS},
 entries AS (
-    SELECT registered_name, version_no, 0 AS source, updated_at AS valid_from, 0 AS request_id, stage FROM model_versions
+    SELECT registered_name, version_no, 0 AS source, updated_at AS valid_from, 0 AS request_id, stage
+    FROM model_versions
     UNION ALL
     SELECT registered_name, version_no, 1, requested_at, request_id, spelled FROM transitions),
 changes AS (
@@ -57,7 +58,8 @@ WHERE stage = 'Production'"""
 PROMOTION_CANDIDATES = f"""
 WITH {CURRENT_POINTS},
 best AS (
-    SELECT *, stage = 'Production' AS serving FROM model_versions JOIN {finite_value("accuracy", "accuracy")} USING (run_id)
+    SELECT *, stage = 'Production' AS serving
+    FROM model_versions JOIN {finite_value("accuracy", "accuracy")} USING (run_id)
     WHERE status = 'READY' AND stage IN ('None', 'Staging', 'Production')
     QUALIFY row_number() OVER (PARTITION BY registered_name, serving ORDER BY accuracy DESC, version_no DESC) = 1)
 SELECT c.registered_name, c.version_no AS candidate_version, c.accuracy AS candidate_accuracy,

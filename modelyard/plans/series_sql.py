@@ -17,8 +17,10 @@ dated AS (
     FROM meter_readings WHERE dt IS NOT NULL),
 neighbours AS (
     SELECT *, {_each('''
-           last_value(m# IGNORE NULLS) OVER back AS vp#, max(CASE WHEN m# IS NOT NULL THEN i END) OVER back AS p#,
-           first_value(m# IGNORE NULLS) OVER ahead AS vn#, min(CASE WHEN m# IS NOT NULL THEN i END) OVER ahead AS n#''')}
+           last_value(m# IGNORE NULLS) OVER back AS vp#,
+           max(CASE WHEN m# IS NOT NULL THEN i END) OVER back AS p#,
+           first_value(m# IGNORE NULLS) OVER ahead AS vn#,
+           min(CASE WHEN m# IS NOT NULL THEN i END) OVER ahead AS n#''')}
     FROM dated
     WINDOW back AS (PARTITION BY meter_id ORDER BY i ROWS UNBOUNDED PRECEDING),
            ahead AS (PARTITION BY meter_id ORDER BY i ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
@@ -99,7 +101,8 @@ FROM grid LEFT JOIN ({RESAMPLE_HOURLY}) USING (meter_id, hour_start)"""
 
 SUPERVISED_FRAME = f"""
 WITH {FRAME_STEPS}
-SELECT meter_id, hour_start, {FEATURES}, {_each("m# AS var#_now")} FROM frame JOIN hourly USING (meter_id, hour_start)"""
+SELECT meter_id, hour_start, {FEATURES}, {_each("m# AS var#_now")}
+FROM frame JOIN hourly USING (meter_id, hour_start)"""
 
 SUPERVISED_MULTISTEP = f"""
 WITH {FRAME_STEPS}, {_GRID},

@@ -33,7 +33,8 @@ walk AS (
     SELECT sample_id, features, model_id, tree_no, node FROM samples JOIN nodes USING (model_id) WHERE node_no = 0
     UNION ALL
     SELECT sample_id, features, model_id, tree_no, n.node FROM walk w JOIN nodes n USING (model_id, tree_no)
-    WHERE w.node.label IS NULL AND node_no = if(features[w.node.feature + 1] <= w.node.threshold, w.node.lo, w.node.hi)),
+    WHERE w.node.label IS NULL
+      AND node_no = if(features[w.node.feature + 1] <= w.node.threshold, w.node.lo, w.node.hi)),
 votes AS (
     SELECT sample_id, node.label AS prediction, count(*) / sum(count(*)) OVER (PARTITION BY sample_id) AS vote_share
     FROM walk WHERE node.label IS NOT NULL GROUP BY sample_id, node.label
@@ -42,7 +43,8 @@ votes AS (
 RECORD_PREDICTIONS_STEPS = f"""{_RECORDS},
 samples AS (
     SELECT [request_id, record_no] AS sample_id, request_id, record_no, model_id,
-           [try_cast(record ->> ('/' || name) AS DOUBLE) FOR name IN {_NAMES} IF {_type_of("name")} IN {_NUMBERS}] AS features
+           [try_cast(record ->> ('/' || name) AS DOUBLE)
+            FOR name IN {_NAMES} IF {_type_of("name")} IN {_NUMBERS}] AS features
     FROM records
     QUALIFY bool_and(len(features) = 4 AND coalesce(len(missing_names), 0) = 0) OVER (PARTITION BY request_id)),
 {_VOTES},

@@ -222,7 +222,8 @@ class RunStore:
         lines = self.metric_files().withColumn("line", F.explode_outer(F.split("file_text", r"\r?\n")))
         fields = F.split("line", " ")
         valid = F.col("line").rlike(_METRIC_LINE) & F.expr(
-            "size(fields) - required IN (0, 2) AND logged_at IS NOT NULL AND try_cast(get(fields, 2) AS bigint) IS NOT NULL"
+            """size(fields) - required IN (0, 2)
+               AND logged_at IS NOT NULL AND try_cast(get(fields, 2) AS bigint) IS NOT NULL"""
         )
         derived = {
             "fields": fields,
@@ -234,17 +235,23 @@ class RunStore:
 
 def _pattern(template: str) -> str:
     pieces = Formatter().parse(template)
-    return "".join(re.escape(text) + (f"({PATH_PARTS[part]})" if part else "") for text, part, _, _ in pieces)
+    body = "".join(re.escape(text) + (f"({PATH_PARTS[part]})" if part else "") for text, part, _, _ in pieces)
+    return rf"(?s)\A{body}\z"
 
 
 def _path_is(*templates: str) -> Column:
-    return F.col("file_path").rlike(rf"(?s)\A(?:{'|'.join(map(_pattern, templates))})\z")
+    """Whether a path matches any of the templates. A plain search rules most out before the regex runs."""
+
+    def test(template: str) -> str:
+        landmark = max((text for text, *_ in Formatter().parse(template)), key=len)
+        return f"contains(file_path, '{landmark}') AND file_path RLIKE r'{_pattern(template)}'"
+
+    return F.expr(" OR ".join(map(test, templates)))
 
 
 def _path_parts(template: str) -> dict[str, Column]:
     parts = [part for _, part, _, _ in Formatter().parse(template) if part]
-    whole = rf"(?s)\A{_pattern(template)}\z"
-    return {part: F.regexp_extract("file_path", whole, group) for group, part in enumerate(parts, 1)}
+    return {part: F.regexp_extract("file_path", _pattern(template), group) for group, part in enumerate(parts, 1)}
 
 
 def _matching(files: DataFrame, template: str) -> DataFrame:

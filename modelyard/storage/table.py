@@ -9,7 +9,7 @@ has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -67,10 +67,10 @@ class Table:
             changes = changes.withColumn("_recency", recency).where("_recency = 1")
         return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_version", "_recency").unionByName(untouched)
 
-    def read_or_create(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Read the table, first writing ``build()`` unless an earlier attempt already has."""
+    def read_or_create(self, rows: DataFrame) -> DataFrame:
+        """Read the table, first writing ``rows`` to it unless an earlier attempt already has."""
         if not self.exists():
-            self.replace(build())
+            self.replace(rows)
         return self.read()
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:

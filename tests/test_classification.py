@@ -130,7 +130,8 @@ def test_dataset_profiles_count_each_known_specimen_once(spark):
 
 def test_the_labeled_table_is_divided_into_training_rows_and_a_quarantine(spark, output):
     layout = LabeledLayout(("a", "b"), "id")
-    rows = make_table(spark, "id int, a int, b double, label int", [(1, 1, 2.0, 0), (2, None, NAN, None), (3, 1, 2.0, None)])
+    given = [(1, 1, 2.0, 0), (2, None, NAN, None), (3, 1, 2.0, None)]
+    rows = make_table(spark, "id int, a int, b double, label int", given)
     classifiers.load_labeled_table(rows, layout, output)
     assert tuples(Table(spark, f"{output}/training").read()) == [(1, [1.0, 2.0], 0, "ready", None)]
     set_aside = tuples(Table(spark, f"{output}/quarantine").read(), "id", "outcome", "bad_feature")

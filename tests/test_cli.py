@@ -42,19 +42,22 @@ def test_commands_print_their_result(run, line, printed):
 def test_a_query_result_can_feed_another_command(spark, run, output):
     run("query --name registry.search_model_versions --output OUT/found --data-dir", data_dir("sf0.001"))
     version = Table(spark, f"{output}/found").read().first()["version_no"]
-    assert "Archived" in run(f"promote --versions OUT/found --name BloomClassifier --version {version} --stage archived --output OUT")
+    which = f"--name BloomClassifier --version {version}"
+    assert "Archived" in run(f"promote --versions OUT/found {which} --stage archived --output OUT")
 
 
 def test_a_single_series_without_key_or_id_is_trained(spark, run, output):
     rows = [(time, power, 0.0, other) for _, time, power, other in learnable_readings(1, 200, 0.1)]
-    make_table(spark, "dt timestamp_ntz, power double, global_intensity double, other double", rows).write.parquet(f"{output}/in")
-    assert "retrained" in run("train-forecasters --source OUT/in --baseline 0 1 0 --tolerance 0 0 0 --output OUT --cycle 1")
+    schema = "dt timestamp_ntz, power double, global_intensity double, other double"
+    make_table(spark, schema, rows).write.parquet(f"{output}/in")
+    unreachable = "--baseline 0 1 0 --tolerance 0 0 0"
+    assert "retrained" in run(f"train-forecasters --source OUT/in {unreachable} --output OUT --cycle 1")
     assert tuples(RunLog(spark, output).read("models"), "model_name") == [("initial_model",), ("retrained_model",)]
 
 
 def test_a_trained_classifier_answers_at_its_address(spark, run, output):
-    features = "--features petal_length petal_width"
-    assert "Petals v1" in run(f"train-classifier --table @specimens {features} --experiment Petals --trees 3 --output OUT --cycle 1")
+    forest = "--features petal_length petal_width --experiment Petals --trees 3"
+    assert "Petals v1" in run(f"train-classifier --table @specimens {forest} --output OUT --cycle 1")
     [(run_id,)] = tuples(RunLog(spark, output).runs.read(), "run_id")
     records = '[{"petal_length": 1.4, "petal_width": 0.2}]'
     assert "predicted" in run(f"classify --log OUT --model-uri runs:/{run_id}/model --records", records)

@@ -8,6 +8,7 @@ import pytest
 
 from modelyard.jobs import forecasters
 from modelyard.operators import linear, networks
+from modelyard.operators.external_models import apply_external_model
 from modelyard.operators.framing import feature_names, prepare_frame
 from modelyard.operators.splitting import split_by_time
 from modelyard.plans import forecasting as queries
@@ -37,13 +38,14 @@ def frame(folder) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def curved(spark):
     """A split frame with a nonlinear signal, a constant series and one too short to validate on."""
-    rows = learnable_readings(1, 3000, 0.05) + learnable_readings(2, 3, 0.05) + [(3, at(h), 0.1, 0.7) for h in range(40)]
+    rows = learnable_readings(1, 3000, 0.05) + learnable_readings(2, 3, 0.05)
+    rows += [(3, at(hour), 0.1, 0.7) for hour in range(40)]
     return materialize(split_by_time(prepare_frame(make_table(spark, SCHEMA, numbered(rows)), LAYOUT), LAYOUT.keys))
 
 
 def scores(target, prediction) -> tuple[float, float | None, float]:
     error = np.asarray(target - prediction)
-    r2 = float(not error.any()) if len(set(target)) == 1 else 1 - (error**2).sum() / ((target - target.mean()) ** 2).sum()
+    r2 = float(not error.any()) if len(set(target)) == 1 else 1 - (error**2).mean() / np.var(target)
     return math.sqrt((error**2).mean()), float(r2) if len(error) > 1 else None, float(np.abs(error).mean())
 
 
@@ -89,7 +91,8 @@ def test_the_walk_saves_every_series_final_line_and_baseline(spark, output):
     points = [(1, 0, 1, 2), (1, 1, 2, 4), (1, 30, 3, 9), (2, 0, 5, 5)]
     rows = [(meter, at(hour), float(x), float(y)) for meter, hour, x, y in points]
     table = make_table(spark, "meter_id bigint, hour_start timestamp_ntz, var1_lag1 double, target double", rows)
-    assert tuples(forecasters.replay_retraining(table, ["meter_id"], output)) == [(1, at(24).date(), 3.0, None, 3.0, True)]
+    checks = forecasters.replay_retraining(table, ["meter_id"], output)
+    assert tuples(checks) == [(1, at(24).date(), 3.0, None, 3.0, True)]
     final = Table(spark, f"{output}/final_models").read().drop("week_start")
     assert tuples(final) == [(1, 0.0, 2.0, 3.0, None, 3.0), (2, 5.0, 0.0, 0.5, 0.8, 0.3)]
 
@@ -120,12 +123,27 @@ def test_series_without_a_usable_network_are_reported(spark, output):
         unit = dict.fromkeys(("w_in", "w_cell", "w_out"), [0.0] * (inputs + 1))
         return model_id, run_id, 2, at(hour), [1.0, float(hour)], [[unit]]
 
-    readings = make_table(spark, SCHEMA, numbered(row for meter in (1, 2, 3) for row in learnable_readings(meter, 2, 0)))
+    rows = numbered(row for meter in (1, 2, 3) for row in learnable_readings(meter, 2, 0))
     runs = make_table(spark, "run_id string, meter_id bigint", [("r1", 1), ("r2", 2), ("r9", 9), ("r0", None)])
-    models = [network("old", "r1", 1, 2), network("new", "r1", 2, 2), network("wide", "r2", 1, 6), network("x", "r9", 1, 2)]
-    forecasts = forecasters.forecast_with_saved_networks(readings, LAYOUT, runs, make_table(spark, NETWORKS, models), output)
+    saved = [("old", "r1", 1, 2), ("new", "r1", 2, 2), ("wide", "r2", 1, 6), ("idle", "r9", 1, 2)]
+    models = make_table(spark, NETWORKS, [network(*described) for described in saved])
+    forecasts = forecasters.forecast_with_saved_networks(make_table(spark, SCHEMA, rows), LAYOUT, runs, models, output)
     assert tuples(forecasts) == [(1, at(1), "new", 2.0)]
-    assert tuples(Table(spark, f"{output}/unserved").read()) == [(2, "wide", "weights_do_not_fit"), (3, None, "no_model")]
+    unserved = Table(spark, f"{output}/unserved").read()
+    assert tuples(unserved) == [(2, "wide", "weights_do_not_fit"), (3, None, "no_model")]
+
+
+def test_an_external_model_is_loaded_by_the_workers_and_gets_tensors(spark, tmp_path):
+    path = str(tmp_path / "weights.npy")
+    np.save(path, [[1.0, 10.0], [100.0, 1000.0]])
+
+    def load():
+        weights = np.load(path)
+        return lambda samples: (samples * weights).sum(axis=(1, 2))
+
+    readings = make_table(spark, SCHEMA, numbered((1, at(hour), 2.0 * hour + 1, 2.0 * hour + 2) for hour in range(4)))
+    scored = apply_external_model(prepare_frame(readings, LAYOUT, lags=2), LAYOUT, load, lags=2)
+    assert tuples(scored, "hour_start", "prediction") == [(at(2), 4321.0), (at(3), 6543.0)]
 
 
 def test_the_fleet_network_beats_repeating_the_last_hour(spark, folder, frame):
@@ -138,7 +156,8 @@ def test_the_fleet_network_beats_repeating_the_last_hour(spark, folder, frame):
 
 def test_networks_learn_what_no_line_can(curved):
     models = networks.fit_per_series(curved, LAYOUT.keys, FEATURES)
-    test = networks.apply_per_series(curved.where("split = 'test'"), models, LAYOUT.keys, FEATURES).toArrow().to_pandas()
+    forecasts = networks.apply_per_series(curved.where("split = 'test'"), models, LAYOUT.keys, FEATURES)
+    test = forecasts.toArrow().to_pandas()
     by_meter = {meter: scores(rows["target"], rows["prediction"]) for meter, rows in test.groupby("meter_id")}
     assert by_meter[1][1] > 0.9 and math.isfinite(by_meter[2][0]) and by_meter[3][0] < 1e-12
 
@@ -155,7 +174,8 @@ def test_the_kept_iteration_has_the_lowest_loss_on_the_latest_training_rows(spar
     forecasters.forecast_with_fleet_network(spoiled, FEATURES, output)
     model = Table(spark, f"{output}/fleet_model").read().first()
     latest = spoiled.where("split = 'train' AND row_no > train_rows - train_rows DIV 5")
-    loss = latest.withColumn("p", networks.prediction_of(model, FEATURES)).selectExpr("avg(pow(target - p, 2))").first()[0]
+    scored = latest.withColumn("prediction", networks.prediction_of(model, FEATURES))
+    loss = scored.selectExpr("avg(pow(target - prediction, 2))").first()[0]
     assert len(model["val_losses"]) <= 50
     assert model["val_losses"][model["best_iteration"] - 1] == min(model["val_losses"]) == pytest.approx(loss)
 

@@ -91,7 +91,8 @@ def test_ancestry_of_chains_stars_orphans_and_cycles(spark, session_settings):
     expected = [(f"c{n}", "c0", n, 32 - n) for n in range(33)] + [(f"s{n}", "hub", 1, 0) for n in range(50)]
     expected += [("hub", "hub", 0, 50), *[(name, None, None, None) for name, _ in cyclic]]
     with settings(spark, session_settings):
-        assert_same_rows(run_ancestry(make_table(spark, "run_id string, parent_run_id string", links + cyclic)), expected)
+        runs = make_table(spark, "run_id string, parent_run_id string", links + cyclic)
+        assert_same_rows(run_ancestry(runs), expected)
 
 
 def test_experiments_are_created_once_from_their_earliest_request(spark, experiments, output):

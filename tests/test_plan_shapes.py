@@ -21,7 +21,12 @@ WITHOUT_PYTHON = [
     serving.conform_to_signature,
     store.artifact_inventory,
 ]
-WITH_PYTHON = [series.interpolate_limited, series.series_coverage, forecasting.training_length_search, store.artifact_usage]
+WITH_PYTHON = [
+    series.interpolate_limited,
+    series.series_coverage,
+    forecasting.training_length_search,
+    store.artifact_usage,
+]
 
 
 @pytest.fixture

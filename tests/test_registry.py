@@ -17,7 +17,8 @@ REQUESTS = """
 
 @pytest.fixture
 def versions(spark):
-    rows = [("Bloom", number, "m", "r", stage, "READY", None, at(0), at(5)) for number, stage in ((1, "Production"), (4, "None"))]
+    stages = {1: "Production", 4: "None"}
+    rows = [("Bloom", number, "m", "r", stage, "READY", None, at(0), at(5)) for number, stage in stages.items()]
     return make_table(spark, VERSIONS, rows)
 
 

@@ -82,7 +82,8 @@ def test_models_are_compared_on_shared_hours_only(spark):
 
 @pytest.mark.parametrize("count", [1, 7, 300_000])
 def test_error_quantiles_are_within_half_a_percent_in_rank(spark, count):
-    pairs = spark.range(count, numPartitions=16).selectExpr(f"double(id * 7919 % {count} + 1) AS target", "0D AS prediction")
+    ranks_out_of_order = f"double(id * 7919 % {count} + 1) AS target"
+    pairs = spark.range(count, numPartitions=16).selectExpr(ranks_out_of_order, "0D AS prediction")
     found = forecast_errors.error_quantiles(pairs, []).first()
     assert (found.pairs, found.max_error) == (count, count)
     for share, rank in ((0.5, found.p50), (0.9, found.p90), (0.99, found.p99)):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.jobs import forecasters, retraining
+from modelyard.jobs.cycle import baseline_table
 from modelyard.operators.framing import prepare_frame
 from modelyard.operators.regression import regression_metrics
 from modelyard.operators.splitting import split_by_time
@@ -30,7 +31,8 @@ def readings(spark):
 
 def train(readings, output: str, cycle_id: str):
     source = readings.withColumn("unwanted", F.lit(None).cast("double"))
-    return retraining.train_and_retrain(source, output, cycle_id, exclude=["unwanted"], keys=["meter_id"], row_id="reading_id")
+    columns = {"exclude": ["unwanted"], "keys": ["meter_id"], "row_id": "reading_id"}
+    return retraining.train_and_retrain(source, output, cycle_id, **columns)
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,8 @@ def trained(readings, tmp_path_factory):
 
 def test_series_are_kept_retrained_or_rejected(spark, trained):
     outcomes, log = trained
-    assert {meter: row.outcome for meter, row in outcomes.items()} == {GOOD: "kept", NOISY: "retrained", INFINITE: "rejected"}
+    expected = {GOOD: "kept", NOISY: "retrained", INFINITE: "rejected"}
+    assert {meter: row.outcome for meter, row in outcomes.items()} == expected
     assert outcomes[GOOD].final_rmse is None and outcomes[INFINITE].initial_rmse is None
     assert outcomes[NOISY].final_rmse not in (None, outcomes[NOISY].initial_rmse)
     quarantine = Table(spark, f"{log.folder}/cycles/train-monday/quarantine").read()
@@ -57,8 +60,10 @@ def test_each_trained_series_has_one_run_and_one_nested_check(trained):
     _, log = trained
     runs = log.runs.read().selectExpr("run_id", "meter_id", "parent_run_id", "parent_run_id IS NOT NULL AS nested")
     assert tuples(runs, "meter_id", "nested") == [(GOOD, False), (GOOD, True), (NOISY, False), (NOISY, True)]
-    assert tuples(runs.where("nested"), "meter_id", "parent_run_id") == tuples(runs.where("NOT nested"), "meter_id", "run_id")
-    assert tuples(log.read("metrics").join(runs, "run_id").where("metric LIKE '%rmse'"), "meter_id", "nested", "metric") == [
+    parents = tuples(runs.where("NOT nested"), "meter_id", "run_id")
+    assert tuples(runs.where("nested"), "meter_id", "parent_run_id") == parents
+    errors = log.read("metrics").join(runs, "run_id").where("metric LIKE '%rmse'")
+    assert tuples(errors, "meter_id", "nested", "metric") == [
         (GOOD, False, "initial_rmse"),
         (NOISY, False, "final_rmse"),
         (NOISY, False, "initial_rmse"),
@@ -71,13 +76,14 @@ def test_recorded_models_load_again_and_give_the_recorded_errors(readings, train
     outcomes, log = trained
     forecasts = forecasters.forecast_with_saved_networks(readings, LAYOUT, log.runs.read(), log.read("models"), output)
     test = split_by_time(prepare_frame(readings, LAYOUT), LAYOUT.keys).where("split = 'test'")
-    errors = regression_metrics(test.join(forecasts, ["meter_id", "hour_start"]), ["meter_id"]).select("meter_id", "rmse")
+    pairs = test.join(forecasts, ["meter_id", "hour_start"])
+    errors = regression_metrics(pairs, ["meter_id"]).select("meter_id", "rmse")
     assert_same_rows(errors, [(GOOD, outcomes[GOOD].initial_rmse), (NOISY, outcomes[NOISY].final_rmse)])
 
 
 def test_a_retraining_replaces_the_baseline(spark, trained):
     outcomes, log = trained
-    baselines = retraining.baseline_table(spark, log.folder, ["meter_id"]).read()
+    baselines = baseline_table(spark, log.folder, ["meter_id"]).read()
     assert tuples(baselines, "meter_id", "rmse") == [(NOISY, outcomes[NOISY].final_rmse)]
 
 
@@ -114,7 +120,8 @@ def test_trained_forecasters_beat_repeating_the_last_hour(spark):
     fitted = outcomes.where("outcome <> 'rejected'").collect()
     assert sum(row.initial_rmse**2 * row.test_rows for row in fitted) < math.fsum(expected["squared_error"].to_pylist())
     for row in fitted:
-        fell_short = row.initial_rmse > 0.6 or row.initial_mae > 0.35 or (row.initial_r2 is not None and row.initial_r2 < 0.75)
+        poor_r2 = row.initial_r2 is not None and row.initial_r2 < 0.75
+        fell_short = row.initial_rmse > 0.6 or row.initial_mae > 0.35 or poor_r2
         assert fell_short == (row.outcome == "retrained") == (row.final_rmse is not None)
 
 
@@ -122,13 +129,15 @@ def test_recorded_evaluations_read_back_as_computed(spark):
     folder = data_dir("sf0.01")
     expected = []
     for row in run_sql(folder, REGRESSION_METRICS).to_pylist():
-        entries = [("param", "pairs", str(row["pairs"]), None), ("tag", "run_name", f"Evaluate {row['model_id']}", None)]
+        entries = [("param", "pairs", str(row["pairs"]), None)]
+        entries += [("tag", "run_name", f"Evaluate {row['model_id']}", None)]
         entries += [("metric", name, None, row[name.removesuffix("_score")]) for name in ("rmse", "r2_score", "mae")]
         expected += [(row["meter_id"], row["model_id"], *entry) for entry in entries]
     recorded = queries.record_evaluation_runs(spark, folder)
     assert_same_rows(recorded.drop("run_id", "parent_run_id"), expected)
     for identity, run_id in (("meter_id, model_id", "run_id"), ("meter_id", "parent_run_id")):
-        counts = recorded.selectExpr(*[f"count(DISTINCT {names})" for names in (identity, run_id, f"{identity}, {run_id}")])
+        column_sets = (identity, run_id, f"{identity}, {run_id}")
+        counts = recorded.selectExpr(*[f"count(DISTINCT {names})" for names in column_sets])
         assert len(set(counts.first())) == 1
 
 

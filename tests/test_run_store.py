@@ -52,7 +52,8 @@ class PlainStore:
 
     def artifact_inventory(self):
         for (e, run, model, name), row in self.matching(f"{OWNER}/artifacts/(.+)").items():
-            yield row["file_path"], e, "run" if run else "model", run or model, name, row["size_bytes"], row["modified_at"]
+            owner = ("run", run) if run else ("model", model)
+            yield row["file_path"], e, *owner, name, row["size_bytes"], row["modified_at"]
 
     def artifact_usage(self):
         runs, models = self.readable(f"{E}/{H}/meta.yaml"), self.readable(f"{E}/models/{M}/meta.yaml")
@@ -74,7 +75,8 @@ class PlainStore:
                     time, value, step, *rest = line.split(" ")
                     run_id, *dataset = [run, *rest] if run else rest
                     name, digest = dataset or (None, None)
-                    points[e, run_id, model, metric, moment(int(time)), repr(float(value)), int(step), name, digest] += 1
+                    point = moment(int(time)), repr(float(value)), int(step), name, digest
+                    points[e, run_id, model, metric, *point] += 1
                 except ValueError:
                     continue
         return [(*point[:5], float(point[5]), *point[6:], copies) for point, copies in points.items()]
@@ -112,13 +114,15 @@ class PlainStore:
         for e, run, input_id, dataset, context in inputs:
             doc = datasets.get((e, dataset), {})
             both = {(e, run, dataset, "train"), (e, run, dataset, "eval")} <= uses
-            yield e, run, input_id, dataset, context, doc.get("digest"), decoded(doc.get("profile"), {}).get("num_rows"), both
+            num_rows = decoded(doc.get("profile"), {}).get("num_rows")
+            yield e, run, input_id, dataset, context, doc.get("digest"), num_rows, both
 
     def reconcile_version_links(self):
         versions = self.readable("models/([^/]+)/version-([0-9]+)/meta.yaml").items()
-        stages = {(name, int(n), doc["model_id"]): doc["current_stage"] for (name, n), doc in versions if doc["model_id"]}
+        stages = {(name, int(n), v["model_id"]): v["current_stage"] for (name, n), v in versions if v["model_id"]}
         tags = self.matching(f"{E}/models/{M}/tags/model_versions").items()
-        claims = {(v["name"], int(v["version"]), model) for (_, model), row in tags for v in decoded(row["file_text"], [])}
+        listed = [(entry, model) for (_, model), row in tags for entry in decoded(row["file_text"], [])]
+        claims = {(entry["name"], int(entry["version"]), model) for entry, model in listed}
         for link in claims | set(stages):
             yield *link, "model" if link not in stages else "both" if link in claims else "registry", stages.get(link)
 
@@ -149,7 +153,9 @@ def tree(tmp_path) -> str:
         f"{run}/meta.yaml": "run_name: 'folded\r\n  name'\r\nuser_id: 007\r\nstatus: 3\r\nend_time: null\r\n",
         f"{run}/params/_hidden/meta.yaml": " None\n",
         f"{run}/tags/.empty": "",
-        f"{run}/metrics/loss": "5 1.0 0\r\n5 1 0\n\n6 nan 1 data digest\n7 -inf 2\n8 1.0\n9 Infinity 3\n9 1 3 data\n9 1e2 4",
+        f"{run}/metrics/loss": (
+            "5 1.0 0\r\n5 1 0\n\n6 nan 1 data digest\n7 -inf 2\n8 1.0\n9 Infinity 3\n9 1 3 data\n9 1e2 4"
+        ),
         f"{run}/artifacts/_SUCCESS": "",
         f"{run}/artifacts/deep/er/résumé 1.gz": b"\xff\xfe",
         f"{run}/artifacts/meta.yaml": "run_name: no run\n",
@@ -207,8 +213,13 @@ def test_a_folder_is_ingested_once_however_often_the_job_runs(spark, tree, outpu
 
 def test_merging_store_runs_twice_gives_the_same_table(spark, output):
     # The last file is cut off on purpose.
-    texts = {f"10/{RUN_ID}": "end_time: 5", f"9/{RUN_ID}": "end_time: 6", f"9/{OTHER_RUN_ID}": "{}", f"9/{'d' * 32}": "a: ["}
-    store = RunStore(make_table(spark, FILES, [(f"{run}/meta.yaml", 0, moment(0), text) for run, text in texts.items()]))
+    texts = {
+        f"10/{RUN_ID}/meta.yaml": "end_time: 5",
+        f"9/{RUN_ID}/meta.yaml": "end_time: 6",
+        f"9/{OTHER_RUN_ID}/meta.yaml": "{}",
+        f"9/{'d' * 32}/meta.yaml": "tags: [",
+    }
+    store = RunStore(make_table(spark, FILES, [(path, 0, moment(0), text) for path, text in texts.items()]))
     schema = """
         run_id string, meter_id bigint, experiment_id string, user_id string, status int, lifecycle_stage string,
         start_time timestamp_ntz, end_time timestamp_ntz"""

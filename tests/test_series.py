@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, strategies
 from hypothesis import settings as search_settings
 
-from modelyard.operators import audits, gaps
+from modelyard.operators import audits, framing, gaps
 from modelyard.operators.framing import feature_tensor, prepare_frame, supervised
 from modelyard.operators.resampling import dense_hourly_means, hourly_means
 from modelyard.operators.series import SeriesLayout
@@ -130,6 +130,14 @@ def test_dropping_incomplete_rows_equals_filtering_the_full_grid(spark):
     assert_same_rows(supervised(hourly, LAYOUT, lags=2, horizon=3), marked.where("complete").drop("complete"))
 
 
+@pytest.mark.parametrize("drop_incomplete", [True, False])
+def test_a_series_without_key_is_framed_in_blocks_like_one_with_a_key(spark, monkeypatch, drop_incomplete):
+    monkeypatch.setattr(framing, "HOURS_PER_BLOCK", 2)
+    hourly = hourly_means(make_table(spark, SCHEMA, messy_readings(seed=3)), LAYOUT).where("meter_id = 1")
+    keyless = supervised(hourly.drop("meter_id"), replace(LAYOUT, keys=()), 3, 2, drop_incomplete)
+    assert_same_rows(keyless, supervised(hourly, LAYOUT, 3, 2, drop_incomplete).drop("meter_id"))
+
+
 def test_tensors_have_one_timestep_per_lag(spark):
     readings = make_table(spark, SCHEMA, numbered((1, at(hour), hour + 0.0, hour + 0.5) for hour in range(3)))
     frame = prepare_frame(readings, LAYOUT, lags=2)

@@ -8,8 +8,9 @@ from modelyard.operators.labeled import LabeledLayout
 from tests.stored_models import FEATURES, MODELS, REQUESTS, leaf, model, stump
 from tests.support import AS_IF_LARGE, INF, at, make_table, settings, stopped_at, tuples
 
-SIGNATURE = """[{"type": "double", "name": "x", "required": true}, {"type": "double", "name": "y", "required": true},
-                {"type": "string", "name": "site", "required": true}, {"type": "string", "name": "note", "required": false}]"""
+SIGNATURE = """[
+    {"type": "double", "name": "x", "required": true}, {"type": "double", "name": "y", "required": true},
+    {"type": "string", "name": "site", "required": true}, {"type": "string", "name": "note", "required": false}]"""
 VERSIONS = "registered_name string, version_no bigint, model_id string, stage string, status string"
 
 # Payloads made up for the test, each broken in its own way.
@@ -64,9 +65,10 @@ def test_the_newest_ready_model_counts_even_if_it_cannot_answer(spark):
         model("failed", forest, run_id="b", created_at=at(1), status=3),
     ]
     plain, with_site = '[{"x": 1, "y": 1}]', '[{"x": 1, "y": 1, "site": 7}]'
-    asked = [("runs:/a/model", plain), ("runs:/b/model", plain), ("runs:/b/model", with_site), ("runs:/b/model ", plain)]
+    asked = [("runs:/a/model", plain), ("runs:/b/model", plain), ("runs:/b/model", with_site)]
+    requests = ask(spark, *asked, ("runs:/b/model ", plain), (None, plain))
     with settings(spark, AS_IF_LARGE):
-        answers = serving.answer_requests(ask(spark, *asked, (None, plain)), make_table(spark, MODELS, models), FEATURES)
+        answers = serving.answer_requests(requests, make_table(spark, MODELS, models), FEATURES)
         assert tuples(answers, "request_id", "model_id", "outcome") == [
             (0, "empty", "no_model"),
             (1, "b2", "bad_input"),
@@ -79,7 +81,8 @@ def test_the_newest_ready_model_counts_even_if_it_cannot_answer(spark):
 def test_records_are_checked_against_the_signature(spark):
     payload = '[{"x": 1, "y": 2.5, "site": "a", "z": 0, "X": null}, {"note": 1, "y": null, "x": "1"}, {}]'
     models = make_table(spark, MODELS, [model("m", None, signature=SIGNATURE)])
-    assert tuples(serving.check_records(ask(spark, ("runs:/r/model", payload)), models).drop("request_id", "model_id")) == [
+    checked = serving.check_records(ask(spark, ("runs:/r/model", payload)), models)
+    assert tuples(checked.drop("request_id", "model_id")) == [
         (1, [], [], ["X", "z"], True),
         (2, ["y", "site"], ["x", "note"], [], False),
         (3, ["x", "y", "site"], [], [], False),
@@ -104,7 +107,8 @@ def test_a_whole_table_is_scored_alike_by_a_loaded_and_a_joined_forest(spark, ou
     models = make_table(spark, MODELS, [model("deep", [chain, chain, [leaf(0)]]), model("none", None)])
     stages = [(1, "deep", "Production"), (2, "deep", "Production"), (3, "none", "Production"), (4, "deep", "Staging")]
     versions = make_table(spark, VERSIONS, [("Bloom", *version, "READY") for version in stages])
-    rows = make_table(spark, "id int, x double, y double", [(0, 0.0, 0.0), (1, 17.0, 0.0), (2, 99.0, 0.0), (3, 1.0, INF)])
+    points = [(0, 0.0, 0.0), (1, 17.0, 0.0), (2, 99.0, 0.0), (3, 1.0, INF)]
+    rows = make_table(spark, "id int, x double, y double", points)
 
     monkeypatch.setattr(serving, "MAX_LOADED_NODES", max_loaded_nodes)
     layout = LabeledLayout(FEATURES, "id")
