@@ -18,7 +18,7 @@ from modelyard.operators.labeled import LabeledLayout
 from modelyard.operators.regression import BASELINE, TOLERANCE, Scores
 from modelyard.operators.series import SeriesLayout
 from modelyard.plans.catalog import CLASSIFIER_EXPERIMENT, EXCLUDED_MEASURE, METERS, REQUEST_FEATURES, SPECIMENS
-from modelyard.session import build_session
+from modelyard.runtime.session import build_session
 from modelyard.sources import schemas
 from modelyard.sources.folder_tree import list_files
 from modelyard.sources.records import records_table

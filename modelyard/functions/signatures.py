@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from modelyard.sources.tables import require_columns
+from modelyard.validation import require_columns
 
 ACCEPTED_TYPES = {"double": NumericType, "string": StringType}
 

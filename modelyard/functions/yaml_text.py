@@ -27,8 +27,7 @@ def parse_yaml_mapping(text: Column | str) -> Column:
     def parse(texts: pa.Array) -> pa.Array:
         return pa.array([_entries(text) for text in texts.to_pylist()], pa.map_(pa.string(), pa.string()))
 
-    # Otherwise a filter on the result would be pushed down with a second copy of the call.
-    return parse.asNondeterministic()(text)
+    return parse(text)
 
 
 def _entries(text: str | None) -> dict[str, str | None] | None:

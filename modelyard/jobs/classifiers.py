@@ -11,13 +11,13 @@ from modelyard.operators.forests import Forest, classify, fit_forest
 from modelyard.operators.labeled import LabeledLayout, profile_datasets, triage
 from modelyard.operators.probabilities import log_loss, roc_auc
 from modelyard.operators.runs import next_versions, with_run_name
-from modelyard.operators.sizing import spread
 from modelyard.operators.splitting import split_at_random
+from modelyard.runtime.parallel import run_together
+from modelyard.runtime.scratch import materialize
+from modelyard.runtime.sizing import spread
 from modelyard.sources.records import one_row
 from modelyard.storage.model_store import MODEL_NAME, save_model
-from modelyard.storage.parallel import run_together
 from modelyard.storage.run_log import RunLog, describe_runs, metric_points
-from modelyard.storage.scratch import materialize
 from modelyard.storage.table import Table
 
 # The names under which a run logs its metrics on the test rows and on the training rows.

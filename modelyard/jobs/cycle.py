@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import stable_id
 from modelyard.operators.regression import Scores, check_against_baselines
-from modelyard.storage.parallel import run_together
+from modelyard.runtime.parallel import run_together
 from modelyard.storage.run_log import RunLog, describe_models
 from modelyard.storage.table import Table
 

@@ -17,9 +17,9 @@ from modelyard.operators.ordering import first_rows, greatest_row
 from modelyard.operators.regression import BASELINE, TOLERANCE, Scores
 from modelyard.operators.series import SeriesLayout
 from modelyard.operators.walk_forward import CARRIED_COLUMNS, walk_forward
+from modelyard.runtime.parallel import run_together
+from modelyard.runtime.scratch import materialize
 from modelyard.sources.records import one_row
-from modelyard.storage.parallel import run_together
-from modelyard.storage.scratch import materialize
 from modelyard.storage.table import Table
 
 

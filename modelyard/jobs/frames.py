@@ -10,9 +10,9 @@ from modelyard.operators.frame_updates import frame_changes
 from modelyard.operators.framing import feature_names, feature_tensor, finite_rows, prepare_frame
 from modelyard.operators.series import SeriesLayout
 from modelyard.operators.splitting import split_by_time
-from modelyard.sources.tables import TIME_TYPES, require_columns
-from modelyard.storage.scratch import materialize
+from modelyard.runtime.scratch import materialize
 from modelyard.storage.table import Table
+from modelyard.validation import TIME_TYPES, require_columns
 
 READ_UP_TO = "read_up_to"
 

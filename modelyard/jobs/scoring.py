@@ -7,9 +7,9 @@ from pyspark.sql.types import NumericType
 
 from modelyard.operators import serving
 from modelyard.operators.labeled import LabeledLayout
-from modelyard.operators.sizing import spread
-from modelyard.sources.tables import require_columns
+from modelyard.runtime.sizing import spread
 from modelyard.storage.table import Table
+from modelyard.validation import require_columns
 
 
 def score_requests(requests: DataFrame, models: DataFrame, feature_names: Sequence[str], output: str) -> DataFrame:

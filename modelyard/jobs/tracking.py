@@ -17,8 +17,8 @@ from modelyard.operators.ordering import greatest_row
 from modelyard.operators.registry import VERSION_KEY
 from modelyard.operators.regression import BASELINE, Scores
 from modelyard.operators.runs import latest_retrainings, list_runs
+from modelyard.runtime.parallel import run_together
 from modelyard.sources.records import tracking_request
-from modelyard.storage.parallel import run_together
 from modelyard.storage.table import Table
 
 logger = logging.getLogger(__name__)

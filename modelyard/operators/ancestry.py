@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import lookup
-from modelyard.storage.scratch import materialize_as_files
+from modelyard.runtime.scratch import materialize_as_files
 
 
 def run_ancestry(runs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, NumericType
 
 from modelyard.operators.framing import feature_names, feature_tensor
 from modelyard.operators.series import SeriesLayout
-from modelyard.sources.tables import require_columns
+from modelyard.validation import require_columns
 
 BATCH_ROWS = 4096
 

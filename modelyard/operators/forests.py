@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import as_column
 from modelyard.operators.classification import classification_metrics
 from modelyard.operators.splitting import SEED, deal_into_folds
-from modelyard.storage.parallel import run_together
-from modelyard.storage.scratch import materialize
+from modelyard.runtime.parallel import run_together
+from modelyard.runtime.scratch import materialize
 
 # The bootstrap draws whole input rows. Dividing a cell's weight among several keeps a
 # well-filled cell from dropping out of a tree's sample as easily as a single row does.
@@ -83,35 +83,34 @@ def cross_validate(
     Trees are independent, so a larger forest is the next smaller one plus further trees. That
     saves growing the shared ones twice and makes the comparison a paired one.
     """
-    dealt = deal_into_folds(rows, row_id, folds, forest.seed)
+    spark, dealt = rows.sparkSession, deal_into_folds(rows, row_id, folds, forest.seed)
     steps = list(pairwise([0, *sorted(set(sizes))]))
+    additions = [forest._replace(n_estimators=size - grown, seed=forest.seed + grown) for grown, size in steps]
 
-    def votes(fold: int, grown: int, size: int) -> DataFrame:
-        """What the trees from ``grown`` to ``size`` say about the fold, for each size that includes them."""
-        further = forest._replace(n_estimators=size - grown, seed=forest.seed + grown)
-        model = fit_forest(dealt.where(F.col("fold") != fold), features, further)
-        sizes_with_them = F.lit([larger for _, larger in steps if larger >= size])
-        return (
-            materialize(classify(dealt.where(F.col("fold") == fold), model).drop(*features))
-            .withColumn("n_estimators", F.explode(sizes_with_them))
-            .selectExpr("*", "posexplode(probabilities) AS (class_id, share)")
-            .withColumn("votes", F.col("share") * further.n_estimators)
-        )
-
-    parts = run_together(rows.sparkSession, *[partial(votes, k, *step) for step in steps for k in range(1, folds + 1)])
-    row_key = ["n_estimators", "fold", row_id, "label"]
-    predictions = (
-        reduce(DataFrame.union, parts)
-        .groupBy(*row_key, "class_id")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy(*row_key)
-        .agg(F.expr("bigint(max_by(class_id, struct(votes, -class_id))) AS predicted"))
-    )
-    return classification_metrics(predictions, ["n_estimators", "fold"]).selectExpr(
+    def score_fold(fold: int) -> DataFrame:
+        training, held_out = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
+        models = run_together(spark, *[partial(fit_forest, training, features, added) for added in additions])
+        return materialize(classification_metrics(_predictions_by_size(held_out, models), ["n_estimators", "fold"]))
+
+    scores = run_together(spark, *[partial(score_fold, fold) for fold in range(1, folds + 1)])
+    return reduce(DataFrame.union, scores).selectExpr(
         "n_estimators", "fold", f"{rows.count()} - pairs AS train_rows", "pairs AS test_rows", "accuracy", "weighted_f1"
     )
 
 
+def _predictions_by_size(rows: DataFrame, models: Sequence[PipelineModel]) -> DataFrame:
+    """Each row once per model, with the class that the trees of this and all earlier models favour."""
+    rows, size, cases = rows.withColumn("votes", F.expr("array(0D)")), 0, []
+    for model in models:
+        trees = model.stages[-1].getNumTrees
+        size += trees
+        votes = f"zip_with(votes, probabilities, (total, share) -> coalesce(total, 0) + {trees} * share)"
+        rows = classify(rows, model).withColumn("votes", F.expr(votes)).drop("predicted", "probabilities")
+        rows = rows.withColumn(f"by_{size}", F.expr("array_position(votes, array_max(votes)) - 1"))
+        cases.append(f"{size}, by_{size}")
+    return rows.selectExpr("*", f"stack({len(cases)}, {', '.join(cases)}) AS (n_estimators, predicted)")
+
+
 def _weighted_cells(binned: DataFrame, bins: Sequence[str]) -> DataFrame:
     """MLlib's input, in an order that depends only on the data, so that a seed fixes the bootstrap."""
     shares = f"least(count, {ROWS_PER_CELL})"

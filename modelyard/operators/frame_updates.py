@@ -8,7 +8,7 @@ from modelyard.functions.times import hour_of
 from modelyard.operators.framing import feature_names, prepare_frame
 from modelyard.operators.joins import lookup
 from modelyard.operators.series import SeriesLayout
-from modelyard.storage.scratch import materialize_as_files
+from modelyard.runtime.scratch import materialize_as_files
 from modelyard.storage.table import DELETED
 
 # A rebuild starts from the last complete reading that is this much older than the arrivals.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.sizing import fits_broadcast
+from modelyard.runtime.sizing import fits_broadcast
 
 SALTS_PER_PARTITION = 4
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from modelyard.functions.columns import as_column, quoted
 from modelyard.functions.numeric import all_finite, is_finite
-from modelyard.sources.tables import require_columns
+from modelyard.validation import require_columns
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.storage.scratch import materialize
+from modelyard.runtime.scratch import materialize
 
 
 class Running(NamedTuple):

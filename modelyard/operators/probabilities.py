@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.joins import lookup
 from modelyard.operators.ordering import sum_of, with_preceding
-from modelyard.storage.scratch import materialize_as_files
+from modelyard.runtime.scratch import materialize_as_files
 
 # Probabilities are kept this far from 0 and 1 before the logarithm is taken.
 CLIP = 2.0**-52

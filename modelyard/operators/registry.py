@@ -25,7 +25,7 @@ def checked_transitions(requests: DataFrame, versions: DataFrame) -> DataFrame:
         .selectExpr("request_id", "target_name AS registered_name", "version_no", "stage", "requested_at")
         .distinct()
     )
-    spelled = F.coalesce(*[F.when(F.lower("stage") == stage.lower(), stage) for stage in STAGES])
+    spelled = F.coalesce(*[F.when(F.col("stage").rlike(rf"(?i)\A{stage}\z"), stage) for stage in STAGES])
     reason = F.when(F.col("known").isNull(), "unknown_version").when(spelled.isNull(), "unknown_stage")
     matched = lookup(transitions, versions.selectExpr(*VERSION_KEY, "true AS known"), VERSION_KEY, ["request_id"])
     return matched.withColumns({"stage": F.coalesce(spelled, "stage"), "reason": reason}).drop("known")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from modelyard.functions.columns import quoted
-from modelyard.sources.tables import TIME_TYPES, SchemaError, require_columns
+from modelyard.validation import TIME_TYPES, SchemaError, require_columns
 
 
 @dataclass(frozen=True)

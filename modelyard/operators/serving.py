@@ -13,7 +13,7 @@ from modelyard.functions.signatures import signature_inputs
 from modelyard.functions.tracking import MODEL_READY, is_model_uri, model_uri
 from modelyard.operators.joins import lookup
 from modelyard.operators.ordering import first_rows
-from modelyard.operators.sizing import spread
+from modelyard.runtime.sizing import spread
 
 # A forest with at most this many nodes is loaded and sent to the tasks; a larger one is joined.
 MAX_LOADED_NODES = 200_000

@@ -9,13 +9,13 @@ from modelyard.operators import classification, forests, probabilities
 from modelyard.operators.forests import Forest
 from modelyard.operators.joins import lookup
 from modelyard.operators.labeled import profile_datasets
-from modelyard.operators.sizing import spread
 from modelyard.operators.splitting import SEED, split_at_random
 from modelyard.plans.catalog import CLASSIFIER_EXPERIMENT, SPECIMENS
+from modelyard.runtime.scratch import new_folder
+from modelyard.runtime.sizing import spread
 from modelyard.sources.tables import discover_table, read_table, read_tables
 from modelyard.storage.model_store import load_model
 from modelyard.storage.run_log import RunLog
-from modelyard.storage.scratch import new_folder
 
 SCORE_KEYS = ("model_id", "context")
 FOREST_SIZES = (80, 100)

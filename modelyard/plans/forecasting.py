@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from modelyard.jobs import forecasters, retraining
 from modelyard.operators import forecast_errors, linear, regression
 from modelyard.operators.logged_metrics import recorded_baselines
-from modelyard.plans.catalog import EXCLUDED_MEASURE, METER_FEATURES, METERS
+from modelyard.plans.catalog import EXCLUDED_MEASURE, METERS, METER_FEATURES
 from modelyard.plans.series import discover_readings, finite_frame, read_readings, split_frame
+from modelyard.runtime.scratch import new_folder
 from modelyard.sources.tables import read_table
-from modelyard.storage.scratch import new_folder
 
 MODEL_KEYS = ("meter_id", "model_id")
 TRAINING_DAYS = (2, 7, 30, 100, 500)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.jobs import tracking
 from modelyard.operators import ancestry, logged_metrics, runs
 from modelyard.plans.catalog import METERS
+from modelyard.runtime.scratch import new_folder
 from modelyard.sources.tables import read_table, read_tables
-from modelyard.storage.scratch import new_folder
 
 LEADERBOARD_METRICS = {"accuracy": "accuracy", "f1_score": "f1_score", "training_accuracy": "training_accuracy_score"}
 

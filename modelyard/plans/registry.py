@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.jobs import tracking
 from modelyard.operators import registry
 from modelyard.plans.catalog import REGISTERED_CLASSIFIER
+from modelyard.runtime.scratch import new_folder
 from modelyard.sources.tables import read_tables
-from modelyard.storage.scratch import new_folder
 
 
 def search_model_versions(spark: SparkSession, data_dir: str, name: str = REGISTERED_CLASSIFIER) -> DataFrame:

@@ -10,9 +10,9 @@ from modelyard.operators import audits, gaps, resampling
 from modelyard.operators.framing import finite_rows, prepare_frame, supervised
 from modelyard.operators.ordering import first_rows
 from modelyard.operators.splitting import split_by_time
-from modelyard.plans.catalog import EXCLUDED_MEASURE, METER_FEATURES, METERS
+from modelyard.plans.catalog import EXCLUDED_MEASURE, METERS, METER_FEATURES
+from modelyard.runtime.scratch import new_folder
 from modelyard.sources.tables import discover_table, read_table, without_columns
-from modelyard.storage.scratch import new_folder
 
 FIRST_LOAD_BEFORE = datetime(2024, 9, 9)
 

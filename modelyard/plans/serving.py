@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.jobs import scoring
 from modelyard.operators import serving
 from modelyard.plans.catalog import REGISTERED_CLASSIFIER, REQUEST_FEATURES, SPECIMENS
+from modelyard.runtime.scratch import new_folder
 from modelyard.sources.tables import read_tables
-from modelyard.storage.scratch import new_folder
 
 
 def resolve_models(spark: SparkSession, data_dir: str) -> DataFrame:

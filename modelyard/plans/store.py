@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.jobs import ingest
 from modelyard.operators import store_reports
+from modelyard.runtime.scratch import new_folder
 from modelyard.sources.run_store import RunStore
 from modelyard.sources.tables import read_table
-from modelyard.storage.scratch import new_folder
 
 
 def read_store(spark: SparkSession, data_dir: str) -> RunStore:

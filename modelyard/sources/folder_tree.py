@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from modelyard.runtime.files import Folder
 from modelyard.sources.records import one_row
-from modelyard.storage.files import Folder
 
 _ENTRY = pa.schema(
     {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()}

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from modelyard.functions.json_text import parse_json
 from modelyard.functions.times import from_epoch_millis
 from modelyard.functions.yaml_text import parse_yaml_mapping
-from modelyard.operators.sizing import spread
+from modelyard.runtime.scratch import materialize_as_files
+from modelyard.runtime.sizing import spread
 from modelyard.sources.folder_tree import list_files, with_file_text
-from modelyard.storage.scratch import materialize_as_files
 
 # What each part of a path looks like.
 _HEX = "[0-9a-f]{32}"
@@ -71,7 +71,7 @@ class RunStore:
     def parsed(self) -> "RunStore":
         """The same store with all YAML files parsed in advance, for reading many entities."""
         documents = spread(self.files.where(_path_is(*DOCUMENTS)).select("file_path", "file_text"))
-        return RunStore(self.files, materialize_as_files(documents.withColumn("doc", parse_yaml_mapping("file_text"))))
+        return RunStore(self.files, materialize_as_files(_with_doc(documents)))
 
     def experiments(self) -> DataFrame:
         return self._readable(EXPERIMENT).select(
@@ -213,7 +213,7 @@ class RunStore:
     def _documents(self, *templates: str) -> DataFrame:
         if self._parsed is not None:
             return self._parsed.where(_path_is(*templates))
-        return self.files.where(_path_is(*templates)).withColumn("doc", parse_yaml_mapping("file_text"))
+        return _with_doc(self.files.where(_path_is(*templates)))
 
     def _readable(self, template: str) -> DataFrame:
         return self._documents(template).where("doc IS NOT NULL").withColumns(_path_parts(template))
@@ -265,5 +265,10 @@ def _owned(files: DataFrame, template: str) -> DataFrame:
     )
 
 
+def _with_doc(files: DataFrame) -> DataFrame:
+    # A filter cannot be pushed below a generator, where it would parse every file a second time.
+    return files.withColumn("doc", F.explode(F.array(parse_yaml_mapping("file_text"))))
+
+
 def _time(key: str) -> Column:
     return from_epoch_millis(F.col("doc")[key])

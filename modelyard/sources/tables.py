@@ -1,19 +1,12 @@
-"""Reading Parquet tables and checking their columns."""
+"""Reading Parquet tables."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from modelyard.functions.columns import quoted
 from modelyard.sources import schemas
 
-TIME_TYPES = (TimestampType, TimestampNTZType)
-
-
-class SchemaError(ValueError):
-    """An input lacks a column that a job needs, or holds it in an unusable type."""
-
 
 def discover_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, with whatever columns its files have."""
@@ -35,17 +28,3 @@ def without_columns(rows: DataFrame, excluded: Collection[str]) -> DataFrame:
     Unlike ``DataFrame.drop``, names must match in case. Unknown names change nothing.
     """
     return rows.selectExpr(*[quoted(name) for name in rows.columns if name not in excluded])
-
-
-def require_columns(rows: DataFrame, names: Iterable[str], usable: type | tuple[type, ...] = DataType) -> None:
-    """Raise ``SchemaError``, naming every problem, unless all columns exist with a usable type."""
-    found = {field.name: field.dataType for field in rows.schema}
-    problems = [
-        f"column {name!r} has the unusable type {found[name].simpleString()}"
-        if name in found
-        else f"column {name!r} is missing"
-        for name in names
-        if not isinstance(found.get(name), usable)
-    ]
-    if problems:
-        raise SchemaError("; ".join(problems))

@@ -1 +1 @@
-"""Where results go: output tables, the run log, saved models and scratch space."""
+"""Where results go: output tables, the run log and saved models."""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from modelyard.functions.signatures import require_signature
 from modelyard.operators.forests import classify
 from modelyard.operators.serving import addressable_models
+from modelyard.runtime.files import Folder
 from modelyard.sources.records import one_row
-from modelyard.storage.files import Folder
 from modelyard.storage.run_log import RunLog, describe_models
 
 MODEL_NAME = "model"

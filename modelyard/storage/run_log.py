@@ -12,9 +12,9 @@ from modelyard.functions.signatures import signature_of
 from modelyard.functions.times import utc_now
 from modelyard.functions.tracking import MODEL_READY, RUN_FINISHED, RUN_NAME_TAG
 from modelyard.operators.experiments import requested_experiments
+from modelyard.runtime.parallel import run_together
+from modelyard.runtime.scratch import materialize
 from modelyard.sources.records import tracking_request
-from modelyard.storage.parallel import run_together
-from modelyard.storage.scratch import materialize
 from modelyard.storage.table import Table
 
 _LISTED = "run_id string, experiment_id string, run_name string, lifecycle_stage string, start_time timestamp_ntz"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from modelyard.storage.files import Folder
+from modelyard.runtime.files import Folder
 
 # An upserted row with this flag set removes its key from the table.
 DELETED = "_deleted"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from modelyard.operators.serving import answer_requests
-from modelyard.storage.scratch import materialize
+from modelyard.runtime.scratch import materialize
 from modelyard.storage.table import Table
 from modelyard.streaming.sinks import append_once, run_stream
 

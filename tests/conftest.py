@@ -1,6 +1,6 @@
 import pytest
 
-from modelyard.session import build_session
+from modelyard.runtime.session import build_session
 
 
 @pytest.fixture(scope="session")

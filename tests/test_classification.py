@@ -12,8 +12,8 @@ from modelyard.operators import classification, probabilities
 from modelyard.operators.labeled import LabeledLayout, profile_datasets
 from modelyard.plans import classifiers as queries
 from modelyard.plans.catalog import SPECIMENS
-from modelyard.sources.tables import SchemaError
 from modelyard.storage.table import Table
+from modelyard.validation import SchemaError
 from tests.support import AS_IF_LARGE, INF, NAN, assert_same_rows, data_dir, make_table, read_records, settings, tuples
 
 PAIRS = "model_id string, context string, label bigint, predicted bigint"

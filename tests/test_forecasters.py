@@ -14,7 +14,7 @@ from modelyard.operators.splitting import split_by_time
 from modelyard.plans import forecasting as queries
 from modelyard.plans.catalog import METER_FEATURES
 from modelyard.plans.series_sql import SPLIT_STEPS
-from modelyard.storage.scratch import materialize
+from modelyard.runtime.scratch import materialize
 from modelyard.storage.table import Table
 from tests.readings import LAYOUT, SCHEMA, learnable_readings, numbered
 from tests.support import assert_same_rows, at, data_dir, make_table, read_records, run_sql, tuples

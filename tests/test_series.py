@@ -15,7 +15,7 @@ from modelyard.operators.framing import feature_tensor, prepare_frame, supervise
 from modelyard.operators.resampling import dense_hourly_means, hourly_means
 from modelyard.operators.series import SeriesLayout
 from modelyard.plans import series as queries
-from modelyard.sources.tables import SchemaError
+from modelyard.validation import SchemaError
 from tests.readings import LAYOUT, SCHEMA, messy_readings, numbered
 from tests.support import AS_IF_LARGE, INF, NAN, assert_same_rows, at, data_dir, make_table, settings, tuples
 

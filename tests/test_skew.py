@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.joins import lookup
 from modelyard.operators.ordering import first_rows, max_of, min_of, sum_of, with_place, with_preceding
-from modelyard.operators.sizing import fits_broadcast
+from modelyard.runtime.sizing import fits_broadcast
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 

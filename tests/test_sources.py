@@ -7,7 +7,8 @@ import pytest
 
 from modelyard.jobs.ingest import extract_sql_table
 from modelyard.sources.jdbc import read_sql_table
-from modelyard.sources.tables import SchemaError, without_columns
+from modelyard.sources.tables import without_columns
+from modelyard.validation import SchemaError
 from tests.support import at, make_table, tuples
 
 SCHEMA = "id bigint, dt timestamp_ntz, m1 double, current double"
