@@ -107,8 +107,9 @@ def train_on_all(
     experiment_id = log.ensure_experiment(experiment, f"{output}/artifacts")
     run_id = _run_id(log, "all rows", experiment_id, cycle_id)
     model = fit_forest(layout.trainable(rows), layout.features, forest)
-    run = describe_runs(one_row(log.spark), F.lit(run_id), f"{experiment} on all rows", params=forest._asdict())
-    log.record(experiment_id, run, models=save_model(log.spark, model, layout.features, f"{output}/artifacts", run_id))
+    saved = save_model(log.spark, model, layout.features, f"{output}/artifacts", run_id)
+    run = describe_runs(saved, F.col("run_id"), f"{experiment} on all rows", params=forest._asdict())
+    log.record(experiment_id, run, models=saved)
     return model, f"runs:/{run_id}/{MODEL_NAME}"
 
 
@@ -133,20 +134,20 @@ def _record_version(
     scored = materialize(classify(spread(split), model).withColumn("run_id", F.lit(run_id)))
     this_experiment = F.col("experiment_id") == experiment_id
     numbering = next_versions(log.listed_runs().where(this_experiment), log.experiments.read().where(this_experiment))
-    saved, metrics, version = run_together(
+    saved, metrics, (version, name) = run_together(
         log.spark,
         lambda: save_model(log.spark, model, layout.features, artifacts, run_id),
         lambda: materialize(_metrics_by_split(scored)),
-        numbering.first,
+        numbering.select("next_version", "next_run_name").first,
     )
     logged = {name: f"test.{column}" for name, column in TEST_METRICS.items()}
     logged |= {name: f"train.{column}" for name, column in TRAINING_METRICS.items()}
     sizes = {"train_rows": F.col("train.pairs"), "test_rows": F.col("test.pairs")}
-    params = {"version": version["next_version"], **forest._asdict(), **sizes}
+    params = {"version": version, **forest._asdict(), **sizes}
     profiles = profile_datasets(scored, ["run_id", "split"], layout.features)
     log.record(
         experiment_id,
-        describe_runs(metrics, F.lit(run_id), version["next_run_name"], params=params, metrics=[metric_points(logged)]),
+        describe_runs(metrics, F.col("run_id"), name, params=params, metrics=[metric_points(logged)]),
         models=saved,
         datasets=profiles.withColumn("schema", F.lit(signature_of(layout.features))),
         confusion_matrices=confusion_matrix(scored.where("split = 'test'"), ["run_id"]),
@@ -154,14 +155,15 @@ def _record_version(
 
 
 def _metrics_by_split(scored: DataFrame) -> DataFrame:
-    """One row with a struct of metrics for ``train`` and one for ``test``."""
-    training = scored.where("split = 'train'")
+    """The run's row, with a struct of metrics for ``train`` and one for ``test``."""
+    keys, training = ["run_id", "split"], scored.where("split = 'train'")
     metrics = (
-        classification_metrics(scored, ["split"])
-        .join(log_loss(training, ["split"]).drop("scored_rows"), "split", "left")
-        .join(roc_auc(training, ["split"]), "split", "left")
+        classification_metrics(scored, keys)
+        .join(log_loss(training, keys).drop("scored_rows"), keys, "left")
+        .join(roc_auc(training, keys), keys, "left")
     )
-    return metrics.agg(*[F.expr(f"first(struct(*)) FILTER (WHERE split = '{s}') AS {s}") for s in ("train", "test")])
+    splits = [F.expr(f"first(struct(*)) FILTER (WHERE split = '{split}') AS {split}") for split in ("train", "test")]
+    return metrics.groupBy("run_id").agg(*splits)
 
 
 def _summary(log: RunLog, run_id: str) -> DataFrame:

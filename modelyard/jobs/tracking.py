@@ -101,8 +101,9 @@ def update_baselines(
     table = baseline_table(runs.sparkSession, output, keys)
     latest = latest_retrainings(runs, points, keys).fillna(default._asdict())
     if table.exists():
-        known = table.read().select(*keys, F.lit(True).alias("known"))
-        latest = latest.join(known, list(keys), "left").where("retrainings > 0 OR known IS NULL").drop("known")
+        known = table.read().select(*keys, F.struct("source_run_id").alias("known"))
+        differs = "known IS NULL OR (retrainings > 0 AND NOT source_run_id <=> known.source_run_id)"
+        latest = latest.join(known, list(keys), "left").where(differs).drop("known")
     table.upsert(latest)
     return table.read()
 

@@ -1,5 +1,6 @@
 """Small bookkeeping files on any file system that Spark is configured to reach."""
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,12 @@ class Folder:
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
+    def date_in_name_order(self) -> None:
+        """Give the files modification times that rise with their names, a second apart and ending now."""
+        now = int(time.time())
+        for age, name in enumerate(reversed(self.names())):
+            self._files.setTimes(self._new_path(self._path, name), 1000 * (now - age), -1)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:

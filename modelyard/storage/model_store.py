@@ -12,7 +12,7 @@ from modelyard.functions.signatures import require_signature
 from modelyard.operators.forests import classify
 from modelyard.operators.serving import addressable_models
 from modelyard.runtime.files import Folder
-from modelyard.sources.records import one_row
+from modelyard.sources.records import records_table
 from modelyard.storage.run_log import RunLog, describe_models
 
 MODEL_NAME = "model"
@@ -37,8 +37,8 @@ def save_model(
     """
     location = f"{artifact_location}/{run_id}/{MODEL_NAME}-{uuid.uuid4().hex}"
     model.save(location)
-    size = one_row(spark, size_bytes=F.lit(Folder(spark, location).size_bytes()).cast("bigint"))
-    return describe_models(size, F.lit(run_id), MODEL_NAME, location, features, keep=["size_bytes"])
+    saved = records_table(spark, [{"run_id": run_id, "size_bytes": Folder(spark, location).size_bytes()}])
+    return describe_models(saved, F.col("run_id"), MODEL_NAME, location, features, keep=["size_bytes"])
 
 
 def load_model(log: RunLog, uri: str) -> SavedClassifier:
