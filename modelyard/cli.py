@@ -69,6 +69,7 @@ LIMITS = (
     option("--baseline", "RMSE, R-squared and MAE to hold a series to", nargs=3, type=float, default=BASELINE),
     option("--tolerance", "by how much each may be missed", nargs=3, type=float, default=TOLERANCE),
 )
+SAVED_MODEL = (option("--log", "the output folder of train-classifier"), option("--model-uri", "runs:/<run_id>/model"))
 STORE = (
     option("--store", "the root of a run store, or a table of its files"),
     option("--layout", "which of the two it is", choices=["folder", "table"], default="folder"),
@@ -165,16 +166,20 @@ def train_classifier(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     )
 
 
-@command(
-    option("--log", "the output folder of train-classifier"),
-    option("--model-uri", "runs:/<run_id>/model"),
-    option("--records", "a JSON array of records", type=json.loads),
-)
+@command(*SAVED_MODEL, option("--records", "a JSON array of records", type=json.loads))
 def classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a saved classifier and predict the classes of a few records."""
     return load_model(RunLog(spark, args.log), args.model_uri).classify(records_table(spark, args.records))
 
 
+@command(*SAVED_MODEL, option("--table", "the rows to classify"), OUTPUT)
+def classify_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a saved classifier and store its predictions for a whole table."""
+    predictions = Table(spark, f"{args.output}/predictions")
+    predictions.replace(load_model(RunLog(spark, args.log), args.model_uri).classify(_read(spark, args.table)))
+    return predictions.read()
+
+
 @command(
     option("--requests", "the table of scoring requests"),
     MODELS,

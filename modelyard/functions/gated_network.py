@@ -13,6 +13,8 @@ import pyarrow as pa
 from modelyard.functions.numeric import ROUNDING_NOISE
 
 GATES = ("w_in", "w_cell", "w_out")
+# Bounds the memory that the outputs of a wide layer take.
+ROWS_AT_A_TIME = 1024
 
 # A cell weight this small keeps a unit almost linear in its standardized input.
 LINEAR_UNIT_WEIGHT = 0.02
@@ -40,9 +42,14 @@ def activate(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
 
 
 def predict(layers: Sequence[np.ndarray], head: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    for layer in layers:
-        inputs = activate(layer, inputs)
-    return _weigh(head[np.newaxis], inputs)[:, 0]
+    """One forecast per input row."""
+    forecasts = np.empty(len(inputs))
+    for start in range(0, len(inputs), ROWS_AT_A_TIME):
+        values = inputs[start : start + ROWS_AT_A_TIME]
+        for layer in layers:
+            values = activate(layer, values)
+        forecasts[start : start + ROWS_AT_A_TIME] = _weigh(head[np.newaxis], values)[:, 0]
+    return forecasts
 
 
 def draw_layer(mean: np.ndarray, spread: np.ndarray, random_units: int, seed: int) -> np.ndarray:

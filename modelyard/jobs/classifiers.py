@@ -16,7 +16,7 @@ from modelyard.runtime.parallel import run_together
 from modelyard.runtime.scratch import materialize
 from modelyard.runtime.sizing import spread
 from modelyard.sources.records import one_row
-from modelyard.storage.model_store import MODEL_NAME, save_model
+from modelyard.storage.model_store import model_address, save_model
 from modelyard.storage.run_log import RunLog, describe_runs, metric_points
 from modelyard.storage.table import Table
 
@@ -86,7 +86,7 @@ def train_versioned(
 
     The run holds its settings, test and training metrics, a profile of both inputs, the test confusion
     matrix and the saved model. Its id follows from ``cycle_id``: a restart with the same one finishes
-    the run or, if that is recorded, only reports it again. Returns a one-row summary.
+    the run or, if that is recorded, only reports it again. Returns a one-row summary with the ``model_uri``.
     """
     log = RunLog(rows.sparkSession, output)
     artifacts = artifact_location or f"{output}/artifacts"
@@ -110,7 +110,7 @@ def train_on_all(
     saved = save_model(log.spark, model, layout.features, f"{output}/artifacts", run_id)
     run = describe_runs(saved, F.col("run_id"), f"{experiment} on all rows", params=forest._asdict())
     log.record(experiment_id, run, models=saved)
-    return model, f"runs:/{run_id}/{MODEL_NAME}"
+    return model, model_address(run_id)
 
 
 def _reports(spark: SparkSession, output: str) -> Table:
@@ -176,4 +176,5 @@ def _summary(log: RunLog, run_id: str) -> DataFrame:
         f"{logged('run_name', 'text_value')} AS run_name",
         *[f"bigint({logged(name, 'text_value')}) AS {name}" for name in ("train_rows", "test_rows")],
         *[f"{logged(name, 'metric_value')} AS {column}" for name, column in TEST_METRICS.items()],
+        f"'{model_address(run_id)}' AS model_uri",
     )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import as_column
+from modelyard.functions.numeric import all_finite, finite_or_null
 from modelyard.operators.classification import classification_metrics
 from modelyard.operators.splitting import SEED, deal_into_folds
 from modelyard.runtime.parallel import run_together
@@ -67,11 +68,21 @@ def fit_forest(rows: DataFrame, features: Sequence[str], forest: Forest = Forest
 
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``predicted`` class and the ``probabilities`` of all classes from 0."""
-    return model.transform(rows).select(
-        *map(as_column, rows.columns),
-        F.col("prediction").cast("bigint").alias("predicted"),
-        vector_to_array("probability").alias("probabilities"),
+    """Add the ``predicted`` class and the ``probabilities`` of all classes from 0; null if a feature is not finite."""
+    binning, *later_stages = model.stages
+    features = binning.getInputCols()
+    # MLlib fails on a missing value, so it is given stand-ins, and its answer for those rows is dropped.
+    inputs = {f"_input{number}": F.coalesce(finite_or_null(name), F.lit(0.0)) for number, name in enumerate(features)}
+    binned = binning.transform(rows.withColumns(inputs), {binning.inputCols: list(inputs)})
+    usable = all_finite(features)
+    return (
+        PipelineModel(later_stages)
+        .transform(binned)
+        .select(
+            *map(as_column, rows.columns),
+            F.when(usable, F.col("prediction").cast("bigint")).alias("predicted"),
+            F.when(usable, vector_to_array("probability")).alias("probabilities"),
+        )
     )
 
 

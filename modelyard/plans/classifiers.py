@@ -119,4 +119,4 @@ def versioned_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for trees in FOREST_SIZES
     ]
-    return reduce(DataFrame.union, summaries)
+    return reduce(DataFrame.union, summaries).drop("model_uri")

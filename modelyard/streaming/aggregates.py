@@ -1,19 +1,20 @@
 """Streaming aggregates that are upserted into output tables.
 
 No job sets a watermark: rows count however late they come, so results equal the batch ones
-whatever the order of arrival. State holds one entry per output row or distinct id; on a cluster,
-keep it in the RocksDB state store.
+whatever the order of arrival. State holds one entry per output row or distinct id, so it belongs
+in the RocksDB state store that ``build_session`` selects.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.times import week_of
+from modelyard.operators.joins import lookup
 from modelyard.operators.logged_metrics import current_and_extreme_values
 from modelyard.operators.resampling import hourly_means
 from modelyard.operators.series import SeriesLayout
 from modelyard.storage.table import Table
-from modelyard.streaming.sinks import upsert_stream
+from modelyard.streaming.sinks import LAST_BATCH, run_on_first_deliveries, upsert_stream
 
 
 def keep_hourly_means(readings: DataFrame, layout: SeriesLayout, output: str, interval: str | None = None) -> DataFrame:
@@ -31,15 +32,24 @@ def keep_latest_metrics(points: DataFrame, output: str, interval: str | None = N
 def keep_weekly_accuracy(
     scores: DataFrame, labeled: DataFrame, row_id: str, output: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep each model's accuracy on evaluation rows, by week of scoring, in ``<output>/weekly_accuracy``."""
-    weeks = (
-        scores.where("context = 'eval' AND predicted IS NOT NULL")
-        .select("score_id", "model_id", row_id, "predicted", week_of("scored_at").alias("week_start"))
-        .dropDuplicates(["score_id"])
-        .join(labeled.select(row_id, "label").dropna(), row_id)
-        .groupBy("model_id", "week_start")
-        .agg(F.count("*").alias("pairs"), F.expr("count_if(predicted = label) AS correct"))
-        .withColumn("accuracy", F.expr("correct / pairs"))
+    """Keep each model's accuracy on evaluation rows, by week of scoring, in ``<output>/weekly_accuracy``.
+
+    Labels are looked up batch by batch, because a join in the streaming plan could not spread a hot id.
+    """
+    week_key = ["model_id", "week_start"]
+    table = Table(scores.sparkSession, f"{output}/weekly_accuracy", key=week_key)
+
+    def add(new_scores: DataFrame, batch_id: int) -> None:
+        pairs = lookup(new_scores, labeled.select(row_id, "label").dropna(), [row_id], ["score_id"], "inner")
+        counts = pairs.selectExpr(*week_key, "1L AS pairs", "bigint(predicted = label) AS correct")
+        if table.exists():
+            touched = table.read().join(new_scores.select(week_key).distinct(), week_key, "left_semi")
+            counts = counts.unionByName(touched.drop("accuracy"))
+        weeks = counts.groupBy(week_key).agg(F.sum("pairs").alias("pairs"), F.sum("correct").alias("correct"))
+        table.upsert(weeks.withColumn("accuracy", F.expr("correct / pairs")), {LAST_BATCH: batch_id})
+
+    evaluated = scores.where("context = 'eval' AND predicted IS NOT NULL").select(
+        "score_id", "model_id", row_id, "predicted", week_of("scored_at").alias("week_start")
     )
-    table = Table(scores.sparkSession, f"{output}/weekly_accuracy", key=["model_id", "week_start"])
-    return upsert_stream(weeks, table, interval)
+    run_on_first_deliveries(evaluated, "score_id", add, table, interval)
+    return table.read()

@@ -1,6 +1,6 @@
 """Maintaining supervised frames from a stream of readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from modelyard.jobs.frames import frame_table
 from modelyard.operators.frame_updates import frame_changes
@@ -10,29 +10,22 @@ from modelyard.storage.table import Table
 from modelyard.streaming.sinks import append_once, run_stream
 
 
-class LiveFrame:
-    """The tables ``readings`` and ``frame`` in an output folder.
+def keep_frame(readings: DataFrame, layout: SeriesLayout, output: str, interval: str | None = None) -> DataFrame:
+    """Keep ``<output>/frame`` equal to the frame of all readings streamed so far.
 
-    A late reading can change fills any distance back, so the readings are kept. They go to a table
-    rather than to operator state, where a busy series would be one ever-growing entry.
+    A late reading can change fills any distance back, so the readings are kept in ``<output>/readings``.
+    In operator state, a busy series would be one ever-growing entry.
     """
-
-    def __init__(self, spark: SparkSession, output: str, layout: SeriesLayout):
-        self.layout = layout
-        self.readings = Table(spark, f"{output}/readings")
-        self.frame = frame_table(spark, output, layout)
-
-    def absorb(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Store a batch and correct the frame for it. Doing so twice changes nothing."""
-        append_once(self.readings, arrivals, batch_id)
-        if self.frame.exists():
-            self.frame.upsert(frame_changes(self.frame.read(), self.readings.read(), arrivals, self.layout))
+    readings, layout = layout.keyed(readings)
+    received = Table(readings.sparkSession, f"{output}/readings")
+    frame = frame_table(readings.sparkSession, output, layout)
+
+    def absorb(arrivals: DataFrame, batch_id: int) -> None:
+        append_once(received, arrivals, batch_id)
+        if frame.exists():
+            frame.upsert(frame_changes(frame.read(), received.read(), arrivals, layout))
         else:
-            self.frame.replace(prepare_frame(self.readings.read(), self.layout))
+            frame.replace(prepare_frame(received.read(), layout))
 
-
-def keep_frame(readings: DataFrame, layout: SeriesLayout, output: str, interval: str | None = None) -> DataFrame:
-    """Keep ``<output>/frame`` equal to the frame of all readings streamed so far."""
-    live = LiveFrame(readings.sparkSession, output, layout)
-    run_stream(layout.dated(readings), live.absorb, f"{live.frame.path}/checkpoint", interval)
-    return live.frame.read()
+    run_stream(layout.dated(readings), absorb, f"{frame.path}/checkpoint", interval)
+    return frame.read()

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from modelyard.operators.serving import answer_requests
-from modelyard.runtime.scratch import materialize
 from modelyard.storage.table import Table
-from modelyard.streaming.sinks import append_once, run_stream
+from modelyard.streaming.sinks import LAST_BATCH, run_on_first_deliveries
 
 
 def answer_request_stream(
@@ -21,9 +20,8 @@ def answer_request_stream(
     answers = Table(requests.sparkSession, f"{output}/answers", key=["request_id"], partition_by=["outcome"])
 
     def answer(new_requests: DataFrame, batch_id: int) -> None:
-        # The batch is read exactly once, even if it was answered before, so that its state is committed.
-        append_once(answers, answer_requests(materialize(new_requests), models, feature_names), batch_id)
+        answers.append(answer_requests(new_requests, models, feature_names), {LAST_BATCH: batch_id})
 
-    run_stream(requests.dropDuplicates(["request_id"]), answer, f"{answers.path}/checkpoint", interval)
+    run_on_first_deliveries(requests, "request_id", answer, answers, interval)
     records = answers.read().where("outcome = 'ok'").selectExpr("*", "posexplode(predictions) AS (place, prediction)")
     return records.selectExpr("request_id", "place + 1 AS record_no", "model_id", "prediction")

@@ -6,7 +6,7 @@ from modelyard.cli import main
 from modelyard.storage.run_log import RunLog
 from modelyard.storage.table import Table
 from tests.readings import learnable_readings
-from tests.support import data_dir, make_table, tuples
+from tests.support import INF, NAN, data_dir, make_table, tuples
 
 
 @pytest.fixture
@@ -61,3 +61,9 @@ def test_a_trained_classifier_answers_at_its_address(spark, run, output):
     [(run_id,)] = tuples(RunLog(spark, output).runs.read(), "run_id")
     records = '[{"petal_length": 1.4, "petal_width": 0.2}]'
     assert "predicted" in run(f"classify --log OUT --model-uri runs:/{run_id}/model --records", records)
+
+    rows = [(1.4, 0.2), (None, 0.2), (NAN, INF)]
+    make_table(spark, "petal_length double, petal_width double", rows).write.parquet(f"{output}/in")
+    run(f"classify-table --log OUT --model-uri runs:/{run_id}/model --table OUT/in --output OUT")
+    predictions = Table(spark, f"{output}/predictions").read()
+    assert (predictions.count(), tuples(predictions.dropna(), "petal_length")) == (3, [(1.4,)])
