@@ -1,10 +1,12 @@
 """Jobs that prepare labeled data, train and record classifiers and store their reports."""
 
+import json
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import stable_id
 from modelyard.functions.signatures import signature_of
 from modelyard.operators.classification import classification_metrics, confusion_matrix
 from modelyard.operators.forests import Forest, classify, fit_forest
@@ -15,7 +17,6 @@ from modelyard.operators.splitting import split_at_random
 from modelyard.runtime.parallel import run_together
 from modelyard.runtime.scratch import materialize
 from modelyard.runtime.sizing import spread
-from modelyard.sources.records import one_row
 from modelyard.storage.model_store import model_address, save_model
 from modelyard.storage.run_log import RunLog, describe_runs, metric_points
 from modelyard.storage.table import Table
@@ -91,7 +92,7 @@ def train_versioned(
     log = RunLog(rows.sparkSession, output)
     artifacts = artifact_location or f"{output}/artifacts"
     experiment_id = log.ensure_experiment(experiment, artifacts)
-    run_id = _run_id(log, "versioned", experiment_id, cycle_id)
+    run_id = _run_id("versioned", experiment_id, cycle_id)
     if not log.has_run(run_id):
         split = split_at_random(layout.trainable(rows), layout.row_id, seed=forest.seed)
         model = fit_forest(split.where("split = 'train'"), layout.features, forest)
@@ -105,7 +106,7 @@ def train_on_all(
     """Fit a forest to every trainable row and save it under a run; return it and its ``runs:/`` address."""
     log = RunLog(rows.sparkSession, output)
     experiment_id = log.ensure_experiment(experiment, f"{output}/artifacts")
-    run_id = _run_id(log, "all rows", experiment_id, cycle_id)
+    run_id = _run_id("all rows", experiment_id, cycle_id)
     model = fit_forest(layout.trainable(rows), layout.features, forest)
     saved = save_model(log.spark, model, layout.features, f"{output}/artifacts", run_id)
     run = describe_runs(saved, F.col("run_id"), f"{experiment} on all rows", params=forest._asdict())
@@ -117,8 +118,8 @@ def _reports(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/confusion_reports", key=["model_id"], partition_by=["model_id"])
 
 
-def _run_id(log: RunLog, *parts: str) -> str:
-    return one_row(log.spark, run_id=stable_id(*map(F.lit, parts))).first()["run_id"]
+def _run_id(*parts: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_OID, json.dumps(parts)).hex
 
 
 def _record_version(

@@ -36,6 +36,7 @@ def monitor_degradation(
     Instead each batch of both streams is reduced to hourly parts, which are kept. Only the days that
     got a new part are paired up again, and a model's status is merged from its daily totals.
     """
+    (forecasts, _), (readings, layout) = layout.keyed(forecasts), layout.keyed(readings)
     spark, keys = readings.sparkSession, list(layout.keys)
     day_key, model_key = [*keys, "day"], [*keys, "model_id"]
     parts = Table(spark, f"{output}/hourly_parts")
@@ -46,7 +47,9 @@ def monitor_degradation(
         append_once(parts, _by_hour(events, keys).withColumn("batch_id", F.lit(batch_id)), batch_id)
         kept = parts.read()
         new = kept.where(f"batch_id = {batch_id}")
-        touched = _by_hour(kept.join(new.select(day_key).distinct(), day_key, "left_semi"), keys)
+        # A literal bound lets the scan skip the files of earlier days.
+        recent = kept.where(F.col("day") >= new.agg(F.min("day")).first()[0])
+        touched = _by_hour(recent.join(new.select(day_key).distinct(), day_key, "left_semi"), keys)
         days.upsert(error_totals(_pairs(touched, keys), [*day_key, "model_id"]))
         history = days.read().join(new.select(keys).distinct(), keys, "left_semi")
         metrics = metrics_from_totals(merge_totals(history, model_key), model_key)

@@ -7,6 +7,7 @@ from modelyard.jobs import frames
 from modelyard.operators.audits import NonFiniteError
 from modelyard.operators.frame_updates import frame_changes
 from modelyard.operators.framing import prepare_frame
+from modelyard.runtime.scratch import materialize
 from modelyard.storage.table import DELETED
 from tests.readings import LAYOUT, SCHEMA, learnable_readings, messy_readings, numbered
 from tests.support import AS_IF_LARGE, INF, assert_same_rows, at, make_table, settings, stopped_at, tuples
@@ -33,6 +34,21 @@ def test_refreshes_end_with_the_frame_of_all_readings_even_if_stopped_or_repeate
     assert set(frames.refresh_frame(readings, LAYOUT, output, "received_at").inputFiles()) == set(merged.inputFiles())
 
 
+def test_changes_are_exact_wherever_in_a_series_the_arrivals_begin(spark):
+    random, early, late = np.random.default_rng(0), [], []
+    for seed in range(60):
+        rows = [(number, 10 * seed + meter, *rest) for number, meter, *rest in messy_readings(seed, count=400)]
+        start = at(random.uniform(0, 110))
+        outage = at(random.choice([0, 46, 47, 48, 49]).item()) - at(0)
+        for row in (row for row in rows if row[2] and not start - outage < row[2] < start):
+            (late if row[2] >= start and random.random() < 0.3 else early).append(row)
+    readings, key = make_table(spark, SCHEMA, early + late), ["meter_id", "hour_start"]
+    stored = materialize(prepare_frame(make_table(spark, SCHEMA, early), LAYOUT))
+    changes = materialize(frame_changes(stored, readings, make_table(spark, SCHEMA, late), LAYOUT))
+    merged = stored.join(changes, key, "left_anti").union(changes.where(f"NOT {DELETED}").drop(DELETED))
+    assert_same_rows(merged, prepare_frame(readings, LAYOUT))
+
+
 def test_late_readings_insert_update_and_delete_only_what_they_affect(spark):
     values = [1.0, 2.0, 3.0, 4.0, None, None]
     early = [(meter, at(hour), value, 0.0) for meter in (1, 2) for hour, value in enumerate(values)]

@@ -4,6 +4,7 @@ import uuid
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.jobs.ingest import extract_sql_table
 from modelyard.sources.jdbc import read_sql_table
@@ -35,6 +36,13 @@ def test_parallel_ranges_read_every_row_once_and_a_rerun_replaces_the_extract(sp
         assert tuples(extract) == [row[:3] for row in rows]
 
 
+def test_a_busy_day_is_divided_among_the_ranges(spark):
+    times = [at(-9000), *[at(minute / 60) for minute in range(98)], at(9000)]
+    url = database(spark, [(number, time, 0.0, 0.0) for number, time in enumerate(times)])
+    loads = read_sql_table(spark, url, "readings", ranges=4).groupBy(F.spark_partition_id()).count()
+    assert tuples(loads, "count") == [(25,)] * 4
+
+
 @pytest.mark.parametrize("times", [[], [None], [at(1), at(1), None]])
 def test_tables_without_a_span_of_time(spark, times):
     rows = [(number, time, 0.0, 0.0) for number, time in enumerate(times)]
