@@ -2,12 +2,16 @@
 
 import json
 import uuid
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.signatures import signature_of
+from modelyard.functions.tracking import model_uri
 from modelyard.operators.classification import classification_metrics, confusion_matrix
 from modelyard.operators.forests import Forest, classify, fit_forest
 from modelyard.operators.labeled import LabeledLayout, profile_datasets, triage
@@ -17,7 +21,7 @@ from modelyard.operators.splitting import split_at_random
 from modelyard.runtime.parallel import run_together
 from modelyard.runtime.scratch import materialize
 from modelyard.runtime.sizing import spread
-from modelyard.storage.model_store import model_address, save_model
+from modelyard.storage.model_store import MODEL_NAME, save_model
 from modelyard.storage.run_log import RunLog, describe_runs, metric_points
 from modelyard.storage.table import Table
 
@@ -80,24 +84,29 @@ def train_versioned(
     output: str,
     cycle_id: str,
     experiment: str,
-    forest: Forest = Forest(),
+    forests: Sequence[Forest] = (Forest(),),
     artifact_location: str | None = None,
 ) -> DataFrame:
-    """Train a forest on a random 70% of the rows and record it as the experiment's next numbered run.
+    """Train each forest on a random 70% of the rows and record it as the experiment's next numbered run.
 
-    The run holds its settings, test and training metrics, a profile of both inputs, the test confusion
-    matrix and the saved model. Its id follows from ``cycle_id``: a restart with the same one finishes
-    the run or, if that is recorded, only reports it again. Returns a one-row summary with the ``model_uri``.
+    A run holds its settings, test and training metrics, a profile of both inputs, the test confusion
+    matrix and the saved model. Forests are trained side by side and numbered in the order given.
+    Run ids follow from ``cycle_id``: a restart with the same one does only the runs not yet recorded.
+    Returns a summary of each run, with its ``model_uri``.
     """
     log = RunLog(rows.sparkSession, output)
     artifacts = artifact_location or f"{output}/artifacts"
     experiment_id = log.ensure_experiment(experiment, artifacts)
-    run_id = _run_id("versioned", experiment_id, cycle_id)
-    if not log.has_run(run_id):
-        split = split_at_random(layout.trainable(rows), layout.row_id, seed=forest.seed)
-        model = fit_forest(split.where("split = 'train'"), layout.features, forest)
-        _record_version(log, experiment_id, run_id, model, split, layout, forest, artifacts)
-    return _summary(log, run_id)
+    planned = {_run_id(experiment_id, cycle_id, place): forest for place, forest in enumerate(forests)}
+    trainable = layout.trainable(rows)
+    pending = [
+        partial(_train_and_test, trainable, layout, forest, run_id, artifacts)
+        for run_id, forest in planned.items()
+        if not log.has_run(run_id)
+    ]
+    for run in run_together(log.spark, *pending):
+        _record_as_next_version(log, experiment_id, run)
+    return _summaries(log, list(planned))
 
 
 def train_on_all(
@@ -106,53 +115,56 @@ def train_on_all(
     """Fit a forest to every trainable row and save it under a run; return it and its ``runs:/`` address."""
     log = RunLog(rows.sparkSession, output)
     experiment_id = log.ensure_experiment(experiment, f"{output}/artifacts")
-    run_id = _run_id("all rows", experiment_id, cycle_id)
+    run_id = _run_id(experiment_id, cycle_id, "all rows")
     model = fit_forest(layout.trainable(rows), layout.features, forest)
     saved = save_model(log.spark, model, layout.features, f"{output}/artifacts", run_id)
     run = describe_runs(saved, F.col("run_id"), f"{experiment} on all rows", params=forest._asdict())
     log.record(experiment_id, run, models=saved)
-    return model, model_address(run_id)
+    return model, f"runs:/{run_id}/{MODEL_NAME}"
 
 
 def _reports(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/confusion_reports", key=["model_id"], partition_by=["model_id"])
 
 
-def _run_id(*parts: str) -> str:
+def _run_id(*parts: str | int) -> str:
     return uuid.uuid5(uuid.NAMESPACE_OID, json.dumps(parts)).hex
 
 
-def _record_version(
-    log: RunLog,
-    experiment_id: str,
-    run_id: str,
-    model: PipelineModel,
-    split: DataFrame,
-    layout: LabeledLayout,
-    forest: Forest,
-    artifacts: str,
-) -> None:
+class _TestedRun(NamedTuple):
+    forest: Forest
+    metrics: DataFrame
+    details: dict[str, DataFrame]
+
+
+def _train_and_test(rows: DataFrame, layout: LabeledLayout, forest: Forest, run_id: str, artifacts: str) -> _TestedRun:
+    split = split_at_random(rows, layout.row_id, seed=forest.seed)
+    model = fit_forest(split.where("split = 'train'"), layout.features, forest)
     scored = materialize(classify(spread(split), model).withColumn("run_id", F.lit(run_id)))
-    this_experiment = F.col("experiment_id") == experiment_id
-    numbering = next_versions(log.listed_runs().where(this_experiment), log.experiments.read().where(this_experiment))
-    saved, metrics, (version, name) = run_together(
-        log.spark,
-        lambda: save_model(log.spark, model, layout.features, artifacts, run_id),
+    saved, metrics = run_together(
+        rows.sparkSession,
+        lambda: save_model(rows.sparkSession, model, layout.features, artifacts, run_id),
         lambda: materialize(_metrics_by_split(scored)),
-        numbering.select("next_version", "next_run_name").first,
     )
-    logged = {name: f"test.{column}" for name, column in TEST_METRICS.items()}
-    logged |= {name: f"train.{column}" for name, column in TRAINING_METRICS.items()}
-    sizes = {"train_rows": F.col("train.pairs"), "test_rows": F.col("test.pairs")}
-    params = {"version": version, **forest._asdict(), **sizes}
     profiles = profile_datasets(scored, ["run_id", "split"], layout.features)
-    log.record(
-        experiment_id,
-        describe_runs(metrics, F.col("run_id"), name, params=params, metrics=[metric_points(logged)]),
-        models=saved,
-        datasets=profiles.withColumn("schema", F.lit(signature_of(layout.features))),
-        confusion_matrices=confusion_matrix(scored.where("split = 'test'"), ["run_id"]),
-    )
+    details = {
+        "models": saved,
+        "datasets": profiles.withColumn("schema", F.lit(signature_of(layout.features))),
+        "confusion_matrices": confusion_matrix(scored.where("split = 'test'"), ["run_id"]),
+    }
+    return _TestedRun(forest, metrics, details)
+
+
+def _record_as_next_version(log: RunLog, experiment_id: str, run: _TestedRun) -> None:
+    this_experiment = F.col("experiment_id") == experiment_id
+    numbering = next_versions(log.listed_runs().where(this_experiment), log.experiments.read().where(this_experiment))
+    version, name = numbering.select("next_version", "next_run_name").first()
+    sizes = {"train_rows": F.col("train.pairs"), "test_rows": F.col("test.pairs")}
+    params = {"version": version, **run.forest._asdict(), **sizes}
+    logged = {metric: f"test.{column}" for metric, column in TEST_METRICS.items()}
+    logged |= {metric: f"train.{column}" for metric, column in TRAINING_METRICS.items()}
+    described = describe_runs(run.metrics, F.col("run_id"), name, params=params, metrics=[metric_points(logged)])
+    log.record(experiment_id, described, **run.details)
 
 
 def _metrics_by_split(scored: DataFrame) -> DataFrame:
@@ -167,15 +179,16 @@ def _metrics_by_split(scored: DataFrame) -> DataFrame:
     return metrics.groupBy("run_id").agg(*splits)
 
 
-def _summary(log: RunLog, run_id: str) -> DataFrame:
+def _summaries(log: RunLog, run_ids: list[str]) -> DataFrame:
     def logged(key: str, value: str) -> str:
         return f"max({value}) FILTER (WHERE entry_key = '{key}')"
 
-    return log.entries().where(F.col("run_id") == run_id).selectExpr(
+    columns = [
         f"int({logged('n_estimators', 'text_value')}) AS n_estimators",
         f"bigint({logged('version', 'text_value')}) AS version_no",
         f"{logged('run_name', 'text_value')} AS run_name",
         *[f"bigint({logged(name, 'text_value')}) AS {name}" for name in ("train_rows", "test_rows")],
         *[f"{logged(name, 'metric_value')} AS {column}" for name, column in TEST_METRICS.items()],
-        f"'{model_address(run_id)}' AS model_uri",
-    )
+    ]
+    runs = log.entries().where(F.col("run_id").isin(run_ids)).groupBy("run_id").agg(*map(F.expr, columns))
+    return runs.withColumn("model_uri", model_uri("run_id", F.lit(MODEL_NAME))).drop("run_id")

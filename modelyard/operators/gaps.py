@@ -19,7 +19,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, Stru
 from modelyard.functions.columns import over, quoted
 from modelyard.operators.series import SeriesLayout
 
+# At most this many rows of a gap are filled.
 FILL_LIMIT = 10
+# A task looks for gaps in about this many rows at a time, which bounds its memory.
 PIECE_ROWS = 500_000
 
 # Interpolating from an infinity gives NaN. The sum of both ends is then that infinity, or NaN

@@ -12,6 +12,7 @@ from modelyard.operators.regression import LOGGED_NAMES
 
 # A metric's current point is the greatest in this order; Spark sorts NaN above infinity.
 POINT_ORDER = ("step", "logged_at", "metric_value")
+# Early stopping waits this many steps for a lower loss.
 PATIENCE = 10
 
 

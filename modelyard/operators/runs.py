@@ -22,6 +22,7 @@ from modelyard.operators.logged_metrics import POINT_ORDER, current_values
 from modelyard.operators.ordering import first_rows, with_place
 from modelyard.operators.regression import LOGGED_NAMES
 
+# How many of an experiment's runs count as recent, and what a run without a name is listed as.
 RECENT_RUNS = 100
 UNNAMED = "[Unnamed]"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import over
 from modelyard.operators.ordering import with_place
 
-# 500 days of hourly rows.
+# A series trains on 500 days of hourly rows, or on a share if it is shorter; a random split tests on a share.
 TRAIN_ROWS = 500 * 24
 TRAIN_SHARE = 0.7
 TEST_SHARE = 0.3

@@ -1,7 +1,5 @@
 """Queries that train classifiers on the specimens and evaluate earlier ones."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.jobs import classifiers
@@ -113,10 +111,6 @@ def versioned_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     specimens, experiments, runs = read_tables(spark, data_dir, "specimens", "experiments", "training_runs")
     output = new_folder(spark, "versions")
     classifiers.import_history(experiments, runs, output)
-    summaries = [
-        classifiers.train_versioned(
-            specimens, SPECIMENS, output, f"{trees}-trees", CLASSIFIER_EXPERIMENT, Forest(trees, seed=SEED + trees)
-        )
-        for trees in FOREST_SIZES
-    ]
-    return reduce(DataFrame.union, summaries).drop("model_uri")
+    settings = [Forest(trees, seed=SEED + trees) for trees in FOREST_SIZES]
+    summaries = classifiers.train_versioned(specimens, SPECIMENS, output, "first", CLASSIFIER_EXPERIMENT, settings)
+    return summaries.drop("model_uri")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Forest training shuffles many small objects, which Java serialization handles slowly.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every Column costs more than building it.

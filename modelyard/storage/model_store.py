@@ -41,11 +41,6 @@ def save_model(
     return describe_models(saved, F.col("run_id"), MODEL_NAME, location, features, keep=["size_bytes"])
 
 
-def model_address(run_id: str) -> str:
-    """The address of the model that ``save_model`` wrote for a run."""
-    return f"runs:/{run_id}/{MODEL_NAME}"
-
-
 def load_model(log: RunLog, uri: str) -> SavedClassifier:
     """The newest ready model at ``runs:/<run_id>/<name>``, from storage alone."""
     models = addressable_models(log.read("models"), ["artifact_location", "signature"])

@@ -12,9 +12,21 @@ from modelyard.operators import classification, probabilities
 from modelyard.operators.labeled import LabeledLayout, profile_datasets
 from modelyard.plans import classifiers as queries
 from modelyard.plans.catalog import SPECIMENS
+from modelyard.plans.classifiers_sql import ROC_AUC
 from modelyard.storage.table import Table
 from modelyard.validation import SchemaError
-from tests.support import AS_IF_LARGE, INF, NAN, assert_same_rows, data_dir, make_table, read_records, settings, tuples
+from tests.support import (
+    AS_IF_LARGE,
+    INF,
+    NAN,
+    assert_same_rows,
+    data_dir,
+    make_table,
+    read_records,
+    run_sql,
+    settings,
+    tuples,
+)
 
 PAIRS = "model_id string, context string, label bigint, predicted bigint"
 SCORED = "name string, label bigint, probabilities array<double>"
@@ -94,6 +106,13 @@ def test_auc_equals_counting_all_pairs_however_the_scores_are_spread(spark, oper
     assert tuple(found["one label"]) == ("one label", 1, 1, None)
 
 
+def test_the_estimated_auc_of_the_logged_scores_is_within_its_bound(spark):
+    folder = data_dir("sf0.01")
+    exact = {(row["model_id"], row["context"]): row["roc_auc"] for row in run_sql(folder, ROC_AUC).to_pylist()}
+    estimated = {(row.model_id, row.context): row.roc_auc for row in queries.approx_roc_auc(spark, folder).collect()}
+    assert estimated == pytest.approx(exact, abs=0.005)
+
+
 def test_auc_without_keys(spark):
     rows = make_table(spark, SCORED, [("", 0, [0.9, 0.1]), ("", 1, [0.9, 0.2])])
     assert tuples(probabilities.roc_auc(rows, [])) == [(2, 2, 0.75)]

@@ -3,10 +3,11 @@
 import pytest
 
 from modelyard.cli import main
+from modelyard.sources.schemas import RUN_METRICS
 from modelyard.storage.run_log import RunLog
 from modelyard.storage.table import Table
 from tests.readings import learnable_readings
-from tests.support import INF, NAN, data_dir, make_table, tuples
+from tests.support import INF, NAN, at, data_dir, make_table, tuples
 
 
 @pytest.fixture
@@ -33,12 +34,20 @@ def run(spark, capsys, output):
         ("search-versions --versions @model_versions --models @logged_models --name BloomClassifier", "|READY"),
         ("apply-transitions --versions @model_versions --requests @tracking_requests --output OUT", "Production"),
         ("list-artifacts --store @store_files --layout table", "/artifacts/"),
+        ("merge-store-runs --store @store_files --layout table --runs @training_runs --output OUT", "inserted"),
+        ("ensure-experiments --experiments @experiments --requests @tracking_requests --output OUT", "|created"),
+        ("update-baselines --runs @training_runs --metrics @run_metrics --output OUT", "source_run_id"),
     ],
 )
 def test_commands_print_their_result(run, line, printed):
     assert printed in run(line)
 
 
+def test_a_stream_command_drains_its_inbox(spark, run, output):
+    make_table(spark, RUN_METRICS, [("r", "loss", at(0), 0.25, 1, None)]).write.parquet(f"{output}/inbox")
+    assert "|0.25" in run("stream-metrics --inbox OUT/inbox --output OUT")
+
+
 def test_a_query_result_can_feed_another_command(spark, run, output):
     run("query --name registry.search_model_versions --output OUT/found --data-dir", data_dir("sf0.001"))
     version = Table(spark, f"{output}/found").read().first()["version_no"]

@@ -12,12 +12,12 @@ from modelyard.jobs import ingest
 from modelyard.plans import store as queries
 from modelyard.sources.folder_tree import list_files
 from modelyard.sources.run_store import RunStore
+from modelyard.sources.schemas import STORE_FILES, TRAINING_RUNS
 from modelyard.storage.table import Table
 from tests.support import INF, NAN, assert_same_rows, data_dir, make_table, read_records, stopped_at, tuples
 
 E, H, M = "([0-9]+)", "([0-9a-f]{32})", "(m-[0-9a-f]{32})"
 OWNER = f"{E}/(?:{H}|models/{M})"
-FILES = "file_path string, size_bytes bigint, modified_at timestamp_ntz, file_text string"
 RUN_ID, OTHER_RUN_ID, MODEL_ID = "a" * 32, "b" * 32, "m-" + "c" * 32
 
 
@@ -138,10 +138,54 @@ class PlainStore:
         return [(run, *row) for run, row in merged.items()]
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory) -> str:
+    """Tables with a store made up for the test, full of cut-off YAML, broken JSON and misleading paths."""
+    run, model, dataset, broken = f"1/{RUN_ID}", f"1/models/{MODEL_ID}", "d" * 32, "e" * 32
+    stray_model = f"1/models/m-{'f' * 32}"
+    texts = {
+        f"{run}/meta.yaml": "run_name: 'it''s'\nlifecycle_stage: deleted\nstatus: 4\nstart_time: -5\nend_time: 9\n",
+        f"{run}/meta.yaml\n": "status: 1\n",
+        f"2/{RUN_ID}/meta.yaml": "- a list\n",
+        f"1/{RUN_ID.upper()}/meta.yaml": "status: 1\n",
+        f"{run}/artifacts/two\nlines": "xx",
+        f"{run}/artifacts/params/a": "yy",
+        f"2/{RUN_ID}/artifacts/.keep": None,
+        f"{run}/tags/metrics/a": None,
+        f"{run}/metrics/a/b": "-1 +.5 -2\n1 1. 0\n1 1 0.5\n1  1 0",
+        f"{run}/inputs/{'1' * 32}/meta.yaml": f"source_id: {dataset}\ntags: {{context: train}}\n",
+        f"{run}/inputs/{'2' * 32}/meta.yaml": f"source_id: {dataset}\ntags:\n  context: eval\n",
+        f"{run}/inputs/{'3' * 32}/meta.yaml": "tags: {context: train}\n",
+        f"{run}/inputs/{'4' * 32}/meta.yaml": f"source_id: {broken}\ntags: []\n",
+        f"1/datasets/{dataset}/meta.yaml": (
+            """digest: '0012'\r\nprofile: '{"num_rows": 3} and more'\r\n"""
+            """schema: '{"colspec": [{"name": "petal\r\n  width", "required": false}, {}]}'\r\n"""
+        ),
+        f"1/datasets/{broken}/meta.yaml": """profile: '{"num_rows": 3}'\nschema: '{"colspec": [{"name": "a"}'\n""",
+        f"{model}/meta.yaml": f"name: model\nsource_run_id: {RUN_ID}\n",
+        f"{model}/artifacts/manifest.yaml": "model_size_bytes: 5000000000\nsignature: {inputs: '[]'}\n",
+        f"{model}/tags/model_versions": '[{"name": "A", "version": "1"}, {"name": "a", "version": 1}]',
+        f"{stray_model}/meta.yaml": "{}",
+        f"{stray_model}/artifacts/manifest.yaml": "signature: {inputs: '[{\"name\":'}\n",
+        f"{stray_model}/tags/model_versions": '[{"name": "A", "version": 2}',
+        "models/A/version-001/meta.yaml": f"model_id: {MODEL_ID}\ncurrent_stage: None\n",
+        "models/A/version-2/meta.yaml": f"model_id: {MODEL_ID}\n",
+        "models/A/version-3/meta.yaml": "model_id: null\n",
+    }
+    folder = tmp_path_factory.mktemp("odd")
+    files = [(path, len(text or ""), moment(0), text) for path, text in texts.items()]
+    make_table(spark, STORE_FILES, files).write.parquet(f"{folder}/store_files.parquet")
+    runs = make_table(spark, TRAINING_RUNS, [{"run_id": RUN_ID, "end_time": moment(9)}])
+    runs.write.parquet(f"{folder}/training_runs.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", [name for name in vars(PlainStore) if name[0] != "_" and hasattr(queries, name)])
-def test_query_equals_the_plain_reading(spark, name):
-    folder = data_dir("sf0.01")
-    assert_same_rows(getattr(queries, name)(spark, folder), getattr(PlainStore(folder), name)())
+def test_query_equals_the_plain_reading(spark, odd_folder, name):
+    for folder in (odd_folder, data_dir("sf0.01")):
+        expected = list(getattr(PlainStore(folder), name)())
+        assert expected
+        assert_same_rows(getattr(queries, name)(spark, folder), expected)
 
 
 @pytest.fixture
@@ -219,7 +263,7 @@ def test_merging_store_runs_twice_gives_the_same_table(spark, output):
         f"9/{OTHER_RUN_ID}/meta.yaml": "{}",
         f"9/{'d' * 32}/meta.yaml": "tags: [",
     }
-    store = RunStore(make_table(spark, FILES, [(path, 0, moment(0), text) for path, text in texts.items()]))
+    store = RunStore(make_table(spark, STORE_FILES, [(path, 0, moment(0), text) for path, text in texts.items()]))
     schema = """
         run_id string, meter_id bigint, experiment_id string, user_id string, status int, lifecycle_stage string,
         start_time timestamp_ntz, end_time timestamp_ntz"""

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from modelyard.operators.framing import prepare_frame
 from modelyard.operators.joins import lookup
 from modelyard.operators.ordering import first_rows, max_of, min_of, sum_of, with_place, with_preceding
 from modelyard.runtime.sizing import fits_broadcast
-from tests.support import AS_IF_LARGE, assert_same_rows, settings
+from tests.readings import LAYOUT, SCHEMA, messy_readings
+from tests.support import AS_IF_LARGE, assert_same_rows, make_table, settings
 
 
 @pytest.fixture
@@ -58,3 +60,12 @@ def test_first_rows_of_any_number(skewed, count):
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))
     expected = skewed.withColumn("place", place).where(F.col("place") <= count)
     assert_same_rows(first_rows(skewed, ["key"], [F.desc("id")], count), expected)
+
+
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, skewed):
+    readings = make_table(spark, SCHEMA, messy_readings(seed=0))
+    for result in (with_place(skewed, ["key"], ["id"]), prepare_frame(readings, LAYOUT)):
+        first = result.collect()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_rows(result.collect(), first)
