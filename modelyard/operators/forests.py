@@ -28,6 +28,8 @@ from modelyard.runtime.scratch import materialize
 # The bootstrap draws whole input rows. Dividing a cell's weight among several keeps a
 # well-filled cell from dropping out of a tree's sample as easily as a single row does.
 ROWS_PER_CELL = 4
+# A level of the trees takes cells / partitions to count, and about this much per partition to merge.
+MERGE_COST_IN_CELLS = 400
 
 
 class Forest(NamedTuple):
@@ -127,7 +129,6 @@ def _weighted_cells(binned: DataFrame, bins: Sequence[str]) -> DataFrame:
     shares = f"least(count, {ROWS_PER_CELL})"
     weight = F.expr(f"explode(array_repeat(count / {shares}, int({shares}))) AS weight")
     cells = materialize(binned.groupBy(*bins, "label").count())
-    # Each level costs rows / partitions to count, plus a merge that grows with the partitions.
-    partitions = math.ceil(math.sqrt(cells.count() / 400))
+    partitions = math.ceil(math.sqrt(cells.count() / MERGE_COST_IN_CELLS))
     ordered = cells.repartition(partitions, *bins).sortWithinPartitions(*bins, "label")
     return materialize(ordered.select(array_to_vector(F.array(*bins)).alias("_features"), "label", weight))

@@ -14,7 +14,7 @@ def discover_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A standard table, with its declared schema."""
+    """A standard table with its declared schema; a column that older files lack reads as null."""
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

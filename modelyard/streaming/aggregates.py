@@ -51,5 +51,4 @@ def keep_weekly_accuracy(
     evaluated = scores.where("context = 'eval' AND predicted IS NOT NULL").select(
         "score_id", "model_id", row_id, "predicted", week_of("scored_at").alias("week_start")
     )
-    run_on_first_deliveries(evaluated, "score_id", add, table, interval)
-    return table.read()
+    return run_on_first_deliveries(evaluated, "score_id", add, table, interval)

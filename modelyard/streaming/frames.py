@@ -27,5 +27,4 @@ def keep_frame(readings: DataFrame, layout: SeriesLayout, output: str, interval:
         else:
             frame.replace(prepare_frame(received.read(), layout))
 
-    run_stream(layout.dated(readings), absorb, f"{frame.path}/checkpoint", interval)
-    return frame.read()
+    return run_stream(layout.dated(readings), absorb, frame, interval)

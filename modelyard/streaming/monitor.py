@@ -55,8 +55,7 @@ def monitor_degradation(
         metrics = metrics_from_totals(merge_totals(history, model_key), model_key)
         status.upsert(metrics.withColumn("degraded", is_degraded(baseline, tolerance)))
 
-    run_stream(_events(forecasts, readings, layout), revise, f"{status.path}/checkpoint", interval)
-    return status.read()
+    return run_stream(_events(forecasts, readings, layout), revise, status, interval)
 
 
 def _events(forecasts: DataFrame, readings: DataFrame, layout: SeriesLayout) -> DataFrame:

@@ -22,6 +22,6 @@ def answer_request_stream(
     def answer(new_requests: DataFrame, batch_id: int) -> None:
         answers.append(answer_requests(new_requests, models, feature_names), {LAST_BATCH: batch_id})
 
-    run_on_first_deliveries(requests, "request_id", answer, answers, interval)
-    records = answers.read().where("outcome = 'ok'").selectExpr("*", "posexplode(predictions) AS (place, prediction)")
+    answered = run_on_first_deliveries(requests, "request_id", answer, answers, interval).where("outcome = 'ok'")
+    records = answered.selectExpr("*", "posexplode(predictions) AS (place, prediction)")
     return records.selectExpr("request_id", "place + 1 AS record_no", "model_id", "prediction")
