@@ -18,8 +18,8 @@ TEST_SHARE = 0.3
 SEED = 42
 
 # A random split looks for its cut among this many leading hash bits at a time, which
-# bounds what it collects to 65,536 counts.
-HASH_BITS_PER_PASS = 16
+# bounds what it collects to 1,024 counts. A trillion rows take four or five passes over their ids.
+HASH_BITS_PER_PASS = 10
 
 
 def split_by_time(
@@ -71,7 +71,7 @@ def _random_part(rows: DataFrame, row_id: str, seed: int, sizes: Callable[[int],
     def histogram(candidates: DataFrame, shift: int) -> list[tuple[int, int, int]]:
         """Lowest draw, highest draw and number of rows in each bucket, in ascending order."""
         buckets = candidates.groupBy(F.shiftright(draw, shift)).agg(F.min(draw), F.max(draw), F.count("*"))
-        return sorted(zip(*[column.to_pylist() for column in buckets.toArrow().columns[1:]]))
+        return sorted(tuple(bucket[1:]) for bucket in buckets.collect())
 
     def draw_at(rank: int, buckets: list[tuple[int, int, int]], shift: int) -> int:
         for lowest, highest, count in buckets:
@@ -82,7 +82,7 @@ def _random_part(rows: DataFrame, row_id: str, seed: int, sizes: Callable[[int],
             return highest
         if rank == 1:
             return lowest
-        finer = shift - HASH_BITS_PER_PASS
+        finer = max(shift - HASH_BITS_PER_PASS, 0)
         return draw_at(rank, histogram(rows.where(draw.between(lowest, highest)), finer), finer)
 
     top = histogram(rows, top_shift)
