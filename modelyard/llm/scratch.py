@@ -1,0 +1,48 @@
+"""Tables that the passes of one operator hand to each other, in the cluster's shared folder."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from modelyard.runtime.scratch import new_folder
+
+
+class Scratch:
+    """A new folder of Parquet tables. They cut the lineage and outlive any executor.
+
+    Used in a ``with`` statement, it removes its folder at the end. Otherwise the tables stay,
+    for a result that reads them lazily.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = new_folder(spark, "corpus")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, compression="zstd")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def store_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Store rows so that grouping them by ``key`` needs no shuffle; the catalog keeps no entry."""
+        name = f"bucketed_{uuid.uuid4().hex}"
+        writer = rows.write.format("parquet").bucketBy(buckets, key)
+        writer.saveAsTable(name, path=f"{self._folder}/{name}", compression="zstd")
+        stored = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return stored
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished passes now; it notices them only in a garbage collection."""
+    spark._jvm.System.gc()
