@@ -59,7 +59,8 @@ def per_text(compute: Callable[[pa.Array], pa.Array], return_type: str, column:
     def computed(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for _, part in slices_of(texts)])
 
-    return computed(text_or_empty(column))
+    # Declared so, the costly call is neither repeated nor moved below a repartitioning by the optimizer.
+    return computed.asNondeterministic()(text_or_empty(column))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -79,6 +80,12 @@ def lower_case_characters(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(joined.encode("utf-32-le"), np.uint32), bounds_of(pc.utf8_length(lowered).to_numpy()))
 
 
+def between_blanks(texts: pa.Array) -> pa.Array:
+    """The texts with a space at either end, so that no word runs on into the next text."""
+    blank, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    return pc.binary_join_element_wise(blank, texts, blank, nothing)
+
+
 def are_letters(characters: np.ndarray) -> np.ndarray:
     return np.strings.isalpha(_alphabet_for(characters)).take(characters)
 
@@ -89,8 +96,7 @@ def are_spaces(characters: np.ndarray) -> np.ndarray:
 
 def letters_only(texts: pa.Array) -> Ragged:
     """Each text's runs of letters, in lower case, with a single 0 before, between and after them."""
-    blank, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    characters, bounds = lower_case_characters(pc.binary_join_element_wise(blank, texts, blank, nothing))
+    characters, bounds = lower_case_characters(between_blanks(texts))
     letters = are_letters(characters)
     kept = letters | np.roll(letters, 1)
     kept[bounds[:-1]] = True
