@@ -3,23 +3,82 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.llm.decontamination import find_benchmark_passages
+from modelyard.llm.html_extraction import extract_main_text
+from modelyard.llm.labelled import is_held_out
+from modelyard.llm.language_id import fit_languages, identify_languages
 from modelyard.llm.near_duplicates import near_duplicate_classes
+from modelyard.llm.packing import pack_pieces
+from modelyard.llm.quality import fit_quality, score_quality
 from modelyard.llm.repeated_bytes import remove_repeated_bytes
 from modelyard.llm.repeated_words import remove_repeated_words
+from modelyard.llm.tokenization import tokenize_into_pieces, tokenizer_file
+from modelyard.llm.toxicity import fit_toxicity, score_toxicity
+from modelyard.llm.vector_search import quantize, top_inner_products
 from modelyard.sources.tables import discover_table
 
+TOKENIZER = "word_bpe_49k.json"
+
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: five-word shingles, weighted Jaccard similarity of 0.8 or more."""
     return near_duplicate_classes(discover_table(spark, data_dir, "documents"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its number of code points."""
+    extracted = extract_main_text(discover_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a benchmark passage, of how many items, and its closest match."""
+    docs, benchmark = (discover_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    closest = "array_min(transform(matches, m -> struct(m.edits, m.item_id, m.start, m.end)))"
+    return find_benchmark_passages(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "size(array_distinct(matches.item_id)) AS n_items",
+        *[f"{closest}.{field} AS {field}" for field in ("item_id", "start", "end", "edits")],
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned without the labels of the held-out fifth."""
+    docs = discover_table(spark, data_dir, "documents")
+    return _decisions(score_quality(docs, fit_quality(docs, training_labels(spark, data_dir))), threshold=0.3)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated windows of 35, and a digest of the others."""
     shortened = remove_repeated_words(discover_table(spark, data_dir, "documents"), window=35)
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    return packing_manifest(discover_table(spark, data_dir, "documents"))
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the greatest inner product, in 64ths per component."""
+    vectors = discover_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 64).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned without the labels of the held-out fifth."""
+    docs = discover_table(spark, data_dir, "documents")
+    return _decisions(score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir))), threshold=0.5)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned without the held-out quarter."""
+    docs, held_out = discover_table(spark, data_dir, "documents"), is_held_out(folds=4, fold=2)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes lie in 50-byte strings of earlier documents, and a digest of the others."""
     return remove_repeated_bytes(discover_table(spark, data_dir, "documents"), length=50).select(
@@ -29,3 +88,19 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return discover_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """The packed pieces of ``docs`` with a CRC-32 in place of their ids, which then need not be shuffled."""
+    pieces = tokenize_into_pieces(docs, tokenizer_file(TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _decisions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
