@@ -58,8 +58,7 @@ def load_labeled_table(rows: DataFrame, layout: LabeledLayout, output: str) -> D
 def write_confusion_reports(labeled_scores: DataFrame, output: str) -> DataFrame:
     """Store each model's matrices in a folder of its own, replacing its earlier report and no other."""
     reports = _reports(labeled_scores.sparkSession, output)
-    tasks = labeled_scores.sparkSession.sparkContext.defaultParallelism
-    reports.upsert(confusion_matrix(labeled_scores, ["model_id", "context"]).repartition(tasks, "model_id"))
+    reports.upsert(confusion_matrix(labeled_scores, ["model_id", "context"]))
     return reports.read()
 
 
@@ -124,7 +123,7 @@ def train_on_all(
 
 
 def _reports(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/confusion_reports", key=["model_id"], partition_by=["model_id"])
+    return Table(spark, f"{output}/confusion_reports", key=["model_id"], partition_by="model_id")
 
 
 def _run_id(*parts: str | int) -> str:

@@ -10,15 +10,15 @@ from modelyard.operators.frame_updates import frame_changes
 from modelyard.operators.framing import feature_names, feature_tensor, finite_rows, prepare_frame
 from modelyard.operators.series import SeriesLayout
 from modelyard.operators.splitting import split_by_time
-from modelyard.runtime.scratch import materialize
-from modelyard.storage.table import Table
+from modelyard.runtime.scratch import Scratch, materialize
+from modelyard.storage.table import Table, by_week
 from modelyard.validation import TIME_TYPES, require_columns
 
 READ_UP_TO = "read_up_to"
 
 
 def frame_table(spark: SparkSession, output: str, layout: SeriesLayout) -> Table:
-    return Table(spark, f"{output}/frame", key=[*layout.keys, "hour_start"])
+    return Table(spark, f"{output}/frame", key=[*layout.keys, "hour_start"], partition_by=by_week("hour_start"))
 
 
 def write_frame(readings: DataFrame, layout: SeriesLayout, output: str, lags: int = 1) -> DataFrame:
@@ -53,7 +53,9 @@ def refresh_frame(
     if not read_up_to:
         table.replace(prepare_frame(readings, layout), {READ_UP_TO: newest or ""})
     elif newest:
-        table.upsert(frame_changes(table.read(), readings, readings.where(is_new), layout), {READ_UP_TO: newest})
+        with Scratch(table.spark) as scratch:
+            changes = frame_changes(table.scan(), readings, readings.where(is_new), layout, scratch)
+            table.upsert(changes, {READ_UP_TO: newest})
     return table.read()
 
 
@@ -63,7 +65,7 @@ def export_tensors(readings: DataFrame, layout: SeriesLayout, output: str, lags:
     samples = split_by_time(frame, layout.keys).select(
         *layout.keys, "hour_start", "split", feature_tensor(layout, lags).alias("features"), "target"
     )
-    table = Table(readings.sparkSession, f"{output}/samples", partition_by=["split"])
+    table = Table(readings.sparkSession, f"{output}/samples", partition_by="split")
     table.replace(samples)
     return table.read()
 

@@ -18,7 +18,7 @@ def score_requests(requests: DataFrame, models: DataFrame, feature_names: Sequen
     The table has a folder per outcome: predictions are under 'ok', and failed requests, with their
     reason, under 'no_model' and 'bad_input'. One write adds both, so a stop cannot part them.
     """
-    answers = Table(requests.sparkSession, f"{output}/answers", key=["request_id"], partition_by=["outcome"])
+    answers = Table(requests.sparkSession, f"{output}/answers", partition_by="outcome")
     if answers.exists():
         requests = requests.distinct().join(answers.read(), "request_id", "left_anti")
     answers.append(serving.answer_requests(requests, models, feature_names))

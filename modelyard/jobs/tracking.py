@@ -1,7 +1,7 @@
 """Jobs that apply changes to stored copies of the experiments, the runs, the registry and the baselines.
 
 The first call copies the given table into the output folder; later calls work on that copy.
-Each job writes only what differs from it, so a rerun or a restart changes nothing.
+Each job applies only what differs from it, so a rerun or a restart changes nothing.
 """
 
 import logging
@@ -17,7 +17,6 @@ from modelyard.operators.ordering import greatest_row
 from modelyard.operators.registry import VERSION_KEY
 from modelyard.operators.regression import BASELINE, Scores
 from modelyard.operators.runs import latest_retrainings, list_runs
-from modelyard.runtime.parallel import run_together
 from modelyard.sources.records import tracking_request
 from modelyard.storage.table import Table
 
@@ -115,7 +114,6 @@ def _registry(versions: DataFrame, output: str) -> tuple[Table, DataFrame]:
 
 
 def _apply(write: Callable[[DataFrame], None], changes: DataFrame, checked: DataFrame, quarantine: str) -> None:
-    """Write the changes and, next to them, quarantine the requests that have a ``reason``."""
-    spark = changes.sparkSession
-    rejected = Table(spark, quarantine, key=["request_id"])
-    run_together(spark, lambda: write(changes), lambda: rejected.upsert(checked.where("reason IS NOT NULL")))
+    """Quarantine the requests that have a ``reason``, then write the changes, which may replace what both read."""
+    Table(changes.sparkSession, quarantine, key=["request_id"]).upsert(checked.where("reason IS NOT NULL"))
+    write(changes)

@@ -1,49 +1,65 @@
 """Working out how newly arrived readings change a stored frame."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import quoted
-from modelyard.functions.times import hour_of
+from modelyard.functions.columns import as_column, quoted
+from modelyard.functions.times import hour_of, week_of
 from modelyard.operators.framing import feature_names, prepare_frame
 from modelyard.operators.joins import lookup
 from modelyard.operators.series import SeriesLayout
-from modelyard.runtime.scratch import materialize_as_files
-from modelyard.storage.table import DELETED
+from modelyard.runtime.scratch import Scratch
+from modelyard.storage.table import DELETED, WEEK
 
-# A rebuild starts from the last complete reading that is this much older than the arrivals.
-# Where that is not far enough back, it reads the whole series instead.
+# A rebuild starts from the last complete reading that is this much older than the arrivals. That is
+# looked for from the week before the earliest such time; a series without one there is read whole.
 LOOK_BACK_HOURS = 48
+# Up to this many series that have to be read whole are named to the scan, so that it can skip the others.
+MAX_NAMED_SERIES = 1000
 
 
-def frame_changes(stored: DataFrame, readings: DataFrame, arrivals: DataFrame, layout: SeriesLayout) -> DataFrame:
+def frame_changes(
+    stored: DataFrame, readings: DataFrame, arrivals: DataFrame, layout: SeriesLayout, scratch: Scratch
+) -> DataFrame:
     """The upserts and deletions that turn ``stored`` into the frame of ``readings``.
 
     ``arrivals`` are those of the readings that ``stored`` has not seen. Only their series are
-    prepared again, and only from the first hour that they can have changed.
+    prepared again, and only from the first hour that they can have changed. Both tables are scanned
+    from a literal date on, so one that is partitioned by week keeps its earlier folders unread.
     """
     if not layout.keys:
         raise ValueError("Updating a frame needs a series key; give a single series a constant one.")
-    keys, row_key = list(layout.keys), [*layout.keys, "hour_start"]
-    dated = layout.dated(readings)
-    scope = materialize_as_files(_rebuild_scope(dated, arrivals, layout))
-    needed = lookup(dated, scope, keys, layout.order, "inner").where(
-        f"read_from IS NULL OR {quoted(layout.time)} >= read_from"
-    )
+    keys, row_key, time = list(layout.keys), [*layout.keys, "hour_start"], quoted(layout.time)
+    touched = scratch.store(arrivals.groupBy(keys).agg(F.expr(f"min({time}) AS first_new")).dropna())
+    since = touched.agg(week_of(F.expr(f"min(first_new) - INTERVAL {LOOK_BACK_HOURS} HOURS")) - 7).first()[0]
+
+    def is_recent(rows: DataFrame, column: str) -> Column:
+        moment = F.lit(since).cast(rows.schema[column].dataType)
+        return F.col(WEEK) >= since if WEEK in rows.columns else as_column(column) >= moment
+
+    recent = layout.dated(readings.where(is_recent(readings, layout.time)))
+    scope = scratch.store(_rebuild_scope(recent, touched, layout))
+    whole = scope.where("read_from IS NULL").select(keys[0]).limit(MAX_NAMED_SERIES + 1).toArrow()[0].to_pylist()
+
+    def needed(rows: DataFrame, column: str) -> DataFrame:
+        if len(whole) > MAX_NAMED_SERIES:
+            return rows
+        return rows.where(is_recent(rows, column) | (F.col(keys[0]).isin(whole) if whole else F.lit(False)))
 
     def in_scope(frame: DataFrame, name: str) -> DataFrame:
         rows = frame.join(scope, keys).where("rebuild_from IS NULL OR hour_start >= rebuild_from")
         return rows.select(*row_key, F.struct(*feature_names(layout), "target").alias(name))
 
+    sources = lookup(layout.dated(needed(readings, layout.time)), scope, keys, layout.order, "inner")
     return (
-        in_scope(prepare_frame(needed, layout), "new")
-        .join(in_scope(stored, "old"), row_key, "full")
+        in_scope(prepare_frame(sources.where(f"read_from IS NULL OR {time} >= read_from"), layout), "new")
+        .join(in_scope(needed(stored, "hour_start"), "old"), row_key, "full")
         .where("NOT (new <=> old)")
         .select(*row_key, "new.*", F.col("new").isNull().alias(DELETED))
     )
 
 
-def _rebuild_scope(dated: DataFrame, arrivals: DataFrame, layout: SeriesLayout) -> DataFrame:
+def _rebuild_scope(dated: DataFrame, touched: DataFrame, layout: SeriesLayout) -> DataFrame:
     """Per series with arrivals, the first hour to rebuild and the first time to read; null for all.
 
     No fill reaches across a reading that has every measure. Changes therefore begin in the hour
@@ -51,7 +67,6 @@ def _rebuild_scope(dated: DataFrame, arrivals: DataFrame, layout: SeriesLayout)
     which in turn takes the readings back to a complete one that is earlier still.
     """
     keys, time = list(layout.keys), quoted(layout.time)
-    touched = materialize_as_files(arrivals.groupBy(keys).agg(F.expr(f"min({time}) AS first_new")).dropna())
     complete = dated.dropna(subset=[quoted(name) for name in layout.measures]).select(*keys, *layout.order)
     anchors = (
         lookup(complete, touched, keys, layout.order, "inner")

@@ -11,7 +11,7 @@ from modelyard.operators.framing import finite_rows, prepare_frame, supervised
 from modelyard.operators.ordering import first_rows
 from modelyard.operators.splitting import split_by_time
 from modelyard.plans.catalog import EXCLUDED_MEASURE, METERS, METER_FEATURES
-from modelyard.runtime.scratch import new_folder
+from modelyard.runtime.scratch import materialize_as_files, new_folder
 from modelyard.sources.tables import discover_table, read_table, without_columns
 
 FIRST_LOAD_BEFORE = datetime(2024, 9, 9)
@@ -119,6 +119,6 @@ def refresh_frame_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored frame after later arrivals were merged in, next to the targets it held before."""
     readings, output = read_readings(spark, data_dir), new_folder(spark, "frame")
     first = frames.refresh_frame(readings, METERS, output, "received_at", arrived_before=FIRST_LOAD_BEFORE)
+    previous = materialize_as_files(first.selectExpr("meter_id", "hour_start", "target AS previous_target"))
     merged = frames.refresh_frame(readings, METERS, output, "received_at")
-    previous = first.selectExpr("meter_id", "hour_start", "target AS previous_target")
     return merged.join(previous, ["meter_id", "hour_start"], "left")

@@ -3,6 +3,8 @@
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -18,11 +20,11 @@ class Folder:
         """The absolute address, in the spelling of file systems outside Hadoop."""
         return self._files.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
-    def names(self) -> list[str]:
-        """The names in the folder, sorted and without hidden ones; none if it is absent."""
-        if not self._files.exists(self._path):
+    def names(self, below: str = ".") -> list[str]:
+        """The names in the folder, or in one below it, sorted and without hidden ones; none if it is absent."""
+        if not self.contains(below):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        names = (status.getPath().getName() for status in self._files.listStatus(self._new_path(self._path, below)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def contains(self, name: str) -> bool:
@@ -37,20 +39,49 @@ class Folder:
         for age, name in enumerate(reversed(self.names())):
             self._files.setTimes(self._new_path(self._path, name), 1000 * (now - age), -1)
 
-    def read_text(self, name: str) -> str:
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder below this one."""
+        target = self._new_path(self._path, new_name)
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._new_path(self._path, name), target):
+            raise OSError(f"{name} could not be moved to {target.toString()}.")
+
+    def move_contents(self, source: str, target: str) -> None:
+        """Move all that is not hidden from one folder below this one to another, merging folders of one name."""
+        present = set(self.names(target))
+        for name in self.names(source):
+            (self.move_contents if name in present else self.move)(f"{source}/{name}", f"{target}/{name}")
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._new_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; an existing one is never replaced."""
         draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.contains(name) or not self._files.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"Another writer has created {name} in {self._path.toString()}.")
+
+    def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+
+def is_writable(spark: SparkSession, path: str) -> bool:
+    """Whether this session can create files under ``path``. It tries, and leaves an empty hidden one."""
+    try:
+        Folder(spark, path).publish_text(f"_writable-{uuid.uuid4().hex}", "")
+    except (Py4JJavaError, PySparkException):
+        return False
+    return True

@@ -36,6 +36,42 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_as_files(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but through Parquet, so that later plans can prune it and know its size."""
-    folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Scratch(rows.sparkSession).store(rows)
+
+
+class Scratch:
+    """A new folder of Parquet tables in the shared folder.
+
+    Used in a ``with`` statement, it removes that folder of its own at the end. Otherwise the
+    tables stay, for a result that reads them lazily.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def store_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Store rows so that grouping them by ``key`` needs no shuffle; the catalog keeps no entry."""
+        name = f"bucketed_{uuid.uuid4().hex}"
+        writer = rows.write.format("parquet").bucketBy(buckets, key)
+        writer.saveAsTable(name, path=f"{self._folder}/{name}", compression="zstd")
+        stored = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return stored
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished passes now; it notices them only in a garbage collection."""
+    spark._jvm.System.gc()

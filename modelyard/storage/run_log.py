@@ -1,5 +1,7 @@
 """Recording runs, any number at a time, with their parameters, tags, metrics and models."""
 
+import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -12,11 +14,14 @@ from modelyard.functions.signatures import signature_of
 from modelyard.functions.times import utc_now
 from modelyard.functions.tracking import MODEL_READY, RUN_FINISHED, RUN_NAME_TAG
 from modelyard.operators.experiments import requested_experiments
+from modelyard.runtime.files import is_writable
 from modelyard.runtime.parallel import run_together
 from modelyard.runtime.scratch import materialize
 from modelyard.sources.records import tracking_request
 from modelyard.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 _LISTED = "run_id string, experiment_id string, run_name string, lifecycle_stage string, start_time timestamp_ntz"
 _POINTS = "array<struct<metric: string, step: bigint, metric_value: double>>"
 
@@ -40,16 +45,16 @@ def describe_runs(
     keep: Sequence[str] = (),
     params: Mapping[str, object] | None = None,
     metrics: Sequence[Column] = (),
+    tags: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """One run per row, ready for ``RunLog.record``; ``keep`` names columns to store with the run."""
-    settings = [part for key, value in (params or {}).items() for part in (F.lit(key), F.lit(value).cast("string"))]
     return rows.select(
         run_id.alias("run_id"),
         F.lit(parent_run_id).cast("string").alias("parent_run_id"),
         F.lit(name).alias("run_name"),
         *keep,
-        F.create_map(*settings).cast("map<string, string>").alias("params"),
-        F.create_map(F.lit(RUN_NAME_TAG), F.lit(name)).alias("tags"),
+        _as_text(params or {}).alias("params"),
+        _as_text({**(tags or {}), RUN_NAME_TAG: name}).alias("tags"),
         F.concat(F.array().cast(_POINTS), *metrics).alias("metrics"),
     )
 
@@ -73,8 +78,9 @@ def describe_models(
 class RunLog:
     """The tables ``experiments``, ``runs``, ``params``, ``tags``, ``metrics`` and others in one folder.
 
-    A run's row in ``runs`` is written last, and only that makes it recorded. Whatever a stopped job
-    left in the other tables stays hidden and is replaced when the same run id is recorded again.
+    Recording only ever appends. A run's row in ``runs`` is written last, and only that makes it
+    recorded: all rows carry the ``attempt_id`` of their write, and those of an attempt that was
+    stopped before it reached ``runs`` stay hidden.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -100,10 +106,10 @@ class RunLog:
     def entries(self) -> DataFrame:
         """The parameters, tags and metrics of all recorded runs as one table, told apart by ``kind``."""
         text = ("key AS entry_key", "value AS text_value", "double(NULL) AS metric_value")
-        params = self._table("params").read().selectExpr("run_id", "'param' AS kind", *text)
-        tags = self._table("tags").read().selectExpr("run_id", "'tag' AS kind", *text)
-        metrics = self._table("metrics").read().selectExpr("run_id", "'metric'", "metric", "NULL", "metric_value")
-        return self._recorded(params.union(tags).union(metrics))
+        params = self.read("params").selectExpr("run_id", "'param' AS kind", *text)
+        tags = self.read("tags").selectExpr("run_id", "'tag' AS kind", *text)
+        metrics = self.read("metrics").selectExpr("run_id", "'metric'", "metric", "NULL", "metric_value")
+        return params.union(tags).union(metrics)
 
     def ensure_experiment(self, name: str, artifact_location: str | None = None) -> str:
         """The id of the experiment with exactly this name, which is created only if absent."""
@@ -117,6 +123,15 @@ class RunLog:
         self.experiments.append(requested_experiments(request))
         return self.ensure_experiment(name)
 
+    def artifact_folder(self, experiment_id: str) -> str:
+        """The experiment's artifact location, or a folder next to the log if it has none that can be written to."""
+        location = self.experiments.read().where(F.col("experiment_id") == experiment_id).first()["artifact_location"]
+        if location and is_writable(self.spark, location):
+            return location
+        if location:
+            logger.warning("Cannot write to %s; models are saved next to the run log instead.", location)
+        return f"{self.folder}/artifacts"
+
     def record(self, experiment_id: str, runs: DataFrame, **details: DataFrame) -> None:
         """Record, as finished, the ``describe_runs`` rows that are not recorded yet.
 
@@ -127,12 +142,14 @@ class RunLog:
             recorded = self.runs.read().select("run_id")
             runs = runs.join(recorded, "run_id", "left_anti")
             details = {name: rows.join(recorded, "run_id", "left_anti") for name, rows in details.items()}
-        runs, now = materialize(runs), utc_now()
+        runs, now, attempt = materialize(runs), utc_now(), {"attempt_id": F.lit(uuid.uuid4().hex)}
         details["params"] = runs.select("run_id", F.explode("params"))
         details["tags"] = runs.select("run_id", F.explode("tags"))
         details["metrics"] = runs.select("run_id", now.alias("logged_at"), F.inline("metrics"))
-        run_together(self.spark, *[partial(self._table(name).upsert, rows) for name, rows in details.items()])
+        appends = [partial(self._table(name).append, rows.withColumns(attempt)) for name, rows in details.items()]
+        run_together(self.spark, *appends)
         state = {
+            **attempt,
             "experiment_id": F.lit(experiment_id),
             "status": F.lit(RUN_FINISHED),
             "lifecycle_stage": F.lit("active"),
@@ -142,7 +159,16 @@ class RunLog:
         self.runs.append(runs.drop("params", "tags", "metrics").withColumns(state))
 
     def _recorded(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.runs.read().select("run_id"), "run_id", "left_semi")
+        runs = self.runs.read()
+        # Runs that were imported rather than recorded here have no attempt.
+        attempt = "attempt_id" if "attempt_id" in runs.columns else "string(NULL) AS attempt_id"
+        finished = runs.selectExpr(attempt, "run_id")
+        return rows.join(finished, ["attempt_id", "run_id"], "left_semi").drop("attempt_id")
 
     def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", key=["run_id"])
+        return Table(self.spark, f"{self.folder}/{name}")
+
+
+def _as_text(values: Mapping[str, object]) -> Column:
+    entries = [part for key, value in values.items() for part in (F.lit(key), F.lit(value).cast("string"))]
+    return F.create_map(*entries).cast("map<string, string>")

@@ -1,71 +1,85 @@
-"""Output tables on plain Parquet that a stopped job cannot leave half written.
+"""Output tables: plain Parquet folders that a stopped job cannot leave half written.
 
-A write puts its rows in a new folder under ``data/`` and then publishes a numbered
-manifest under ``versions/`` that lists the folders making up the table. Until then,
-readers see the previous version. Nothing is overwritten or deleted, so a job can merge
-into the table it is reading, and a merge writes only the rows that changed. A table
-has one writer at a time.
+Any Parquet reader can read a table's folder. A write first puts its files in a hidden folder and
+then publishes a small commit record, which is the one atomic step. Only then are the new files moved
+into place and those they replace set aside; if the job stops during these moves, whoever opens the
+table next finishes them. Nothing is deleted. A table has one writer at a time, and a DataFrame that
+was read before some of its files were replaced has to be read again.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from modelyard.functions.columns import quoted
 from modelyard.runtime.files import Folder
+from modelyard.runtime.scratch import materialize
 
 # An upserted row with this flag set removes its key from the table.
 DELETED = "_deleted"
-# Reads merge the pending upserts; at this many, the table is rewritten without them.
-MAX_PENDING_UPSERTS = 32
-
-_CHANGE_FIELDS = (StructField(DELETED, BooleanType()), StructField("_version", LongType()))
+WEEK, BUCKET = "stored_week", "stored_bucket"
+BUCKETS = 16
 
 Notes = Mapping[str, str | int]
 
 
+class Partitioning(NamedTuple):
+    """The column that names a table's folders, and the SQL that derives it unless the rows have it."""
+
+    column: str
+    derived_by: str | None = None
+
+
+def by_week(time: str) -> Partitioning:
+    return Partitioning(WEEK, f"trunc(date({quoted(time)}), 'week')")
+
+
+def by_hash(key: str, buckets: int = BUCKETS) -> Partitioning:
+    return Partitioning(BUCKET, f"pmod(hash({quoted(key)}), {buckets})")
+
+
 class Table:
-    """A table at ``path``; rows with equal, non-null ``key`` are replaced together by upserts.
+    """A table at ``path``; rows with equal, non-null ``key`` lie in one partition and are upserted together.
 
     Every write takes ``notes``: small values, such as how far an input has been read, that
     are saved in the same atomic step as the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Partitioning | str | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self.partition_by = list(partition_by)
-        self._versions = Folder(spark, f"{self.path}/versions")
-        self._version = 0
-        self._manifest = {"schema": None, "base": [], "upserts": [], "notes": {}}
+        self._partitioning = Partitioning(partition_by) if isinstance(partition_by, str) else partition_by
+        self._folder, self._commits = Folder(spark, self.path), Folder(spark, f"{self.path}/_commits")
+        self._commit = {"number": 0, "notes": {}}
 
     def exists(self) -> bool:
-        return bool(self._current()["base"])
+        return self._latest()["number"] > 0
 
     @property
     def notes(self) -> Notes:
-        return self._current()["notes"]
+        return self._latest()["notes"]
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
-        manifest = self._current()
-        if not manifest["base"]:
+    def scan(self) -> DataFrame:
+        """The stored columns, a derived partition column included, so that a filter on it skips folders."""
+        if not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        schema = StructType.fromJson(manifest["schema"])
-        base = self._scan(manifest["base"], schema)
-        if not manifest["upserts"]:
-            return base
-        changes = self._scan(manifest["upserts"], StructType([*schema, *_CHANGE_FIELDS]))
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        if len(manifest["upserts"]) > 1:
-            recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_recency", recency).where("_recency = 1")
-        return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_version", "_recency").unionByName(untouched)
+        schema = StructType.fromJson(self._commit["schema"])
+        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(quoted, schema.names))
+
+    def read(self) -> DataFrame:
+        return self.scan().drop(WEEK, BUCKET)
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """Only the partitions that ``rows`` would be stored in."""
+        return self._within(self._partitions_of(rows))
 
     def read_or_create(self, rows: DataFrame) -> DataFrame:
         """Read the table, first writing ``rows`` to it unless an earlier attempt already has."""
@@ -74,78 +88,93 @@ class Table:
         return self.read()
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._publish(notes, schema=rows.schema.jsonValue(), base=[self._write(rows)], upserts=[])
+        self._write(rows, notes, self._folder.names() if self.exists() else [], keep_columns=False)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows whose keys, if the table has a key, are not in it yet."""
-        manifest = self._current()
-        if not manifest["base"] or manifest["upserts"]:
-            self.upsert(rows, notes)
-        else:
-            self._publish(notes, schema=self._widened(rows), base=[*manifest["base"], self._write(rows)])
+        """Add files, leaving all others as they are. The rows may bring new columns, but no other types."""
+        self._write(rows, notes, [], keep_columns=self.exists())
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Replace all rows of the keys found in ``rows``, and add those of new keys."""
+        """Replace all rows of the keys found in ``rows`` and add the others, rewriting only their partitions."""
         if not self.exists():
-            live = rows.where(f"{DELETED} IS NOT TRUE") if DELETED in rows.columns else rows
-            self.replace(live.drop(DELETED), notes)
+            self.replace(_live(rows), notes)
             return
         if not self.key:
             raise ValueError(f"Upserting into {self.path} needs a key.")
-        schema, changes = self._widened(rows), rows.selectExpr("*", f"{self._version}L AS _version")
-        self._publish(notes, schema=schema, upserts=[*self._manifest["upserts"], self._write(changes)])
-        if len(self._manifest["upserts"]) >= MAX_PENDING_UPSERTS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table as a single folder."""
-        self.replace(self.read())
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and unfinished writes, for a retention policy to remove."""
-        manifest = self._current()
-        in_use = {*manifest["base"], *manifest["upserts"]}
-        names = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if name not in in_use]
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
-        # Spark discovers partition folders under one root at a time.
-        groups = [[path] for path in paths] if self.partition_by else [paths]
-        scans = [self.spark.read.schema(schema).parquet(*group) for group in groups]
-        return reduce(DataFrame.unionByName, scans).to(schema.toNullable()) if self.partition_by else scans[0]
-
-    def _widened(self, rows: DataFrame) -> dict:
-        """The table's schema plus any new columns of ``rows``; a changed type is refused."""
-        schema = StructType.fromJson(self._manifest["schema"])
-        for field in rows.schema:
-            if field.name in schema.names:
-                stored, given = schema[field.name].dataType.simpleString(), field.dataType.simpleString()
-                if stored != given:
-                    raise TypeError(f"Column {field.name} of {self.path} is {stored}, not {given}.")
-            elif field.name != DELETED:
+        changes = materialize(rows)
+        if self._partitioning:
+            values = self._partitions_of(changes)
+            paths = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+            touched = {paths.getPartitionPathString(self._partitioning.column, value) for value in values}
+            stored, replaced = self._within(values), sorted(touched.intersection(self._folder.names()))
+        else:
+            stored, replaced = self.read(), self._folder.names()
+        merged = stored.join(changes, self.key, "left_anti").selectExpr(*map(quoted, stored.columns))
+        self._write(merged.unionByName(_live(changes), allowMissingColumns=True), notes, replaced, keep_columns=True)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str | None]:
+        column, derived_by = self._partitioning
+        return [value for (value,) in rows.selectExpr(f"string({derived_by or quoted(column)})").distinct().collect()]
+
+    def _within(self, values: list[str | None]) -> DataFrame:
+        stored, partition = self.scan(), F.col(self._partitioning.column).cast("string")
+        return stored.where(partition.isin(values) | partition.isNull() & F.lit(None in values)).drop(WEEK, BUCKET)
+
+    def _write(self, rows: DataFrame, notes: Notes | None, replaced: list[str], keep_columns: bool) -> None:
+        if not self.exists() and self._folder.names():
+            raise FileExistsError(f"{self.path} holds files that no job has written.")
+        column, derived_by = self._partitioning or (None, None)
+        if derived_by:
+            rows = rows.withColumn(column, F.expr(derived_by))
+        if column:
+            rows = rows.hint("rebalance", column)
+        schema = self._widened(rows.schema) if keep_columns else rows.schema
+        draft = f"_writes/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{draft}/new", partitionBy=column)
+        self._publish(notes, schema=schema.jsonValue(), draft=draft, replaced=replaced)
+        self._latest()
+
+    def _widened(self, given: StructType) -> StructType:
+        schema = StructType.fromJson(self._commit["schema"])
+        for field in given:
+            if field.name not in schema.names:
                 schema.add(field)
-        return schema.jsonValue()
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=self.partition_by or None)
-        return folder
-
-    def _current(self) -> dict:
-        if self._version == 0 or self._versions.contains(_manifest_name(self._version + 1)):
-            for newest in self._versions.names()[-1:]:
-                self._version = int(newest.removesuffix(".json"))
-                self._manifest = json.loads(self._versions.read_text(newest))
-                self.key, self.partition_by = self._manifest["key"], self._manifest["partition_by"]
-        return self._manifest
-
-    def _publish(self, notes: Notes | None, **changes) -> None:
-        manifest = {**self._current(), **changes, "key": self.key, "partition_by": self.partition_by}
-        manifest["notes"] = {**manifest["notes"], **(notes or {})}
-        self._versions.publish_text(_manifest_name(self._version + 1), json.dumps(manifest))
-        self._version, self._manifest = self._version + 1, manifest
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+            elif (stored := schema[field.name].dataType.simpleString()) != field.dataType.simpleString():
+                raise TypeError(f"Column {field.name} of {self.path} is {stored}, not {field.dataType.simpleString()}.")
+        return schema
+
+    def _publish(self, notes: Notes | None, **details) -> None:
+        number, notes = self._commit["number"] + 1, {**self._commit["notes"], **(notes or {})}
+        commit = {"number": number, "notes": notes, "partitioning": self._partitioning, **details}
+        self._commits.publish_text(_commit_name(number), json.dumps(commit))
+
+    def _latest(self) -> dict:
+        """The newest commit, with its files in place."""
+        if self._commits.contains(_commit_name(self._commit["number"] + 1)):
+            commit = json.loads(self._commits.read_text(self._newest_commit_name()))
+            self._put_in_place(commit["draft"], commit["replaced"])
+            self._commit, self._partitioning = commit, commit["partitioning"] and Partitioning(*commit["partitioning"])
+        return self._commit
+
+    def _newest_commit_name(self) -> str:
+        """Only a table that is more than one commit behind has to list them."""
+        following, further = (_commit_name(self._commit["number"] + ahead) for ahead in (1, 2))
+        return self._commits.names()[-1] if self._commits.contains(further) else following
+
+    def _put_in_place(self, draft: str, replaced: list[str]) -> None:
+        """Every step can be repeated, and the last one marks the commit as finished."""
+        if not self._folder.contains(f"{draft}/new"):
+            return
+        for name in replaced:
+            if not self._folder.contains(f"{draft}/old/{name}"):
+                self._folder.move(name, f"{draft}/old/{name}")
+        self._folder.move_contents(f"{draft}/new", ".")
+        self._folder.move(f"{draft}/new", f"{draft}/done")
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"

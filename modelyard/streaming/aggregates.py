@@ -13,19 +13,24 @@ from modelyard.operators.joins import lookup
 from modelyard.operators.logged_metrics import current_and_extreme_values
 from modelyard.operators.resampling import hourly_means
 from modelyard.operators.series import SeriesLayout
-from modelyard.storage.table import Table
+from modelyard.storage.table import BUCKETS, Table, by_hash, by_week
 from modelyard.streaming.sinks import LAST_BATCH, run_on_first_deliveries, upsert_stream
 
 
 def keep_hourly_means(readings: DataFrame, layout: SeriesLayout, output: str, interval: str | None = None) -> DataFrame:
-    """Keep ``<output>/hourly_means`` current from a stream of readings."""
-    table = Table(readings.sparkSession, f"{output}/hourly_means", key=[*layout.keys, "hour_start"])
+    """Keep ``<output>/hourly_means`` current from a stream of readings; a batch rewrites only its weeks."""
+    table = Table(readings.sparkSession, f"{output}/hourly_means", [*layout.keys, "hour_start"], by_week("hour_start"))
     return upsert_stream(hourly_means(readings, layout), table, interval)
 
 
-def keep_latest_metrics(points: DataFrame, output: str, interval: str | None = None) -> DataFrame:
-    """Keep the current and extreme values of every run's metrics in ``<output>/latest_metrics``."""
-    table = Table(points.sparkSession, f"{output}/latest_metrics", key=["run_id", "metric"])
+def keep_latest_metrics(
+    points: DataFrame, output: str, interval: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
+    """Keep the current and extreme values of every run's metrics in ``<output>/latest_metrics``.
+
+    A batch rewrites the buckets of its runs, so choose many more ``buckets`` than runs log at a time.
+    """
+    table = Table(points.sparkSession, f"{output}/latest_metrics", ["run_id", "metric"], by_hash("run_id", buckets))
     return upsert_stream(current_and_extreme_values(points), table, interval)
 
 
@@ -37,13 +42,14 @@ def keep_weekly_accuracy(
     Labels are looked up batch by batch, because a join in the streaming plan could not spread a hot id.
     """
     week_key = ["model_id", "week_start"]
-    table = Table(scores.sparkSession, f"{output}/weekly_accuracy", key=week_key)
+    table = Table(scores.sparkSession, f"{output}/weekly_accuracy", key=week_key, partition_by="week_start")
 
     def add(new_scores: DataFrame, batch_id: int) -> None:
         pairs = lookup(new_scores, labeled.select(row_id, "label").dropna(), [row_id], ["score_id"], "inner")
         counts = pairs.selectExpr(*week_key, "1L AS pairs", "bigint(predicted = label) AS correct")
         if table.exists():
-            touched = table.read().join(new_scores.select(week_key).distinct(), week_key, "left_semi")
+            stored = table.read_partitions_of(new_scores)
+            touched = stored.join(new_scores.select(week_key).distinct(), week_key, "left_semi")
             counts = counts.unionByName(touched.drop("accuracy"))
         weeks = counts.groupBy(week_key).agg(F.sum("pairs").alias("pairs"), F.sum("correct").alias("correct"))
         table.upsert(weeks.withColumn("accuracy", F.expr("correct / pairs")), {LAST_BATCH: batch_id})

@@ -6,24 +6,26 @@ from modelyard.jobs.frames import frame_table
 from modelyard.operators.frame_updates import frame_changes
 from modelyard.operators.framing import prepare_frame
 from modelyard.operators.series import SeriesLayout
-from modelyard.storage.table import Table
+from modelyard.runtime.scratch import Scratch
+from modelyard.storage.table import Table, by_week
 from modelyard.streaming.sinks import append_once, run_stream
 
 
 def keep_frame(readings: DataFrame, layout: SeriesLayout, output: str, interval: str | None = None) -> DataFrame:
     """Keep ``<output>/frame`` equal to the frame of all readings streamed so far.
 
-    A late reading can change fills any distance back, so the readings are kept in ``<output>/readings``.
-    In operator state, a busy series would be one ever-growing entry.
+    A late reading can change fills any distance back, so the readings are kept, by week, in
+    ``<output>/readings``. In operator state, a busy series would be one ever-growing entry.
     """
     readings, layout = layout.keyed(readings)
-    received = Table(readings.sparkSession, f"{output}/readings")
+    received = Table(readings.sparkSession, f"{output}/readings", partition_by=by_week(layout.time))
     frame = frame_table(readings.sparkSession, output, layout)
 
     def absorb(arrivals: DataFrame, batch_id: int) -> None:
         append_once(received, arrivals, batch_id)
         if frame.exists():
-            frame.upsert(frame_changes(frame.read(), received.read(), arrivals, layout))
+            with Scratch(frame.spark) as scratch:
+                frame.upsert(frame_changes(frame.scan(), received.scan(), arrivals, layout, scratch))
         else:
             frame.replace(prepare_frame(received.read(), layout))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import is_finite
-from modelyard.functions.times import hour_of
+from modelyard.functions.times import hour_of, week_of
 from modelyard.operators.regression import (
     BASELINE,
     TOLERANCE,
@@ -17,7 +17,8 @@ from modelyard.operators.regression import (
     metrics_from_totals,
 )
 from modelyard.operators.series import SeriesLayout
-from modelyard.storage.table import Table
+from modelyard.runtime.scratch import materialize
+from modelyard.storage.table import WEEK, Table, by_week
 from modelyard.streaming.sinks import append_once, run_stream
 
 
@@ -35,27 +36,32 @@ def monitor_degradation(
     A stream-stream join cannot revise a pair when a late reading or a reissued forecast comes.
     Instead each batch of both streams is reduced to hourly parts, which are kept. Only the days that
     got a new part are paired up again, and a model's status is merged from its daily totals.
+    Weeks before the first day of the models concerned are not read.
     """
     (forecasts, _), (readings, layout) = layout.keyed(forecasts), layout.keyed(readings)
     spark, keys = readings.sparkSession, list(layout.keys)
     day_key, model_key = [*keys, "day"], [*keys, "model_id"]
-    parts = Table(spark, f"{output}/hourly_parts")
-    days = Table(spark, f"{output}/daily_errors", key=day_key)
+    parts = Table(spark, f"{output}/hourly_parts", partition_by=by_week("day"))
+    days = Table(spark, f"{output}/daily_errors", key=day_key, partition_by=by_week("day"))
     status = Table(spark, f"{output}/model_status", key=model_key)
 
     def revise(events: DataFrame, batch_id: int) -> None:
-        append_once(parts, _by_hour(events, keys).withColumn("batch_id", F.lit(batch_id)), batch_id)
-        kept = parts.read()
-        new = kept.where(f"batch_id = {batch_id}")
-        # A literal bound lets the scan skip the files of earlier days.
-        recent = kept.where(F.col("day") >= new.agg(F.min("day")).first()[0])
-        touched = _by_hour(recent.join(new.select(day_key).distinct(), day_key, "left_semi"), keys)
-        days.upsert(error_totals(_pairs(touched, keys), [*day_key, "model_id"]))
-        history = days.read().join(new.select(keys).distinct(), keys, "left_semi")
-        metrics = metrics_from_totals(merge_totals(history, model_key), model_key)
+        new = materialize(_by_hour(events, keys))
+        append_once(parts, new, batch_id)
+        touched = parts.read_partitions_of(new).join(new.select(day_key).distinct(), day_key, "left_semi")
+        totals = materialize(error_totals(_pairs(_by_hour(touched, keys), keys), [*day_key, "model_id"]))
+        days.upsert(totals)
+
+        starts = totals.selectExpr(*model_key, "day AS first_day")
+        if status.exists():
+            starts = starts.union(status.read().join(starts, model_key, "left_semi").select(starts.columns))
+        models = materialize(starts.groupBy(model_key).agg(F.min("first_day").alias("first_day")))
+        since = models.agg(week_of(F.min("first_day"))).first()[0]
+        history, status_key = days.scan().where(F.col(WEEK) >= since).join(models, model_key), models.columns
+        metrics = metrics_from_totals(merge_totals(history, status_key), status_key)
         status.upsert(metrics.withColumn("degraded", is_degraded(baseline, tolerance)))
 
-    return run_stream(_events(forecasts, readings, layout), revise, status, interval)
+    return run_stream(_events(forecasts, readings, layout), revise, status, interval).drop("first_day")
 
 
 def _events(forecasts: DataFrame, readings: DataFrame, layout: SeriesLayout) -> DataFrame:

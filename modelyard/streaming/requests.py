@@ -17,7 +17,7 @@ def answer_request_stream(
     The table has a folder per outcome, so unanswered requests lie apart, with their reason.
     Returns the predictions, one row per record.
     """
-    answers = Table(requests.sparkSession, f"{output}/answers", key=["request_id"], partition_by=["outcome"])
+    answers = Table(requests.sparkSession, f"{output}/answers", partition_by="outcome")
 
     def answer(new_requests: DataFrame, batch_id: int) -> None:
         answers.append(answer_requests(new_requests, models, feature_names), {LAST_BATCH: batch_id})

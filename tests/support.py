@@ -70,6 +70,18 @@ def stopped_at(table_name: str, after_writes: int = 0):
         yield
 
 
+def spoil_files(folder: str | Path) -> None:
+    """Deliberately corrupt a test's own Parquet files, so that any job that reads one of them fails."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for path in files:
+        path.write_bytes(bytes(path.stat().st_size))
+
+
+def plan_text(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows, *columns) -> list[tuple]:
     """The rows of a DataFrame, or some of their columns, as sorted tuples."""
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_row_order)

@@ -7,7 +7,7 @@ from modelyard.jobs import frames
 from modelyard.operators.audits import NonFiniteError
 from modelyard.operators.frame_updates import frame_changes
 from modelyard.operators.framing import prepare_frame
-from modelyard.runtime.scratch import materialize
+from modelyard.runtime.scratch import Scratch, materialize
 from modelyard.storage.table import DELETED
 from tests.readings import LAYOUT, SCHEMA, learnable_readings, messy_readings, numbered
 from tests.support import AS_IF_LARGE, INF, assert_same_rows, at, make_table, settings, stopped_at, tuples
@@ -44,7 +44,7 @@ def test_changes_are_exact_wherever_in_a_series_the_arrivals_begin(spark):
             (late if row[2] >= start and random.random() < 0.3 else early).append(row)
     readings, key = make_table(spark, SCHEMA, early + late), ["meter_id", "hour_start"]
     stored = materialize(prepare_frame(make_table(spark, SCHEMA, early), LAYOUT))
-    changes = materialize(frame_changes(stored, readings, make_table(spark, SCHEMA, late), LAYOUT))
+    changes = materialize(frame_changes(stored, readings, make_table(spark, SCHEMA, late), LAYOUT, Scratch(spark)))
     merged = stored.join(changes, key, "left_anti").union(changes.where(f"NOT {DELETED}").drop(DELETED))
     assert_same_rows(merged, prepare_frame(readings, LAYOUT))
 
@@ -56,7 +56,7 @@ def test_late_readings_insert_update_and_delete_only_what_they_affect(spark):
     rows = numbered([*early, (1, at(6), 7.0, 0.0), (3, at(1), -INF, 0.0)])
     readings = make_table(spark, SCHEMA, rows)
     stored = prepare_frame(make_table(spark, SCHEMA, rows[:-2]), LAYOUT)
-    changes = frame_changes(stored, readings, make_table(spark, SCHEMA, rows[-2:]), LAYOUT)
+    changes = frame_changes(stored, readings, make_table(spark, SCHEMA, rows[-2:]), LAYOUT, Scratch(spark))
     assert tuples(changes, "meter_id", "hour_start", DELETED, "target") == [
         (1, at(4), False, 5.0),
         (1, at(5), False, 6.0),
