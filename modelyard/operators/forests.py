@@ -1,9 +1,4 @@
-"""Random forest classifiers, trained by MLlib on pre-aggregated rows.
-
-MLlib splits only at quantile bin edges and reads its input once per level of the trees. Rows
-in the same bins with the same label are all alike to it, so they are counted first and passed on
-as weights. The table is then read twice, however deep the trees grow.
-"""
+"""Random forest classifiers, trained by MLlib on all given rows."""
 
 import math
 from collections.abc import Sequence
@@ -13,8 +8,8 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,34 +20,39 @@ from modelyard.operators.splitting import SEED, deal_into_folds
 from modelyard.runtime.parallel import run_together
 from modelyard.runtime.scratch import materialize
 
-# The bootstrap draws whole input rows. Dividing a cell's weight among several keeps a
-# well-filled cell from dropping out of a tree's sample as easily as a single row does.
-ROWS_PER_CELL = 4
-# A level of the trees takes cells / partitions to count, and about this much per partition to merge.
-MERGE_COST_IN_CELLS = 400
+# A level of the trees takes rows / partitions to count, and about this much per partition to merge.
+MERGE_COST_IN_ROWS = 2000
+# MLlib caches a bootstrap count and a node for every row and tree.
+MAX_PARTITION_ROWS = 250_000
 
 
 class Forest(NamedTuple):
-    """Fully grown Gini trees on bootstrap samples of full size; 30 is the greatest depth MLlib allows."""
+    """Fully grown Gini trees on bootstrap samples of full size.
+
+    30 is the greatest depth MLlib allows, and it splits a feature only at ``max_bins`` quantiles.
+    """
 
     n_estimators: int = 100
     criterion: str = "gini"
     max_depth: int = 30
     max_features: str = "sqrt"
     min_samples_leaf: int = 1
-    max_bins: int = 16
+    max_bins: int = 128
     seed: int = SEED
 
 
 def fit_forest(rows: DataFrame, features: Sequence[str], forest: Forest = Forest()) -> PipelineModel:
     """Fit a forest to rows with finite features and a ``label``."""
-    if rows.isEmpty():
+    count = rows.count()
+    if not count:
         raise ValueError("A forest needs at least one training row.")
-    bins = [f"_bin{number}" for number in range(len(features))]
-    binning = QuantileDiscretizer(numBuckets=forest.max_bins, inputCols=list(features), outputCols=bins).fit(rows)
+    partitions = math.ceil(max(math.sqrt(count / MERGE_COST_IN_ROWS), count / MAX_PARTITION_ROWS))
+    # An order that depends only on the data lets a seed fix the bootstrap. Ids, if there are any, spread equal rows.
+    columns = list(map(as_column, rows.columns))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    ordered = assembler.transform(rows.repartition(partitions, *columns).sortWithinPartitions(*columns))
     classifier = RandomForestClassifier(
         featuresCol="_features",
-        weightCol="weight",
         numTrees=forest.n_estimators,
         impurity=forest.criterion,
         maxDepth=forest.max_depth,
@@ -65,26 +65,21 @@ def fit_forest(rows: DataFrame, features: Sequence[str], forest: Forest = Forest
         # Otherwise every task of every level is sent all trees grown so far.
         cacheNodeIds=True,
     )
-    trees = classifier.fit(_weighted_cells(binning.transform(rows), bins))
-    return PipelineModel([binning, VectorAssembler(inputCols=bins, outputCol="_features"), trees])
+    return PipelineModel([assembler, classifier.fit(materialize(ordered.select("_features", "label")))])
 
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``predicted`` class and the ``probabilities`` of all classes from 0; null if a feature is not finite."""
-    binning, *later_stages = model.stages
-    features = binning.getInputCols()
+    assembler, trees = model.stages
+    features = assembler.getInputCols()
     # MLlib fails on a missing value, so it is given stand-ins, and its answer for those rows is dropped.
     inputs = {f"_input{number}": F.coalesce(finite_or_null(name), F.lit(0.0)) for number, name in enumerate(features)}
-    binned = binning.transform(rows.withColumns(inputs), {binning.inputCols: list(inputs)})
+    assembled = assembler.transform(rows.withColumns(inputs), {assembler.inputCols: list(inputs)})
     usable = all_finite(features)
-    return (
-        PipelineModel(later_stages)
-        .transform(binned)
-        .select(
-            *map(as_column, rows.columns),
-            F.when(usable, F.col("prediction").cast("bigint")).alias("predicted"),
-            F.when(usable, vector_to_array("probability")).alias("probabilities"),
-        )
+    return trees.transform(assembled).select(
+        *map(as_column, rows.columns),
+        F.when(usable, F.col("prediction").cast("bigint")).alias("predicted"),
+        F.when(usable, vector_to_array("probability")).alias("probabilities"),
     )
 
 
@@ -122,13 +117,3 @@ def _predictions_by_size(rows: DataFrame, models: Sequence[PipelineModel]) -> Da
         rows = rows.withColumn(f"by_{size}", F.expr("array_position(votes, array_max(votes)) - 1"))
         cases.append(f"{size}, by_{size}")
     return rows.selectExpr("*", f"stack({len(cases)}, {', '.join(cases)}) AS (n_estimators, predicted)")
-
-
-def _weighted_cells(binned: DataFrame, bins: Sequence[str]) -> DataFrame:
-    """MLlib's input, in an order that depends only on the data, so that a seed fixes the bootstrap."""
-    shares = f"least(count, {ROWS_PER_CELL})"
-    weight = F.expr(f"explode(array_repeat(count / {shares}, int({shares}))) AS weight")
-    cells = materialize(binned.groupBy(*bins, "label").count())
-    partitions = math.ceil(math.sqrt(cells.count() / MERGE_COST_IN_CELLS))
-    ordered = cells.repartition(partitions, *bins).sortWithinPartitions(*bins, "label")
-    return materialize(ordered.select(array_to_vector(F.array(*bins)).alias("_features"), "label", weight))
