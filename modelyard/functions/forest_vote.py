@@ -1,8 +1,7 @@
-"""The majority vote of a stored forest.
+"""The majority vote of a stored forest, vectorized over rows and trees.
 
 A forest is a list of trees, and a tree a list of nodes with the root first. A node with a ``label``
 is a leaf. Any other leads to node ``lo`` if its ``feature`` is at most ``threshold``, else to ``hi``.
-Ties between labels go to the smallest.
 """
 
 import numpy as np
@@ -10,59 +9,46 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import bind
 from modelyard.functions.gated_network import as_matrix
 
-
-def vote_of_column(forest: Column, features: Column) -> Column:
-    """``prediction`` and ``vote_share`` where every row brings its own forest; it stays in the JVM."""
-
-    def step(tree: Column, node: Column) -> Column:
-        child = F.when(features[node["feature"]] <= node["threshold"], node["lo"]).otherwise(node["hi"])
-        return F.when(node["label"].isNull(), tree[child]).otherwise(node)
-
-    def leaf_label(tree: Column) -> Column:
-        # SQL loops cannot be left early. Two nested ones of sqrt(nodes) steps each reach any leaf,
-        # and the inner one is skipped once a leaf is found.
-        steps = F.array_repeat(F.lit(0), F.ceil(F.sqrt(F.size(tree))).cast("int"))
-
-        def stretch(node: Column, _: Column) -> Column:
-            walked = F.aggregate(steps, node, lambda current, _: step(tree, current))
-            return F.when(node["label"].isNull(), walked).otherwise(node)
-
-        return F.aggregate(steps, tree[0], stretch)["label"]
-
-    def majority(labels: Column) -> Column:
-        def standing(label: Column) -> Column:
-            against = F.size(F.array_remove(labels, label))
-            share = (F.size(labels) - against) / F.size(labels)
-            return F.struct(against, F.struct(label.alias("prediction"), share.alias("vote_share")).alias("vote"))
-
-        return F.array_min(F.transform(F.array_distinct(labels), standing))["vote"]
-
-    return bind(F.transform(forest, leaf_label), majority)
-
-
-def vote_of_loaded(forest: pa.ListArray, features: list[Column]) -> Column:
-    """The same vote for one loaded forest over many rows, vectorized over Arrow batches."""
-    trees = forest.to_pylist()
-    labels = sorted({node["label"] for tree in trees for node in tree} - {None})
-    place_of = {label: place for place, label in enumerate(labels)}
-
-    @F.arrow_udf("prediction bigint, vote_share double")
-    def vote(*columns: pa.Array) -> pa.Array:
-        values = as_matrix(columns).T
-        votes = np.zeros((len(labels), values.shape[1]), np.int32)
-        for tree in trees:
-            pending = [(tree[0], np.arange(values.shape[1]))]
-            while pending:
-                node, rows = pending.pop()
-                if node["label"] is not None:
-                    votes[place_of[node["label"]], rows] += 1
-                elif len(rows):
-                    low = values[node["feature"], rows] <= node["threshold"]
-                    pending += [(tree[node["lo"]], rows[low]), (tree[node["hi"]], rows[~low])]
-        result = {"prediction": np.array(labels)[votes.argmax(axis=0)], "vote_share": votes.max(axis=0) / len(trees)}
-        return pa.record_batch(result).to_struct_array()
-
-    return vote(*features)
+# This many pairs of a row and a tree are walked at a time.
+WALKS_PER_STEP = 2**16
+
+
+class StoredForest:
+    """The nodes of all trees of one non-empty forest, as flat arrays."""
+
+    def __init__(self, forest: pa.ListScalar):
+        sizes, nodes = forest.values.value_lengths().to_numpy(), forest.values.flatten()
+        self._roots = np.cumsum(sizes) - sizes
+        fields = {name: nodes.field(name).fill_null(0).to_numpy() for name in nodes.type.names}
+        self._features, self._thresholds = fields["feature"], fields["threshold"]
+        self._children = np.stack([fields["hi"], fields["lo"]]) + np.repeat(self._roots, sizes)
+        self._is_leaf = nodes.field("label").is_valid().to_numpy(zero_copy_only=False)
+        self._labels, self._classes = np.unique(fields["label"], return_inverse=True)
+
+    def vote(self, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per row of features, the label that most trees give, ties to the smallest, and their share."""
+        steps = np.array_split(samples, 1 + len(samples) * len(self._roots) // WALKS_PER_STEP)
+        votes = np.concatenate([self._count_votes(some) for some in steps])
+        return self._labels[votes.argmax(axis=1)], votes.max(axis=1) / len(self._roots)
+
+    def vote_on(self, features: list[Column]) -> Column:
+        """``prediction`` and ``vote_share`` as an expression; the forest is sent once to each task."""
+
+        @F.arrow_udf("prediction bigint, vote_share double")
+        def vote(*columns: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(self.vote(as_matrix(columns)), ["prediction", "vote_share"])
+
+        return vote(*features)
+
+    def _count_votes(self, samples: np.ndarray) -> np.ndarray:
+        rows, nodes = np.tile(np.arange(len(samples)), len(self._roots)), np.repeat(self._roots, len(samples))
+        walking = np.flatnonzero(~self._is_leaf[nodes])
+        while len(walking):
+            at = nodes[walking]
+            low = samples[rows[walking], self._features[at]] <= self._thresholds[at]
+            nodes[walking] = at = self._children[low.view(np.int8), at]
+            walking = walking[~self._is_leaf[at]]
+        cells = rows * len(self._labels) + self._classes[nodes]
+        return np.bincount(cells, minlength=len(samples) * len(self._labels)).reshape(-1, len(self._labels))

@@ -3,32 +3,44 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import bind
+from modelyard.functions.columns import as_column, bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# Skips everything up to the next string that is no key.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+)"({_REST_OF_STRING})'
 
 
-def parse_json(text: Column | str, data_type: str = "variant") -> Column:
-    """The text as a value of ``data_type``; null unless all of it is one valid JSON value.
-
-    Spark's parser ignores whatever follows the first value. Putting the text first in a list of
-    two makes it read to the end.
-    """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    return bind(pair, lambda parsed: F.when(F.array_size(parsed) == 2, parsed[0]))
+def parse_json(text: Column | str) -> Column:
+    """The text as a variant; null unless all of it is one valid JSON value."""
+    return _parse_whole(as_column(text), "variant")
 
 
 def parse_records(text: Column | str) -> Column:
-    """A JSON array of objects as a list of maps whose values keep their JSON type; otherwise null."""
-    records = parse_json(text, "array<map<string, variant>>")
+    """A JSON array of objects as a list of maps; otherwise null.
+
+    A value is its JSON text, except that a string is an 's' and its content. So values keep their
+    type, which ``json_type`` tells, and nothing inside one that nobody asks for can fail the record.
+    """
+    records = _parse_whole(F.regexp_replace(text, _NEXT_STRING_VALUE, '$1"s$2'), "array<map<string, string>>")
     return bind(records, lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed))
 
 
 def json_type(value: Column) -> Column:
-    """'double' for any JSON number, 'string' for a string, null for null or nothing, else 'other'."""
+    """For a record's value: 'double' for any number, 'string', null for null or nothing, else 'other'."""
+    initial = F.substring(value, 1, 1)
+    return F.when(initial.isin(*"-0123456789"), "double").when(initial == "s", "string").when(initial != "", "other")
+
+
+def _parse_whole(text: Column, data_type: str) -> Column:
+    """Spark's parser ignores whatever follows the first value, so the text goes first in a list of two.
+
+    The second entry holds the text's digest, which the text itself cannot supply.
+    """
 
-    def name(kind: Column) -> Column:
-        is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
-        return F.when(is_number, "double").when(kind == "STRING", "string").when(kind != "VOID", "other")
+    def first_entry(given: Column) -> Column:
+        marker = F.concat(F.lit('[{"end":"'), F.md5(given), F.lit('"}]'))
+        pair = F.from_json(F.concat(F.lit("["), given, F.lit(","), marker, F.lit("]")), f"array<{data_type}>", _STRICT)
+        return bind(pair, lambda both: F.when(F.to_json(F.get(both, 1)) == marker, F.get(both, 0)))
 
-    return bind(F.schema_of_variant(value), name)
+    return bind(text, first_entry)

@@ -1,30 +1,38 @@
 """Finding the saved classifier that a request names, checking its records and classifying them."""
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.functions.columns import as_column
-from modelyard.functions.forest_vote import vote_of_column, vote_of_loaded
+from modelyard.functions.forest_vote import StoredForest
 from modelyard.functions.json_text import json_type, parse_records
 from modelyard.functions.numeric import all_finite
 from modelyard.functions.signatures import signature_inputs
 from modelyard.functions.tracking import MODEL_READY, is_model_uri, model_uri
 from modelyard.operators.joins import lookup
 from modelyard.operators.ordering import first_rows
+from modelyard.runtime.scratch import materialize
 from modelyard.runtime.sizing import spread
 
-# A forest with at most this many nodes is loaded and sent to the tasks; a larger one is joined.
-MAX_LOADED_NODES = 200_000
+# A forest is sent along once for each group of about this many requests, or block of this many rows.
+REQUESTS_PER_GROUP, ROWS_PER_BLOCK = 2000, 500_000
+# Up to this many requested models are looked up by a broadcast, so that no other forest is shuffled.
+MAX_BROADCAST_MODELS = 100_000
+
+_CELLS = pa.schema({"model_id": pa.string(), "label": pa.int64(), "predicted": pa.int64(), "pairs": pa.int64()})
 
 
 def addressable_models(models: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Per ``model_uri``, the id and ``columns`` of the newest ready model at that address."""
     ready = models.where(f"status = {MODEL_READY} AND run_id IS NOT NULL")
-    addressed = ready.withColumn("model_uri", model_uri("run_id", "model_name"))
+    addressed = ready.select(model_uri("run_id", "model_name").alias("model_uri"), "model_id", *columns, "created_at")
     newest = first_rows(addressed, ["model_uri"], [F.desc("created_at"), F.desc("model_id")], 1)
-    return newest.select("model_uri", "model_id", *columns)
+    return newest.drop("created_at", "place")
 
 
 def resolve_addresses(requests: DataFrame, models: DataFrame, versions: DataFrame) -> DataFrame:
@@ -64,14 +72,16 @@ def check_records(requests: DataFrame, models: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, models: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """One row per request: its ``outcome`` and either a class per record or the ``reason`` why not.
 
-    A request fails as a whole, with 'no_model' or 'bad_input'; the others are 'ok'.
+    A request fails as a whole, with 'no_model' or 'bad_input'; the others are 'ok'. Requests are
+    resolved and checked without the forests, which then meet only their own, in salted groups.
     """
 
     def features_of(record: Column) -> Column:
         values = F.transform(F.lit(list(feature_names)), lambda name: F.try_element_at(record, name))
         return F.transform(values, lambda value: F.when(json_type(value) == "double", value.cast("double")))
 
-    targets = addressable_models(models, ["forest", signature_inputs("signature").alias("inputs")])
+    facts = [F.array_size("forest").alias("trees"), signature_inputs("signature").alias("inputs")]
+    targets = addressable_models(models, facts)
     parsed = (
         lookup(_once(requests), targets, ["model_uri"], ["request_id"])
         .withColumn("records", parse_records("payload"))
@@ -84,20 +94,40 @@ def answer_requests(requests: DataFrame, models: DataFrame, feature_names: Seque
     )
     reason = """
         CASE WHEN model_id IS NULL THEN 'no ready model at this address'
-             WHEN coalesce(array_size(forest), 0) = 0 THEN 'the model is no forest'
+             WHEN coalesce(trees, 0) = 0 THEN 'the model is no forest'
              WHEN records IS NULL THEN 'the payload is no JSON array of objects'
              WHEN size(records) = 0 THEN 'the payload has no records'
              WHEN incomplete THEN 'a record lacks a value that the signature requires'
              WHEN exists(flatten(samples), value -> value IS NULL) THEN 'a feature is missing or no number' END"""
-    outcome = "IF(reason IS NULL, 'ok', IF(array_size(forest) > 0, 'bad_input', 'no_model')) AS outcome"
-    predictions = F.transform("samples", lambda sample: vote_of_column(F.col("forest"), sample)["prediction"])
-    return parsed.withColumn("reason", F.expr(reason)).select(
-        "request_id",
-        "model_id",
-        F.expr(outcome),
-        F.when(F.col("reason").isNull(), predictions).alias("predictions"),
-        "reason",
-    )
+    outcome = "IF(reason IS NULL, 'ok', IF(trees > 0, 'bad_input', 'no_model')) AS outcome"
+    judged = parsed.withColumn("reason", F.expr(reason))
+    judged = materialize(judged.selectExpr("request_id", "model_id", outcome, "reason", "samples"))
+    answered = _classify_requests(judged.where("reason IS NULL").drop("reason"), models, len(feature_names))
+    return answered.unionByName(judged.where("reason IS NOT NULL").drop("samples"), allowMissingColumns=True)
+
+
+def count_answers(rows: DataFrame, features: Sequence[str], models: DataFrame) -> DataFrame:
+    """For every forest in ``models``, the ``pairs`` of each ``label`` of the rows and class ``predicted`` for them.
+
+    The rows are shuffled once, into blocks, and the forests are sent to each block.
+    """
+    cores, width = rows.sparkSession.sparkContext.defaultParallelism, len(features)
+    blocks = max(math.ceil(rows.count() / ROWS_PER_BLOCK), cores)
+
+    def count(block: pa.Table, forests: pa.Table) -> pa.Table:
+        samples = block["sample"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        cells = [_CELLS.empty_table()]
+        for model_id, forest in zip(forests["model_id"], forests["forest"]):
+            answers = pa.table({"label": block["label"], "predicted": StoredForest(forest).vote(samples)[0]})
+            counts = answers.group_by(["label", "predicted"]).aggregate([([], "count_all")])
+            columns = [counts[name] for name in ("label", "predicted", "count_all")]
+            cells.append(pa.table([pa.repeat(model_id, len(counts)), *columns], schema=_CELLS))
+        return pa.concat_tables(cells)
+
+    block = F.pmod(F.hash(*map(as_column, rows.columns)), F.lit(blocks)).alias("block")
+    dealt = rows.select(block, "label", F.array(*map(as_column, features)).alias("sample")).groupBy("block")
+    copies = models.selectExpr("model_id", "forest", f"explode(sequence(0, {blocks - 1})) AS block").groupBy("block")
+    return dealt.cogroup(copies).applyInArrow(count, from_arrow_schema(_CELLS))
 
 
 def classify_with_production_model(
@@ -112,7 +142,7 @@ def classify_with_production_model(
     chosen = (
         in_production.groupBy("model_id")
         .agg(F.max("version_no").alias("version_no"))
-        .join(forests.selectExpr("model_id", "size(flatten(forest)) AS nodes"), "model_id")
+        .join(forests, "model_id", "left_semi")
         .orderBy(F.desc("version_no"))
         .first()
     )
@@ -120,15 +150,33 @@ def classify_with_production_model(
         absent = ("bigint(NULL) AS version_no", "bigint(NULL) AS prediction", "double(NULL) AS vote_share")
         return rows.where("false").selectExpr("*", *absent)
 
-    model = forests.where(F.col("model_id") == chosen["model_id"])
-    values, given = [as_column(feature).cast("double") for feature in features], list(map(as_column, rows.columns))
-    if chosen["nodes"] <= MAX_LOADED_NODES:
-        vote = vote_of_loaded(model.toArrow()["forest"][0].values, values)
-    else:
-        rows = lookup(rows.withColumn("_id", F.lit(chosen["model_id"])), model.toDF("_id", "_forest"), ["_id"], given)
-        vote = vote_of_column(F.col("_forest"), F.array(*values))
+    forest = StoredForest(forests.where(F.col("model_id") == chosen["model_id"]).toArrow()["forest"][0])
+    vote = F.when(all_finite(features), forest.vote_on([as_column(feature).cast("double") for feature in features]))
     version = F.lit(chosen["version_no"]).cast("bigint").alias("version_no")
-    return rows.withColumn("_vote", F.when(all_finite(features), vote)).select(*given, version, "_vote.*")
+    return rows.withColumn("_vote", vote).select(*map(as_column, rows.columns), version, "_vote.*")
+
+
+def _classify_requests(requests: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """Replace ``samples`` by ``predictions``. A model gets as many salts as its share of the requests calls for."""
+
+    def classify(group: pa.Table, model: pa.Table) -> pa.Table:
+        samples = group["samples"].combine_chunks()
+        labels, _ = StoredForest(model["forest"][0]).vote(samples.flatten().flatten().to_numpy().reshape(-1, width))
+        predictions = pa.ListArray.from_arrays(samples.offsets, labels)
+        return group.drop_columns(["samples", "salt"]).append_column("predictions", predictions)
+
+    demand = materialize(requests.groupBy("model_id").agg(F.ceil(F.count("*") / REQUESTS_PER_GROUP).alias("salts")))
+    if demand.count() <= MAX_BROADCAST_MODELS:
+        demand = F.broadcast(demand)
+        salted = requests.join(demand, "model_id")
+    else:
+        salted = lookup(requests, demand, ["model_id"], ["request_id"])
+    salted = salted.selectExpr(*requests.columns, "pmod(xxhash64(request_id), salts) AS salt")
+    salt = "explode(sequence(0, salts - 1)) AS salt"
+    forests = models.join(demand, "model_id").selectExpr("model_id AS id", "forest", salt)
+    groups = salted.groupBy("model_id", "salt").cogroup(forests.groupBy("id", "salt"))
+    schema = "request_id bigint, model_id string, outcome string, predictions array<bigint>"
+    return groups.applyInArrow(classify, schema)
 
 
 def _once(requests: DataFrame) -> DataFrame:
@@ -138,9 +186,5 @@ def _once(requests: DataFrame) -> DataFrame:
 
 def _missing_names(record: Column) -> Column:
     """The required names of the signature ``inputs`` that a record lacks or sets to null."""
-
-    def is_missing(wanted: Column) -> Column:
-        value = F.try_element_at(record, wanted["name"])
-        return wanted["required"] & (value.isNull() | F.is_variant_null(value))
-
-    return F.filter("inputs", is_missing)["name"]
+    absent = F.filter("inputs", lambda wanted: wanted["required"] & F.try_element_at(record, wanted["name"]).isNull())
+    return absent["name"]

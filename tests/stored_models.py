@@ -8,6 +8,9 @@ REQUESTS = SCORING_REQUESTS
 MODELS = """
     model_id string, run_id string, model_name string, status int, created_at timestamp_ntz, signature string,
     forest array<array<struct<feature: int, threshold: double, lo: int, hi: int, label: bigint>>>"""
+# Payloads made up for the tests: two that go on after their end, and a valid one with an odd value that nobody needs.
+OVERRUNNING_PAYLOADS = ['[{"x":1,"y":1}],[]]', '[{"x":1,"y":1}],null] junk']
+ODD_PAYLOAD = '[{"x":1,"y":1,"o":{"a":1,"a":2}}]'
 
 
 def leaf(label: int) -> dict:

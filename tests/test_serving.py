@@ -1,12 +1,10 @@
 """Resolving, checking and answering scoring requests."""
 
-import pytest
-
 from modelyard.jobs import scoring
 from modelyard.operators import serving
 from modelyard.operators.labeled import LabeledLayout
-from tests.stored_models import FEATURES, MODELS, REQUESTS, leaf, model, stump
-from tests.support import AS_IF_LARGE, INF, at, make_table, settings, stopped_at, tuples
+from tests.stored_models import FEATURES, MODELS, ODD_PAYLOAD, OVERRUNNING_PAYLOADS, REQUESTS, leaf, model, stump
+from tests.support import AS_IF_LARGE, INF, at, make_table, plan_text, settings, stopped_at, tuples
 
 SIGNATURE = """[
     {"type": "double", "name": "x", "required": true}, {"type": "double", "name": "y", "required": true},
@@ -15,6 +13,7 @@ VERSIONS = "registered_name string, version_no bigint, model_id string, stage st
 
 # Payloads made up for the test, each broken in its own way.
 BAD_PAYLOADS = [
+    *OVERRUNNING_PAYLOADS,
     None,
     "",
     "null",
@@ -89,6 +88,36 @@ def test_records_are_checked_against_the_signature(spark):
     ]
 
 
+def test_values_that_nobody_needs_do_no_harm_but_text_after_the_end_does(spark):
+    escapes = r'[{"a\":": "b\\", "x": 1, "c" : ["\":"], "y": 1, "site": "' + r"\n" * 50_000 + '"}]'
+    requests = ask(spark, *[("runs:/r/model", payload) for payload in [ODD_PAYLOAD, escapes, *OVERRUNNING_PAYLOADS]])
+    answers = serving.answer_requests(requests, make_table(spark, MODELS, [model("m", [[leaf(1)]])]), FEATURES)
+    assert tuples(answers, "request_id", "predictions") == [(0, [1]), (1, [1]), (2, None), (3, None)]
+    checked = serving.check_records(requests, make_table(spark, MODELS, [model("m", None, signature=SIGNATURE)]))
+    names = tuples(checked, "request_id", "missing_names", "extra_names")
+    assert names == [(0, ["site"], ["o"]), (1, [], ['a":', "c"])]
+
+
+def test_a_huge_forest_at_a_hot_address_is_never_joined_onto_rows(spark, output, monkeypatch):
+    monkeypatch.setattr(serving, "REQUESTS_PER_GROUP", 100)
+    monkeypatch.setattr(serving, "MAX_BROADCAST_MODELS", 0)
+    splits = [{"feature": 0, "threshold": 0.0, "lo": 2 * n + 1, "hi": 2 * n + 2} for n in range(2**12 - 1)]
+    forest = [[*splits, *map(leaf, range(2**12))]] * 25
+    make_table(spark, MODELS, [model("m", forest)]).write.parquet(f"{output}/models")
+    models = spark.read.parquet(f"{output}/models")
+    requests = ask(spark, *[("runs:/r/model", f'[{{"x": {number % 2}, "y": 0}}]') for number in range(300)])
+    rows = spark.range(300).selectExpr("id", "id % 2 AS x", "0 AS y")
+    versions = make_table(spark, VERSIONS, [("Bloom", 1, "m", "Production", "READY")])
+    with settings(spark, AS_IF_LARGE):
+        answers = serving.answer_requests(requests, models, FEATURES)
+        scored = serving.classify_with_production_model(rows, FEATURES, versions, models, "Bloom")
+        steps = [line for line in plan_text(answers).splitlines() if "CoGroups" not in line]
+        assert not any("forest#" in line and "request_id#" in line for line in steps)
+        assert "Join" not in plan_text(scored)
+        assert tuples(answers, "request_id", "predictions") == [(n, [4095 * (n % 2)]) for n in range(300)]
+        assert tuples(scored, "id", "prediction") == [(n, 4095 * (n % 2)) for n in range(300)]
+
+
 def test_a_rerun_answers_no_request_twice(spark, output):
     models = make_table(spark, MODELS, [model("m", [[leaf(1)]])])
     requests = ask(spark, ("runs:/r/model", '[{"x": 1, "y": 1}]'), ("nowhere", "[]"))
@@ -99,8 +128,7 @@ def test_a_rerun_answers_no_request_twice(spark, output):
     assert tuples(answers, "request_id", "outcome") == [(0, "ok"), (1, "no_model")]
 
 
-@pytest.mark.parametrize("max_loaded_nodes", [0, serving.MAX_LOADED_NODES])
-def test_a_whole_table_is_scored_alike_by_a_loaded_and_a_joined_forest(spark, output, monkeypatch, max_loaded_nodes):
+def test_a_whole_table_is_scored_by_the_highest_usable_production_version(spark, output):
     # A chain of 30 splits whose nodes are stored against the direction in which they are walked.
     splits = [{"feature": 0, "threshold": float(n), "lo": 30 + n, "hi": 29 - n or 60} for n in range(30)]
     chain = [splits[0], *reversed(splits[1:]), *map(leaf, range(31))]
@@ -110,7 +138,6 @@ def test_a_whole_table_is_scored_alike_by_a_loaded_and_a_joined_forest(spark, ou
     points = [(0, 0.0, 0.0), (1, 17.0, 0.0), (2, 99.0, 0.0), (3, 1.0, INF)]
     rows = make_table(spark, "id int, x double, y double", points)
 
-    monkeypatch.setattr(serving, "MAX_LOADED_NODES", max_loaded_nodes)
     layout = LabeledLayout(FEATURES, "id")
     scored = scoring.score_table(rows, layout, versions, models, "Bloom", output)
     assert tuples(scored) == [(0, 2, 0, 1.0), (1, 2, 17, 2 / 3), (2, 2, 30, 2 / 3), (3, 2, None, None)]
