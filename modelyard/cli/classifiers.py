@@ -6,42 +6,61 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.cli.options import CYCLE, MODELS, OUTPUT, VERSIONS, command, option, read_input, read_inputs
-from modelyard.jobs import classifiers, scoring
+from modelyard.jobs import classifiers, releases, scoring
 from modelyard.operators.forests import Forest
 from modelyard.operators.labeled import LabeledLayout
 from modelyard.plans.catalog import CLASSIFIER_EXPERIMENT, REQUEST_FEATURES, SPECIMENS
 from modelyard.sources.records import records_table
 from modelyard.storage.model_store import load_model
 from modelyard.storage.run_log import RunLog
-from modelyard.storage.table import Table
 
 FEATURE_TABLE = (
     option("--table", "the table of features"),
     option("--features", "its feature columns, in order", nargs="+", default=SPECIMENS.features),
     option("--row-id", "its unique id column", default=SPECIMENS.row_id),
 )
-SAVED_MODEL = (option("--log", "the output folder of train-classifier"), option("--model-uri", "runs:/<run_id>/model"))
-
-
-@command(
-    *FEATURE_TABLE,
-    option("--label", "its label column", default=SPECIMENS.label),
+LABELED_TABLE = (*FEATURE_TABLE, option("--label", "its label column", default=SPECIMENS.label))
+FOREST = (
     option("--experiment", "the experiment, created if absent", default=CLASSIFIER_EXPERIMENT),
     option("--trees", "the size of the forest", type=int, default=Forest().n_estimators),
     option("--bins", "the number of quantile bins per feature", type=int, default=Forest().max_bins),
-    option("--artifact-location", "where to save the model; by default in the output folder", default=None),
+    option("--tags", "a JSON object of tags for the run", type=json.loads, default=None),
+)
+SAVED_MODEL = (option("--log", "the folder of the run log"), option("--model-uri", "runs:/<run_id>/model"))
+NAME = option("--name", "the registered name")
+
+
+@command(
+    *LABELED_TABLE,
+    *FOREST,
+    option("--artifact-location", "where a new experiment keeps models; by default in the output", default=None),
     OUTPUT,
     CYCLE,
 )
 def train_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, evaluate and record a random forest as its experiment's next numbered run."""
-    rows, layout = read_input(spark, args.table), LabeledLayout(tuple(args.features), args.row_id, args.label)
-    forest = Forest(args.trees, max_bins=args.bins)
+    rows, forest = read_input(spark, args.table), Forest(args.trees, max_bins=args.bins)
     return classifiers.train_versioned(
-        rows, layout, args.output, args.cycle, args.experiment, [forest], args.artifact_location
+        rows, _layout(args), args.output, args.cycle, args.experiment, [forest], args.artifact_location, args.tags
     )
 
 
+@command(*LABELED_TABLE, *FOREST, VERSIONS, NAME, OUTPUT, CYCLE)
+def release_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a random forest, register it, promote it to Production and classify the table with it."""
+    (rows, versions), forest = read_inputs(spark, args.table, args.versions), Forest(args.trees, max_bins=args.bins)
+    return releases.train_and_release(
+        rows, _layout(args), versions, args.output, args.cycle, args.experiment, args.name, forest, args.tags
+    )
+
+
+@command(*LABELED_TABLE, VERSIONS, MODELS, NAME, OUTPUT, CYCLE)
+def validate_versions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Test the version in Production and the newer ones on a labeled table, and promote the best."""
+    rows, versions, models = read_inputs(spark, args.table, args.versions, args.models)
+    return releases.validate_and_promote(rows, _layout(args), versions, models, args.name, args.output, args.cycle)
+
+
 @command(*SAVED_MODEL, option("--records", "a JSON array of records", type=json.loads))
 def classify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a saved classifier and predict the classes of a few records."""
@@ -50,10 +69,8 @@ def classify(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command(*SAVED_MODEL, option("--table", "the rows to classify"), OUTPUT)
 def classify_table(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load a saved classifier and store its predictions for a whole table."""
-    predictions = Table(spark, f"{args.output}/predictions")
-    predictions.replace(load_model(RunLog(spark, args.log), args.model_uri).classify(read_input(spark, args.table)))
-    return predictions.read()
+    """Load a saved model of any kind and store its predictions for a whole table."""
+    return scoring.score_by_address(RunLog(spark, args.log), args.model_uri, read_input(spark, args.table), args.output)
 
 
 @command(
@@ -67,9 +84,13 @@ def score_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.score_requests(*read_inputs(spark, args.requests, args.models), args.features, args.output)
 
 
-@command(*FEATURE_TABLE, VERSIONS, MODELS, option("--name", "the registered name"), OUTPUT)
+@command(*FEATURE_TABLE, VERSIONS, MODELS, NAME, OUTPUT)
 def score_production(spark: SparkSession, args: Namespace) -> DataFrame:
     """Classify a table with the version of a registered model that is in Production."""
     rows, versions, models = read_inputs(spark, args.table, args.versions, args.models)
     layout = LabeledLayout(tuple(args.features), args.row_id)
     return scoring.score_table(rows, layout, versions, models, args.name, args.output)
+
+
+def _layout(args: Namespace) -> LabeledLayout:
+    return LabeledLayout(tuple(args.features), args.row_id, args.label)

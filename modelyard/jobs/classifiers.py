@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.signatures import signature_of
 from modelyard.functions.tracking import model_uri
 from modelyard.operators.classification import classification_metrics, confusion_matrix
+from modelyard.operators.external_models import Predictor
 from modelyard.operators.forests import Forest, classify, fit_forest
 from modelyard.operators.labeled import LabeledLayout, profile_datasets, triage
 from modelyard.operators.probabilities import log_loss, roc_auc
@@ -21,7 +22,7 @@ from modelyard.operators.splitting import split_at_random
 from modelyard.runtime.parallel import run_together
 from modelyard.runtime.scratch import materialize
 from modelyard.runtime.sizing import spread
-from modelyard.storage.model_store import MODEL_NAME, save_model
+from modelyard.storage.model_store import MODEL_NAME, load_model, save_model, save_predictor
 from modelyard.storage.run_log import RunLog, describe_runs, metric_points
 from modelyard.storage.table import Table
 
@@ -85,17 +86,19 @@ def train_versioned(
     experiment: str,
     forests: Sequence[Forest] = (Forest(),),
     artifact_location: str | None = None,
+    tags: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Train each forest on a random 70% of the rows and record it as the experiment's next numbered run.
 
-    A run holds its settings, test and training metrics, a profile of both inputs, the test confusion
+    A run holds its settings, tags, test and training metrics, a profile of both inputs, the test confusion
     matrix and the saved model. Forests are trained side by side and numbered in the order given.
+    Models are saved under the experiment's location, which for a new one is ``artifact_location``.
     Run ids follow from ``cycle_id``: a restart with the same one does only the runs not yet recorded.
     Returns a summary of each run, with its ``model_uri``.
     """
     log = RunLog(rows.sparkSession, output)
-    artifacts = artifact_location or f"{output}/artifacts"
-    experiment_id = log.ensure_experiment(experiment, artifacts)
+    experiment_id = log.ensure_experiment(experiment, artifact_location or f"{output}/artifacts")
+    artifacts = log.artifact_folder(experiment_id)
     planned = {_run_id(experiment_id, cycle_id, place): forest for place, forest in enumerate(forests)}
     trainable = layout.trainable(rows)
     pending = [
@@ -104,22 +107,43 @@ def train_versioned(
         if not log.has_run(run_id)
     ]
     for run in run_together(log.spark, *pending):
-        _record_as_next_version(log, experiment_id, run)
+        _record_as_next_version(log, experiment_id, run, tags)
     return _summaries(log, list(planned))
 
 
 def train_on_all(
     rows: DataFrame, layout: LabeledLayout, output: str, cycle_id: str, experiment: str, forest: Forest = Forest()
 ) -> tuple[PipelineModel, str]:
-    """Fit a forest to every trainable row and save it under a run; return it and its ``runs:/`` address."""
+    """Fit a forest to every trainable row and save it under a run; return it and its ``runs:/`` address.
+
+    Repeated with the same ``cycle_id``, it returns the forest that was recorded the first time.
+    """
     log = RunLog(rows.sparkSession, output)
     experiment_id = log.ensure_experiment(experiment, f"{output}/artifacts")
     run_id = _run_id(experiment_id, cycle_id, "all rows")
+    if log.has_run(run_id):
+        return load_model(log, _address(run_id)).model, _address(run_id)
     model = fit_forest(layout.trainable(rows), layout.features, forest)
-    saved = save_model(log.spark, model, layout.features, f"{output}/artifacts", run_id)
+    saved = save_model(log.spark, model, layout.features, log.artifact_folder(experiment_id), run_id)
     run = describe_runs(saved, F.col("run_id"), f"{experiment} on all rows", params=forest._asdict())
     log.record(experiment_id, run, models=saved)
-    return model, f"runs:/{run_id}/{MODEL_NAME}"
+    return model, _address(run_id)
+
+
+def record_predictor(
+    log: RunLog, model: Predictor, features: Sequence[str], output_type: str, cycle_id: str, experiment: str
+) -> str:
+    """Save a model that was trained elsewhere under a run of its own, once per ``cycle_id``; return its address."""
+    experiment_id = log.ensure_experiment(experiment, f"{log.folder}/artifacts")
+    run_id = _run_id(experiment_id, cycle_id, "predictor")
+    if not log.has_run(run_id):
+        saved = save_predictor(log.spark, model, features, output_type, log.artifact_folder(experiment_id), run_id)
+        log.record(experiment_id, describe_runs(saved, F.col("run_id"), type(model).__name__), models=saved)
+    return _address(run_id)
+
+
+def _address(run_id: str) -> str:
+    return f"runs:/{run_id}/{MODEL_NAME}"
 
 
 def _reports(spark: SparkSession, output: str) -> Table:
@@ -154,7 +178,7 @@ def _train_and_test(rows: DataFrame, layout: LabeledLayout, forest: Forest, run_
     return _TestedRun(forest, metrics, details)
 
 
-def _record_as_next_version(log: RunLog, experiment_id: str, run: _TestedRun) -> None:
+def _record_as_next_version(log: RunLog, experiment_id: str, run: _TestedRun, tags: Mapping[str, str] | None) -> None:
     this_experiment = F.col("experiment_id") == experiment_id
     numbering = next_versions(log.listed_runs().where(this_experiment), log.experiments.read().where(this_experiment))
     version, name = numbering.select("next_version", "next_run_name").first()
@@ -162,7 +186,8 @@ def _record_as_next_version(log: RunLog, experiment_id: str, run: _TestedRun) ->
     params = {"version": version, **run.forest._asdict(), **sizes}
     logged = {metric: f"test.{column}" for metric, column in TEST_METRICS.items()}
     logged |= {metric: f"train.{column}" for metric, column in TRAINING_METRICS.items()}
-    described = describe_runs(run.metrics, F.col("run_id"), name, params=params, metrics=[metric_points(logged)])
+    points = [metric_points(logged)]
+    described = describe_runs(run.metrics, F.col("run_id"), name, params=params, metrics=points, tags=tags)
     log.record(experiment_id, described, **run.details)
 
 

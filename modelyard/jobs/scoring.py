@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from modelyard.operators import serving
 from modelyard.operators.labeled import LabeledLayout
 from modelyard.runtime.sizing import spread
+from modelyard.storage.model_store import load_model
+from modelyard.storage.run_log import RunLog
 from modelyard.storage.table import Table
 from modelyard.validation import require_columns
 
@@ -35,3 +38,15 @@ def score_table(
     predictions = Table(rows.sparkSession, f"{output}/predictions")
     predictions.replace(scored.select(layout.row_id, "version_no", "prediction", "vote_share"))
     return predictions.read()
+
+
+def score_by_address(log: RunLog, uri: str, rows: DataFrame, output: str) -> DataFrame:
+    """Score every row with a saved model of any kind, replacing ``<output>/predictions``.
+
+    The table has a folder per ``outcome``: 'ok', and 'bad_input' for the rows that got no answer.
+    A model that cannot be loaded, or a column that its signature requires and the rows lack, is an error.
+    """
+    scored = load_model(log, uri).classify(spread(rows))
+    predictions = Table(log.spark, f"{output}/predictions", partition_by="outcome")
+    predictions.replace(scored.withColumn("outcome", F.expr("IF(predicted IS NULL, 'bad_input', 'ok')")))
+    return predictions.read()

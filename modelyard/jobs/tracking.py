@@ -107,6 +107,11 @@ def update_baselines(
     return table.read()
 
 
+def read_registry(versions: DataFrame, output: str) -> DataFrame:
+    """``<output>/registry`` as it is now; it starts as a copy of ``versions``."""
+    return _registry(versions, output)[1]
+
+
 def _registry(versions: DataFrame, output: str) -> tuple[Table, DataFrame]:
     table = Table(versions.sparkSession, f"{output}/registry", key=VERSION_KEY)
     history = ("bigint(NULL) AS registered_by", "bigint(NULL) AS moved_by", "string(NULL) AS moved_from")

@@ -35,9 +35,9 @@ def align_labels(scores: DataFrame, labeled: DataFrame, row_id: str) -> DataFram
     return paired.select("score_id", "model_id", row_id, "label", "predicted", F.expr(outcome))
 
 
-def confusion_matrix(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def confusion_matrix(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group, the ``pairs`` in every cell over the classes that occur in it, empty cells included."""
-    matrices = _cells(rows, keys).groupBy(*keys).agg(
+    matrices = _cells(rows, keys, weight).groupBy(*keys).agg(
         F.expr("array_union(collect_set(label), collect_set(predicted)) AS classes"),
         F.expr("collect_list(struct(label, predicted, pairs)) AS cells"),
     )
@@ -50,7 +50,7 @@ def confusion_matrix(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def per_class_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def per_class_report(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group and class: precision, recall, F1 and its most frequent wrong prediction.
 
     A ratio whose denominator is zero counts as 0.
@@ -62,7 +62,7 @@ def per_class_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         "sum(IF(actual AND label = predicted, pairs, 0)) AS correct",
         "min_by(predicted, struct(-pairs, predicted)) FILTER (WHERE actual AND label <> predicted) AS mistaken_for",
     )
-    classes = _cells(rows, keys).select("*", sides).groupBy(*keys, "class_id").agg(*map(F.expr, totals))
+    classes = _cells(rows, keys, weight).select("*", sides).groupBy(*keys, "class_id").agg(*map(F.expr, totals))
     return classes.select(
         *keys,
         "class_id",
@@ -75,18 +75,20 @@ def per_class_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def classification_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def classification_metrics(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group: accuracy, and the per-class precision, recall and F1 weighted by support."""
+    # Rounding gives back whole counts, so that equally accurate groups tie exactly.
     weighted = {
-        "accuracy": "class_recall",
-        "weighted_precision": "class_precision",
-        "weighted_recall": "class_recall",
-        "weighted_f1": "class_f1",
+        "accuracy": "round(support * class_recall)",
+        "weighted_precision": "support * class_precision",
+        "weighted_recall": "round(support * class_recall)",
+        "weighted_f1": "support * class_f1",
     }
-    means = [F.expr(f"sum(support * {value}) / sum(support) AS {name}") for name, value in weighted.items()]
-    return per_class_report(rows, keys).groupBy(*keys).agg(F.sum("support").alias("pairs"), *means)
+    means = [F.expr(f"sum({value}) / sum(support) AS {name}") for name, value in weighted.items()]
+    return per_class_report(rows, keys, weight).groupBy(*keys).agg(F.sum("support").alias("pairs"), *means)
 
 
-def _cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cells(rows: DataFrame, keys: Sequence[str], weight: str | None) -> DataFrame:
+    """The ``pairs`` of each label and prediction; a row stands for ``weight`` of them if that column is named."""
     paired = rows.where("label IS NOT NULL AND predicted IS NOT NULL")
-    return paired.groupBy(*keys, "label", "predicted").agg(F.count("*").alias("pairs"))
+    return paired.groupBy(*keys, "label", "predicted").agg((F.sum(weight) if weight else F.count("*")).alias("pairs"))

@@ -1,31 +1,62 @@
-"""Forecasting with a sequence model that was trained outside Spark."""
+"""Scoring with models that were trained outside Spark and are known only by their ``predict`` method."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple, Protocol
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, NumericType
 
-from modelyard.operators.framing import feature_names, feature_tensor
-from modelyard.operators.series import SeriesLayout
-from modelyard.validation import require_columns
+from modelyard.functions.columns import as_column
+from modelyard.functions.numeric import is_finite
 
-BATCH_ROWS = 4096
 
-Predict = Callable[[np.ndarray], np.ndarray]
+class Predictor(Protocol):
+    def predict(self, rows: pd.DataFrame) -> ArrayLike:
+        """One value for each row of named inputs."""
 
 
-def apply_external_model(
-    frame: DataFrame, layout: SeriesLayout, load: Callable[[], Predict], lags: int = 1
-) -> DataFrame:
-    """Add the ``prediction`` of any model that maps ``[rows, timesteps, measures]`` to a value per row.
+def apply_predictor(rows: DataFrame, model: Predictor, inputs: Sequence[str], output_type: str) -> DataFrame:
+    """Add the model's answer as ``predicted``. It is not asked about a row with a null or non-finite input.
 
-    ``load`` runs once in each Python worker and returns the model's predict function. The model is
-    thus read from storage where the rows are, and neither is shuffled or broadcast.
+    The model is sent once to each task, and the rows are not shuffled.
     """
-    require_columns(frame, feature_names(layout, lags), NumericType)
-    shape = [lags, len(layout.measures)]
-    predict = predict_batch_udf(load, return_type=DoubleType(), batch_size=BATCH_ROWS, input_tensor_shapes=[shape])
-    return frame.withColumn("prediction", predict(F.flatten(feature_tensor(layout, lags))))
+    arrow_type = to_arrow_type(DataType.fromDDL(output_type))
+
+    @F.arrow_udf(output_type)
+    def predict(usable: pa.Array, *columns: pa.Array) -> pa.Array:
+        given = pa.table(list(columns), list(inputs)).filter(usable).to_pandas()
+        answers = pa.array(np.ravel(model.predict(given)) if len(given) else [], arrow_type)
+        return pc.replace_with_mask(pa.nulls(len(usable), arrow_type), usable, answers)
+
+    numeric = {name for name in inputs if isinstance(rows.schema[name].dataType, NumericType)}
+    usable = reduce(and_, [is_finite(name) if name in numeric else as_column(name).isNotNull() for name in inputs])
+    values = [as_column(name).cast("double") if name in numeric else as_column(name) for name in inputs]
+    return rows.withColumn("predicted", predict(usable, *values))
+
+
+class NearestMean(NamedTuple):
+    """A baseline classifier: the label whose feature means are nearest, ties to the smallest."""
+
+    features: list[str]
+    labels: np.ndarray
+    means: np.ndarray
+
+    def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        values = rows[self.features].to_numpy()
+        return self.labels[np.argmin([np.square(values - mean).sum(axis=1) for mean in self.means], axis=0)]
+
+
+def fit_nearest_mean(rows: DataFrame, features: Sequence[str]) -> NearestMean:
+    """Average each label's finite features; one row per class is collected."""
+    averages = [F.avg(as_column(name)).alias(name) for name in features]
+    means = rows.groupBy("label").agg(*averages).toArrow().sort_by("label").to_pandas()
+    return NearestMean(list(features), means["label"].to_numpy(), means[list(features)].to_numpy())

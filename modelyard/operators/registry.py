@@ -81,15 +81,14 @@ def stage_history(versions: DataFrame, requests: DataFrame) -> DataFrame:
 
 def production_lineage(versions: DataFrame, models: DataFrame, runs: DataFrame, experiments: DataFrame) -> DataFrame:
     """Trace each version in Production to its model, run and experiment; ``finding`` names the first break."""
-    traced = versions.where("stage = 'Production'").select(*VERSION_KEY, "model_id")
-    links = {
-        "registered_name": traced.groupBy("registered_name").agg(F.count("*").alias("production_versions")),
-        "model_id": models.selectExpr("model_id", "run_id", "status AS model_status"),
-        "run_id": runs.selectExpr("run_id", "experiment_id", "lifecycle_stage", "status AS run_status"),
-        "experiment_id": experiments.select("experiment_id", "experiment_name"),
-    }
-    for key, table in links.items():
-        traced = lookup(traced, table, [key], VERSION_KEY)
+    listed = versions.where("stage = 'Production'").select(*VERSION_KEY, "model_id")
+    counts = listed.groupBy("registered_name").agg(F.count("*").alias("production_versions"))
+    # A lookup reads its rows twice but its table once, so the chain is built up from the far end.
+    runs = runs.selectExpr("run_id", "experiment_id", "lifecycle_stage", "status AS run_status")
+    runs = lookup(runs, experiments.select("experiment_id", "experiment_name"), ["experiment_id"], ["run_id"])
+    models = lookup(models.selectExpr("model_id", "run_id", "status AS model_status"), runs, ["run_id"], ["model_id"])
+    counted = lookup(listed.select(VERSION_KEY), counts, ["registered_name"], VERSION_KEY)
+    traced = lookup(listed, models, ["model_id"], VERSION_KEY).join(counted, VERSION_KEY)
     finding = f"""
         CASE WHEN model_status IS NULL THEN 'model_missing'
              WHEN model_status <> {MODEL_READY} THEN 'model_not_ready'
@@ -116,3 +115,13 @@ def promotion_candidates(versions: DataFrame, points: DataFrame, metric: str = "
         F.col("incumbent.score").alias(f"incumbent_{metric}"),
         F.expr("incumbent IS NULL OR candidate.score > incumbent.score AS promote"),
     )
+
+
+def contenders(versions: DataFrame, models: DataFrame, name: str) -> DataFrame:
+    """Of a name's ready versions with a ready forest: the highest in Production, and those waiting above it."""
+    forests = models.where(f"status = {MODEL_READY} AND array_size(forest) > 0").select("model_id")
+    named = versions.where(F.col("registered_name") == name).where("status = 'READY'")
+    usable = lookup(named.select("version_no", "model_id", "stage"), forests, ["model_id"], ["version_no"], "inner")
+    serving = usable.where("stage = 'Production'").agg(F.max("version_no")).first()[0]
+    waiting = F.col("stage").isin("None", "Staging") & F.coalesce(F.col("version_no") > serving, F.lit(True))
+    return usable.where(waiting | (F.col("version_no") == serving))

@@ -1,12 +1,16 @@
 """Queries that put saved classifiers to work."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.jobs import scoring
+from modelyard.jobs import classifiers, releases, scoring
 from modelyard.operators import serving
-from modelyard.plans.catalog import REGISTERED_CLASSIFIER, REQUEST_FEATURES, SPECIMENS
+from modelyard.operators.external_models import fit_nearest_mean
+from modelyard.plans.catalog import CLASSIFIER_EXPERIMENT, REGISTERED_CLASSIFIER, REQUEST_FEATURES, SPECIMENS
 from modelyard.runtime.scratch import new_folder
-from modelyard.sources.tables import read_tables
+from modelyard.sources.tables import read_table, read_tables
+from modelyard.storage.run_log import RunLog
 
 
 def resolve_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +34,34 @@ def score_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """All specimens, classified by the version of the registered classifier that is in Production."""
     rows, versions, models = read_tables(spark, data_dir, "specimens", "model_versions", "logged_models")
     return scoring.score_table(rows, SPECIMENS, versions, models, REGISTERED_CLASSIFIER, new_folder(spark, "scoring"))
+
+
+def score_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All specimens, classified by a nearest-mean model that the scoring job knows only by its address."""
+    rows, output = read_table(spark, data_dir, "specimens").drop("site"), new_folder(spark, "scoring")
+    model, log = fit_nearest_mean(SPECIMENS.trainable(rows), SPECIMENS.features), RunLog(spark, output)
+    address = classifiers.record_predictor(log, model, SPECIMENS.features, "bigint", "first", "Nearest Mean")
+    scored = scoring.score_by_address(log, address, rows if len(model.labels) else rows.where("false"), output)
+    return scored.selectExpr("specimen_id", "outcome", "predicted AS prediction")
+
+
+def train_register_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All specimens, classified through the registry by a forest that was just trained, registered and promoted.
+
+    It is trained on the feature names that scoring requests use, so that it can answer those too.
+    """
+    specimens, experiments, versions = read_tables(spark, data_dir, "specimens", "experiments", "model_versions")
+    rows = specimens.withColumnsRenamed(dict(zip(SPECIMENS.features, REQUEST_FEATURES)))
+    layout, output = replace(SPECIMENS, features=REQUEST_FEATURES), new_folder(spark, "release")
+    RunLog(spark, output).experiments.read_or_create(experiments)
+    tags = {"estimator_name": "RandomForestClassifier", "source_table": "specimens"}
+    return releases.train_and_release(
+        rows, layout, versions, output, "first", CLASSIFIER_EXPERIMENT, REGISTERED_CLASSIFIER, tags=tags
+    )
+
+
+def validate_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the classifier in Production and its newer versions do on the labeled specimens; the best is promoted."""
+    rows, versions, models = read_tables(spark, data_dir, "specimens", "model_versions", "logged_models")
+    output = new_folder(spark, "release")
+    return releases.validate_and_promote(rows, SPECIMENS, versions, models, REGISTERED_CLASSIFIER, output, "first")

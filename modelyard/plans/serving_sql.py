@@ -92,3 +92,44 @@ samples AS (
 {_VOTES}
 SELECT specimen_id, (SELECT version_no FROM chosen) AS version_no, prediction, vote_share
 FROM specimens LEFT JOIN votes ON sample_id = specimen_id WHERE EXISTS (SELECT 1 FROM chosen)"""
+
+_USABLE_SPECIMENS = """usable AS (
+    SELECT specimen_id, label, [sepal_length, sepal_width, petal_length, petal_width] AS features
+    FROM specimens WHERE len([x FOR x IN features IF isfinite(x)]) = 4)"""
+
+SCORE_EXTERNAL_MODEL = f"""
+WITH {_USABLE_SPECIMENS},
+means AS (
+    SELECT label, [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4])] AS mean
+    FROM usable WHERE label IS NOT NULL GROUP BY label),
+nearest AS (
+    SELECT specimen_id, first(means.label ORDER BY list_distance(features, mean), means.label) AS prediction
+    FROM usable, means GROUP BY specimen_id)
+SELECT specimen_id, if(prediction IS NULL, 'bad_input', 'ok') AS outcome, prediction
+FROM specimens LEFT JOIN nearest USING (specimen_id) WHERE EXISTS (SELECT 1 FROM means)"""
+
+VALIDATE_AND_PROMOTE = f"""
+WITH RECURSIVE {_USABLE_SPECIMENS},
+ready AS (
+    SELECT version_no, model_id, stage FROM model_versions v JOIN logged_models m USING (model_id)
+    WHERE registered_name = 'BloomClassifier' AND v.status = 'READY' AND m.status = 2 AND len(forest) > 0),
+tested AS (
+    SELECT * FROM ready WHERE stage IN ('None', 'Staging', 'Production')
+    QUALIFY version_no >= coalesce(max(version_no) FILTER (stage = 'Production') OVER (), version_no)),
+samples AS (
+    SELECT [version_no, specimen_id] AS sample_id, features, model_id FROM usable, tested WHERE label IS NOT NULL),
+{_VOTES},
+answers AS (
+    SELECT sample_id[1] AS version_no, label, prediction FROM votes JOIN usable ON specimen_id = sample_id[2]),
+classes AS (
+    SELECT version_no, label, count(*) AS support, count(*) FILTER (prediction = label) AS correct
+    FROM answers GROUP BY ALL),
+scores AS (
+    SELECT version_no, sum(support)::BIGINT AS scored_rows, sum(correct) / sum(support) AS accuracy,
+           sum(support * 2 * correct / (support + coalesce(given, 0))) / sum(support) AS weighted_f1
+    FROM classes LEFT JOIN (SELECT version_no, prediction AS label, count(*) AS given FROM answers GROUP BY 1, 2)
+    USING (version_no, label) GROUP BY version_no)
+SELECT version_no, model_id, scored_rows, accuracy, weighted_f1,
+       if(place = 1, 'Production', tested.stage) AS stage, place = 1 AND tested.stage <> 'Production' AS promoted
+FROM tested JOIN (SELECT *, row_number() OVER (ORDER BY accuracy DESC, version_no) AS place FROM scores)
+USING (version_no)"""

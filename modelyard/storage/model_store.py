@@ -1,50 +1,100 @@
-"""Saving MLlib models under a run and loading them by address."""
+"""Saving models under a run and loading them by address.
 
+Every attempt to save writes to a new folder, so one that was cut short is never mistaken for the model.
+"""
+
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.signatures import require_signature
+from modelyard.operators.external_models import Predictor, apply_predictor
 from modelyard.operators.forests import classify
 from modelyard.operators.serving import addressable_models
 from modelyard.runtime.files import Folder
-from modelyard.sources.records import records_table
+from modelyard.sources.records import one_row
 from modelyard.storage.run_log import RunLog, describe_models
 
 MODEL_NAME = "model"
+PREDICTOR_FILE = "predictor.pickle"
+
 
+class SavedModel(NamedTuple):
+    """A forest of this library, or any predictor with the Spark type of its answers."""
 
-class SavedClassifier(NamedTuple):
-    model: PipelineModel
+    model: PipelineModel | Predictor
     signature: str
+    output_type: str = "bigint"
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Classify rows after checking them against the signature; a missing column raises ``SchemaError``."""
+        """Add ``predicted`` after checking the rows against the signature; a missing column raises ``SchemaError``."""
         require_signature(rows, self.signature)
-        return classify(rows, self.model)
+        if isinstance(self.model, PipelineModel):
+            return classify(rows, self.model)
+        inputs = [entry["name"] for entry in json.loads(self.signature) if entry["name"] in rows.columns]
+        return apply_predictor(rows, self.model, inputs, self.output_type)
 
 
 def save_model(
     spark: SparkSession, model: PipelineModel, features: Sequence[str], artifact_location: str, run_id: str
 ) -> DataFrame:
-    """Write the model and return its row for the log's ``models`` table, with signature, location and size.
-
-    Every attempt writes to a new folder, so one that was cut short is never mistaken for the model.
-    """
-    location = f"{artifact_location}/{run_id}/{MODEL_NAME}-{uuid.uuid4().hex}"
+    """Write a forest and return its row for the log's ``models`` table, with its trees in servable form."""
+    location = _new_location(artifact_location, run_id)
     model.save(location)
-    saved = records_table(spark, [{"run_id": run_id, "size_bytes": Folder(spark, location).size_bytes()}])
-    return describe_models(saved, F.col("run_id"), MODEL_NAME, location, features, keep=["size_bytes"])
+    return _describe(_stored_forest(spark.read.parquet(f"{location}/stages/*/data")), location, features, run_id)
+
+
+def save_predictor(
+    spark: SparkSession,
+    model: Predictor,
+    features: Sequence[str],
+    output_type: str,
+    artifact_location: str,
+    run_id: str,
+) -> DataFrame:
+    """Pickle any model with a ``predict`` method and return its row for the log's ``models`` table."""
+    location = _new_location(artifact_location, run_id)
+    Folder(spark, location).publish_bytes(PREDICTOR_FILE, cloudpickle.dumps(model))
+    return _describe(one_row(spark, output_type=output_type), location, features, run_id)
+
 
+def load_model(log: RunLog, uri: str) -> SavedModel:
+    """The newest ready model at ``runs:/<run_id>/<name>``, from storage alone.
 
-def load_model(log: RunLog, uri: str) -> SavedClassifier:
-    """The newest ready model at ``runs:/<run_id>/<name>``, from storage alone."""
-    models = addressable_models(log.read("models"), ["artifact_location", "signature"])
-    found = models.where(F.col("model_uri") == uri).first()
+    Loading a pickled predictor runs its code, so use only logs that you trust.
+    """
+    models = log.read("models")
+    columns = [name for name in ("artifact_location", "signature", "output_type") if name in models.columns]
+    found = addressable_models(models, columns).where(F.col("model_uri") == uri).first()
     if not found:
         raise LookupError(f"No ready model is recorded at {uri!r}.")
-    return SavedClassifier(PipelineModel.load(found["artifact_location"]), found["signature"])
+    if not found.asDict().get("output_type"):
+        return SavedModel(PipelineModel.load(found["artifact_location"]), found["signature"])
+    pickled = Folder(log.spark, found["artifact_location"]).read_bytes(PREDICTOR_FILE)
+    return SavedModel(cloudpickle.loads(pickled), found["signature"], found["output_type"])
+
+
+def _new_location(artifact_location: str, run_id: str) -> str:
+    return f"{artifact_location}/{run_id}/{MODEL_NAME}-{uuid.uuid4().hex}"
+
+
+def _describe(body: DataFrame, location: str, features: Sequence[str], run_id: str) -> DataFrame:
+    sized = body.withColumn("size_bytes", F.lit(Folder(body.sparkSession, location).size_bytes()).cast("bigint"))
+    return describe_models(sized, F.lit(run_id), MODEL_NAME, location, features, keep=sized.columns)
+
+
+def _stored_forest(saved_nodes: DataFrame) -> DataFrame:
+    """One row with the ``forest`` that MLlib's saved nodes make up; it numbers each tree's from the root on."""
+    node = """(
+        IF(leftChild < 0, NULL, split.featureIndex) AS feature, get(split.leftCategoriesOrThreshold, 0) AS threshold,
+        nullif(leftChild, -1) AS lo, nullif(rightChild, -1) AS hi,
+        IF(leftChild < 0, bigint(prediction), NULL) AS label)"""
+    nodes = saved_nodes.select("treeID", "nodeData.*").withColumn("node", F.expr(node))
+    trees = nodes.groupBy("treeID").agg(F.expr("sort_array(collect_list(struct(id, node))).node AS tree"))
+    return trees.agg(F.expr("sort_array(collect_list(struct(treeID, tree))).tree AS forest"))

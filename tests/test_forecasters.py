@@ -8,7 +8,7 @@ import pytest
 
 from modelyard.jobs import forecasters
 from modelyard.operators import linear, networks
-from modelyard.operators.external_models import apply_external_model
+from modelyard.operators.external_models import apply_predictor
 from modelyard.operators.framing import feature_names, prepare_frame
 from modelyard.operators.splitting import split_by_time
 from modelyard.plans import forecasting as queries
@@ -133,17 +133,14 @@ def test_series_without_a_usable_network_are_reported(spark, output):
     assert tuples(unserved) == [(2, "wide", "weights_do_not_fit"), (3, None, "no_model")]
 
 
-def test_an_external_model_is_loaded_by_the_workers_and_gets_tensors(spark, tmp_path):
-    path = str(tmp_path / "weights.npy")
-    np.save(path, [[1.0, 10.0], [100.0, 1000.0]])
-
-    def load():
-        weights = np.load(path)
-        return lambda samples: (samples * weights).sum(axis=(1, 2))
+def test_an_external_sequence_model_gets_the_lags_oldest_first(spark):
+    class Weighted:
+        def predict(self, rows):
+            return (rows.to_numpy().reshape(-1, 2, 2) * [[1.0, 10.0], [100.0, 1000.0]]).sum(axis=(1, 2))
 
     readings = make_table(spark, SCHEMA, numbered((1, at(hour), 2.0 * hour + 1, 2.0 * hour + 2) for hour in range(4)))
-    scored = apply_external_model(prepare_frame(readings, LAYOUT, lags=2), LAYOUT, load, lags=2)
-    assert tuples(scored, "hour_start", "prediction") == [(at(2), 4321.0), (at(3), 6543.0)]
+    scored = apply_predictor(prepare_frame(readings, LAYOUT, lags=2), Weighted(), feature_names(LAYOUT, 2), "double")
+    assert tuples(scored, "hour_start", "predicted") == [(at(2), 4321.0), (at(3), 6543.0)]
 
 
 def test_the_fleet_network_beats_repeating_the_last_hour(spark, folder, frame):
