@@ -11,9 +11,13 @@ from modelyard.cli.options import OUTPUT, command, option, read_input
 from modelyard.jobs import ingest
 from modelyard.plans.catalog import EXCLUDED_MEASURE
 from modelyard.sources.folder_tree import list_files
-from modelyard.sources.run_store import RunStore
+from modelyard.sources.run_store import RunStore, StoreNames
 from modelyard.storage.table import Table
 
+STORE_NAMES = [
+    option(f"--{field.replace('_', '-')}", f"the store's {field.replace('_', ' ')}", default=default)
+    for field, default in StoreNames._field_defaults.items()
+]
 STORE = (
     option("--store", "the root of a run store, or a table of its files"),
     option("--layout", "which of the two it is", choices=["folder", "table"], default="folder"),
@@ -58,19 +62,26 @@ def list_artifacts(spark: SparkSession, args: Namespace) -> DataFrame:
     return RunStore(files).artifacts()
 
 
-@command(*STORE, OUTPUT)
+@command(*STORE, *STORE_NAMES, OUTPUT)
 def ingest_store(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn a folder-based run store into run-history tables."""
     return ingest.ingest_store(_store(spark, args), args.output)
 
 
-@command(*STORE, option("--runs", "the table of runs to start from"), OUTPUT)
+@command(*STORE, *STORE_NAMES, option("--runs", "the table of runs to start from"), OUTPUT)
 def merge_store_runs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the runs of a folder-based store into a run table."""
     return ingest.merge_store_runs(_store(spark, args), read_input(spark, args.runs), args.output)
 
 
+@command(*STORE, *STORE_NAMES)
+def audit_store(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Trace a store's models to their training data and versions, and check their signatures."""
+    return ingest.audit_store(_store(spark, args))
+
+
 def _store(spark: SparkSession, args: Namespace) -> RunStore:
+    names = StoreNames(*(getattr(args, field) for field in StoreNames._fields))
     if args.layout == "folder":
-        return RunStore.from_folder(spark, args.store)
-    return RunStore(read_input(spark, args.store))
+        return RunStore.from_folder(spark, args.store, names)
+    return RunStore(read_input(spark, args.store), names)

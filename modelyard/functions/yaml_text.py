@@ -25,14 +25,15 @@ def parse_yaml_mapping(text: Column | str) -> Column:
 
     @F.arrow_udf("map<string, string>")
     def parse(texts: pa.Array) -> pa.Array:
-        return pa.array([_entries(text) for text in texts.to_pylist()], pa.map_(pa.string(), pa.string()))
+        mappings = [_entries(text) if text else None for text in texts.to_pylist()]
+        return pa.array(mappings, pa.map_(pa.string(), pa.string()))
 
     return parse(text)
 
 
-def _entries(text: str | None) -> dict[str, str | None] | None:
+def _entries(text: str) -> dict[str, str | None] | None:
     try:
-        root = yaml.compose(text or "", getattr(yaml, "CSafeLoader", yaml.SafeLoader))
+        root = yaml.compose(text, getattr(yaml, "CSafeLoader", yaml.SafeLoader))
     except (yaml.YAMLError, RecursionError):
         return None
     if not isinstance(root, yaml.MappingNode):

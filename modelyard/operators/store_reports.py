@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import lookup
-from modelyard.sources.run_store import RunStore
+from modelyard.sources.run_store import DATASET, RUN_INPUT, RunStore
 
-RUN_KEY = ["experiment_id", "run_id"]
+RUN_KEY, MODEL_KEY, DATASET_KEY = (["experiment_id", name] for name in ("run_id", "model_id", "dataset_id"))
 
 
 def run_summaries(store: RunStore) -> DataFrame:
@@ -51,15 +51,52 @@ def dataset_columns(store: RunStore) -> DataFrame:
 
 def dataset_lineage(store: RunStore) -> DataFrame:
     """Each run input with its dataset; ``train_and_eval`` flags a run that used one dataset for both."""
+    store = store.parsed(RUN_INPUT, DATASET)
     inputs, use = store.run_inputs(), [*RUN_KEY, "dataset_id"]
     both = F.expr("bool_or(context = 'train') AND bool_or(context = 'eval') AS train_and_eval")
     datasets = store.datasets().select("experiment_id", "dataset_id", "digest", "num_rows")
-    uses = lookup(inputs.groupBy(use).agg(both), datasets, ["experiment_id", "dataset_id"], ["run_id"])
+    uses = lookup(inputs.groupBy(use).agg(both), datasets, DATASET_KEY, ["run_id"])
     return lookup(inputs, uses, use, ["input_id"]).selectExpr(
         *inputs.columns, "digest", "num_rows", "train_and_eval IS TRUE AS train_and_eval"
     )
 
 
+def audit_models(store: RunStore) -> DataFrame:
+    """Each model with its run's training datasets, the versions it claims, and a ``finding`` on its signature.
+
+    That is the first that applies of 'no_signature', 'no_dataset', 'no_schema' (a dataset's columns
+    are unknown), 'mismatch' (they differ from the signature in names or types) and 'ok'.
+    """
+
+    def as_set(columns: str) -> str:
+        return f"to_json(sort_array(array_distinct(transform({columns}, one -> array(one.name, one.type)))))"
+
+    schemas = store.datasets().selectExpr(*DATASET_KEY, f"{as_set('columns')} AS columns")
+    used = store.run_inputs().where("context = 'train'").select(*RUN_KEY, "dataset_id").dropna().distinct()
+    per_run = ("collect_set(dataset_id) AS ids", "count(columns) AS known", "collect_set(columns) AS sets")
+    trained_on = lookup(used, schemas, DATASET_KEY, ["run_id"]).groupBy(RUN_KEY).agg(*map(F.expr, per_run))
+    links = F.expr("collect_set(registered_name || '/' || version_no) AS links")
+    claimed = store.version_links().groupBy(MODEL_KEY).agg(links)
+    finding = f"""
+        CASE WHEN inputs IS NULL THEN 'no_signature'
+             WHEN ids IS NULL THEN 'no_dataset'
+             WHEN known < size(ids) THEN 'no_schema'
+             WHEN sets <> array({as_set("inputs")}) THEN 'mismatch'
+             ELSE 'ok' END AS finding"""
+    return (
+        lookup(store.model_sources(), trained_on, RUN_KEY, ["model_id"])
+        .join(store.manifests(), MODEL_KEY, "left")
+        .join(claimed, MODEL_KEY, "left")
+        .selectExpr(
+            *MODEL_KEY,
+            "run_id",
+            "sort_array(coalesce(ids, array())) AS dataset_ids",
+            "sort_array(coalesce(links, array())) AS versions",
+            finding,
+        )
+    )
+
+
 def reconcile_version_links(store: RunStore) -> DataFrame:
     """Every link between a version and a model, and whether the registry, the model or both hold it."""
     link = ["registered_name", "version_no", "model_id"]

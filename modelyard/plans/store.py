@@ -58,6 +58,11 @@ def reconcile_version_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_reports.reconcile_version_links(read_store(spark, data_dir))
 
 
+def audit_store_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model with its training data and versions, and whether its signature fits that data."""
+    return ingest.audit_store(read_store(spark, data_dir))
+
+
 def merge_store_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The server's run table after the store's runs were upserted into it."""
     runs = read_table(spark, data_dir, "training_runs")

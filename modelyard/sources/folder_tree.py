@@ -5,7 +5,7 @@ the whole listing in one process. A run store has such names, and millions of fi
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.runtime.files import Folder
+from modelyard.runtime.scratch import materialize_as_files
 from modelyard.sources.records import one_row
 
 _ENTRY = pa.schema(
     {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()}
 )
-# The folders of this many levels are dealt out among the tasks, which then list all below them.
-SPREAD_LEVELS = 3
 ENTRIES_PER_BATCH = 10_000
 FILES_PER_READ = 100
 
@@ -29,14 +28,16 @@ FILES_PER_READ = 100
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` relative to ``root``, ``size_bytes`` and ``modified_at`` of every file; none is opened.
 
-    An empty or absent folder gives no rows.
+    The folders of each level are dealt out among the tasks anew, so a large subtree is listed by all
+    of them, however deep it starts. An empty or absent folder gives no rows.
     """
     uri, tasks = Folder(spark, root).uri(), spark.sparkContext.defaultParallelism
     schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
-    entries = one_row(spark, file_path="", is_folder=True)
-    for _ in range(SPREAD_LEVELS):
-        entries = entries.mapInArrow(partial(_open_folders, uri, False), schema).repartition(tasks, "file_path")
-    return entries.mapInArrow(partial(_open_folders, uri, True), schema).where("NOT is_folder").drop("is_folder")
+    folders, levels = one_row(spark, file_path=""), []
+    while not folders.isEmpty():
+        levels.append(materialize_as_files(folders.repartition(tasks).mapInArrow(partial(_open_folders, uri), schema)))
+        folders = levels[-1].where("is_folder").select("file_path")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
 
 def with_file_text(files: DataFrame, root: str, wanted: Column) -> DataFrame:
@@ -52,24 +53,20 @@ def with_file_text(files: DataFrame, root: str, wanted: Column) -> DataFrame:
                 yield some.drop_columns("file_text").append_column("file_text", pa.array(texts, pa.string()))
 
     marked = files.withColumn("file_text", F.when(wanted, F.col("file_path")))
-    return marked.mapInArrow(read, marked.schema)
+    return marked.repartition(files.sparkSession.sparkContext.defaultParallelism).mapInArrow(read, marked.schema)
 
 
-def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its entries and pass the files on."""
+def _open_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of the given folders."""
     system, base = fs.FileSystem.from_uri(uri)
     base = base.rstrip("/") + "/"
 
-    def entries(row: dict) -> Iterator[dict]:
-        if not row["is_folder"]:
-            yield row
-            return
-        selector = fs.FileSelector(base + row["file_path"], allow_not_found=True, recursive=recursive)
-        for found in system.get_file_info(selector):
+    def entries(folder: str) -> Iterator[dict]:
+        for found in system.get_file_info(fs.FileSelector(base + folder, allow_not_found=True)):
             values = (found.path.removeprefix(base), found.size, found.mtime, found.type == fs.FileType.Directory)
             yield dict(zip(_ENTRY.names, values))
 
-    found = (entry for batch in batches for row in batch.to_pylist() for entry in entries(row))
+    found = (entry for batch in batches for folder in batch["file_path"].to_pylist() for entry in entries(folder))
     for some in batched(found, ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
 

@@ -6,7 +6,11 @@ the registry and artifacts that merely look like store files from being taken fo
 """
 
 import re
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 from string import Formatter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.json_text import parse_json
 from modelyard.functions.times import from_epoch_millis
 from modelyard.functions.yaml_text import parse_yaml_mapping
-from modelyard.runtime.scratch import materialize_as_files
+from modelyard.runtime.scratch import Scratch, materialize_as_files
 from modelyard.runtime.sizing import spread
 from modelyard.sources.folder_tree import list_files, with_file_text
 
@@ -33,21 +37,22 @@ PATH_PARTS = {
     "version": "[0-9]+",
 }
 
-# The layout of the store.
+# The layout of the store, with the parts above and those of StoreNames.
 EXPERIMENT = "{experiment_id}/meta.yaml"
 RUN = "{experiment_id}/{run_id}/meta.yaml"
 RUN_INPUT = "{experiment_id}/{run_id}/inputs/{input_id}/meta.yaml"
 RUN_OUTPUT = "{experiment_id}/{run_id}/outputs/{model_id}/meta.yaml"
 DATASET = "{experiment_id}/datasets/{dataset_id}/meta.yaml"
 MODEL = "{experiment_id}/models/{model_id}/meta.yaml"
-MANIFEST = "{experiment_id}/models/{model_id}/artifacts/manifest.yaml"
+MANIFEST = "{experiment_id}/models/{model_id}/artifacts/{manifest_file}"
 REGISTERED_MODEL = "models/{registered_name}/meta.yaml"
 VERSION = "models/{registered_name}/version-{version}/meta.yaml"
 VALUE = "{experiment_id}/{owner}/{kind}s/{name}"
-VERSION_LINKS = "{experiment_id}/models/{model_id}/tags/model_versions"
+VERSION_LINKS = "{experiment_id}/models/{model_id}/tags/{versions_tag}"
 METRIC = "{experiment_id}/{owner}/metrics/{name}"
 ARTIFACT = "{experiment_id}/{owner}/artifacts/{name}"
 DOCUMENTS = (EXPERIMENT, RUN, RUN_INPUT, RUN_OUTPUT, DATASET, MODEL, MANIFEST, REGISTERED_MODEL, VERSION)
+_SORTS = {"document": DOCUMENTS, "value": (VALUE, VERSION_LINKS), "metric": (METRIC,)}
 
 # A metric line: time, value and step, then a model's run id, then optionally a dataset and its digest.
 _INTEGER = "[+-]?[0-9]+"
@@ -55,23 +60,54 @@ _NUMBER = rf"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE]{_INTEGER})?|nan|-?inf"
 _METRIC_LINE = rf"\A{_INTEGER} (?:{_NUMBER}) {_INTEGER}(?: [^ ]+){{0,3}}\z"
 
 
+class StoreNames(NamedTuple):
+    """The names that differ between the tools that write stores."""
+
+    manifest_file: str = "manifest.yaml"
+    versions_tag: str = "model_versions"
+    context_tag: str = "context"
+    schema_key: str = "colspec"
+
+
+@dataclass(frozen=True)
 class RunStore:
     """The entities of a store, each as a DataFrame. Unreadable YAML files give no entity."""
 
-    def __init__(self, files: DataFrame, documents: DataFrame | None = None):
-        self.files = files
-        self._parsed = documents
+    files: DataFrame
+    names: StoreNames = StoreNames()
+    parsed_lines: DataFrame | None = None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str) -> "RunStore":
+    def from_folder(cls, spark: SparkSession, root: str, names: StoreNames = StoreNames()) -> "RunStore":
         """Read a folder tree once; artifacts other than model manifests are listed but not opened."""
-        holds_history = _path_is(*DOCUMENTS, VALUE, METRIC)
-        return cls(materialize_as_files(with_file_text(list_files(spark, root), root, holds_history)))
-
-    def parsed(self) -> "RunStore":
-        """The same store with all YAML files parsed in advance, for reading many entities."""
-        documents = spread(self.files.where(_path_is(*DOCUMENTS)).select("file_path", "file_text"))
-        return RunStore(self.files, materialize_as_files(_with_doc(documents)))
+        listed = cls(list_files(spark, root), names)
+        holds_history = listed._path_is(*DOCUMENTS, VALUE, METRIC)
+        return cls(materialize_as_files(with_file_text(listed.files, root, holds_history)), names)
+
+    def parsed(self, *templates: str) -> "RunStore":
+        """The store, or only its files of some ``templates``, after a single pass, for reading many entities.
+
+        That pass parses the YAML files and stores each sort of file in a folder of its own.
+        """
+        files = self.files.where(self._path_is(*templates)) if templates else self.files
+        sort = F.coalesce(*[F.when(self._path_is(*own), name) for name, own in _SORTS.items()], F.lit("other"))
+        sorted_files = spread(files).withColumn("sort", sort)
+        parsed = _with_doc(sorted_files, F.when(F.col("sort") == "document", F.col("file_text")))
+        return replace(self, files=Scratch(files.sparkSession).store(parsed, partition_by="sort"))
+
+    def with_parsed_metrics(self) -> "RunStore":
+        """The store with every metric line parsed once, for reading both the valid and the bad ones."""
+        return replace(self, parsed_lines=materialize_as_files(self._metric_lines()))
+
+    def unmatched_names(self) -> list[str]:
+        """Which of ``names`` nothing in the store answers to, as when it spells them differently."""
+        evidence = StoreNames(
+            self._matching(MANIFEST),
+            self._matching(VERSION_LINKS),
+            self.run_inputs().where("context IS NOT NULL"),
+            self.datasets().where("columns IS NOT NULL"),
+        )
+        return [field for field, found in evidence._asdict().items() if found.isEmpty()]
 
     def experiments(self) -> DataFrame:
         return self._readable(EXPERIMENT).select(
@@ -97,8 +133,9 @@ class RunStore:
 
     def run_inputs(self) -> DataFrame:
         """Which dataset a run used. The file names the dataset at both ends, so the run comes from its path."""
-        return self._readable(RUN_INPUT).selectExpr(
-            "experiment_id", "run_id", "input_id", "doc.source_id AS dataset_id", "doc['tags.context'] AS context"
+        context = F.col("doc")[f"tags.{self.names.context_tag}"].alias("context")
+        return self._readable(RUN_INPUT).select(
+            "experiment_id", "run_id", "input_id", F.col("doc.source_id").alias("dataset_id"), context
         )
 
     def run_outputs(self) -> DataFrame:
@@ -107,6 +144,7 @@ class RunStore:
 
     def datasets(self) -> DataFrame:
         decoded = {name: parse_json(F.col("doc")[name]) for name in ("profile", "schema")}
+        decoded["schema"] = F.try_variant_get(decoded["schema"], "$", "map<string, variant>")[self.names.schema_key]
         column_list = "array<struct<name: string, type: string, required: boolean>>"
         return (
             self._readable(DATASET)
@@ -118,19 +156,23 @@ class RunStore:
                 "doc.digest",
                 "try_variant_get(profile, '$.num_rows', 'bigint') AS num_rows",
                 "try_variant_get(profile, '$.num_elements', 'bigint') AS num_elements",
-                f"try_variant_get(schema, '$.colspec', '{column_list}') AS columns",
+                f"try_variant_get(schema, '$', '{column_list}') AS columns",
             )
         )
 
-    def models(self) -> DataFrame:
-        """Saved models, with the size and input names from their manifest where it is readable."""
-        inputs = F.try_variant_get(parse_json(F.col("doc")["signature.inputs"]), "$", "array<struct<name: string>>")
-        manifests = self._readable(MANIFEST).select(
+    def manifests(self) -> DataFrame:
+        """Each readable manifest's model size and, if its signature is valid, the names and types of the ``inputs``."""
+        signature = parse_json(F.col("doc")["signature.inputs"])
+        return self._readable(MANIFEST).select(
             "experiment_id",
             "model_id",
             F.expr("try_cast(doc.model_size_bytes AS bigint) AS size_bytes"),
-            inputs["name"].alias("input_names"),
+            F.try_variant_get(signature, "$", "array<struct<name: string, type: string>>").alias("inputs"),
         )
+
+    def models(self) -> DataFrame:
+        """Saved models, with the size and input names from their manifest where it is readable."""
+        manifests = self.manifests().withColumn("input_names", F.col("inputs.name")).drop("inputs")
         described = self._readable(MODEL).select(
             "experiment_id",
             "model_id",
@@ -163,111 +205,108 @@ class RunStore:
     def version_links(self) -> DataFrame:
         """The registered versions that models claim to be, according to their own tags."""
         links = F.try_variant_get(parse_json("file_text"), "$", "array<struct<name: string, version: bigint>>")
-        claimed = _matching(self.files, VERSION_LINKS).select(F.inline(links), "model_id")
-        return claimed.toDF("registered_name", "version_no", "model_id").dropna()
+        claimed = self._matching(VERSION_LINKS).select(F.inline(links), "experiment_id", "model_id")
+        return claimed.toDF("registered_name", "version_no", "experiment_id", "model_id").dropna()
 
     def params_and_tags(self) -> DataFrame:
         """The one-value files of runs and models, with their text exactly as it is."""
-        return _owned(self.files, VALUE).selectExpr(
+        return self._owned(VALUE).selectExpr(
             "experiment_id", "owner_kind", "owner_id", "kind", "name AS entry_key", "file_text AS entry_value"
         )
 
     def artifacts(self) -> DataFrame:
         """Every artifact and its owner. Needs no file contents."""
-        return _owned(self.files, ARTIFACT).selectExpr(
+        return self._owned(ARTIFACT).selectExpr(
             "file_path", "experiment_id", "owner_kind", "owner_id", "name AS artifact_name", "size_bytes", "modified_at"
         )
 
     def metric_files(self) -> DataFrame:
-        return _owned(self.files, METRIC)
+        return self._owned(METRIC)
 
     def metric_points(self) -> DataFrame:
         """The valid lines of all metric files, each distinct point of a file once with its ``copies``."""
-        points = (
-            self._metric_lines()
-            .where("valid")
-            .selectExpr(
-                "experiment_id",
-                "IF(owner_kind = 'run', owner_id, fields[3]) AS run_id",
-                "IF(owner_kind = 'run', NULL, owner_id) AS model_id",
-                "name AS metric",
-                "logged_at",
-                "double(fields[1]) AS metric_value",
-                "bigint(fields[2]) AS step",
-                "get(fields, required) AS dataset_name",
-                "get(fields, required + 1) AS dataset_digest",
-            )
-        )
+        points = self._metric_lines().where("point IS NOT NULL").select("point.*")
         return points.groupBy(points.columns).agg(F.count("*").alias("copies"))
 
     def bad_metric_lines(self) -> DataFrame:
         """``file_path``, ``reason`` and ``line`` of invalid lines that are not blank, and of files without text."""
-        bad = self._metric_lines().where(r"line IS NULL OR (valid IS NOT TRUE AND line RLIKE r'\S')")
-        return bad.selectExpr("file_path", "IF(line IS NULL, 'no_text', 'bad_metric_line') AS reason", "line")
+        return self._metric_lines().where("fault IS NOT NULL").select("fault.*")
 
     def unreadable_documents(self, *templates: str) -> DataFrame:
         """``file_path`` and ``reason`` of the YAML files that hold no mapping."""
         reason = "IF(file_text IS NULL, 'no_text', IF(file_text = '', 'empty', 'no_yaml_mapping')) AS reason"
         return self._documents(*(templates or DOCUMENTS)).where("doc IS NULL").selectExpr("file_path", reason)
 
-    def _documents(self, *templates: str) -> DataFrame:
-        if self._parsed is not None:
-            return self._parsed.where(_path_is(*templates))
-        return _with_doc(self.files.where(_path_is(*templates)))
+    def _pieces(self, template: str) -> list[tuple[str, str | None]]:
+        """A template as pairs of literal text and the path part, if any, that follows it."""
+        names, pieces = self.names._asdict(), Formatter().parse(template)
+        return [(text + names[part], None) if part in names else (text, part) for text, part, _, _ in pieces]
 
-    def _readable(self, template: str) -> DataFrame:
-        return self._documents(template).where("doc IS NOT NULL").withColumns(_path_parts(template))
+    def _pattern(self, template: str) -> str:
+        pieces = (re.escape(text) + (f"({PATH_PARTS[part]})" if part else "") for text, part in self._pieces(template))
+        return rf"(?s)\A{''.join(pieces)}\z"
 
-    def _metric_lines(self) -> DataFrame:
-        lines = self.metric_files().withColumn("line", F.explode_outer(F.split("file_text", r"\r?\n")))
-        fields = F.split("line", " ")
-        valid = F.col("line").rlike(_METRIC_LINE) & F.expr(
-            """size(fields) - required IN (0, 2)
-               AND logged_at IS NOT NULL AND try_cast(get(fields, 2) AS bigint) IS NOT NULL"""
-        )
-        derived = {
-            "fields": fields,
-            "required": F.expr("IF(owner_kind = 'run', 3, 4)"),
-            "logged_at": from_epoch_millis(F.substring_index("line", " ", 1)),
-        }
-        return lines.withColumns(derived).withColumn("valid", valid)
+    def _path_is(self, *templates: str) -> Column:
+        """Whether a path matches any of the templates. A plain search rules most out before the regex runs."""
 
+        def test(template: str) -> Column:
+            landmark = max((text for text, _ in self._pieces(template)), key=len)
+            return F.col("file_path").contains(landmark) & F.col("file_path").rlike(self._pattern(template))
 
-def _pattern(template: str) -> str:
-    pieces = Formatter().parse(template)
-    body = "".join(re.escape(text) + (f"({PATH_PARTS[part]})" if part else "") for text, part, _, _ in pieces)
-    return rf"(?s)\A{body}\z"
+        return reduce(or_, map(test, templates))
 
+    def _files_like(self, *templates: str) -> DataFrame:
+        files, sorts = self.files, [name for name, own in _SORTS.items() if set(templates) <= set(own)]
+        if sorts and "sort" in files.columns:
+            files = files.where(F.col("sort") == sorts[0])
+        return files.where(self._path_is(*templates))
 
-def _path_is(*templates: str) -> Column:
-    """Whether a path matches any of the templates. A plain search rules most out before the regex runs."""
+    def _with_path_parts(self, files: DataFrame, template: str) -> DataFrame:
+        parts, pattern = enumerate((part for _, part in self._pieces(template) if part), 1), self._pattern(template)
+        return files.withColumns({part: F.regexp_extract("file_path", pattern, group) for group, part in parts})
 
-    def test(template: str) -> str:
-        landmark = max((text for text, *_ in Formatter().parse(template)), key=len)
-        return f"contains(file_path, '{landmark}') AND file_path RLIKE r'{_pattern(template)}'"
+    def _matching(self, template: str) -> DataFrame:
+        return self._with_path_parts(self._files_like(template), template)
 
-    return F.expr(" OR ".join(map(test, templates)))
+    def _owned(self, template: str) -> DataFrame:
+        """Files that runs and models both can have, with ``owner_kind`` and ``owner_id``."""
+        kind = "IF(owner LIKE 'models/%', 'model', 'run') AS owner_kind"
+        return self._matching(template).selectExpr("*", kind, "substring_index(owner, '/', -1) AS owner_id")
 
+    def _documents(self, *templates: str) -> DataFrame:
+        files = self._files_like(*templates)
+        return files if "doc" in files.columns else _with_doc(files, F.col("file_text"))
 
-def _path_parts(template: str) -> dict[str, Column]:
-    parts = [part for _, part, _, _ in Formatter().parse(template) if part]
-    return {part: F.regexp_extract("file_path", _pattern(template), group) for group, part in enumerate(parts, 1)}
-
-
-def _matching(files: DataFrame, template: str) -> DataFrame:
-    return files.where(_path_is(template)).withColumns(_path_parts(template))
-
+    def _readable(self, template: str) -> DataFrame:
+        return self._with_path_parts(self._documents(template).where("doc IS NOT NULL"), template)
 
-def _owned(files: DataFrame, template: str) -> DataFrame:
-    """Files that runs and models both can have, with ``owner_kind`` and ``owner_id``."""
-    return _matching(files, template).selectExpr(
-        "*", "IF(owner LIKE 'models/%', 'model', 'run') AS owner_kind", "substring_index(owner, '/', -1) AS owner_id"
-    )
+    def _metric_lines(self) -> DataFrame:
+        """Per line, a ``point`` if it is valid, a ``fault`` if it is not, or neither if it is blank."""
+        if self.parsed_lines is not None:
+            return self.parsed_lines
+        lines = self.metric_files().withColumn("line", F.explode_outer(F.split("file_text", r"\r?\n")))
+        derived = {
+            "fields": F.split("line", " "),
+            "required": F.expr("IF(owner_kind = 'run', 3, 4)"),
+            "logged_at": from_epoch_millis(F.substring_index("line", " ", 1)),
+        }
+        valid = F.col("line").rlike(_METRIC_LINE) & F.expr(
+            """size(fields) - required IN (0, 2)
+               AND logged_at IS NOT NULL AND try_cast(get(fields, 2) AS bigint) IS NOT NULL"""
+        )
+        point = """struct(
+            experiment_id, IF(owner_kind = 'run', owner_id, fields[3]) AS run_id,
+            IF(owner_kind = 'run', NULL, owner_id) AS model_id, name AS metric, logged_at,
+            double(fields[1]) AS metric_value, bigint(fields[2]) AS step,
+            get(fields, required) AS dataset_name, get(fields, required + 1) AS dataset_digest)"""
+        fault = "struct(file_path, IF(line IS NULL, 'no_text', 'bad_metric_line') AS reason, line)"
+        results = (f"IF(valid, {point}, NULL) AS point", rf"IF(valid OR line NOT RLIKE r'\S', NULL, {fault}) AS fault")
+        return lines.withColumns(derived).withColumn("valid", valid).selectExpr(*results)
 
 
-def _with_doc(files: DataFrame) -> DataFrame:
+def _with_doc(files: DataFrame, text: Column) -> DataFrame:
     # A filter cannot be pushed below a generator, where it would parse every file a second time.
-    return files.withColumn("doc", F.explode(F.array(parse_yaml_mapping("file_text"))))
+    return files.withColumn("doc", F.explode(F.array(parse_yaml_mapping(text))))
 
 
 def _time(key: str) -> Column:

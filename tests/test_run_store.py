@@ -7,14 +7,15 @@ from datetime import datetime, timedelta
 
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
 from modelyard.jobs import ingest
 from modelyard.plans import store as queries
 from modelyard.sources.folder_tree import list_files
-from modelyard.sources.run_store import RunStore
+from modelyard.sources.run_store import RunStore, StoreNames
 from modelyard.sources.schemas import STORE_FILES, TRAINING_RUNS
 from modelyard.storage.table import Table
-from tests.support import INF, NAN, assert_same_rows, data_dir, make_table, read_records, stopped_at, tuples
+from tests.support import INF, NAN, assert_same_rows, data_dir, make_table, plan_text, read_records, stopped_at, tuples
 
 E, H, M = "([0-9]+)", "([0-9a-f]{32})", "(m-[0-9a-f]{32})"
 OWNER = f"{E}/(?:{H}|models/{M})"
@@ -117,6 +118,26 @@ class PlainStore:
             num_rows = decoded(doc.get("profile"), {}).get("num_rows")
             yield e, run, input_id, dataset, context, doc.get("digest"), num_rows, both
 
+    def audit_store_models(self):
+        def as_set(columns):
+            return None if columns is None else {(column.get("name"), column.get("type")) for column in columns}
+
+        manifests = self.readable(f"{E}/models/{M}/artifacts/manifest.yaml")
+        datasets = self.readable(f"{E}/datasets/{H}/meta.yaml")
+        tags = self.matching(f"{E}/models/{M}/tags/model_versions")
+        trained_on = defaultdict(set)
+        for e, run, _, dataset, context, *_ in self.run_dataset_lineage():
+            trained_on[e, run] |= {dataset} if dataset and context == "train" else set()
+        for (e, model), doc in self.readable(f"{E}/models/{M}/meta.yaml").items():
+            ids = sorted(trained_on[e, doc["source_run_id"]])
+            inputs = as_set(decoded((manifests.get((e, model), {}).get("signature") or {}).get("inputs"), None))
+            columns = [as_set(decoded(datasets.get((e, one), {}).get("schema"), {}).get("colspec")) for one in ids]
+            faults = {"no_signature": inputs is None, "no_dataset": not ids, "no_schema": None in columns}
+            faults |= {"mismatch": any(own != inputs for own in columns), "ok": True}
+            claims = decoded(tags.get((e, model), {}).get("file_text"), [])
+            links = {"{name}/{version}".format(**link) for link in claims}
+            yield e, model, doc["source_run_id"], ids, sorted(links), next(filter(faults.get, faults))
+
     def reconcile_version_links(self):
         versions = self.readable("models/([^/]+)/version-([0-9]+)/meta.yaml").items()
         stages = {(name, int(n), v["model_id"]): v["current_stage"] for (name, n), v in versions if v["model_id"]}
@@ -188,6 +209,25 @@ def test_query_equals_the_plain_reading(spark, odd_folder, name):
         assert_same_rows(getattr(queries, name)(spark, folder), expected)
 
 
+def test_a_store_with_other_names_is_read_under_them_and_reported_without(spark, odd_folder, caplog):
+    names = StoreNames("Model (1).yml", "tool.links", "tool.data.use", "tool's.columns")
+    files = queries.read_store(spark, odd_folder).files
+    for usual, own in zip(StoreNames(), names):
+        files = files.withColumn("file_path", F.replace("file_path", F.lit(usual), F.lit(own)))
+        files = files.withColumn("file_text", F.replace("file_text", F.lit(usual), F.lit(own.replace("'", "''"))))
+    assert_same_rows(ingest.audit_store(RunStore(files, names)), PlainStore(odd_folder).audit_store_models())
+    assert not caplog.messages
+    ingest.audit_store(RunStore(files))
+    assert [message.split("'")[1] for message in caplog.messages] == list(StoreNames())
+
+
+def test_a_parsed_store_goes_back_neither_to_its_source_nor_to_the_parsers(spark, odd_folder):
+    store = queries.read_store(spark, odd_folder).parsed().with_parsed_metrics()
+    for entity in (store.models(), store.params_and_tags(), store.metric_points(), store.bad_metric_lines()):
+        assert not re.search("Python|split", plan_text(entity))
+        assert not any(odd_folder in path for path in entity.inputFiles())
+
+
 @pytest.fixture
 def tree(tmp_path) -> str:
     """A store made up for the test, with deliberately cut-off files and torn lines."""
