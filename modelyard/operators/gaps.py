@@ -7,17 +7,19 @@ skew. Each task reports the runs in its own pieces, and the runs that touch the
 are then joined up. From there on only gaps travel, not readings.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from modelyard.functions.columns import over, quoted
 from modelyard.operators.series import SeriesLayout
+from modelyard.runtime.scratch import materialize_as_files
 
 # At most this many rows of a gap are filled.
 FILL_LIMIT = 10
@@ -67,12 +69,54 @@ def gap_fills(dated: DataFrame, layout: SeriesLayout, limit: int = FILL_LIMIT) -
     the values on both sides of the whole gap. A trailing gap repeats the last value and a
     leading gap stays empty. Note that a fill looks ahead to the value that ends its gap.
     """
+    return _fills(_runs(dated, layout, head_rows=limit), layout, limit)
+
+
+def interpolate(readings: DataFrame, layout: SeriesLayout, limit: int = FILL_LIMIT) -> DataFrame:
+    """The dated readings with ``gap_fills`` put in place; what is still missing is null.
+
+    The readings are shuffled once. Gaps inside a piece are filled on the spot, and only the first
+    rows of the runs at its edges are set aside and joined with their fills.
+    """
+    dated, identity = layout.dated(readings), [*layout.keys, *layout.order]
+    kinds = {"reading": _numbered(dated, layout).schema, "pending": BooleanType(), "run": _run_schema(dated, layout)}
+    schema = StructType([StructField(name, kind) for name, kind in kinds.items()]).toNullable()
+
+    def fill_piece(piece: pa.RecordBatch, offset: int) -> Iterator[pa.RecordBatch]:
+        pending, parts = np.zeros(len(piece), bool), []
+        for column, runs in enumerate(_runs_of_piece(piece, offset, layout, limit), len(identity)):
+            values, at_edges = _fill_inner_runs(piece[column], runs, offset)
+            piece, pending[at_edges] = piece.set_column(column, piece.field(column).name, values), True
+            parts.append(pa.table({"run": runs.filter(runs["at_edge"]).to_struct_array()}))
+        parts.append(pa.table({"reading": piece.to_struct_array(), "pending": pending}))
+        return iter(pa.concat_tables(parts, promote_options="default").select(schema.names).to_batches())
+
+    stored = materialize_as_files(_map_pieces(dated, layout, fill_piece, schema))
+    settled = stored.where("NOT pending").select("reading.*").toDF(*dated.columns)
+    pending = stored.where("pending").select("reading.*").toDF(*dated.columns)
+    fills = (
+        _fills(_joined_up(stored.where("pending IS NULL").select("run.*"), layout), layout, limit)
+        .groupBy(*identity)
+        .agg(*[F.expr(f"max({name}) AS {name}") for name in map(quoted, layout.measures)])
+    )
+    same_row = F.expr(" AND ".join(f"given.{name} <=> filled.{name}" for name in map(quoted, identity)))
+    patched = (
+        pending.alias("given")
+        .join(fills.alias("filled"), same_row, "left")
+        .selectExpr(
+            *[f"given.{name}" for name in map(quoted, identity)],
+            *[f"coalesce(given.{name}, filled.{name}) AS {name}" for name in map(quoted, layout.measures)],
+        )
+    )
+    return settled.union(patched)
+
+
+def _fills(runs: DataFrame, layout: SeriesLayout, limit: int) -> DataFrame:
     keys, gap = list(map(quoted, layout.keys)), [*layout.keys, "measure", "lane", "gap_no"]
     whole_gap = over(gap, "position", whole=True)
     measures = [f"IF(measure = {number}, fill, NULL) AS {quoted(name)}" for number, name in enumerate(layout.measures)]
     return (
-        _runs(dated, layout, head_rows=limit)
-        .selectExpr(
+        runs.selectExpr(
             *keys,
             "measure",
             "head",
@@ -88,73 +132,97 @@ def gap_fills(dated: DataFrame, layout: SeriesLayout, limit: int = FILL_LIMIT) -
     )
 
 
-def interpolate(readings: DataFrame, layout: SeriesLayout, limit: int = FILL_LIMIT) -> DataFrame:
-    """The dated readings with ``gap_fills`` put in place; what is still missing is null."""
-    dated, identity = layout.dated(readings), [*layout.keys, *layout.order]
-    fills = (
-        gap_fills(dated, layout, limit)
-        .groupBy(*identity)
-        .agg(*[F.expr(f"max({name}) AS {name}") for name in map(quoted, layout.measures)])
-    )
-    same_row = F.expr(" AND ".join(f"given.{name} <=> filled.{name}" for name in map(quoted, identity)))
-    return (
-        dated.alias("given")
-        .join(fills.alias("filled"), same_row, "left")
-        .selectExpr(
-            *[f"given.{name}" for name in map(quoted, identity)],
-            *[f"coalesce(given.{name}, filled.{name}) AS {name}" for name in map(quoted, layout.measures)],
-        )
+def _fill_inner_runs(measure: pa.Array, runs: pa.RecordBatch, offset: int) -> tuple[pa.Array, np.ndarray]:
+    """A piece's measure with its whole gaps filled as by ``_FILL``, and the first rows of the runs at its edges."""
+    heads = runs["head"].value_parent_indices().to_numpy()
+    position, at_edge, gap_rows, before, after = (
+        runs[name].to_numpy(zero_copy_only=False)[heads] for name in ("position", "at_edge", "rows", "before", "after")
     )
+    row_in_run = np.arange(len(heads)) - runs["head"].offsets.to_numpy()[heads]
+    with np.errstate(invalid="ignore", over="ignore"):
+        line = before + (after - before) * (row_in_run + 1) / (gap_rows + 1)
+        fill = np.where(np.isnan(after), before, np.where(np.isnan(line), before + after, line))
+    values, rows = measure.to_numpy(zero_copy_only=False, writable=True), position - offset + row_in_run
+    values[rows[~at_edge]] = fill[~at_edge]
+    return pa.array(values, mask=np.isnan(values)), rows[at_edge]
 
 
 def _runs(dated: DataFrame, layout: SeriesLayout, head_rows: int) -> DataFrame:
     """Runs of missing values; those of one gap share their series, measure number, lane and gap_no.
 
     ``before`` and ``after`` are the values next to the run, where its piece holds them, and
-    ``head`` identifies its first rows. A run inside a piece is a whole gap and has a lane of its
-    own. Runs at the edges share a lane, in which each known ``before`` starts the next gap.
+    ``head`` identifies its first rows.
     """
-    keys, order, measures, piece_rows = layout.keys, layout.order, layout.measures, PIECE_ROWS
+    find_runs = partial(_runs_of_piece, layout=layout, head_rows=head_rows)
+    return _joined_up(_map_pieces(dated, layout, find_runs, _run_schema(dated, layout)), layout)
+
+
+def _joined_up(runs: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """A run inside a piece has its own lane. Those at the edges share one, where each ``before`` starts a gap."""
+    runs = runs.selectExpr("*", "IF(at_edge, -1, position) AS lane")
+    return runs.selectExpr("*", f"count(before) {over([*layout.keys, 'measure', 'lane'], 'position')} AS gap_no")
+
+
+def _run_schema(dated: DataFrame, layout: SeriesLayout) -> StructType:
     fields = dated.schema.toNullable()
-    schema = (
-        StructType([fields[name] for name in keys])
+    return (
+        StructType([fields[name] for name in layout.keys])
         .add("measure", LongType())
         .add("position", LongType())
         .add("at_edge", BooleanType())
         .add("rows", LongType())
         .add("before", DoubleType())
         .add("after", DoubleType())
-        .add("head", ArrayType(StructType([fields[name] for name in order])))
+        .add("head", ArrayType(StructType([fields[name] for name in layout.order])))
         .add("last_time", fields[layout.time].dataType)
     )
 
-    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _runs_of_piece(
+    piece: pa.RecordBatch, offset: int, layout: SeriesLayout, head_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """One batch of runs for each measure."""
+    borders = _series_borders(piece, layout.keys)
+    for measure, values in enumerate(piece.columns[-len(layout.measures) :]):
+        start, stop, before, after = _missing_runs(values.to_numpy(zero_copy_only=False), borders)
+        last_row = np.maximum(stop - 1, 0)
+        columns = {
+            **{name: piece[name].take(last_row) for name in layout.keys},
+            "measure": pa.repeat(measure, len(start)),
+            "position": offset + start,
+            "at_edge": (start == 0) | (stop == len(piece)),
+            "rows": stop - start,
+            "before": pa.array(before, mask=np.isnan(before)),
+            "after": pa.array(after, mask=np.isnan(after)),
+            "head": _row_lists(piece.select(layout.order), start, np.minimum(stop - start, head_rows)),
+            "last_time": piece[layout.time].take(pa.array(last_row, mask=start == stop)),
+        }
+        yield pa.record_batch(columns)
+
+
+def _map_pieces(
+    dated: DataFrame,
+    layout: SeriesLayout,
+    compute: Callable[[pa.RecordBatch, int], Iterator[pa.RecordBatch]],
+    schema: StructType,
+) -> DataFrame:
+    """Apply ``compute`` to every piece of the sorted readings and the position of its first row."""
+    order, piece_rows = [*layout.keys, *layout.order], PIECE_ROWS
+
+    def over_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Range partitions are numbered in sort order, so positions rise along every series.
         offset = TaskContext.get().partitionId() << 40
         for piece in _pieces(batches, piece_rows):
-            borders = _series_borders(piece, keys)
-            for measure, values in enumerate(piece.columns[-len(measures) :]):
-                start, stop, before, after = _missing_runs(values.to_numpy(zero_copy_only=False), borders)
-                last_row = np.maximum(stop - 1, 0)
-                columns = [
-                    *[piece[name].take(last_row) for name in keys],
-                    pa.repeat(measure, len(start)),
-                    offset + start,
-                    (start == 0) | (stop == len(piece)),
-                    stop - start,
-                    pa.array(before, mask=np.isnan(before)),
-                    pa.array(after, mask=np.isnan(after)),
-                    _row_lists(piece.select(order), start, np.minimum(stop - start, head_rows)),
-                    piece[order[0]].take(pa.array(last_row, mask=start == stop)),
-                ]
-                yield pa.record_batch(columns, names=schema.names)
+            yield from compute(piece, offset)
             offset += len(piece) + 1
 
-    # mapInArrow cannot take a column with a dot in its name, so the measures go by number.
-    numbered = dated.toDF(*keys, *order, *[f"_{number}" for number in range(len(measures))])
-    in_order = numbered.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    runs = in_order.mapInArrow(find_runs, schema).selectExpr("*", "IF(at_edge, -1, position) AS lane")
-    return runs.selectExpr("*", f"count(before) {over([*keys, 'measure', 'lane'], 'position')} AS gap_no")
+    in_order = _numbered(dated, layout).repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.mapInArrow(over_pieces, schema)
+
+
+def _numbered(dated: DataFrame, layout: SeriesLayout) -> DataFrame:
+    """mapInArrow cannot take a column with a dot in its name, so the measures go by number."""
+    return dated.toDF(*layout.keys, *layout.order, *[f"_{number}" for number in range(len(layout.measures))])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], piece_rows: int) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from modelyard.plans import classifiers, forecasting, history, registry, series,
 from tests.support import AS_IF_LARGE, data_dir, settings
 
 WITHOUT_PYTHON = [
+    series.interpolate_limited,
     series.resample_dense,
     series.approx_measure_profile,
     forecasting.degradation_check,
@@ -20,9 +21,11 @@ WITHOUT_PYTHON = [
     registry.production_lineage,
     serving.conform_to_signature,
     store.artifact_inventory,
+    store.run_dataset_lineage,
+    store.audit_store_models,
 ]
 WITH_PYTHON = [
-    series.interpolate_limited,
+    series.gap_report,
     series.series_coverage,
     forecasting.training_length_search,
     store.artifact_usage,
@@ -69,3 +72,14 @@ def test_filters_reach_the_scan_and_top_rows_are_cut_before_the_shuffle(plan_of)
 
 def test_a_random_split_shuffles_nothing(plan_of):
     assert "Exchange" not in plan_of(classifiers.random_split)
+
+
+def test_chained_lookups_scan_no_table_more_than_a_few_times(plan_of):
+    plan = plan_of(registry.production_lineage)
+    assert [plan.count(f"/{table}.parquet") for table in ("experiments", "training_runs", "logged_models")] == [1, 2, 2]
+
+
+def test_interpolation_joins_only_the_readings_at_the_edges_of_pieces(plan_of):
+    tree = plan_of(series.interpolate_limited).split("\n\n")[0].splitlines()
+    first_scan = next(number for number, line in enumerate(tree) if "Scan" in line)
+    assert "Union" in tree[2] and not any("Exchange" in line for line in tree[:first_scan])
