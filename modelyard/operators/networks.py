@@ -145,7 +145,10 @@ def _moments(layer: np.ndarray, rows: pa.Table | pa.RecordBatch, features: Seque
 
 
 def _fit_head(layer: np.ndarray, moments: np.ndarray, level: float, training: Training) -> pa.Table:
-    """Boost the head on the moments; a series too short to spare validation rows validates on its own."""
+    """Boost the head on the moments. A series too short to spare validation rows goes by its training loss.
+
+    It then has no ``val_losses``.
+    """
     rows, validation_rows = max(moments[0, -2, -2], 1), moments[1, -2, -2]
     fitting = moments[0] / rows
     validating = moments[1] / validation_rows if validation_rows else fitting
@@ -165,4 +168,5 @@ def _fit_head(layer: np.ndarray, moments: np.ndarray, level: float, training: Tr
             break
     best = int(np.argmin(losses))
     heads[best][-1] += level
-    return pa.table([[[network.layer_to_units(layer)]], [heads[best]], [losses], [best + 1]], schema=FITTED)
+    val_losses = losses if validation_rows else None
+    return pa.table([[[network.layer_to_units(layer)]], [heads[best]], [val_losses], [best + 1]], schema=FITTED)
