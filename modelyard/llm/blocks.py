@@ -74,7 +74,8 @@ class RepeatedKeys(NamedTuple):
 
     def most_frequent(self, limit: int, least_count: int) -> np.ndarray:
         """At most ``limit`` shortened keys that were counted ``least_count`` times or more."""
-        entries = self.table.where(F.array_max("counts") >= least_count).select(F.inline(F.arrays_zip("keys", "counts")))
+        lists = self.table.where(F.array_max("counts") >= least_count)
+        entries = lists.select(F.inline(F.arrays_zip("keys", "counts")))
         frequent = entries.where(F.col("counts") >= least_count).distinct()
         return frequent.orderBy(F.desc("counts"), "keys").limit(limit).toArrow()["keys"].to_numpy().view(np.uint64)
 
@@ -142,7 +143,8 @@ def find_repeated_keys(
     texts = blocks.table.select("block", "text")
     tallies = map_blocks(texts, earlier, tally_block, "bucket bigint, block bigint, keys binary, counts binary")
     by_bucket = tallies.repartition(buckets, "bucket").groupBy("bucket")
-    table = scratch.store(by_bucket.applyInArrow(total_bucket, "block bigint, keys array<bigint>, counts array<bigint>"))
+    totals = by_bucket.applyInArrow(total_bucket, "block bigint, keys array<bigint>, counts array<bigint>")
+    table = scratch.store(totals)
     release_shuffles(scratch.spark)
     return RepeatedKeys(table, layout)
 

@@ -56,6 +56,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, bro
     rows, stored = spread(docs).select(row, F.array().cast(_MATCHES).alias("matches")), Scratch(spark)
     for share in range(shares):
         if share:
+            # Each pass's table is removed once the next is stored.
             with stored:
                 stored = Scratch(spark)
                 rows = stored.store(rows)
@@ -83,8 +84,9 @@ def _matches(passages: Broadcast, matching: Matching) -> Column:
         for texts in batches:
             for _, part in slices_of(texts):
                 found = index.search(part)
-                fields = found.select(["start", "end", "edits"]).add_column(0, "item_id", item_ids.take(found["passage"]))
-                yield Ragged(fields.to_struct_array(), np.searchsorted(found["text"], np.arange(len(part) + 1))).to_lists()
+                places = found.select(["start", "end", "edits"])
+                matches = places.add_column(0, "item_id", item_ids.take(found["passage"])).to_struct_array()
+                yield Ragged(matches, np.searchsorted(found["text"], np.arange(len(part) + 1))).to_lists()
 
     # Declared so, the search is not repeated for a filter on its result.
     return search.asNondeterministic()(text_or_empty("row.text"))

@@ -63,7 +63,8 @@ class Deobfuscator:
         starts, ends = _suspicious_stretches(characters.values)
         origins = characters.bounds[characters.owners_of(starts)] + 1
         spans = Ragged(np.column_stack([starts - origins, ends - origins]), np.searchsorted(starts, characters.bounds))
-        return pa.array([self._rewrite(text, spans.row(row)) for row, text in enumerate(texts.to_pylist())], pa.string())
+        restored = [self._rewrite(text, spans.row(row)) for row, text in enumerate(texts.to_pylist())]
+        return pa.array(restored, pa.string())
 
     def decode(self, stretch: str) -> str:
         """The cheapest path through the readings of ``stretch``; a state is the word's last three symbols."""

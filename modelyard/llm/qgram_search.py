@@ -75,7 +75,8 @@ class PassageIndex:
         self._slot_bits = len(passages.values).bit_length() + 3
         places = np.flatnonzero(passages.fits(self._q))
         slots, owners = self._slots(passages.values)[places], passages.owners_of(places)
-        self._entries = ((owners << _DIAGONAL_BITS) + _DIAGONAL_SHIFT - places + passages.bounds[owners])[np.argsort(slots)]
+        entries = (owners << _DIAGONAL_BITS) + _DIAGONAL_SHIFT - (places - passages.bounds[owners])
+        self._entries = entries[np.argsort(slots)]
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=2**self._slot_bits)).astype(np.int32)
 
     def search(self, texts: pa.Array) -> pa.RecordBatch:

@@ -107,7 +107,8 @@ def _choose_cues(restored: DataFrame) -> dict[str, float]:
     cue = F.expr(f"explode(transform({lengths}, letters -> left(word || ' ', letters)))")
     counts = [F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")]
     holders = [F.min("first").alias("first"), F.max("last").alias("last")]
-    uses = words.selectExpr("word", "1 AS uses", "int(label) AS toxic", "IF(label, doc_id, NULL) AS first", "first AS last")
+    holder = "IF(label, doc_id, NULL)"
+    uses = words.selectExpr("word", "1 AS uses", "int(label) AS toxic", f"{holder} AS first", f"{holder} AS last")
     by_cue = uses.groupBy("word").agg(*counts, *holders).withColumn("cue", cue).groupBy("cue").agg(*counts, *holders)
     telling = by_cue.where(f"first < last AND toxic >= {LEAST_PRECISION} * uses")
     candidates = telling.orderBy(F.desc("toxic"), "uses", "cue").limit(CANDIDATES)

@@ -57,7 +57,8 @@ def top_inner_products(
 
     def tiled(rows: DataFrame, own: str, own_count: int, every: str, every_count: int):
         dealt = f"pmod(hash(vec_id, vector), {own_count}) AS {own}"
-        return rows.selectExpr("*", dealt, f"explode(sequence(0, {every_count - 1})) AS {every}").groupBy("line", "column")
+        copied = f"explode(sequence(0, {every_count - 1})) AS {every}"
+        return rows.selectExpr("*", dealt, copied).groupBy("line", "column")
 
     tiles = tiled(asked, "line", lines, "column", columns).cogroup(tiled(offered, "column", columns, "line", lines))
     schema = "query bigint, query_id bigint, vec_id bigint, score bigint"

@@ -3,7 +3,6 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from modelyard.llm.deobfuscation import fit_deobfuscator
 from modelyard.llm.labelled import labelled_sample

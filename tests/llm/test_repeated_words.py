@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 
+from modelyard.llm import queries_sql
 from modelyard.llm.queries import substring_dedup
 from modelyard.llm.repeated_words import level_lengths, remove_repeated_words
 from tests.llm.corpus import documents, in_any_order, prose, stored_rows
-from tests.support import data_dir
+from tests.support import assert_matches_sql, data_dir
 
 
 def brute_force(rows, window):
@@ -76,3 +77,8 @@ def test_the_query_matches_brute_force(spark):
     expected = brute_force(stored_rows("sf0.01", "documents", "doc_id", "text"), 35)
     digests = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in expected]
     assert in_any_order(substring_dedup(spark, data_dir("sf0.01")).collect()) == in_any_order(digests)
+
+
+def test_the_query_matches_its_statement(spark):
+    folder = data_dir("sf0.001")
+    assert_matches_sql(substring_dedup(spark, folder), folder, queries_sql.SUBSTRING_DEDUP)
