@@ -125,7 +125,8 @@ def strip_markup(page: str, gap_lines: int = WINDOW_LINES) -> Iterator[Line]:
             open_names[name] += 1
         if name in TEXT_BLOCKS or name in CONTAINERS or name in FURNITURE:
             if text := " ".join("".join(parts).split()):
-                yield Line(text, unlinked if 2 * unlinked >= len(text) or before.centrality == 2 else 0, before.centrality)
+                is_link_list = 2 * unlinked < len(text) and before.centrality < 2
+                yield Line(text, 0 if is_link_list else unlinked, before.centrality)
             parts, unlinked = [], 0
             if stack[-1].centrality != before.centrality:
                 yield from [Line("", 0, 0)] * gap_lines
@@ -141,8 +142,9 @@ def _enter(around: _Open, name: str, attribute_text: str) -> _Open:
     if attribute_text and not furniture and name not in ("html", "body", "main"):
         attributes = dict(_ATTRIBUTE.findall(attribute_text.lower()))
         labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-        # A label such as "has-sidebar" describes a wrapper, not the sidebar.
-        words = {word for label in map(_WORD.findall, labels) if not {"has", "no", "with"} & {*label} for word in label}
+        # An article's labels name its topics, and one such as "has-sidebar" describes a wrapper.
+        split = [words for words in map(_WORD.findall, labels) if name != "article" or len(words) == 1]
+        words = {word for words in split if not {"has", "no", "with"}.intersection(words) for word in words}
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         furniture = hidden or bool(words & FURNITURE_NAMES) or "header" in words and centrality < 2
     return _Open(name, furniture, around.link or name == "a", centrality)

@@ -24,7 +24,7 @@ def test_stretches_run_from_a_surge_to_the_next_dive():
     [
         f"<div>Site</div><div><ul>{MENU}</ul></div><div><div>{BODY}</div></div><div>&copy; 2020 Someone</div>",
         f"<header>{OTHER}</header><main>{BODY}<div id='comments'><p>{OTHER}</p></div></main><aside>{OTHER}</aside>",
-        f"<div>{OTHER}</div><article>{BODY}</article><form><p>{OTHER}</form><footer>{OTHER}",
+        f"<div>{OTHER}</div><article class='tag-social'>{BODY}</article><form><p>{OTHER}</form><footer>{OTHER}",
         f"<body class='nav-open'><div class='cookie-notice'>{OTHER}</div><div class='page has-sidebar'>{BODY}</div>",
         f"<title>No</title><style>p{{}}</style><script>x='</p>{OTHER}'</script><!-- <p>{OTHER}</p> -->{BODY}",
         f"<ARTICLE><header><h1>Title</h1></header>{FIRST}<div class=ad>{OTHER}</div>Yes.<BR>{SECOND}<p hidden>No",
