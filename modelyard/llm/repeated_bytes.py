@@ -8,7 +8,8 @@
 3. Each shard's suffix array, reduced to one entry per distinct string, is split into *runs* by
    anchor. Equal strings have equal anchors, so each run is merged only with those of its bucket,
    by binary search on the bytes themselves. Neighbouring strings mostly share their anchor, and
-   travel as one excerpt. Strings under a very frequent anchor are spread by their own fingerprint.
+   travel as one excerpt. Strings under a very frequent anchor are spread by their own fingerprint,
+   and those whose anchor has all its documents in this one shard need not travel at all.
 """
 
 import math
@@ -17,6 +18,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ from modelyard.llm.arrays import (
     portions,
     ranges,
     run_bounds,
+    run_heads,
     single_chunk,
     span_lists,
     window_keys,
@@ -67,7 +70,7 @@ _MARKS = pa.schema(dict.fromkeys(["row", "start", "count", "source"], pa.int64()
 _EXCERPT = pa.struct(dict.fromkeys(["row", "doc_id", "start", "size"], pa.int64()))
 _RUNS = pa.schema({"bucket": pa.int64(), "data": pa.binary(), "suffixes": pa.binary(), "excerpts": pa.list_(_EXCERPT)})
 _MARKS_AND_RUNS = pa.unify_schemas([_MARKS, _RUNS])
-_REGIONS = "row bigint, doc_id bigint, start bigint, data binary, likeness bigint"
+_REGIONS = "row bigint, doc_id bigint, start bigint, data binary, holders array<bigint>, likeness bigint"
 
 
 class _Routing(NamedTuple):
@@ -77,11 +80,9 @@ class _Routing(NamedTuple):
     layout: KeyLayout
     hot_anchors: np.ndarray
 
-    def bucket_of(self, data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-        keys = mix(_anchors(data, length)[places])
-        hot = np.isin(self.layout.shorten(keys), self.hot_anchors)
-        if hot.any():
-            keys[hot] = _fingerprints(data, length)[places[hot]]
+    def buckets_of(self, data: np.ndarray, places: np.ndarray, anchors: np.ndarray, length: int) -> np.ndarray:
+        hot = pd.Index(self.layout.shorten(anchors)).isin(self.hot_anchors)
+        keys = np.where(hot, _fingerprints(data, length)[places], anchors) if hot.any() else anchors
         return (keys % self.buckets).view(np.int64)
 
 
@@ -156,10 +157,23 @@ def _map_repeats(rows: DataFrame, apply, columns: str, length: int, shard_bytes:
 def _find_marks(blocks: Blocks, length: int, shard_bytes: int, lasting: Scratch) -> DataFrame:
     spark = lasting.spark
     with Scratch(spark) as scratch:
-        expected_anchors = 2 * blocks.text_bytes // (max(length - ANCHOR_BYTES, 0) + 2)
-        anchors = find_repeated_keys(blocks, partial(_distinct_anchors, length), scratch, expected_anchors, FILTER_WIDTH)
+        indexed, tasks = _index_regions(blocks, length, shard_bytes, scratch)
+        release_shuffles(spark)
+        runs = indexed.where("bucket IS NOT NULL").select(_RUNS.names).repartition(tasks, "bucket")
+        merged = runs.groupBy("bucket").applyInArrow(lambda own: _merge_runs(length, own), from_arrow_schema(_MARKS))
+        marks = lasting.store(indexed.where("bucket IS NULL").select(_MARKS.names).unionByName(merged))
+    release_shuffles(spark)
+    return marks
+
+
+def _index_regions(blocks: Blocks, length: int, shard_bytes: int, output: Scratch) -> tuple[DataFrame, int]:
+    """The marks and runs of all shards, and a number of tasks that suits their size."""
+    with Scratch(output.spark) as scratch:
+        expected = 2 * blocks.text_bytes // (max(length - ANCHOR_BYTES, 0) + 2)
+        anchors = find_repeated_keys(blocks, partial(_distinct_anchors, length), scratch, expected, FILTER_WIDTH)
+        texts = blocks.table.select("block", "row", "doc_id", "text")
         cut_regions = partial(_regions_of_block, length, shard_bytes // 2)
-        regions = scratch.store(map_blocks(blocks.table["block", "row", "doc_id", "text"], anchors, cut_regions, _REGIONS))
+        regions = scratch.store(map_blocks(texts, anchors, cut_regions, _REGIONS))
 
         region_bytes = regions.agg(F.zeroifnull(F.sum(F.octet_length("data")))).first()[0]
         tasks = share_count(regions, region_bytes, SHARDS_PER_TASK * SHARD_BYTES)
@@ -167,13 +181,7 @@ def _find_marks(blocks: Blocks, length: int, shard_bytes: int, lasting: Scratch)
         routing = _Routing(buckets, anchors.layout, anchors.most_frequent(HOT_ANCHORS, HOT_DOCUMENTS))
         side_by_side = regions.repartitionByRange(tasks, "likeness", "row").sortWithinPartitions("likeness", "row")
         index_shards = partial(_index_shards, length, shard_bytes, routing)
-        indexed = scratch.store(side_by_side.mapInArrow(index_shards, from_arrow_schema(_MARKS_AND_RUNS)))
-
-        runs = indexed.where("bucket IS NOT NULL").select(_RUNS.names).repartition(tasks, "bucket")
-        merged = runs.groupBy("bucket").applyInArrow(lambda own: _merge_runs(length, own), from_arrow_schema(_MARKS))
-        marks = lasting.store(indexed.where("bucket IS NULL").select(_MARKS.names).unionByName(merged))
-    release_shuffles(spark)
-    return marks
+        return output.store(side_by_side.mapInArrow(index_shards, from_arrow_schema(_MARKS_AND_RUNS))), tasks
 
 
 def _fingerprints(data: np.ndarray, length: int) -> np.ndarray:
@@ -207,23 +215,29 @@ def _distinct_anchors(length: int, part: pa.Array, _: CountOf) -> np.ndarray:
 
 
 def _regions_of_block(length: int, most_strings: int, documents: pa.Table, count_of: CountOf) -> pa.Table:
-    """The regions around shared anchors. Near copies mostly agree in ``likeness``, their least such anchor."""
+    """The regions around shared anchors, and for each stretch of a region how many documents hold its anchor.
+
+    A document's ``likeness`` is its least shared anchor, in which near copies mostly agree.
+    """
     regions = []
     for numbers, part in slices_of(documents["text"]):
         texts = Ragged.from_bytes(part)
         firsts, sizes, keys = _anchor_stretches(texts, length)
-        shared = count_of(keys) > 1
+        holders = count_of(keys)
+        shared = np.flatnonzero(holders > 1)
         likeness = np.full(texts.rows, np.iinfo(np.int64).max)
         np.minimum.at(likeness, texts.owners_of(firsts[shared]), keys[shared].view(np.int64))
         places = ranges(firsts[shared], sizes[shared])
         bounds = consecutive_runs(places, places // most_strings)
         starts, ends = places[bounds[:-1]], places[bounds[1:] - 1] + length
-        owners = texts.owners_of(starts)
+        owners, stretches = texts.owners_of(starts), np.repeat(shared, sizes[shared])
+        own_stretches = Ragged(stretches, bounds).where(run_heads(stretches, places // most_strings))
         columns = {
             "row": documents["row"][numbers].take(owners),
             "doc_id": documents["doc_id"][numbers].take(owners).fill_null(np.iinfo(np.int64).max),
             "start": starts - texts.bounds[owners],
             "data": cut(texts.values, starts, ends).to_binary(),
+            "holders": Ragged(holders[own_stretches.values], own_stretches.bounds).to_lists(),
             "likeness": likeness[owners],
         }
         regions.append(pa.table(columns))
@@ -262,7 +276,8 @@ def _index_shards(
         for numbers in portions(Ragged.from_bytes(batch["data"]).lengths, shard_bytes):
             shard = _Excerpts.of(Ragged.from_bytes(batch["data"][numbers]), batch[numbers])
             distinct, marks = _group_equal_strings(shard, length)
-            runs = _split_into_runs(shard, distinct, length, routing)
+            buckets = _destinations(shard, Ragged.from_lists(batch["holders"][numbers]).values, length, routing)
+            runs = _split_into_runs(shard, distinct[buckets[distinct] >= 0], buckets, length)
             yield from pa.concat_tables([marks, runs], promote_options="default").to_batches()
 
 
@@ -293,10 +308,23 @@ def _group_equal_strings(shard: _Excerpts, length: int) -> tuple[np.ndarray, pa.
     return order[~settled[order]], pa.concat_tables([shard.marks(others[later]), shard.marks(echoes, earliest[echoes])])
 
 
-def _split_into_runs(shard: _Excerpts, suffixes: np.ndarray, length: int, routing: _Routing) -> pa.Table:
+def _destinations(shard: _Excerpts, holders: np.ndarray, length: int, routing: _Routing) -> np.ndarray:
+    """The bucket of the string at each place, or -1 if no other shard can hold it."""
+    firsts, sizes, anchors = _anchor_stretches(shard.text, length)
+    by_row = Ragged(anchors, run_bounds(shard.locate(firsts)[0])).tally()[0]
+    # The first and the last document may go on in another shard, so they do not count as being here.
+    here = pd.Series(by_row.values[by_row.bounds[1] : by_row.bounds[-2]]).value_counts(sort=False)
+    leaving = here.reindex(anchors, fill_value=0).to_numpy() < holders
+    places, their_anchors = ranges(firsts[leaving], sizes[leaving]), np.repeat(anchors[leaving], sizes[leaving])
+    buckets = np.full(len(shard.text.values), -1)
+    buckets[places] = routing.buckets_of(shard.text.values, places, their_anchors, length)
+    return buckets
+
+
+def _split_into_runs(shard: _Excerpts, suffixes: np.ndarray, destinations: np.ndarray, length: int) -> pa.Table:
     """Per bucket, the excerpts that hold its strings, and where in them the strings start, in suffix order."""
     data, places = shard.text.values, np.sort(suffixes)
-    buckets = routing.bucket_of(data, places, length)
+    buckets = destinations[places]
     stretches = consecutive_runs(places, buckets)
     by_bucket = np.argsort(buckets[stretches[:-1]], kind="stable")
     heads, counts = stretches[:-1][by_bucket], np.diff(stretches)[by_bucket]
