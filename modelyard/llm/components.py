@@ -23,14 +23,13 @@ def connected_components(links: DataFrame, scratch: Scratch, links_per_task: int
     """
     links = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     tasks = max(1, math.ceil(links.count() / links_per_task))
-    dealt = links.repartition(tasks, "node", "root")
+    dealt = links.repartition(tasks)
     while True:
         stars = scratch.store(dealt.mapInArrow(_reduce_to_stars, "node bigint, root bigint"))
-        parents = stars.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("greatest"))
+        parents = stars.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("roots"))
         onward = lookup(stars, parents.selectExpr("node AS root", "least"), ["root"], ["node"])
-        unsettled = parents.where("least < greatest").select("node").union(onward.dropna().select("node"))
-        if tasks == 1 or unsettled.isEmpty():
-            return parents.selectExpr("node", "least AS root")
+        if tasks == 1 or parents.where("roots > 1").isEmpty() and onward.dropna().isEmpty():
+            return stars
         dealt = onward.selectExpr("node", "coalesce(least, root) AS root").repartition(tasks, "node")
 
 

@@ -6,13 +6,12 @@ which documents share too little to have any partner. The others are sampled and
 distinct text.
 
 The members of a band's bucket are not paired up. Each is first verified against the bucket's
-most typical member, which connects a group of near copies in linear time. Only members that are
-still apart after that, and whose weights allow a link, are verified against each other. So the
-classes are exactly those that verifying every pair of every bucket would give.
+most typical member, which connects a group of near copies in linear time. Then only those outside
+the bucket's largest component are verified against the rest, in tiles that return no more than a
+spanning forest. So no link between two texts that share a bucket is lost.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +26,13 @@ from modelyard.llm.blocks import BLOCK_BYTES, CountOf, deal_into_blocks, find_re
 from modelyard.llm.components import connected_components
 from modelyard.llm.scratch import Scratch, release_shuffles
 from modelyard.llm.texts import BYTES_PER_WORD, id_and_text, slices_of, split_words, text_or_empty
-from modelyard.llm.weighted_minhash import WeightedSampler, band_keys, weighted_jaccard
+from modelyard.llm.weighted_minhash import WeightedSampler, WeightedSets, band_keys
 from modelyard.operators.joins import lookup
 
 # Bytes sent per counted shingle: about four in a billion get another's documents added to their own.
 SHINGLE_WIDTH = 6
 SHINGLES_PER_TASK, SHINGLES_PER_SLICE = 2**21, 2**14
-# The most members of one bucket, or partners of one text, that share a join key.
+# One task verifies about this many texts against as many others at a time.
 TILE = 256
 # Allows for rounding in weights of single precision.
 _TOLERANCE = 1e-6
@@ -187,68 +186,59 @@ def _connect(texts: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     pivots = entries.groupBy("bucket").agg(typical, F.count("*").alias("size")).where("size > 1").drop("size")
     members = scratch.store(lookup(entries.drop("rarity"), scratch.store(pivots), ["bucket"], ["node"], "inner"))
 
-    verify = partial(_verified, texts=texts, threshold=threshold, scratch=scratch)
-    stars = scratch.store(connected_components(verify(members.where("node <> pivot")["pivot", "node"]), scratch))
-    placed = members.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return connected_components(stars.union(verify(_undecided_pairs(placed, scratch))), scratch)
+    around_pivots = members.selectExpr("pivot AS group", "node", "node AS root", "node = pivot AS probes")
+    stars = connected_components(_links_within_groups(around_pivots, texts, threshold, scratch), scratch)
 
+    placed = members.join(stars, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    parts = placed.groupBy("bucket", "root").count().groupBy("bucket")
+    largest = parts.agg(F.max(F.struct("count", "root"))["root"].alias("group"), F.count("*").alias("parts"))
+    mixed = lookup(placed, scratch.store(largest.where("parts > 1").drop("parts")), ["bucket"], ["node"], "inner")
+    around_largest = mixed.selectExpr("group", "node", "root", "root <> group AS probes")
+    return connected_components(stars.union(_links_within_groups(around_largest, texts, threshold, scratch)), scratch)
 
-def _undecided_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs in one bucket but different components whose weights do not rule a link out.
 
-    One of the two lies outside the bucket's largest component, and only those few are sent to
-    meet the rest, a tile at a time.
+def _links_within_groups(members: DataFrame, texts: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Enough links between roots to connect each member that ``probes`` with all similar members of its group.
+
+    A large group is cut into tiles, with its probes dealt over the lines and all members over the columns.
     """
-    sizes = members.groupBy("bucket", "root").count()
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"),
-        F.ceil(F.sum("count") / TILE).alias("columns"),
-        F.ceil((F.sum("count") - F.max("count")) / TILE).alias("lines"),
-    )
-    members = scratch.store(lookup(members, scratch.store(mixed.where("lines > 0")), ["bucket"], ["node"], "inner"))
-
-    def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
-        tiles = [f"pmod(hash(node), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) AS {every}"]
-        return rows.selectExpr("bucket", "node", "root", "largest", "total", "reach", *tiles)
-
-    strays = tiled(members.where("root <> largest"), "line", "column").alias("stray")
-    return (
-        strays.join(tiled(members, "column", "line").alias("other"), ["bucket", "line", "column"])
-        .where("other.root = other.largest OR other.root < stray.root")
-        .where("stray.total <= other.reach AND other.total <= stray.reach")
-        .select("stray.node", "other.node")
+    members = scratch.store(members.distinct())
+    sizes = [F.ceil(F.count_if("probes") / TILE).alias("lines"), F.ceil(F.count("*") / TILE).alias("columns")]
+    large = scratch.store(members.groupBy("group").agg(*sizes).where("columns > 1"))
+    as_probe = "transform(sequence(0, columns - 1), column -> (pmod(hash(node), lines) AS line, column, true AS probe))"
+    as_member = "transform(sequence(0, lines - 1), line -> (line, pmod(hash(node), columns) AS column, false AS probe))"
+    tiles = (
+        lookup(members, large, ["group"], ["node"])
+        .fillna(1, ["lines", "columns"])
+        .join(texts.select("node", "shingles", "weights", "total", "reach"), "node")
+        .selectExpr("*", f"inline(concat(IF(probes, {as_probe}, array()), {as_member}))")
+        .groupBy("group", "line", "column")
     )
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Those pairs of nodes that are similar enough. A first node with many partners is salted."""
-
-    @F.arrow_udf("double")
-    def similarity(*columns: pa.Array) -> pa.Array:
-        lists = [Ragged.from_lists(column) for column in columns]
-        return pa.array([weighted_jaccard(*(rows.row(pair) for rows in lists)) for pair in range(len(columns[0]))])
-
-    def vectors(side: str) -> DataFrame:
-        return texts.selectExpr(f"node AS {side}", f"shingles AS {side}_shingles", f"weights AS {side}_weights")
-
-    pairs = scratch.store(pairs.toDF("first", "second").distinct())
-    salts = scratch.store(pairs.groupBy("first").agg(F.ceil(F.count("*") / TILE).alias("salts")))
-    salted = lookup(pairs, salts, ["first"], ["second"]).selectExpr("first", "second", "pmod(hash(second), salts) AS salt")
-    firsts = vectors("first").join(salts, "first").withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
-    score = similarity("first_shingles", "first_weights", "second_shingles", "second_weights")
-    compared = salted.join(vectors("second"), "second").join(firsts, ["first", "salt"])
-    links = scratch.store(compared.where(score >= threshold * (1 - _TOLERANCE)).select("first", "second"))
+    links = scratch.store(tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "node bigint, root bigint"))
     release_shuffles(scratch.spark)
     return links
 
 
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Verify each probe against the members that it is not connected with yet and whose weights allow a link."""
+    vectors = WeightedSets(Ragged.from_lists(tile["shingles"]), Ragged.from_lists(tile["weights"]).values)
+    probes, totals, reaches = (tile[name].to_numpy() for name in ("probe", "total", "reach"))
+    roots, components = np.unique(tile["root"].to_numpy(), return_inverse=True)
+    merged = np.arange(len(roots))
+    for probe in np.flatnonzero(probes):
+        current = merged[components]
+        possible = ~probes & (current != current[probe]) & (totals <= reaches[probe]) & (totals[probe] <= reaches)
+        if possible.any():
+            similar = vectors.similarities(probe, np.flatnonzero(possible)) >= threshold * (1 - _TOLERANCE)
+            merged[np.isin(merged, current[possible][similar])] = current[probe]
+    return pa.table({"node": roots, "root": roots[merged]}).filter(roots != roots[merged])
+
+
 def _name_classes(rows: DataFrame, texts: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each row the first document and the size of its class, which a text without links forms alone."""
-    digests = texts.select("node", "digest")
-    roots = components.select("root").distinct().join(digests.toDF("root", "class"), "root")
-    linked = lookup(components.join(digests, "node"), roots, ["root"], ["node"]).select("digest", "class")
-    placed = lookup(rows, scratch.store(linked), ["digest"], ["doc_id"])
-    placed = scratch.store(placed.withColumn("class", F.coalesce("class", "digest")))
+    with_roots = components.union(components.select("root").distinct().select("root", "root"))
+    linked = scratch.store(texts.join(with_roots, "node").select("digest", "root"))
+    placed = lookup(rows, linked, ["digest"], ["doc_id"]).withColumn("class", F.expr("nvl(binary(hex(root)), digest)"))
     standing = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
     classes = placed.groupBy("class").agg(F.min(standing).alias("first"), F.count("*").alias("class_size"))
     return lookup(placed, scratch.store(classes.where("class_size > 1")), ["class"], ["doc_id"]).select(

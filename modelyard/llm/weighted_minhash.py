@@ -1,6 +1,7 @@
 """Signatures of weighted sets, by Ioffe's improved consistent weighted sampling."""
 
 import numpy as np
+import pandas as pd
 
 from modelyard.llm.arrays import GOLDEN, Ragged, mix
 
@@ -41,8 +42,19 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return signatures.reshape(len(signatures), bands, -1).sum(axis=2, dtype=np.uint64)
 
 
-def weighted_jaccard(first: np.ndarray, first_weights: np.ndarray, second: np.ndarray, second_weights: np.ndarray) -> float:
-    """The sum of the lesser weights of all elements over the sum of the greater ones."""
-    _, in_first, in_second = np.intersect1d(first, second, assume_unique=True, return_indices=True)
-    common = np.minimum(first_weights[in_first], second_weights[in_second]).sum(dtype=float)
-    return common / (first_weights.sum(dtype=float) + second_weights.sum(dtype=float) - common)
+class WeightedSets:
+    """Non-empty sets with a weight for each element, ready for exact comparison."""
+
+    def __init__(self, sets: Ragged, weights: np.ndarray):
+        numbers, elements = pd.factorize(sets.values)
+        self._sets, self._weights = Ragged(numbers, sets.bounds), Ragged(weights.astype(float), sets.bounds)
+        self._totals = np.add.reduceat(self._weights.values, sets.bounds[:-1])
+        self._elements = len(elements)
+
+    def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard similarities: the sum of all elements' lesser weights over that of their greater ones."""
+        own = np.zeros(self._elements)
+        own[self._sets.row(one)] = self._weights.row(one)
+        theirs = self._weights.take(others)
+        common = np.add.reduceat(np.minimum(own[self._sets.take(others).values], theirs.values), theirs.bounds[:-1])
+        return common / (self._totals[one] + self._totals[others] - common)
