@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import Ragged, run_bounds
-from modelyard.llm.scratch import Scratch, release_shuffles
 from modelyard.llm.texts import ROW_BYTES, slices_of
+from modelyard.runtime.scratch import Scratch, release_shuffles
 
 BLOCK_BYTES = 2**23
 KEYS_PER_BUCKET = 2**20

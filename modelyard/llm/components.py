@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.scratch import Scratch
 from modelyard.operators.joins import lookup
+from modelyard.runtime.scratch import Scratch
 
 LINKS_PER_TASK = 2**20
 
@@ -17,7 +17,7 @@ LINKS_PER_TASK = 2**20
 def connected_components(links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` with the least node of its component, ``root``; roots themselves are not listed.
 
-    ``links`` is a stored table of two integer columns. In each round, every task reduces its share
+    ``links`` is a stored table of two integer columns. In each pass, every task reduces its share
     of the links to stars, and then every link skips ahead to its target's own root, so that long
     chains halve. Links are dealt by their greater end, which spreads a star over all tasks.
     """

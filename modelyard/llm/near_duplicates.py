@@ -24,10 +24,10 @@ from modelyard.functions.columns import as_column
 from modelyard.llm.arrays import Ragged, bounds_of, mix, portions, window_keys
 from modelyard.llm.blocks import BLOCK_BYTES, CountOf, deal_into_blocks, find_repeated_keys, map_blocks, share_count
 from modelyard.llm.components import connected_components
-from modelyard.llm.scratch import Scratch, release_shuffles
 from modelyard.llm.texts import BYTES_PER_WORD, id_and_text, slices_of, split_words, text_or_empty
 from modelyard.llm.weighted_minhash import WeightedSampler, WeightedSets, band_keys
 from modelyard.operators.joins import lookup
+from modelyard.runtime.scratch import Scratch, release_shuffles
 
 # Bytes sent per counted shingle: about four in a billion get another's documents added to their own.
 SHINGLE_WIDTH = 6

@@ -54,9 +54,9 @@ from modelyard.llm.blocks import (
     map_blocks,
     share_count,
 )
-from modelyard.llm.scratch import Scratch, release_shuffles
 from modelyard.llm.suffix_arrays import common_prefixes, outranked_in_merge, suffix_array
 from modelyard.llm.texts import id_and_text, slices_of
+from modelyard.runtime.scratch import Scratch, release_shuffles
 
 SHARD_BYTES = 2**20
 SHARDS_PER_TASK = 4
