@@ -43,6 +43,8 @@ LOOK_ALIKE_COST, REPETITION_COST, SEPARATOR_COST, STRAY_SYMBOL_COST = 2.0, 1.0,
 _SYMBOLS, _BASIC_LETTERS, _ORDER = 32, 26, 4
 # How many observations the next lower order counts for in each context.
 _SMOOTHING = 5
+# A path that costs this much more than the best is given up: it is three million times less likely.
+_BEAM = 15.0
 _REMEMBERED_WORDS = 100_000
 
 
@@ -67,21 +69,29 @@ class Deobfuscator:
         return pa.array(restored, pa.string())
 
     def decode(self, stretch: str) -> str:
-        """The cheapest path through the readings of ``stretch``; a state is the word's last three symbols."""
-        costs, paths = self._costs.data, {0: (0.0, "")}
+        """The cheapest path through the readings of ``stretch``.
+
+        A state is the word's last three symbols. Its best path is kept as a cost and a linked list of readings.
+        """
+        costs, paths, least = self._costs.data, {0: (0.0, None)}, 0.0
         for previous, seen in zip(" " + stretch, stretch):
-            extended = {}
+            hopeful, paths = [(state, *path) for state, path in paths.items() if path[0] < least + _BEAM], {}
             for meant, channel_cost in _readings(previous, seen):
                 symbol = _symbol_of(meant)
-                for state, (cost, text) in paths.items():
+                for state, cost, trail in hopeful:
                     cost += channel_cost
                     if symbol or (meant and state):
                         gram = state * _SYMBOLS + symbol
                         cost, state = cost + costs[gram], gram % _SYMBOLS ** (_ORDER - 1) if symbol else 0
-                    if state not in extended or cost < extended[state][0]:
-                        extended[state] = (cost, text + meant)
-            paths = extended
-        return min((cost + (costs[state * _SYMBOLS] if state else 0), text) for state, (cost, text) in paths.items())[1]
+                    if state not in paths or cost < paths[state][0]:
+                        paths[state] = (cost, (trail, meant))
+            least = min(cost for cost, _ in paths.values())
+        _, trail = paths[min(paths, key=lambda state: paths[state][0] + (state and costs[state * _SYMBOLS]))]
+        backwards = []
+        while trail:
+            trail, meant = trail
+            backwards.append(meant)
+        return "".join(reversed(backwards))
 
     def _rewrite(self, text: str, spans: np.ndarray) -> str:
         if len(self._decoded) > _REMEMBERED_WORDS:

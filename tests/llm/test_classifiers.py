@@ -35,6 +35,7 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark):
         "he11o $tup!d l0s3r": "hello stupid loser",
         "a f o o l, an i.d.i.o.t!": "a fool, an idiot!",
         "Stuuuupid foooool id*ot": "Stupid fool idiot",
+        f"lo{'s' * 200_000}er": "loser",
         **{text: text for text in ("", "Call 555 1234 or 1 2 3.", "Été | 日本語 | a book!")},
     }
     assert fit_deobfuscator(corpus).restore(pa.array(list(cases))).to_pylist() == list(cases.values())
