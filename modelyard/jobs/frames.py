@@ -18,12 +18,13 @@ READ_UP_TO = "read_up_to"
 
 
 def frame_table(spark: SparkSession, output: str, layout: SeriesLayout) -> Table:
+    """A frame that is kept current, and so is stored by week."""
     return Table(spark, f"{output}/frame", key=[*layout.keys, "hour_start"], partition_by=by_week("hour_start"))
 
 
 def write_frame(readings: DataFrame, layout: SeriesLayout, output: str, lags: int = 1) -> DataFrame:
     """Prepare the frame and store it as ``<output>/frame``, replacing an earlier one."""
-    table = frame_table(readings.sparkSession, output, layout)
+    table = Table(readings.sparkSession, f"{output}/frame")
     table.replace(prepare_frame(readings, layout, lags), {READ_UP_TO: ""})
     return table.read()
 

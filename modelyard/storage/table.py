@@ -56,7 +56,8 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self._partitioning = Partitioning(partition_by) if isinstance(partition_by, str) else partition_by
+        self._declared = Partitioning(partition_by) if isinstance(partition_by, str) else partition_by
+        self._partitioning = self._declared
         self._folder, self._commits = Folder(spark, self.path), Folder(spark, f"{self.path}/_commits")
         self._commit = {"number": 0, "notes": {}}
 
@@ -88,7 +89,9 @@ class Table:
         return self.read()
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._write(rows, notes, self._folder.names() if self.exists() else [], keep_columns=False)
+        replaced = self._folder.names() if self.exists() else []
+        self._partitioning = self._declared
+        self._write(rows, notes, replaced, keep_columns=False)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add files, leaving all others as they are. The rows may bring new columns, but no other types."""
@@ -126,7 +129,8 @@ class Table:
         column, derived_by = self._partitioning or (None, None)
         if derived_by:
             rows = rows.withColumn(column, F.expr(derived_by))
-        if column:
+        if derived_by or column in self.key:
+            # Such partitions are many, and every task would write a small file to each.
             rows = rows.hint("rebalance", column)
         schema = self._widened(rows.schema) if keep_columns else rows.schema
         draft = f"_writes/{uuid.uuid4().hex}"
