@@ -24,8 +24,9 @@ MAX_LABELLED = 20_000
 THRESHOLD = 0.5
 # A cue is the start of a word; a space after the last letter makes it the whole word.
 SHORTEST_CUE, LONGEST_CUE = 3, 10
-# Cues are chosen among this many starts, most of whose uses are in toxic documents.
-CANDIDATES, LEAST_PRECISION = 5000, 0.55
+# Cues are chosen among this many starts. Most of their uses are in toxic documents, and the
+# log-likelihood ratio of that against chance reaches this value.
+CANDIDATES, LEAST_PRECISION, LEAST_SURPRISE = 5000, 0.55, 10
 # A toxic document counts this much less for each chosen cue it has; a cue must explain this much.
 EXPLAINED_DISCOUNT, LEAST_GAIN = 0.65, 1.4
 _RIDGE, _NEWTON_STEPS = 0.1, 40
@@ -61,7 +62,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
             return ToxicityModel(deobfuscator, cues, np.array([-np.inf, 0, 0]))
         features = per_text(lambda texts: pa.array(_features(texts, cues).tolist()), "array<double>")
         examples = restored.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
-    coefficients = _fit_logistic(np.array(examples["features"].to_pylist()), examples["label"].to_numpy())
+    inputs, outcomes = np.array(examples["features"].to_pylist()), examples["label"].to_numpy()
+    coefficients = _fit_logistic(inputs, outcomes)
+    # Length may excuse a cue, but never counts against a text.
+    if coefficients[-1] > 0:
+        coefficients = np.append(_fit_logistic(inputs[:, :-1], outcomes), 0)
     return ToxicityModel(deobfuscator, cues, coefficients)
 
 
@@ -110,7 +115,10 @@ def _choose_cues(restored: DataFrame) -> dict[str, float]:
     holder = "IF(label, doc_id, NULL)"
     uses = words.selectExpr("word", "1 AS uses", "int(label) AS toxic", f"{holder} AS first", f"{holder} AS last")
     by_cue = uses.groupBy("word").agg(*counts, *holders).withColumn("cue", cue).groupBy("cue").agg(*counts, *holders)
-    telling = by_cue.where(f"first < last AND toxic >= {LEAST_PRECISION} * uses")
+    share = restored.selectExpr("(1 + sum(length(text) * int(label))) / (2 + sum(length(text)))").first()[0] or 0.5
+    sides = (("toxic", share), ("(uses - toxic)", 1 - share))
+    surprise = " + ".join(f"{seen} * ln(greatest({seen}, 1) / (uses * {chance}D))" for seen, chance in sides)
+    telling = by_cue.where(f"first < last AND toxic >= {LEAST_PRECISION} * uses AND {surprise} >= {LEAST_SURPRISE}")
     candidates = telling.orderBy(F.desc("toxic"), "uses", "cue").limit(CANDIDATES)
     in_toxic = words.where("label").withColumn("cue", cue).join(F.broadcast(candidates), "cue")
     forms = in_toxic.groupBy("cue", "doc_id", F.expr("toxic / (uses + 1) AS precision")).count()
