@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.functions.columns import quoted
+from modelyard.functions.columns import as_column, quoted
 from modelyard.runtime.files import Folder
 from modelyard.runtime.scratch import materialize
 
@@ -99,12 +99,12 @@ class Table:
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace all rows of the keys found in ``rows`` and add the others, rewriting only their partitions."""
+        changes = materialize(rows)
         if not self.exists():
-            self.replace(_live(rows), notes)
+            self.replace(_live(changes), notes)
             return
         if not self.key:
             raise ValueError(f"Upserting into {self.path} needs a key.")
-        changes = materialize(rows)
         if self._partitioning:
             values = self._partitions_of(changes)
             paths = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -130,8 +130,10 @@ class Table:
         if derived_by:
             rows = rows.withColumn(column, F.expr(derived_by))
         if derived_by or column in self.key:
-            # Such partitions are many, and every task would write a small file to each.
-            rows = rows.hint("rebalance", column)
+            # Such partitions are many. Ranges give each few files, split a large one and let a filter skip row groups.
+            order = [as_column(name) for name in dict.fromkeys([column, *self.key])]
+            tasks = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         schema = self._widened(rows.schema) if keep_columns else rows.schema
         draft = f"_writes/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{draft}/new", partitionBy=column)

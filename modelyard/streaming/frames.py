@@ -18,7 +18,7 @@ def keep_frame(readings: DataFrame, layout: SeriesLayout, output: str, interval:
     ``<output>/readings``. In operator state, a busy series would be one ever-growing entry.
     """
     readings, layout = layout.keyed(readings)
-    received = Table(readings.sparkSession, f"{output}/readings", partition_by=by_week(layout.time))
+    received = Table(readings.sparkSession, f"{output}/readings", [*layout.keys, *layout.order], by_week(layout.time))
     frame = frame_table(readings.sparkSession, output, layout)
 
     def absorb(arrivals: DataFrame, batch_id: int) -> None:

@@ -41,7 +41,7 @@ def monitor_degradation(
     (forecasts, _), (readings, layout) = layout.keyed(forecasts), layout.keyed(readings)
     spark, keys = readings.sparkSession, list(layout.keys)
     day_key, model_key = [*keys, "day"], [*keys, "model_id"]
-    parts = Table(spark, f"{output}/hourly_parts", partition_by=by_week("day"))
+    parts = Table(spark, f"{output}/hourly_parts", key=day_key, partition_by=by_week("day"))
     days = Table(spark, f"{output}/daily_errors", key=day_key, partition_by=by_week("day"))
     status = Table(spark, f"{output}/model_status", key=model_key)
 
