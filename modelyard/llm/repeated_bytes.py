@@ -3,8 +3,8 @@
 1. Every string of the wanted length has an anchor, the least fingerprint among its substrings of a
    fixed length. A string whose anchor no other document has cannot repeat there, so only the
    *regions* of the other strings are indexed. This loses no match and decides none.
-2. Regions are cut into *shards* of bounded size, copies side by side. A shard's suffix array and
-   common prefixes group its equal strings, and all but the earliest document's are marked.
+2. Regions are cut into *shards* of bounded size, with copies side by side and indexed once. A shard's
+   suffix array and common prefixes group its equal strings; all but the earliest document's are marked.
 3. Each shard's suffix array, reduced to one entry per distinct string, is split into *runs* by
    anchor. Equal strings have equal anchors, so each run is merged only with those of its bucket,
    by binary search on the bytes themselves. Neighbouring strings mostly share their anchor, and
@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.functions.columns import as_column
 from modelyard.llm.arrays import (
+    GOLDEN,
     Ragged,
     bounds_of,
     consecutive_runs,
@@ -40,7 +41,6 @@ from modelyard.llm.arrays import (
     run_heads,
     single_chunk,
     span_lists,
-    window_keys,
 )
 from modelyard.llm.blocks import (
     BLOCK_BYTES,
@@ -82,7 +82,7 @@ class _Routing(NamedTuple):
 
     def buckets_of(self, data: np.ndarray, places: np.ndarray, anchors: np.ndarray, length: int) -> np.ndarray:
         hot = pd.Index(self.layout.shorten(anchors)).isin(self.hot_anchors)
-        keys = np.where(hot, _fingerprints(data, length)[places], anchors) if hot.any() else anchors
+        keys = np.where(hot, mix(_fingerprints(data, length)[places]), anchors) if hot.any() else anchors
         return (keys % self.buckets).view(np.int64)
 
 
@@ -185,17 +185,26 @@ def _index_regions(blocks: Blocks, length: int, shard_bytes: int, output: Scratc
 
 
 def _fingerprints(data: np.ndarray, length: int) -> np.ndarray:
-    return window_keys(mix(octets(data)[:-1].copy()), length, 8)
+    """A cheap fingerprint of the ``length`` bytes at each place; only its high bits are evenly spread."""
+    parts = octets(data)[:-1].copy()
+    parts *= GOLDEN
+    parts ^= parts >> 32
+    keys = parts * GOLDEN
+    for offset in range(8, length, 8):
+        offset = min(offset, length - 8)
+        keys[:-offset] += parts[offset:]
+        keys *= GOLDEN
+    return keys
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     """The anchor of the string at each place."""
     least = _fingerprints(data, min(length, ANCHOR_BYTES))
-    substrings, covered = length - ANCHOR_BYTES + 1, 1
+    spare, substrings, covered = least.copy(), length - ANCHOR_BYTES + 1, 1
     while covered < substrings:
         step = min(covered, substrings - covered)
-        least[:-step] = np.minimum(least[:-step], least[step:])
-        covered += step
+        np.minimum(least[:-step], least[step:], out=spare[:-step])
+        least, spare, covered = spare, least, covered + step
     return least
 
 
@@ -274,41 +283,49 @@ def _index_shards(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for numbers in portions(Ragged.from_bytes(batch["data"]).lengths, shard_bytes):
-            shard = _Excerpts.of(Ragged.from_bytes(batch["data"][numbers]), batch[numbers])
+            regions = batch[numbers]
+            whole = _Excerpts.of(Ragged.from_bytes(regions["data"]), regions)
+            destinations = _destinations(whole, Ragged.from_lists(regions["holders"]).values, length, routing)
+            is_copy, copies = _later_copies(whole, regions["data"], length)
+            by_id = np.lexsort((whole.row, whole.doc_id))
+            by_id = by_id[~is_copy[by_id]]
+            originals, buckets = regions.take(by_id), destinations.take(by_id).values
+            shard = _Excerpts.of(Ragged.from_bytes(originals["data"]), originals)
             distinct, marks = _group_equal_strings(shard, length)
-            buckets = _destinations(shard, Ragged.from_lists(batch["holders"][numbers]).values, length, routing)
             runs = _split_into_runs(shard, distinct[buckets[distinct] >= 0], buckets, length)
-            yield from pa.concat_tables([marks, runs], promote_options="default").to_batches()
+            yield from pa.concat_tables([copies, marks, runs], promote_options="default").to_batches()
+
+
+def _later_copies(regions: _Excerpts, data: pa.Array, length: int) -> tuple[np.ndarray, pa.Table]:
+    """Which regions equal one of an earlier document as a whole, and so need no indexing; and their marks."""
+    contents = data.dictionary_encode().indices.to_numpy()
+    earliest = np.full(len(contents), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, contents, regions.doc_id)
+    is_copy = regions.doc_id > earliest[contents]
+    columns = [regions.row, regions.start, regions.text.lengths - length + 1, pa.nulls(len(contents), pa.int64())]
+    return is_copy, pa.table(columns, schema=_MARKS).filter(is_copy)
 
 
 def _group_equal_strings(shard: _Excerpts, length: int) -> tuple[np.ndarray, pa.Table]:
     """One place of each distinct string in its earliest document, in suffix order, and marks for the others."""
     data = shard.text.values
     order = suffix_array(data, length)
-    groups = np.cumsum(common_prefixes(data, order, length) < length)
-    inside = shard.text.fits(length)[order]
-    order, groups = order[inside], groups[inside]
-
-    # Numbering the places by id and row makes the least number of a group its earliest occurrence.
-    by_id = np.lexsort((shard.row, shard.doc_id))
-    places_by_id = ranges(shard.text.bounds[by_id], shard.text.lengths[by_id])
-    numbers = np.empty(len(data), np.int32)
-    numbers[places_by_id] = np.arange(len(data))
-    bounds = run_bounds(groups)
-    earliest = np.arange(len(data))
-    earliest[order] = np.repeat(places_by_id[np.minimum.reduceat(numbers[order], bounds[:-1])], np.diff(bounds))
-
-    owners = shard.text.owners()
-    others = np.flatnonzero(earliest != np.arange(len(data)))
-    own, first = owners[others], owners[earliest[others]]
-    later = shard.doc_id[own] > shard.doc_id[first]
-    echoes = others[shard.row[own] == shard.row[first]]
-    settled = np.zeros(len(data), bool)
-    settled[others[later]] = settled[echoes] = True
-    return order[~settled[order]], pa.concat_tables([shard.marks(others[later]), shard.marks(echoes, earliest[echoes])])
-
-
-def _destinations(shard: _Excerpts, holders: np.ndarray, length: int, routing: _Routing) -> np.ndarray:
+    groups = np.cumsum(common_prefixes(data, order, length) < length, dtype=np.int32)
+    inside = np.flatnonzero(shard.text.fits(length).take(order))
+    order, bounds = order.take(inside), run_bounds(groups.take(inside))
+
+    # The excerpts are in order of id and row, so a group's least place is its earliest occurrence.
+    places = np.arange(len(data), dtype=np.int32)
+    earliest = places.copy()
+    earliest[order] = np.repeat(np.minimum.reduceat(order.astype(np.int32), bounds[:-1]), np.diff(bounds))
+    id_begins, row_begins = (shard.text.bounds[run_bounds(column)] for column in (shard.doc_id, shard.row))
+    later = earliest < np.repeat(id_begins[:-1].astype(np.int32), np.diff(id_begins))
+    echoes = (earliest < places) & (earliest >= np.repeat(row_begins[:-1].astype(np.int32), np.diff(row_begins)))
+    marks = [shard.marks(np.flatnonzero(later)), shard.marks(np.flatnonzero(echoes), earliest[echoes])]
+    return order.compress(~(later | echoes).take(order)), pa.concat_tables(marks)
+
+
+def _destinations(shard: _Excerpts, holders: np.ndarray, length: int, routing: _Routing) -> Ragged:
     """The bucket of the string at each place, or -1 if no other shard can hold it."""
     firsts, sizes, anchors = _anchor_stretches(shard.text, length)
     by_row = Ragged(anchors, run_bounds(shard.locate(firsts)[0])).tally()[0]
@@ -316,9 +333,9 @@ def _destinations(shard: _Excerpts, holders: np.ndarray, length: int, routing: _
     here = pd.Series(by_row.values[by_row.bounds[1] : by_row.bounds[-2]]).value_counts(sort=False)
     leaving = here.reindex(anchors, fill_value=0).to_numpy() < holders
     places, their_anchors = ranges(firsts[leaving], sizes[leaving]), np.repeat(anchors[leaving], sizes[leaving])
-    buckets = np.full(len(shard.text.values), -1)
+    buckets = np.full(len(shard.text.values), -1, np.int32)
     buckets[places] = routing.buckets_of(shard.text.values, places, their_anchors, length)
-    return buckets
+    return Ragged(buckets, shard.text.bounds)
 
 
 def _split_into_runs(shard: _Excerpts, suffixes: np.ndarray, destinations: np.ndarray, length: int) -> pa.Table:

@@ -17,7 +17,7 @@ _RUN_NUMBER = np.dtype(">u4")
 def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
     """The starts of all suffixes in order, by the refinement of Larsson and Sadakane.
 
-    Suffixes that agree so far form a group, named by its place in the array. Each round sorts the
+    Suffixes that agree so far form a group, named by its place in the array. Each pass sorts the
     unfinished groups by the group of the suffix that follows their known prefix, which doubles that
     prefix; finished groups are never touched again. With a ``depth``, it stops once that many bytes
     are in order.
@@ -27,20 +27,24 @@ def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
         raise ValueError(f"A shard holds at most {MAX_SHARD_BYTES} bytes.")
     order, group = np.empty(size, np.int64), np.zeros(size + 1, np.uint32)
     open_places = suffixes = np.arange(size)
-    first_bytes = octets(data)[:size].byteswap() >> (64 - 8 * _FIRST_DEPTH)
-    # The length tells a suffix that ends from one that goes on with zero bytes.
-    keys = first_bytes << 3 | np.minimum(size - suffixes, _FIRST_DEPTH).view(np.uint64)
+    keys = octets(data)[:size].byteswap() >> (64 - 8 * _FIRST_DEPTH) << 3 | _FIRST_DEPTH
+    # Its length tells a suffix that ends from one that goes on with zero bytes.
+    keys[-_FIRST_DEPTH:] -= np.arange(_FIRST_DEPTH, dtype=np.uint64)[_FIRST_DEPTH - min(size, _FIRST_DEPTH) :]
     known = _FIRST_DEPTH
     while len(open_places):
-        packed = np.sort(keys << _BITS | suffixes.view(np.uint64))
-        order[open_places] = suffixes = (packed & MAX_SHARD_BYTES).view(np.int64)
+        keys <<= _BITS
+        keys |= suffixes.view(np.uint64)
+        keys.sort()
+        order[open_places] = suffixes = keys.view(np.int64) & MAX_SHARD_BYTES
         if depth is not None and known >= depth:
             break
-        heads = run_heads(packed >> _BITS)
-        group[suffixes] = names = np.maximum.accumulate(open_places * heads) + 1
-        unfinished = ~(heads & np.roll(heads, -1))
-        open_places, suffixes, names = open_places[unfinished], suffixes[unfinished], names[unfinished]
-        keys = names.view(np.uint64) << _BITS | group.take(suffixes + known, mode="clip")
+        keys >>= _BITS
+        heads = run_heads(keys)
+        group[suffixes] = names = np.maximum.accumulate(open_places.astype(np.uint32) * heads) + 1
+        unfinished = np.flatnonzero(~(heads & np.roll(heads, -1)))
+        open_places, suffixes = open_places.take(unfinished), suffixes.take(unfinished)
+        keys = np.left_shift(names.take(unfinished), _BITS, dtype=np.uint64)
+        keys |= group[min(known, size) :].take(suffixes, mode="clip")
         known *= 2
     return order
 
@@ -53,25 +57,25 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int | None = Non
     """
     size, words = len(data), octets(data)
     depth = size if depth is None else depth
-    steps = max(1, math.isqrt(size) // 8)
-    neighbours = np.full(math.ceil(size / steps) * steps, size)
+    steps = max(1, math.isqrt(size) // 16)
+    neighbours = np.full(math.ceil(size / steps) * steps, size, np.int32)
     neighbours[order[1:]] = order[:-1]
     neighbours = np.ascontiguousarray(neighbours.reshape(-1, steps).T)
-    places = np.arange(0, size, steps)
-    shared = np.zeros(neighbours.shape, np.int64)
-    for step, (others, common) in enumerate(zip(neighbours, shared)):
-        if step:
-            # Beyond the depth the order is arbitrary, and the bound holds only for the same neighbour.
-            carries = (shared[step - 1] < depth) | (others == neighbours[step - 1] + 1)
-            common[:] = np.maximum(shared[step - 1] - 1, 0) * carries
-        most = np.clip(size - np.maximum(places + step, others), 0, depth)
+    places = np.arange(0, size, steps, dtype=np.int32) + np.arange(steps, dtype=np.int32)[:, None]
+    limits = np.clip(size - np.maximum(places, neighbours), 0, depth)
+    # Beyond the depth the order is arbitrary, and the bound holds only for the same neighbour.
+    same_neighbour = neighbours == np.roll(neighbours, 1, axis=0) + 1
+    shared, common = np.empty_like(neighbours), np.zeros(neighbours.shape[1], np.int32)
+    for step, (own, others, most) in enumerate(zip(places, neighbours, limits)):
+        common = (common - 1) * ((common > 0) & ((common < depth) | same_neighbour[step]))
         walking = np.flatnonzero(common < most)
         while len(walking):
-            skipped = common[walking]
-            difference = words[places[walking] + step + skipped] ^ words[others[walking] + skipped]
-            common[walking] = np.minimum(skipped + np.bitwise_count(~difference & (difference - 1)) // 8, most[walking])
-            walking = walking[(difference == 0) & (common[walking] < most[walking])]
-    return shared.T.ravel()[order]
+            skipped = common[walking].astype(np.int64)
+            difference = words[own[walking] + skipped] ^ words[others[walking] + skipped]
+            common[walking] = skipped = skipped + (np.bitwise_count(~difference & (difference - 1)) >> 3)
+            walking = walking[(difference == 0) & (skipped < most[walking])]
+        shared[step] = common = np.minimum(common, most)
+    return shared.T.ravel().take(order)
 
 
 def outranked_in_merge(data: np.ndarray, runs: Ragged, length: int, ranks: np.ndarray) -> np.ndarray:
