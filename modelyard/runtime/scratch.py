@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+EVENT_WAIT_MILLIS = 2000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -74,4 +78,7 @@ class Scratch:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished passes now; it notices them only in a garbage collection."""
+    # A query stays reachable until its events have been delivered.
+    with suppress(Py4JJavaError):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(EVENT_WAIT_MILLIS)
     spark._jvm.System.gc()
