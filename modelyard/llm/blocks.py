@@ -22,6 +22,8 @@ from modelyard.runtime.scratch import Scratch, release_shuffles
 
 BLOCK_BYTES = 2**23
 KEYS_PER_BUCKET = 2**20
+# Beyond this many tasks in a stage, each works through several blocks or buckets in turn.
+MAX_TASKS = 100_000
 # Bytes sent per key where confusing two keys only adds a candidate: one key in a million is affected.
 FILTER_WIDTH = 5
 EXACT_WIDTH = 8
@@ -90,7 +92,7 @@ def deal_into_blocks(docs: DataFrame, scratch: Scratch, block_bytes: int = BLOCK
     """Deal rows with a ``doc_id`` and a non-null ``text`` evenly, whatever sources or copies they come in."""
     documents, text_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     blocks = share_count(docs, text_bytes + ROW_BYTES * documents, block_bytes)
-    files = min(blocks, int(docs.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    files = min(blocks, MAX_TASKS)
     place = F.row_number().over(Window.partitionBy("block").orderBy("doc_id"))
     dealt = (
         docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
@@ -142,7 +144,7 @@ def find_repeated_keys(
 
     texts = blocks.table.select("block", "text")
     tallies = map_blocks(texts, earlier, tally_block, "bucket bigint, block bigint, keys binary, counts binary")
-    by_bucket = tallies.repartition(buckets, "bucket").groupBy("bucket")
+    by_bucket = tallies.repartition(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
     totals = by_bucket.applyInArrow(total_bucket, "block bigint, keys array<bigint>, counts array<bigint>")
     table = scratch.store(totals)
     release_shuffles(scratch.spark)

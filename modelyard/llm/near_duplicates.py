@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import as_column
 from modelyard.llm.arrays import Ragged, bounds_of, mix, portions, window_keys
-from modelyard.llm.blocks import BLOCK_BYTES, CountOf, deal_into_blocks, find_repeated_keys, map_blocks, share_count
+from modelyard.llm.blocks import (
+    BLOCK_BYTES,
+    MAX_TASKS,
+    CountOf,
+    deal_into_blocks,
+    find_repeated_keys,
+    map_blocks,
+    share_count,
+)
 from modelyard.llm.components import connected_components
 from modelyard.llm.texts import BYTES_PER_WORD, id_and_text, slices_of, split_words, text_or_empty
 from modelyard.llm.weighted_minhash import WeightedSampler, WeightedSets, band_keys
@@ -175,7 +183,7 @@ def _sign_distinct_texts(weighed: DataFrame, similarity: Similarity) -> DataFram
     shingles = vectors.agg(F.zeroifnull(F.sum(F.size("weights")))).first()[0]
     copy = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
     distinct = vectors.withColumn("copy", copy).where("copy = 1").drop("copy")
-    dealt = distinct.repartition(share_count(vectors, shingles, SHINGLES_PER_TASK), "digest")
+    dealt = distinct.repartition(min(share_count(vectors, shingles, SHINGLES_PER_TASK), MAX_TASKS), "digest")
     return dealt.withColumns({"buckets": buckets("shingles", "weights"), "node": F.monotonically_increasing_id()})
 
 

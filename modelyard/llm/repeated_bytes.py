@@ -13,77 +13,40 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.functions.columns import as_column
-from modelyard.llm.arrays import (
-    GOLDEN,
-    Ragged,
-    bounds_of,
-    consecutive_runs,
-    covered_spans,
-    cut,
-    mix,
-    octets,
-    outside,
-    portions,
-    ranges,
-    run_bounds,
-    run_heads,
-    single_chunk,
-    span_lists,
-)
+from modelyard.llm.anchors import ANCHOR_BYTES, REGIONS, distinct_anchors, regions_of_block
+from modelyard.llm.arrays import Ragged, covered_spans, outside, span_lists
 from modelyard.llm.blocks import (
     BLOCK_BYTES,
     FILTER_WIDTH,
+    MAX_TASKS,
     ROW_BITS,
     Blocks,
-    CountOf,
-    KeyLayout,
     deal_into_blocks,
     find_repeated_keys,
     map_blocks,
     share_count,
 )
-from modelyard.llm.suffix_arrays import common_prefixes, outranked_in_merge, suffix_array
+from modelyard.llm.shards import MARKS, MARKS_AND_RUNS, RUNS, Routing, index_shards, marked_places, merge_runs
 from modelyard.llm.texts import id_and_text, slices_of
 from modelyard.runtime.scratch import Scratch, release_shuffles
 
 SHARD_BYTES = 2**20
 SHARDS_PER_TASK = 4
-ANCHOR_BYTES = 32
 # Up to this many anchors, each in at least that many documents, count as very frequent.
 HOT_ANCHORS, HOT_DOCUMENTS = 2**16, 1000
 
-# A mark says that the strings at ``count`` places from ``start`` of a row are repeats. With a
-# ``source``, they are repeats only if the equal strings from that place of the same row are.
-_MARKS = pa.schema(dict.fromkeys(["row", "start", "count", "source"], pa.int64()))
-_EXCERPT = pa.struct(dict.fromkeys(["row", "doc_id", "start", "size"], pa.int64()))
-_RUNS = pa.schema({"bucket": pa.int64(), "data": pa.binary(), "suffixes": pa.binary(), "excerpts": pa.list_(_EXCERPT)})
-_MARKS_AND_RUNS = pa.unify_schemas([_MARKS, _RUNS])
-_REGIONS = "row bigint, doc_id bigint, start bigint, data binary, holders array<bigint>, likeness bigint"
-
-
-class _Routing(NamedTuple):
-    """Which bucket merges a string; it depends on the string's bytes alone."""
-
-    buckets: int
-    layout: KeyLayout
-    hot_anchors: np.ndarray
-
-    def buckets_of(self, data: np.ndarray, places: np.ndarray, anchors: np.ndarray, length: int) -> np.ndarray:
-        hot = pd.Index(self.layout.shorten(anchors)).isin(self.hot_anchors)
-        keys = np.where(hot, mix(_fingerprints(data, length)[places]), anchors) if hot.any() else anchors
-        return (keys % self.buckets).view(np.int64)
+# Derives columns from texts and the starts and ends of their repeated spans.
+Derive = Callable[[Ragged, np.ndarray, np.ndarray], pa.Table]
 
 
 def remove_repeated_bytes(
@@ -130,8 +93,10 @@ def strip_repeated_bytes(
     return left.select(*[F.col(others.get(name, name)).alias(name) for name in docs.columns])
 
 
-def _map_repeats(rows: DataFrame, apply, columns: str, length: int, shard_bytes: int, block_bytes: int) -> DataFrame:
-    """Replace ``text`` by the ``columns`` that ``apply`` derives from texts and their repeated spans."""
+def _map_repeats(
+    rows: DataFrame, derive: Derive, columns: str, length: int, shard_bytes: int, block_bytes: int
+) -> DataFrame:
+    """Replace ``text`` by the ``columns`` that ``derive`` gives."""
     if not 8 <= length <= shard_bytes // 4 <= SHARD_BYTES // 4:
         raise ValueError(f"A string has 8 bytes or more, and a shard from four strings to {SHARD_BYTES} bytes.")
     lasting = Scratch(rows.sparkSession)
@@ -141,12 +106,12 @@ def _map_repeats(rows: DataFrame, apply, columns: str, length: int, shard_bytes:
     def apply_to_block(documents: pa.Table, block_marks: pa.Table) -> pa.Table:
         documents = documents.sort_by("row")
         block = Ragged.from_bytes(documents["text"])
-        repeats = _marked_places(block, documents["row"].to_numpy(), block_marks)
+        repeats = marked_places(block, documents["row"].to_numpy(), block_marks)
         results = []
         for numbers, part in slices_of(documents["text"]):
             texts = Ragged.from_bytes(part)
             starts = np.flatnonzero(repeats[block.bounds[numbers.start] : block.bounds[numbers.stop]])
-            results.append(apply(texts, *covered_spans(starts, length, texts)))
+            results.append(derive(texts, *covered_spans(starts, length, texts)))
         carried, derived = documents.drop_columns(["text", "block", "row"]), pa.concat_tables(results)
         return pa.table(carried.columns + derived.columns, carried.column_names + derived.column_names)
 
@@ -159,9 +124,9 @@ def _find_marks(blocks: Blocks, length: int, shard_bytes: int, lasting: Scratch)
     with Scratch(spark) as scratch:
         indexed, tasks = _index_regions(blocks, length, shard_bytes, scratch)
         release_shuffles(spark)
-        runs = indexed.where("bucket IS NOT NULL").select(_RUNS.names).repartition(tasks, "bucket")
-        merged = runs.groupBy("bucket").applyInArrow(lambda own: _merge_runs(length, own), from_arrow_schema(_MARKS))
-        marks = lasting.store(indexed.where("bucket IS NULL").select(_MARKS.names).unionByName(merged))
+        runs = indexed.where("bucket IS NOT NULL").select(RUNS.names).repartition(tasks, "bucket")
+        merged = runs.groupBy("bucket").applyInArrow(lambda own: merge_runs(length, own), from_arrow_schema(MARKS))
+        marks = lasting.store(indexed.where("bucket IS NULL").select(MARKS.names).unionByName(merged))
     release_shuffles(spark)
     return marks
 
@@ -170,216 +135,15 @@ def _index_regions(blocks: Blocks, length: int, shard_bytes: int, output: Scratc
     """The marks and runs of all shards, and a number of tasks that suits their size."""
     with Scratch(output.spark) as scratch:
         expected = 2 * blocks.text_bytes // (max(length - ANCHOR_BYTES, 0) + 2)
-        anchors = find_repeated_keys(blocks, partial(_distinct_anchors, length), scratch, expected, FILTER_WIDTH)
+        anchors = find_repeated_keys(blocks, partial(distinct_anchors, length), scratch, expected, FILTER_WIDTH)
         texts = blocks.table.select("block", "row", "doc_id", "text")
-        cut_regions = partial(_regions_of_block, length, shard_bytes // 2)
-        regions = scratch.store(map_blocks(texts, anchors, cut_regions, _REGIONS))
+        cut_regions = partial(regions_of_block, length, shard_bytes // 2)
+        regions = scratch.store(map_blocks(texts, anchors, cut_regions, REGIONS))
 
         region_bytes = regions.agg(F.zeroifnull(F.sum(F.octet_length("data")))).first()[0]
-        tasks = share_count(regions, region_bytes, SHARDS_PER_TASK * SHARD_BYTES)
+        tasks = min(share_count(regions, region_bytes, SHARDS_PER_TASK * SHARD_BYTES), MAX_TASKS)
         buckets = max(tasks, math.ceil(region_bytes / shard_bytes))
-        routing = _Routing(buckets, anchors.layout, anchors.most_frequent(HOT_ANCHORS, HOT_DOCUMENTS))
+        routing = Routing(buckets, anchors.layout, anchors.most_frequent(HOT_ANCHORS, HOT_DOCUMENTS))
         side_by_side = regions.repartitionByRange(tasks, "likeness", "row").sortWithinPartitions("likeness", "row")
-        index_shards = partial(_index_shards, length, shard_bytes, routing)
-        return output.store(side_by_side.mapInArrow(index_shards, from_arrow_schema(_MARKS_AND_RUNS))), tasks
-
-
-def _fingerprints(data: np.ndarray, length: int) -> np.ndarray:
-    """A cheap fingerprint of the ``length`` bytes at each place; only its high bits are evenly spread."""
-    parts = octets(data)[:-1].copy()
-    parts *= GOLDEN
-    parts ^= parts >> 32
-    keys = parts * GOLDEN
-    for offset in range(8, length, 8):
-        offset = min(offset, length - 8)
-        keys[:-offset] += parts[offset:]
-        keys *= GOLDEN
-    return keys
-
-
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of the string at each place."""
-    least = _fingerprints(data, min(length, ANCHOR_BYTES))
-    spare, substrings, covered = least.copy(), length - ANCHOR_BYTES + 1, 1
-    while covered < substrings:
-        step = min(covered, substrings - covered)
-        np.minimum(least[:-step], least[step:], out=spare[:-step])
-        least, spare, covered = spare, least, covered + step
-    return least
-
-
-def _anchor_stretches(texts: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stretches of consecutive strings with one anchor: their first places, sizes and keys."""
-    anchors, fits = _anchors(texts.values, length), texts.fits(length)
-    bounds = run_bounds(anchors, fits)
-    inside = fits[bounds[:-1]]
-    starts = bounds[:-1][inside]
-    return starts, np.diff(bounds)[inside], mix(anchors[starts])
-
-
-def _distinct_anchors(length: int, part: pa.Array, _: CountOf) -> np.ndarray:
-    texts = Ragged.from_bytes(part)
-    starts, _, keys = _anchor_stretches(texts, length)
-    return Ragged(keys, np.searchsorted(starts, texts.bounds)).tally()[0].values
-
-
-def _regions_of_block(length: int, most_strings: int, documents: pa.Table, count_of: CountOf) -> pa.Table:
-    """The regions around shared anchors, and for each stretch of a region how many documents hold its anchor.
-
-    A document's ``likeness`` is its least shared anchor, in which near copies mostly agree.
-    """
-    regions = []
-    for numbers, part in slices_of(documents["text"]):
-        texts = Ragged.from_bytes(part)
-        firsts, sizes, keys = _anchor_stretches(texts, length)
-        holders = count_of(keys)
-        shared = np.flatnonzero(holders > 1)
-        likeness = np.full(texts.rows, np.iinfo(np.int64).max)
-        np.minimum.at(likeness, texts.owners_of(firsts[shared]), keys[shared].view(np.int64))
-        places = ranges(firsts[shared], sizes[shared])
-        bounds = consecutive_runs(places, places // most_strings)
-        starts, ends = places[bounds[:-1]], places[bounds[1:] - 1] + length
-        owners, stretches = texts.owners_of(starts), np.repeat(shared, sizes[shared])
-        own_stretches = Ragged(stretches, bounds).where(run_heads(stretches, places // most_strings))
-        columns = {
-            "row": documents["row"][numbers].take(owners),
-            "doc_id": documents["doc_id"][numbers].take(owners).fill_null(np.iinfo(np.int64).max),
-            "start": starts - texts.bounds[owners],
-            "data": cut(texts.values, starts, ends).to_binary(),
-            "holders": Ragged(holders[own_stretches.values], own_stretches.bounds).to_lists(),
-            "likeness": likeness[owners],
-        }
-        regions.append(pa.table(columns))
-    return pa.concat_tables(regions)
-
-
-class _Excerpts(NamedTuple):
-    """Parts of documents laid end to end, with the row, id and place that each was taken from."""
-
-    text: Ragged
-    row: np.ndarray
-    doc_id: np.ndarray
-    start: np.ndarray
-
-    @classmethod
-    def of(cls, text: Ragged, origins: pa.RecordBatch) -> "_Excerpts":
-        return cls(text, *(origins[name].to_numpy() for name in ("row", "doc_id", "start")))
-
-    def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, id and place in its document of each place in ``text``."""
-        owners = self.text.owners_of(places)
-        return self.row[owners], self.doc_id[owners], self.start[owners] + places - self.text.bounds[owners]
-
-    def marks(self, places: np.ndarray, sources: np.ndarray | None = None) -> pa.Table:
-        """Marks for the strings at the sorted ``places``, one for each consecutive stretch."""
-        bounds = consecutive_runs(places) if sources is None else consecutive_runs(places, places - sources)
-        rows, _, starts = self.locate(places[bounds[:-1]])
-        origins = pa.nulls(len(rows), pa.int64()) if sources is None else self.locate(sources[bounds[:-1]])[2]
-        return pa.table([rows, starts, np.diff(bounds), origins], schema=_MARKS)
-
-
-def _index_shards(
-    length: int, shard_bytes: int, routing: _Routing, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for numbers in portions(Ragged.from_bytes(batch["data"]).lengths, shard_bytes):
-            regions = batch[numbers]
-            whole = _Excerpts.of(Ragged.from_bytes(regions["data"]), regions)
-            destinations = _destinations(whole, Ragged.from_lists(regions["holders"]).values, length, routing)
-            is_copy, copies = _later_copies(whole, regions["data"], length)
-            by_id = np.lexsort((whole.row, whole.doc_id))
-            by_id = by_id[~is_copy[by_id]]
-            originals, buckets = regions.take(by_id), destinations.take(by_id).values
-            shard = _Excerpts.of(Ragged.from_bytes(originals["data"]), originals)
-            distinct, marks = _group_equal_strings(shard, length)
-            runs = _split_into_runs(shard, distinct[buckets[distinct] >= 0], buckets, length)
-            yield from pa.concat_tables([copies, marks, runs], promote_options="default").to_batches()
-
-
-def _later_copies(regions: _Excerpts, data: pa.Array, length: int) -> tuple[np.ndarray, pa.Table]:
-    """Which regions equal one of an earlier document as a whole, and so need no indexing; and their marks."""
-    contents = data.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(contents), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, contents, regions.doc_id)
-    is_copy = regions.doc_id > earliest[contents]
-    columns = [regions.row, regions.start, regions.text.lengths - length + 1, pa.nulls(len(contents), pa.int64())]
-    return is_copy, pa.table(columns, schema=_MARKS).filter(is_copy)
-
-
-def _group_equal_strings(shard: _Excerpts, length: int) -> tuple[np.ndarray, pa.Table]:
-    """One place of each distinct string in its earliest document, in suffix order, and marks for the others."""
-    data = shard.text.values
-    order = suffix_array(data, length)
-    groups = np.cumsum(common_prefixes(data, order, length) < length, dtype=np.int32)
-    inside = np.flatnonzero(shard.text.fits(length).take(order))
-    order, bounds = order.take(inside), run_bounds(groups.take(inside))
-
-    # The excerpts are in order of id and row, so a group's least place is its earliest occurrence.
-    places = np.arange(len(data), dtype=np.int32)
-    earliest = places.copy()
-    earliest[order] = np.repeat(np.minimum.reduceat(order.astype(np.int32), bounds[:-1]), np.diff(bounds))
-    id_begins, row_begins = (shard.text.bounds[run_bounds(column)] for column in (shard.doc_id, shard.row))
-    later = earliest < np.repeat(id_begins[:-1].astype(np.int32), np.diff(id_begins))
-    echoes = (earliest < places) & (earliest >= np.repeat(row_begins[:-1].astype(np.int32), np.diff(row_begins)))
-    marks = [shard.marks(np.flatnonzero(later)), shard.marks(np.flatnonzero(echoes), earliest[echoes])]
-    return order.compress(~(later | echoes).take(order)), pa.concat_tables(marks)
-
-
-def _destinations(shard: _Excerpts, holders: np.ndarray, length: int, routing: _Routing) -> Ragged:
-    """The bucket of the string at each place, or -1 if no other shard can hold it."""
-    firsts, sizes, anchors = _anchor_stretches(shard.text, length)
-    by_row = Ragged(anchors, run_bounds(shard.locate(firsts)[0])).tally()[0]
-    # The first and the last document may go on in another shard, so they do not count as being here.
-    here = pd.Series(by_row.values[by_row.bounds[1] : by_row.bounds[-2]]).value_counts(sort=False)
-    leaving = here.reindex(anchors, fill_value=0).to_numpy() < holders
-    places, their_anchors = ranges(firsts[leaving], sizes[leaving]), np.repeat(anchors[leaving], sizes[leaving])
-    buckets = np.full(len(shard.text.values), -1, np.int32)
-    buckets[places] = routing.buckets_of(shard.text.values, places, their_anchors, length)
-    return Ragged(buckets, shard.text.bounds)
-
-
-def _split_into_runs(shard: _Excerpts, suffixes: np.ndarray, destinations: np.ndarray, length: int) -> pa.Table:
-    """Per bucket, the excerpts that hold its strings, and where in them the strings start, in suffix order."""
-    data, places = shard.text.values, np.sort(suffixes)
-    buckets = destinations[places]
-    stretches = consecutive_runs(places, buckets)
-    by_bucket = np.argsort(buckets[stretches[:-1]], kind="stable")
-    heads, counts = stretches[:-1][by_bucket], np.diff(stretches)[by_bucket]
-    starts, excerpts = places[heads], cut(data, places[heads], places[heads] + counts + length - 1)
-    runs = Ragged(heads, run_bounds(buckets[heads]))
-
-    rank = np.empty(len(data), np.int64)
-    rank[suffixes] = np.arange(len(suffixes))
-    offsets = ranges(excerpts.bounds[:-1] - excerpts.bounds[runs.bounds[runs.owners()]], counts)
-    in_order = np.argsort(np.repeat(runs.owners(), counts) * len(data) + rank[ranges(starts, counts)])
-    origins = pa.StructArray.from_arrays([*shard.locate(starts), excerpts.lengths], fields=list(_EXCERPT))
-    columns = [
-        buckets[heads[runs.bounds[:-1]]],
-        Ragged(excerpts.values, excerpts.bounds[runs.bounds]).to_binary(),
-        Ragged(offsets[in_order].astype(np.uint32), bounds_of(counts)[runs.bounds]).to_binary(),
-        Ragged(origins, runs.bounds).to_lists(),
-    ]
-    return pa.table(columns, schema=_RUNS)
-
-
-def _merge_runs(length: int, runs: pa.Table) -> pa.Table:
-    origins = pa.RecordBatch.from_struct_array(single_chunk(runs["excerpts"]).flatten())
-    data, packed = Ragged.from_bytes(runs["data"]), Ragged.from_bytes(runs["suffixes"])
-    excerpts = _Excerpts.of(Ragged(data.values, bounds_of(origins["size"].to_numpy())), origins)
-    offsets = Ragged(packed.values.view(np.uint32), packed.bounds // 4)
-    suffixes = Ragged(offsets.values + np.repeat(data.bounds[:-1], offsets.lengths), offsets.bounds)
-    later = outranked_in_merge(data.values, suffixes, length, excerpts.locate(suffixes.values)[1])
-    return excerpts.marks(np.sort(later))
-
-
-def _marked_places(block: Ragged, rows: np.ndarray, marks: pa.Table) -> np.ndarray:
-    """Whether a repeated string starts at each byte of a block's texts, which are in the order of their ``rows``."""
-
-    def places(chosen: pa.Table, first: str) -> np.ndarray:
-        origins = block.bounds[np.searchsorted(rows, chosen["row"].to_numpy())]
-        return ranges(origins + chosen[first].to_numpy(), chosen["count"].to_numpy())
-
-    repeats, echoes = np.zeros(len(block.values), bool), marks.drop_null()
-    repeats[places(marks.filter(marks["source"].is_null()), "start")] = True
-    repeats[places(echoes, "start")] = repeats[places(echoes, "source")]
-    return repeats
+        index = partial(index_shards, length, shard_bytes, routing)
+        return output.store(side_by_side.mapInArrow(index, from_arrow_schema(MARKS_AND_RUNS))), tasks
