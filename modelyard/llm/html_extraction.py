@@ -6,16 +6,12 @@ window of lines surges where it starts and dives to nothing where it ends. Text
 itself declares to be navigation, a link or other furniture adds nothing to these sums.
 """
 
-import html
-import re
-from collections import Counter
-from collections.abc import Iterator
 from itertools import groupby
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from modelyard.llm.markup import Line, Zone, find_wrappers, strip_markup
 from modelyard.llm.texts import per_text
 from modelyard.runtime.sizing import spread
 
@@ -23,51 +19,14 @@ WINDOW_LINES, SURGE_CHARS = 3, 80
 # A further stretch is kept if it has this share of the text of the largest.
 LEAST_SHARE = 0.25
 
-# Elements by what they mean for the layout.
-TEXT_BLOCKS = frozenset("address blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre td th tr".split())
-CONTAINERS = frozenset("article body center details div dl figure header main ol section summary table ul".split())
-FURNITURE = frozenset("aside button dialog footer form iframe menu nav noscript object select svg template".split())
-EMPTY_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that name page furniture.
-FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo
-    related replies share sidebar social sponsor sponsored subscribe""".split()
-)
-
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|textarea)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<closing>/?)(?P<name>[a-z][^\s/<>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
-    | <[!?][^>]*+>?""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_WORD = re.compile("[a-z]+")
-
-
-class Line(NamedTuple):
-    text: str
-    unlinked_chars: int
-    # 2 inside an article element, 1 inside the main element only, otherwise 0.
-    centrality: int
-
-
-class _Open(NamedTuple):
-    """An open element, and what it and those around it say about the text inside."""
-
-    name: str
-    furniture: bool
-    link: bool
-    centrality: int
-
 
 def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:
     """``pages`` with the main ``text`` in place of ``html``; other columns stay, and an old ``text`` is replaced.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by one space. A page that is null or has no main text gives the empty text. Pages are read
-    whole and one by one, in linear time even if their markup is broken. An empty table gives no rows.
+    whole and one by one, in linear time even if their markup is broken, so repeated rows get equal
+    answers. Stretches of equal size are all kept. An empty table gives no rows.
     """
 
     def extract(markup: pa.Array) -> pa.Array:
@@ -77,15 +36,22 @@ def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_
 
 
 def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
-    """The text between a page's surge and dive points."""
+    """The text between a page's surge and dive points.
+
+    Some sites put the whole page in a form, or in a container named after its sidebar. So a page that
+    shows no headline is read again with such wrappers opened, which counts if it gains a surge of text.
+    """
+
+    def text_of(lines: list[Line]) -> str:
+        stretches = _main_stretches(lines, window_lines, surge_chars)
+        return " ".join(line.text for stretch in stretches for line in stretch if line.text)
+
     lines = list(strip_markup(page, window_lines))
-    centre = max((line.centrality for line in lines if line.unlinked_chars), default=0)
-    lengths = [line.unlinked_chars * (line.centrality == centre) for line in lines]
-    stretches = dense_stretches(lengths, window_lines, surge_chars)
-    sizes = [sum(lengths[stretch]) for stretch in stretches]
-    least = LEAST_SHARE * max(sizes, default=0)
-    kept = (line for stretch, size in zip(stretches, sizes) if size >= least for line in lines[stretch])
-    return " ".join(line.text for line in kept if line.text)
+    text = text_of(lines)
+    if any(line.headline for line in lines) or not (wrappers := find_wrappers(page)):
+        return text
+    unwrapped = text_of(list(strip_markup(page, window_lines, wrappers)))
+    return unwrapped if len(unwrapped) >= len(text) + surge_chars else text
 
 
 def dense_stretches(lengths: list[int], window_lines: int, surge_chars: int) -> list[slice]:
@@ -102,54 +68,29 @@ def dense_stretches(lengths: list[int], window_lines: int, surge_chars: int) ->
     return stretches
 
 
-def strip_markup(page: str, gap_lines: int = WINDOW_LINES) -> Iterator[Line]:
-    """The page's lines. An article is set off by ``gap_lines`` empty ones and has none inside."""
-    stack, open_names = [_Open("", False, False, 0)], Counter()
-    parts, unlinked, done = [], 0, 0
-    for tag in _MARKUP.finditer(page + "</body>"):
-        before = stack[-1]
-        if tag.start() > done and not before.furniture:
-            parts.append(_decoded(page[done : tag.start()]))
-            unlinked += 0 if before.link else len(parts[-1].strip())
-        done, name = tag.end(), (tag["name"] or "").lower()
-        if not name:
-            continue
-        if tag["closing"] or name in ("a", "li", "p") and name == before.name:
-            while open_names[name]:
-                closed = stack.pop()
-                open_names[closed.name] -= 1
-                if closed.name == name:
-                    break
-        if not (tag["closing"] or name in EMPTY_ELEMENTS or tag["attributes"].endswith("/")):
-            stack.append(_enter(stack[-1], name, tag["attributes"]))
-            open_names[name] += 1
-        if name in TEXT_BLOCKS or name in CONTAINERS or name in FURNITURE:
-            if text := " ".join("".join(parts).split()):
-                is_link_list = 2 * unlinked < len(text) and before.centrality < 2
-                yield Line(text, 0 if is_link_list else unlinked, before.centrality)
-            parts, unlinked = [], 0
-            if stack[-1].centrality != before.centrality:
-                yield from [Line("", 0, 0)] * gap_lines
-            elif name in CONTAINERS and before.centrality < 2 and not (before.furniture or stack[-1].furniture):
-                yield Line("", 0, 0)
-    if text := " ".join("".join(parts).split()):
-        yield Line(text, unlinked, stack[-1].centrality)
-
-
-def _enter(around: _Open, name: str, attribute_text: str) -> _Open:
-    furniture = around.furniture or name in FURNITURE or name == "header" and around.centrality < 2
-    centrality = max(around.centrality, {"article": 2, "main": 1}.get(name, 0))
-    if attribute_text and not furniture and name not in ("html", "body", "main"):
-        attributes = dict(_ATTRIBUTE.findall(attribute_text.lower()))
-        labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-        # An article's labels name its topics, and one such as "has-sidebar" describes a wrapper.
-        split = [words for words in map(_WORD.findall, labels) if name != "article" or len(words) == 1]
-        words = {word for words in split if not {"has", "no", "with"}.intersection(words) for word in words}
-        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        furniture = hidden or bool(words & FURNITURE_NAMES) or "header" in words and centrality < 2
-    return _Open(name, furniture, around.link or name == "a", centrality)
-
-
-def _decoded(text: str) -> str:
-    # Python refuses to convert thousands of digits, and no character has such a number.
-    return html.unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+def _main_stretches(lines: list[Line], window_lines: int, surge_chars: int) -> list[list[Line]]:
+    """The stretches of the innermost zone, unless they are teasers beside a larger one that has the headline."""
+    chosen: list[list[Line]] = []
+    for zone in sorted({line.zone for line in lines if line.unlinked_chars}, reverse=True):
+        stretches = _stretches_in(zone, lines, window_lines, surge_chars)
+        largest = max(stretches, key=_size)
+        if not chosen or any(line.headline for line in largest) and _size(largest) > max(map(_size, chosen)):
+            chosen = stretches
+        if any(line.headline and line.zone == zone for line in lines):
+            break
+    return chosen
+
+
+def _stretches_in(zone: Zone, lines: list[Line], window_lines: int, surge_chars: int) -> list[list[Line]]:
+    """A zone's large stretches. Articles with a headline put the others aside, and any rise in them is a surge."""
+    with_text = {line.zone_start for line in lines if line.zone == zone and line.unlinked_chars}
+    headed = with_text & {line.zone_start for line in lines if line.headline and line.zone == zone == Zone.ARTICLE}
+    counted = headed or with_text
+    lengths = [line.unlinked_chars * (line.zone == zone and line.zone_start in counted) for line in lines]
+    stretches = [lines[stretch] for stretch in dense_stretches(lengths, window_lines, 1 if headed else surge_chars)]
+    least = 0 if headed else LEAST_SHARE * max(map(_size, stretches))
+    return [stretch for stretch in stretches if _size(stretch) >= least]
+
+
+def _size(stretch: list[Line]) -> int:
+    return sum(line.unlinked_chars for line in stretch)

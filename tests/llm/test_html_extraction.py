@@ -36,6 +36,44 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == f"Title {FIRST} Yes. {SECOND}"
 
 
+TEASERS = "".join(f"<article><h2>More</h2><p>{prose(seed, 45)}</p></article>" for seed in (5, 6, 7))
+LAYOUTS = {
+    "page in a form": f"<form><nav>{MENU}</nav><div>{BODY}</div><div class=sidebar>{OTHER}</div></form>",
+    "named wrappers": f"<form><div class=content-sidebar-wrap><main>{BODY}</main><aside>{OTHER}</aside></div></form>",
+    "teasers beside plain text": f"<div>{BODY}</div><div>{TEASERS}</div>",
+    "teasers beside an article": f"<main>{TEASERS}<article>{BODY}</article>{TEASERS}</main>",
+    "camel case": f"<div>{BODY}<div id=readerComments>{OTHER}</div><p class=SideBar>{OTHER}</p></div>",
+    "comments under a heading": f"<article>{BODY}<div><h3>2 Comments</h3><p>{OTHER}</p></div></article>",
+    "comments as articles": f"<div>{BODY}</div><article class=comment-body>{OTHER}</article>",
+    "links inside": f"<article><h1>Title</h1><ul>{MENU}</ul><p>{FIRST}<ul>{MENU}</ul>Yes.<ul>{MENU}</ul><p>{SECOND}",
+    "table": f"<table><tr><td><ul>{MENU}</ul><td>{BODY}</table><div><div>&copy; 2020 Someone</div></div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_in_other_layouts(layout):
+    assert main_text(LAYOUTS[layout]) == f"Title {FIRST} Yes. {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=header><h1>Site</h1><ul>{MENU}</ul></div>",
+        f"<header><h1>Site</h1><p>{OTHER}</p></header>",
+        f"<div class=cookie-wrapper>{OTHER}</div><form>{OTHER}</form>",
+    ],
+    ids=["labelled header", "header element", "notice and form"],
+)
+def test_a_page_of_furniture_has_no_text(page):
+    assert main_text(page) == ""
+
+
+def test_words_for_furniture_within_the_article_do_not_cut_it():
+    code = "<pre>x = 1 <span class=comment># one</span></pre>"
+    page = f"<article><h1>Title</h1><h4>3 comments</h4><p>{FIRST}<h2 id=related-work>Related work</h2>{code}</article>"
+    assert main_text(page) == f"Title 3 comments {FIRST} Related work x = 1 # one"
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p title="a > b">  Fish&nbsp;&amp;\n <b>ch</b>ips &lt;p&gt; 1 < 2 &#233;&#x41; <a href=x>here</a></p>'
     assert main_text(page) == "Fish & chips <p> 1 < 2 éA here"
@@ -46,6 +84,10 @@ def test_broken_markup_takes_linear_time(unit):
     assert main_text(f"<p>start &#{unit * 100_000}").startswith("start")
 
 
+def test_deeply_nested_wrappers_take_linear_time():
+    assert main_text(f"{'<form><h1></h1>' * 30_000}<p>{FIRST}") == FIRST
+
+
 def test_odd_rows(spark):
     long = prose(4, 100_000)
     rows = [(1, None), (2, ""), (3, "<nav>Menu</nav>"), *[(None, "plain")] * 2, (4, f"<p>{long}")]
