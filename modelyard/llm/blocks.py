@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import Ragged, run_bounds
@@ -88,6 +88,14 @@ def share_count(rows: DataFrame, amount: int, per_share: int) -> int:
     return max(1, math.ceil(amount / per_share), min(2 * cores, math.ceil(16 * amount / per_share)))
 
 
+def share_of(shares: int, *columns: str) -> Column:
+    """A row's share, from 0. Rows that agree in all ``columns`` meet only if they come from one partition.
+
+    A row's place in its partition would spread them further, but may change when a lost task is run again.
+    """
+    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(shares))
+
+
 def deal_into_blocks(docs: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Deal rows with a ``doc_id`` and a non-null ``text`` evenly, whatever sources or copies they come in."""
     documents, text_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
@@ -95,7 +103,7 @@ def deal_into_blocks(docs: DataFrame, scratch: Scratch, block_bytes: int = BLOCK
     files = min(blocks, MAX_TASKS)
     place = F.row_number().over(Window.partitionBy("block").orderBy("doc_id"))
     dealt = (
-        docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+        docs.withColumn("block", share_of(blocks, "doc_id", "text"))
         .repartition(files, "block")
         .withColumn("row", F.shiftleft("block", ROW_BITS) + place)
     )

@@ -84,9 +84,9 @@ def drop_near_duplicates(
     originals = _classified(docs, similarity, block_bytes).where("NOT is_duplicate")
     identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _digest(text_or_empty()).alias("digest"))
     rows = docs.select(identity.alias("identity"), F.struct(*map(as_column, docs.columns)).alias("row"))
-    kept = rows.join(originals.select(F.struct("doc_id", "digest").alias("identity")), "identity", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    # The optimizer would move a semi join ahead of the thinning, and so shuffle all repeats of a row to one task.
+    wanted = originals.select(F.struct("doc_id", "digest").alias("identity")).distinct()
+    return _one_row_per("identity", rows).join(wanted, "identity").select("row.*")
 
 
 def _classified(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
@@ -103,6 +103,12 @@ def _classified(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Da
     return classified
 
 
+def _one_row_per(key: str, rows: DataFrame) -> DataFrame:
+    """Each task thins its own rows out before the shuffle."""
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
 def _digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
@@ -181,8 +187,7 @@ def _sign_distinct_texts(weighed: DataFrame, similarity: Similarity) -> DataFram
 
     vectors = weighed.where("size(weights) > 0").drop("doc_id")
     shingles = vectors.agg(F.zeroifnull(F.sum(F.size("weights")))).first()[0]
-    copy = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
-    distinct = vectors.withColumn("copy", copy).where("copy = 1").drop("copy")
+    distinct = _one_row_per("digest", vectors)
     dealt = distinct.repartition(min(share_count(vectors, shingles, SHINGLES_PER_TASK), MAX_TASKS), "digest")
     return dealt.withColumns({"buckets": buckets("shingles", "weights"), "node": F.monotonically_increasing_id()})
 

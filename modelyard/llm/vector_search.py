@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import Ragged, ranges
-from modelyard.llm.blocks import share_count
+from modelyard.llm.blocks import share_count, share_of
 from modelyard.operators.ordering import first_rows
 from modelyard.runtime.scratch import Scratch
 
@@ -56,9 +56,8 @@ def top_inner_products(
     columns = share_count(offered, offered.count(), tile[1])
 
     def tiled(rows: DataFrame, own: str, own_count: int, every: str, every_count: int):
-        dealt = f"pmod(hash(vec_id, vector), {own_count}) AS {own}"
-        copied = f"explode(sequence(0, {every_count - 1})) AS {every}"
-        return rows.selectExpr("*", dealt, copied).groupBy("line", "column")
+        dealt = rows.withColumn(own, share_of(own_count, "vec_id", "vector").cast("int"))
+        return dealt.selectExpr("*", f"explode(sequence(0, {every_count - 1})) AS {every}").groupBy("line", "column")
 
     tiles = tiled(asked, "line", lines, "column", columns).cogroup(tiled(offered, "column", columns, "line", lines))
     schema = "query bigint, query_id bigint, vec_id bigint, score bigint"
