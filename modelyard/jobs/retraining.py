@@ -15,7 +15,14 @@ from modelyard.operators.audits import finite_audit
 from modelyard.operators.forecast_errors import standing_forecasts
 from modelyard.operators.framing import feature_names, prepare_frame
 from modelyard.operators.networks import Training
-from modelyard.operators.regression import BASELINE, LOGGED_NAMES, TOLERANCE, Scores, regression_metrics
+from modelyard.operators.regression import (
+    BASELINE,
+    LOGGED_NAMES,
+    TOLERANCE,
+    Scores,
+    metrics_from_totals,
+    regression_metrics,
+)
 from modelyard.operators.series import SeriesLayout
 from modelyard.operators.splitting import split_by_time
 from modelyard.sources.tables import without_columns
@@ -51,9 +58,8 @@ def train_and_retrain(
     frame, rejected = _prepare(cycle, readings, layout)
 
     def fit_and_score(step: str, rows: DataFrame, settings: Training) -> tuple[DataFrame, DataFrame]:
-        models = cycle.step(step, networks.fit_per_series(rows, keys, features, settings))
-        forecasts = networks.apply_per_series(rows.where("split = 'test'"), models, keys, features)
-        return models, regression_metrics(forecasts, keys)
+        tested = cycle.step(step, networks.fit_per_series(rows, keys, features, settings))
+        return tested.drop("test_errors"), metrics_from_totals(tested.select(*keys, "test_errors.*"), keys)
 
     initial, scores = fit_and_score("initial_model", frame.join(rejected, keys, "left_anti"), training)
     checks = cycle.check(scores, baseline, tolerance)

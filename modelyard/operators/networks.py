@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from modelyard.functions import gated_network as network
 from modelyard.functions.columns import as_column
+from modelyard.operators.regression import ERROR_TOTALS, error_totals_of
 
 _WEIGHTS = pa.list_(pa.float64())
 FITTED = pa.schema(
@@ -49,19 +51,22 @@ class Training(NamedTuple):
 def fit_per_series(
     split_frame: DataFrame, keys: Sequence[str], features: Sequence[str], training: Training = Training()
 ) -> DataFrame:
-    """One network per series. The split bounds a series' training rows, so each fits in a task."""
-    rows = _training_rows(split_frame, keys, features, training)
-    schema = StructType([rows.schema[name] for name in keys] + from_arrow_schema(FITTED).fields)
+    """One network per series with training rows, and the totals of its errors on the test rows as ``test_errors``.
 
-    def fit_series(series: pa.Table) -> pa.Table:
+    Fitting and testing share one shuffle of the frame. A series has at most one row an hour, so it fits in a task.
+    """
+    tests = F.expr("split = 'test' AS tests")
+    rows = split_frame.where("train_rows > 0").select(*keys, "row_no", *features, "target", _validates(training), tests)
+    fields = [rows.schema[name] for name in keys] + from_arrow_schema(FITTED).fields
+    schema = StructType(fields).add("test_errors", from_arrow_schema(ERROR_TOTALS))
+
+    def fit_and_test(series: pa.Table) -> pa.Table:
         series = series.sort_by("row_no")
-        values = network.as_matrix(series.select([*features, "target"]).columns)
-        mean = values.mean(axis=0)
-        layer = network.draw_layer(mean[:-1], values.std(axis=0)[:-1], training.random_units, training.seed)
-        fitted = _fit_head(layer, _moments(layer, series, features, mean[-1]), mean[-1], training)
-        return pa.table(series.select(list(keys))[:1].columns + fitted.columns, names=schema.names)
+        fitted, test = _fit(series.filter(~pc.field("tests")), features, training), series.filter(series["tests"])
+        errors = error_totals_of(test["target"].to_numpy(), _forecast(fitted, test, features))
+        return pa.table([*series.select(list(keys))[:1].columns, *fitted.columns, errors], names=schema.names)
 
-    return rows.groupBy(*keys).applyInArrow(fit_series, schema)
+    return rows.groupBy(*keys).applyInArrow(fit_and_test, schema)
 
 
 def fit_fleet(split_frame: DataFrame, features: Sequence[str], training: Training = Training()) -> DataFrame:
@@ -107,11 +112,8 @@ def apply_per_series(
     def score_series(rows: pa.Table, model: pa.Table) -> pa.Table:
         if not (len(rows) and len(model)):
             return nothing
-        layers = [network.layer_from_units(units) for units in model["layers"][0].as_py()]
-        inputs = network.as_matrix(rows.select(list(features)).columns)
-        prediction = network.predict(layers, np.array(model["head"][0].as_py(), float), inputs)
         carried = [pa.repeat(model[name][0], len(rows)) for name in carry]
-        return pa.table([*rows.select(kept).columns, *carried, prediction], names=schema.names)
+        return pa.table([*rows.select(kept).columns, *carried, _forecast(model, rows, features)], names=schema.names)
 
     series = frame.select(*kept, *features).groupBy(*keys)
     bodies = models.select(*keys, *carry, "layers", "head").groupBy(*keys)
@@ -132,8 +134,24 @@ def prediction_of(model: Row, features: Sequence[str]) -> Column:
 def _training_rows(
     split_frame: DataFrame, keys: Sequence[str], features: Sequence[str], training: Training
 ) -> DataFrame:
-    validates = F.expr(f"row_no > train_rows - floor(train_rows * {training.validation_share}) AS validates")
-    return split_frame.where("split = 'train'").select(*keys, "row_no", *features, "target", validates)
+    return split_frame.where("split = 'train'").select(*keys, "row_no", *features, "target", _validates(training))
+
+
+def _validates(training: Training) -> Column:
+    return F.expr(f"row_no > train_rows - floor(train_rows * {training.validation_share}) AS validates")
+
+
+def _fit(series: pa.Table, features: Sequence[str], training: Training) -> pa.Table:
+    values = network.as_matrix(series.select([*features, "target"]).columns)
+    mean = values.mean(axis=0)
+    layer = network.draw_layer(mean[:-1], values.std(axis=0)[:-1], training.random_units, training.seed)
+    return _fit_head(layer, _moments(layer, series, features, mean[-1]), mean[-1], training)
+
+
+def _forecast(model: pa.Table, rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+    layers = [network.layer_from_units(units) for units in model["layers"][0].as_py()]
+    inputs = network.as_matrix(rows.select(list(features)).columns)
+    return network.predict(layers, np.array(model["head"][0].as_py(), float), inputs)
 
 
 def _moments(layer: np.ndarray, rows: pa.Table | pa.RecordBatch, features: Sequence[str], level: float) -> np.ndarray:

@@ -10,6 +10,7 @@ from modelyard.jobs import forecasters
 from modelyard.operators import linear, networks
 from modelyard.operators.external_models import apply_predictor
 from modelyard.operators.framing import feature_names, prepare_frame
+from modelyard.operators.regression import metrics_from_totals, regression_metrics
 from modelyard.operators.splitting import split_by_time
 from modelyard.plans import forecasting as queries
 from modelyard.plans.catalog import METER_FEATURES
@@ -17,7 +18,7 @@ from modelyard.plans.series_sql import SPLIT_STEPS
 from modelyard.runtime.scratch import materialize
 from modelyard.storage.table import Table
 from tests.readings import LAYOUT, SCHEMA, learnable_readings, numbered
-from tests.support import assert_same_rows, at, data_dir, make_table, read_records, run_sql, tuples
+from tests.support import assert_same_rows, at, data_dir, make_table, plan_text, read_records, run_sql, tuples
 
 FEATURES = feature_names(LAYOUT)
 NETWORKS = """
@@ -182,3 +183,11 @@ def test_training_stops_after_ten_iterations_without_gain(curved):
     frame = curved.where("meter_id = 1").selectExpr("* EXCEPT (target)", flipped)
     model = networks.fit_per_series(frame, LAYOUT.keys, FEATURES).first()
     assert (model["best_iteration"], len(model["val_losses"])) == (1, 11)
+
+
+def test_one_shuffle_gives_the_networks_and_the_errors_of_applying_them(curved):
+    keys, models = list(LAYOUT.keys), networks.fit_per_series(curved, LAYOUT.keys, FEATURES)
+    assert plan_text(models).count("hashpartitioning") <= 1
+    forecasts = networks.apply_per_series(curved.where("split = 'test'"), materialize(models), keys, FEATURES)
+    tested = metrics_from_totals(models.select(*keys, "test_errors.*"), keys)
+    assert_same_rows(tested, regression_metrics(forecasts, keys))
