@@ -8,6 +8,7 @@ from modelyard.operators.framing import prepare_frame
 from modelyard.operators.joins import lookup
 from modelyard.operators.ordering import first_rows, max_of, min_of, sum_of, with_place, with_preceding
 from modelyard.runtime.sizing import fits_broadcast
+from modelyard.streaming.sinks import thin_out_repeats
 from tests.readings import LAYOUT, SCHEMA, messy_readings
 from tests.support import AS_IF_LARGE, assert_same_rows, make_table, settings
 
@@ -69,3 +70,8 @@ def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, skewed):
         environment = spark._jvm.org.apache.spark.SparkEnv.get()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         assert_same_rows(result.collect(), first)
+
+
+def test_each_task_passes_on_only_its_first_delivery_of_an_id(spark):
+    deliveries = spark.range(4000, numPartitions=2).selectExpr("nullif(id % 2, 1) AS key", "id")
+    assert_same_rows(thin_out_repeats(deliveries, "key"), [(0, 0), (None, 1), (0, 2000), (None, 2001)])
