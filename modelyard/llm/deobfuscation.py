@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ LOOK_ALIKES = {
 }
 # Look-alikes that are mere punctuation at the end of a word, and what may stand between spaced-out letters.
 PUNCTUATION = "!|+*"
-SEPARATORS = " .-_/"
+SEPARATORS, WIDEST_GAP = " .,-_/~", 3
+# The soft hyphen and the characters without width, which break up a word unseen.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Channel costs, as negative natural logarithms of probabilities.
 LOOK_ALIKE_COST, REPETITION_COST, SEPARATOR_COST, STRAY_SYMBOL_COST = 2.0, 1.0, 0.5, 4.0
 
@@ -45,6 +48,8 @@ _SYMBOLS, _BASIC_LETTERS, _ORDER = 32, 26, 4
 _SMOOTHING = 5
 # A path that costs this much more than the best is given up: it is three million times less likely.
 _BEAM = 15.0
+# A single doubled letter is suspicious where the model gives it this cost, a chance of about one in a thousand.
+_UNLIKELY_DOUBLE = 7.0
 _REMEMBERED_WORDS = 100_000
 
 
@@ -60,9 +65,10 @@ class Deobfuscator:
         self._decoded: dict[str, str] = {}
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """The texts with every suspicious stretch replaced by its likeliest reading."""
+        """The texts without invisible characters, and with every suspicious stretch in its likeliest reading."""
+        texts = pc.replace_substring_regex(texts, f"[{INVISIBLE}]", "")
         characters = lower_case_characters(between_blanks(texts))
-        starts, ends = _suspicious_stretches(characters.values)
+        starts, ends = _suspicious_stretches(characters, self._costs)
         origins = characters.bounds[characters.owners_of(starts)] + 1
         spans = Ragged(np.column_stack([starts - origins, ends - origins]), np.searchsorted(starts, characters.bounds))
         restored = [self._rewrite(text, spans.row(row)) for row, text in enumerate(texts.to_pylist())]
@@ -119,18 +125,22 @@ def fit_deobfuscator(docs: DataFrame) -> Deobfuscator:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
     for batch in sliced_batches(batches):
-        characters = lower_case_characters(between_blanks(batch["text"])).values
-        present = np.flatnonzero(np.bincount(characters))
-        table = np.zeros(present[-1] + 1, np.int32)
-        table[present] = [_symbol_of(chr(character)) for character in present]
-        grams = symbols = table.take(characters)
-        for _ in range(_ORDER - 1):
-            grams = np.roll(grams * (symbols > 0), 1) * _SYMBOLS + symbols
-        np.add.at(counts, grams, 1)
+        np.add.at(counts, _grams(lower_case_characters(between_blanks(batch["text"])).values), 1)
     counts[0] = 0
     yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
+def _grams(characters: np.ndarray) -> np.ndarray:
+    """The number of the 4-gram that ends at each character, which reaches back no further than its word."""
+    present = np.flatnonzero(np.bincount(characters))
+    table = np.zeros(present.max(initial=0) + 1, np.int32)
+    table[present] = [_symbol_of(chr(character)) for character in present]
+    grams = symbols = table.take(characters)
+    for _ in range(_ORDER - 1):
+        grams = np.roll(grams * (symbols > 0), 1) * _SYMBOLS + symbols
+    return grams
+
+
 def _symbol_of(character: str) -> int:
     if not character.isalpha():
         return 0
@@ -149,8 +159,9 @@ def _readings(previous: str, seen: str) -> list[tuple[str, float]]:
     return readings
 
 
-def _suspicious_stretches(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _suspicious_stretches(texts: Ragged, gram_costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words with a look-alike beside a letter or with stretched letters, and rows of three or more lone characters."""
+    characters = texts.values
 
     def among(chosen) -> np.ndarray:
         table = np.zeros(129, bool)
@@ -163,12 +174,21 @@ def _suspicious_stretches(characters: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     doubled = letter & (characters == np.roll(characters, 1))
     stretched = doubled & (np.roll(doubled, 1) | np.roll(doubled, 2) & np.roll(doubled, 4))
+    doubles = np.flatnonzero(doubled)
+    endings = _grams(characters[doubles[:, None] + np.arange(1 - _ORDER, 1)].ravel())[_ORDER - 1 :: _ORDER]
+    stretched[doubles[gram_costs[endings] > _UNLIKELY_DOUBLE]] = True
     disguised = look_alike & (np.roll(letter, -1) | np.roll(letter, 1) & ~punctuation)
     suspicious = np.zeros(len(starts), bool)
     suspicious[np.searchsorted(ends, np.flatnonzero(stretched | disguised), "right")] = True
 
     lone = (ends - starts == 1) | (ends - starts <= 4) & punctuation[starts + 1]
-    joins_next = lone & np.roll(lone, -1) & (np.roll(starts, -1) == ends + 1) & among(SEPARATORS)[ends]
+    separator, gaps = among(SEPARATORS), np.roll(starts, -1) - ends
+    separator[texts.bounds[:-1]] = False
+    # One wide gap among narrow ones parts two words.
+    even = (gaps == 1) | (gaps == np.roll(gaps, 1)) | (gaps == np.roll(gaps, -1))
+    joins_next = lone & np.roll(lone, -1) & even & (gaps > 0) & (gaps <= WIDEST_GAP)
+    for place in range(WIDEST_GAP):
+        joins_next &= (gaps <= place) | separator.take(ends + place, mode="clip")
     joins_next &= np.roll(joins_next, 1) | np.roll(joins_next, -1)
     joins_previous = np.roll(joins_next, 1)
     return starts[(suspicious | joins_next) & ~joins_previous], ends[(suspicious | joins_previous) & ~joins_next]

@@ -36,6 +36,11 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark):
         "a f o o l, an i.d.i.o.t!": "a fool, an idiot!",
         "Stuuuupid foooool id*ot": "Stupid fool idiot",
         f"lo{'s' * 200_000}er": "loser",
+        "hello stuupid iidiot": "hello stupid idiot",
+        "f  o  o  l or l - o - s - e - r or i,d,i,o,t": "fool or loser or idiot",
+        "y o u  f o o l": "you  fool",
+        "id\u200biot lo\u00adser": "idiot loser",
+        **{letter: letter for letter in "loser"},
         **{text: text for text in ("", "Call 555 1234 or 1 2 3.", "Été | 日本語 | a book!")},
     }
     assert fit_deobfuscator(corpus).restore(pa.array(list(cases))).to_pylist() == list(cases.values())
