@@ -18,7 +18,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     Null ids and labels are ignored. An id that is ever marked 1 counts as marked, and one with
     several texts is represented by the least.
     """
-    known = labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("boolean").alias("label")).dropna()
-    present = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs[["doc_id"]], "doc_id", "left_semi")
+    present = _label_by_id(labels, column).join(docs[["doc_id"]], "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return first_rows(id_and_text(docs).join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"], 1).drop("place")
+
+
+def one_label_per_text(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and ``column`` for the least labelled id of each distinct text.
+
+    A text counts as marked if at least half of its labelled ids are. Ids with several texts are
+    copies of each other if they agree in all of them.
+    """
+    digests = id_and_text(docs).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    labelled = digests.join(_label_by_id(labels, column), "doc_id")
+    by_id = labelled.groupBy("doc_id", "label").agg(F.array_sort(F.collect_set("digest")).alias("digests"))
+    marked = F.expr("2 * count_if(label) >= count(*)").alias("label")
+    by_text = by_id.groupBy("digests").agg(F.min("doc_id").alias("doc_id"), marked)
+    return by_text.select("doc_id", F.col("label").alias(column))
+
+
+def _label_by_id(labels: DataFrame, column: str) -> DataFrame:
+    known = labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("boolean").alias("label")).dropna()
+    return known.groupBy("doc_id").agg(F.max("label").alias("label"))

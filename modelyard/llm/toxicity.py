@@ -6,7 +6,7 @@ that starts with a cue adds that cue's weight to the evidence. A logistic model
 evidence against the text's length, in which a harmless look-alike turns up sooner or later.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.llm.arrays import Ragged
 from modelyard.llm.deobfuscation import Deobfuscator, fit_deobfuscator
-from modelyard.llm.labelled import labelled_sample
+from modelyard.llm.labelled import labelled_sample, one_label_per_text
 from modelyard.llm.texts import id_and_text, letters_only, per_text
 from modelyard.runtime.scratch import Scratch
 from modelyard.runtime.sizing import spread
@@ -24,11 +25,12 @@ MAX_LABELLED = 20_000
 THRESHOLD = 0.5
 # A cue is the start of a word; a space after the last letter makes it the whole word.
 SHORTEST_CUE, LONGEST_CUE = 3, 10
-# Cues are chosen among this many starts. Most of their uses are in toxic documents, and the
-# log-likelihood ratio of that against chance reaches this value.
-CANDIDATES, LEAST_PRECISION, LEAST_SURPRISE = 5000, 0.55, 10
+# Most uses of a cue are in toxic documents, and the log-likelihood ratio of that against chance reaches this value.
+LEAST_PRECISION, LEAST_SURPRISE = 0.55, 10
 # A toxic document counts this much less for each chosen cue it has; a cue must explain this much.
 EXPLAINED_DISCOUNT, LEAST_GAIN = 0.65, 1.4
+# Candidates are fetched this many at a time, which has no bearing on the cues chosen.
+CANDIDATES_PER_BATCH = 5000
 _RIDGE, _NEWTON_STEPS = 0.1, 40
 
 
@@ -51,13 +53,14 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn spelling from all texts, and the rest from at most ``max_labelled`` that ``labels.toxic`` marks 0 or 1.
 
+    Copies of a text count once, also towards ``max_labelled``, and as toxic if at least half are marked so.
     Null labels are ignored. If no cue is found, as without toxic examples, the model scores everything 0.
     """
     deobfuscator = fit_deobfuscator(docs)
     with Scratch(docs.sparkSession) as scratch:
-        sample = labelled_sample(docs, labels, "toxic", max_labelled)
+        sample = labelled_sample(docs, one_label_per_text(docs, labels, "toxic"), "toxic", max_labelled)
         restored = scratch.store(sample.withColumn("text", per_text(deobfuscator.restore, "string")))
-        cues = _choose_cues(restored)
+        cues = _choose_cues(restored, scratch)
         if not cues:
             return ToxicityModel(deobfuscator, cues, np.array([-np.inf, 0, 0]))
         features = per_text(lambda texts: pa.array(_features(texts, cues).tolist()), "array<double>")
@@ -103,7 +106,7 @@ def _features(texts: pa.Array, cues: Mapping[str, float]) -> np.ndarray:
     return np.column_stack([np.ones(letters.rows), np.log1p(evidence), length * (evidence > 0)])
 
 
-def _choose_cues(restored: DataFrame) -> dict[str, float]:
+def _choose_cues(restored: DataFrame, scratch: Scratch) -> dict[str, float]:
     """Count in how many documents each word is used, and sum these uses over the words with each start."""
     words = restored.selectExpr(
         "doc_id", "label", r"explode(array_distinct(regexp_extract_all(lower(text), r'\p{L}+', 0))) AS word"
@@ -119,33 +122,73 @@ def _choose_cues(restored: DataFrame) -> dict[str, float]:
     sides = (("toxic", share), ("(uses - toxic)", 1 - share))
     surprise = " + ".join(f"{seen} * ln(greatest({seen}, 1) / (uses * {chance}D))" for seen, chance in sides)
     telling = by_cue.where(f"first < last AND toxic >= {LEAST_PRECISION} * uses AND {surprise} >= {LEAST_SURPRISE}")
-    candidates = telling.orderBy(F.desc("toxic"), "uses", "cue").limit(CANDIDATES)
-    in_toxic = words.where("label").withColumn("cue", cue).join(F.broadcast(candidates), "cue")
-    forms = in_toxic.groupBy("cue", "doc_id", F.expr("toxic / (uses + 1) AS precision")).count()
-    return _cover(forms.toArrow().sort_by([("cue", "descending"), ("doc_id", "ascending")]))
+    # Once stored, their size is known, so they are broadcast only if they are few.
+    precisions = scratch.store(telling.selectExpr("cue", "toxic / (uses + 1) AS precision"))
+    in_toxic = words.where("label").withColumn("cue", cue).join(precisions, "cue")
+    candidates = scratch.store(in_toxic.groupBy("cue", "precision").agg(F.collect_list("doc_id").alias("holders")))
+    return _cover(candidates, np.sort(restored.where("label").select("doc_id").toArrow()["doc_id"].to_numpy()))
 
 
-def _cover(forms: pa.Table) -> dict[str, float]:
+class _Candidates:
+    """Some word starts with their ``holders``: a toxic document's id for each of its words that starts so."""
+
+    def __init__(self, names: pa.Array, precision: pa.Array, holders: pa.Array, toxic_ids: np.ndarray):
+        self.names, self.precision = np.array(names.to_pylist(), str), precision.to_numpy()
+        ids, forms = Ragged.from_lists(holders).tally()
+        self._cues, self._documents = ids.owners(), np.searchsorted(toxic_ids, ids.values)
+        self._weights, self._eligible = np.log2(1 + forms), np.ones(ids.rows, bool)
+
+    def gains(self, unexplained: np.ndarray) -> np.ndarray:
+        return np.bincount(self._cues, self._weights * unexplained[self._documents]) * self.precision * self._eligible
+
+    def rule_out(self, chosen: Iterable[str]) -> None:
+        for name in chosen:
+            self._eligible &= ~(np.strings.startswith(self.names, name) | np.strings.startswith(name, self.names))
+
+    def discount(self, cue: int, unexplained: np.ndarray) -> None:
+        own = self._cues == cue
+        unexplained[self._documents[own]] *= EXPLAINED_DISCOUNT ** self._weights[own]
+
+
+def _cover(candidates: DataFrame, toxic_ids: np.ndarray) -> dict[str, float]:
     """Greedily choose the cues that explain most of the toxic documents, none of them the start of another.
 
     Discounting explained documents keeps out the harmless words that merely accompany insults.
-    Of two cues that explain the same, the longer comes first in ``forms`` and wins.
+    Of two cues that explain the same, the later in the alphabet wins, so a word beats its own start.
+
+    Gains only fall, so the best of a batch is the best of all while it ranks no lower than the batch's
+    last did when it was fetched. Then all candidates are ranked anew, until none reaches ``LEAST_GAIN``.
     """
-    if not len(forms):
-        return {}
-    names, documents = (forms[column].combine_chunks().dictionary_encode() for column in ("cue", "doc_id"))
-    cues, documents, names = names.indices.to_numpy(), documents.indices.to_numpy(), np.array(names.dictionary.tolist())
-    weights, precision = np.log2(1 + forms["count"].to_numpy()), np.zeros(len(names))
-    precision[cues] = forms["precision"].to_numpy()
-    unexplained, eligible, chosen = np.ones(documents.max() + 1), np.ones(len(names), bool), {}
-    while (gains := np.bincount(cues, weights * unexplained[documents]) * precision * eligible).max() >= LEAST_GAIN:
-        best = gains.argmax()
-        chosen[str(names[best])] = float(-np.log1p(-precision[best]))
-        eligible &= ~(np.strings.startswith(names, names[best]) | np.strings.startswith(names[best], names))
-        unexplained[documents[cues == best]] *= EXPLAINED_DISCOUNT ** weights[cues == best]
+    unexplained, chosen = np.ones(len(toxic_ids)), {}
+    while len(rows := _next_batch(candidates, toxic_ids, unexplained, list(chosen))):
+        batch = _Candidates(rows["cue"], rows["precision"], rows["holders"], toxic_ids)
+        gains, is_last = batch.gains(unexplained), len(rows) < CANDIDATES_PER_BATCH
+        lowest = (LEAST_GAIN, "") if is_last else min(zip(gains, batch.names))
+        while (gains[best := gains.argmax()], name := str(batch.names[best])) >= lowest:
+            chosen[name] = float(-np.log1p(-batch.precision[best]))
+            batch.rule_out([name])
+            batch.discount(best, unexplained)
+            gains = batch.gains(unexplained)
+        if is_last:
+            break
     return chosen
 
 
+def _next_batch(candidates: DataFrame, toxic_ids: np.ndarray, unexplained: np.ndarray, chosen: list[str]) -> pa.Table:
+    """The candidates that gain most beside the ``chosen`` cues, in falling order of their names."""
+
+    @F.arrow_udf("double")
+    def gain(names: pa.Array, precision: pa.Array, holders: pa.Array) -> pa.Array:
+        some = _Candidates(names, precision, holders, toxic_ids)
+        some.rule_out(chosen)
+        return pa.array(some.gains(unexplained))
+
+    # Declared so, the gains are not computed again for the filter.
+    rated = candidates.withColumn("gain", gain.asNondeterministic()("cue", "precision", "holders"))
+    ranked = rated.where(F.col("gain") >= LEAST_GAIN).orderBy(F.desc("gain"), F.desc("cue"))
+    return ranked.limit(CANDIDATES_PER_BATCH).toArrow().sort_by([("cue", "descending")])
+
+
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Ridge-penalized maximum likelihood, by Newton steps of bounded size."""
     coefficients = np.zeros(features.shape[1])

@@ -4,6 +4,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from modelyard.llm import toxicity
 from modelyard.llm.deobfuscation import fit_deobfuscator
 from modelyard.llm.labelled import labelled_sample
 from modelyard.llm.quality import fit_quality, score_quality
@@ -57,6 +58,43 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, toxicity_model):
     assert score_toxicity(documents(spark, []), toxicity_model).collect() == []
 
 
+def fitted_beside_copies(spark, own_words):
+    """A third of the labelled rows are one long toxic text, each with so many words of its own."""
+    harmless = prose(1000, 2500)
+    rows = [(number, f"{prose(number, 1000)} {'idiot' * (number < 40)}") for number in range(200)]
+    rows += [(number, f"{harmless} moron {prose(number, own_words)}") for number in range(200, 300)]
+    marks = [(number, int(not 40 <= number < 200)) for number in range(300)]
+    return fit_toxicity(documents(spark, rows), labels(spark, "toxic", marks))
+
+
+def test_an_insult_becomes_a_cue_behind_thousands_of_commoner_starts(spark):
+    assert "idiot " in fitted_beside_copies(spark, own_words=1).cues
+
+
+def test_a_long_much_copied_toxic_text_crowds_out_no_insult(spark):
+    model = fitted_beside_copies(spark, own_words=0)
+    unseen = documents(spark, [(1, f"{prose(500, 1000)} idiot"), (2, prose(500, 1000))])
+    assert [row.doc_id for row in drop_toxic(unseen, model).collect()] == [2]
+
+
+def test_copies_count_once_by_majority_and_do_not_use_up_the_sample(spark):
+    rows = [(number, f"{prose(number, 40)} {'idiot' * (number < 10)}") for number in range(100)]
+    marks = labels(spark, "toxic", [(number, int(number < 10 or 100 <= number <= 900)) for number in range(903)])
+    copies = [(number, rows[0 if number < 900 else 50][1]) for number in range(100, 903)]
+    plain, copied = (fit_toxicity(documents(spark, some), marks, max_labelled=100) for some in (rows, rows + copies))
+    assert plain.cues and copied.cues == plain.cues
+    assert copied.coefficients == pytest.approx(plain.coefficients)
+
+
+def test_the_cues_do_not_depend_on_the_size_of_a_batch(spark, monkeypatch):
+    insults = {number: f"{INSULTS[number % 3]} {INSULTS[number % 2]}s" for number in range(30)}
+    docs = documents(spark, [(number, f"{prose(number, 40)} {insults.get(number, '')}") for number in range(200)])
+    marks = labels(spark, "toxic", [(number, int(number < 30)) for number in range(200)])
+    at_once = fit_toxicity(docs, marks).cues
+    monkeypatch.setattr(toxicity, "CANDIDATES_PER_BATCH", 2)
+    assert len(at_once) >= 3 and list(fit_toxicity(docs, marks).cues.items()) == list(at_once.items())
+
+
 def test_neighbours_vote_on_quality(spark):
     def junk(seed):
         return prose(seed, 40).upper().replace(" ", "!! ")
