@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import as_column
-from modelyard.llm.arrays import Ragged, single_chunk
+from modelyard.llm.arrays import Ragged, cut, single_chunk
 from modelyard.llm.qgram_search import Matching, PassageIndex, cut_into_passages
 from modelyard.llm.texts import id_and_text, sliced_batches, slices_of, text_or_empty
 from modelyard.runtime.scratch import Scratch
@@ -29,7 +29,8 @@ def find_benchmark_passages(
 
     Case and the kind and amount of white space are ignored. Each passage found is listed once, with
     its ``item_id``, the ``start`` and ``end`` of its best match in code points and the ``edits`` needed;
-    ties go to the earliest. The corpus is not shuffled: the benchmark is broadcast, and one of over
+    ties go to the earliest. A passage that is not there whole is listed with the best window that starts
+    in it; see ``Matching``. The corpus is not shuffled: the benchmark is broadcast, and one of over
     ``broadcast_chars`` in shares of about that size, with a pass over the corpus for each.
 
     A null or empty text, on either side, matches nothing. Ids are only carried along, and repeated
@@ -69,18 +70,21 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, bro
 def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
     def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
-            items, passages = cut_into_passages(pc.utf8_trim_whitespace(batch["text"]), matching)
-            yield pa.record_batch({"item_id": batch["item_id"].take(items), "characters": passages.to_binary()})
+            items, passages, continued = cut_into_passages(pc.utf8_trim_whitespace(batch["text"]), matching)
+            item_ids = batch["item_id"].take(items)
+            yield pa.record_batch({"item_id": item_ids, "characters": continued.to_binary(), "own": passages.lengths})
 
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text")).distinct()
-    return items.mapInArrow(cut_items, "item_id bigint, characters binary")
+    return items.mapInArrow(cut_items, "item_id bigint, characters binary, own bigint")
 
 
 def _matches(passages: Broadcast, matching: Matching) -> Column:
     @F.arrow_udf(_MATCHES)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         packed, item_ids = Ragged.from_bytes(passages.value["characters"]), single_chunk(passages.value["item_id"])
-        index = PassageIndex(Ragged(packed.values.view(np.uint32), packed.bounds // 4), matching)
+        continued = Ragged(packed.values.view(np.uint32), packed.bounds // 4)
+        starts, lengths = continued.bounds[:-1], passages.value["own"].to_numpy()
+        index = PassageIndex(cut(continued.values, starts, starts + lengths), matching, continued)
         for texts in batches:
             for _, part in slices_of(texts):
                 found = index.search(part)

@@ -4,8 +4,12 @@ By the q-gram lemma, a passage of ``m`` characters that matches with ``k`` edits
 ``m - q + 1 - k * q`` q-grams with the match, and they lie on ``k + 1`` neighbouring diagonals.
 Bands of diagonals overlap by at least ``k``, so one of them holds all these hits: the filter
 loses no match. Only bands that reach the bound are aligned.
+
+The windows of an item overlap, so they share the hits of the passage in which they start. In a band
+with enough hits for a window, the lemma is applied once more to each window, with shorter grams.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +34,10 @@ class Matching(NamedTuple):
 
     An item is cut into equal passages of ``passage_chars`` or more, fewer than twice that, and is
     found where one of them is, with at most ``error_rate`` edits per character. If the whole item is
-    there at that rate, so is one of its passages. A short passage's budget is lowered until one of its
-    q-grams must survive, and items under ``min_chars`` are too short to tell a leak from chance.
+    there at that rate, so is one of its passages. It is also found where any window of
+    ``passage_chars`` along it is, at the same rate, so an excerpt of that length counts wherever it starts.
+    A short passage's budget is lowered until one of its q-grams must survive, and items under
+    ``min_chars`` are too short to tell a leak from chance.
     """
 
     error_rate: float = 0.1
@@ -50,25 +56,31 @@ def fold(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return folded, np.flatnonzero(kept) - np.repeat(characters.bounds[:-1], folded.lengths)
 
 
-def cut_into_passages(items: pa.Array, matching: Matching) -> tuple[np.ndarray, Ragged]:
-    """The folded passages of the items, and the item that each is from."""
+def cut_into_passages(items: pa.Array, matching: Matching) -> tuple[np.ndarray, Ragged, Ragged]:
+    """Each passage's item, the folded passages, and these continued to the end of the last window starting in them."""
     folded, _ = fold(items)
     parts = np.maximum(folded.lengths // matching.passage_chars, 1) * (folded.lengths >= matching.min_chars)
     owners, part = np.repeat(np.arange(folded.rows), parts), ranges(np.zeros_like(parts), parts)
     starts, ends = (folded.bounds[owners] + folded.lengths[owners] * edge // parts[owners] for edge in (part, part + 1))
-    return owners, cut(folded.values, starts, ends)
+    window_ends = np.minimum(ends + matching.passage_chars - 1, folded.bounds[owners + 1])
+    return owners, cut(folded.values, starts, ends), cut(folded.values, starts, window_ends)
 
 
 class PassageIndex:
-    """The q-grams of some passages, by hash. A collision can only add a band to align."""
+    """The q-grams of some passages, by hash. A collision can only add a band to align.
+
+    If the ``continued`` passages are given, every window of these is searched for as well.
+    """
 
-    def __init__(self, passages: Ragged, matching: Matching):
-        self._passages, self._q = passages, matching.q
-        by_rate = np.floor(passages.lengths * matching.error_rate + 1e-9).astype(np.int64)
-        self._budgets = np.minimum(by_rate, passages.lengths // self._q - 1)
-        self._least_hits = passages.lengths - self._q + 1 - self._q * self._budgets
+    def __init__(self, passages: Ragged, matching: Matching, continued: Ragged | None = None):
+        self._q, self._window, self._error_rate = matching.q, matching.passage_chars, matching.error_rate
+        self._lengths = passages.lengths
+        self._passages = passages = continued or passages
+        self._has_windows = (passages.lengths > self._window) & (continued is not None)
+        whole, window = self._bound(self._lengths, self._q), self._bound(self._window, self._q)
+        self._least_hits = np.where(self._has_windows, np.minimum(whole, window), whole)
         # A band is two neighbouring bins of diagonals; an alignment may leave it by its budget on either side.
-        self._slack = int(self._budgets.max(initial=1))
+        self._slack = int(self._budget(self._lengths).max(initial=1))
         self._bin_bits = (self._slack - 1).bit_length()
         self._width = 2 * 2**self._bin_bits + 2 * self._slack
 
@@ -80,7 +92,10 @@ class PassageIndex:
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=2**self._slot_bits)).astype(np.int32)
 
     def search(self, texts: pa.Array) -> pa.RecordBatch:
-        """The best match of each ``passage`` in each ``text``, by number: its ``start``, ``end`` and ``edits``."""
+        """The best match of each ``passage`` in each ``text``, by number: its ``start``, ``end`` and ``edits``.
+
+        Where a text does not hold the whole passage, this is the best match of a window that starts in it.
+        """
         folded, origins = fold(texts)
         # The gaps keep every band within one text.
         gap = self._width + int(self._passages.lengths.max(initial=0))
@@ -89,9 +104,18 @@ class PassageIndex:
         spaced = np.full(len(places) + gap * (folded.rows + 2), _NO_CHARACTER, np.uint32)
         spaced[places] = folded.values
 
-        bands = self._bands_meeting_the_bound(folded, places)
-        steps = np.split(bands, range(BANDS_PER_STEP, len(bands), BANDS_PER_STEP))
-        passage, start, end, edits = np.concatenate([self._align(spaced, some) for some in steps], axis=1)
+        def pairs(passages: np.ndarray, starts: np.ndarray) -> np.ndarray:
+            return passages * folded.rows + folded.owners_of(np.searchsorted(places, starts))
+
+        passages, diagonals = np.divmod(self._bands_meeting_the_bound(folded, places), 2**_DIAGONAL_BITS)
+        edges = diagonals - _DIAGONAL_SHIFT - self._slack
+        bands = np.stack([passages, edges, np.zeros_like(passages), self._lengths[passages]])
+        found = [np.concatenate([self._align(spaced, some) for some in _in_steps(bands)], axis=1)]
+        unmatched = self._has_windows[passages] & ~np.isin(pairs(passages, edges), pairs(*found[0][:2]))
+        for some in _in_steps(bands[:2, unmatched]):
+            windows = self._windows_meeting_the_bound(spaced, *some)
+            found += [self._align(spaced, some_windows) for some_windows in _in_steps(windows)]
+        passage, start, end, edits = np.concatenate(found, axis=1)
         start, last = np.searchsorted(places, start), np.searchsorted(places, end) - 1
         text = folded.owners_of(start)
         ranked = np.lexsort((last, start, edits, passage, text))
@@ -99,6 +123,12 @@ class PassageIndex:
         columns = {"text": text, "passage": passage, "start": origins[start], "end": origins[last] + 1, "edits": edits}
         return pa.record_batch(columns).take(best)
 
+    def _budget(self, lengths: np.ndarray | int) -> np.ndarray:
+        return np.minimum(np.floor(lengths * self._error_rate + 1e-9).astype(np.int64), lengths // self._q - 1)
+
+    def _bound(self, lengths: np.ndarray | int, q: int) -> np.ndarray:
+        return lengths - q + 1 - q * self._budget(lengths)
+
     def _slots(self, characters: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(characters), np.uint32)
         for place in range(min(self._q, len(characters))):
@@ -125,26 +155,51 @@ class PassageIndex:
             found.append(bins[in_band >= self._least_hits.take(bins >> (_DIAGONAL_BITS - self._bin_bits))])
         return np.unique(np.concatenate(found)) << self._bin_bits
 
+    def _windows_meeting_the_bound(self, text: np.ndarray, passages: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """A band for each window that has enough grams of half the length within the band of its passage."""
+        if not len(passages):
+            return np.empty((4, 0), np.int64)
+        lengths, q = self._passages.lengths[passages], (self._q + 1) // 2
+        along = np.arange(lengths.max())[:, None]
+        wanted = self._passages.values.take(self._passages.bounds[passages] + along, mode="clip")
+        given = text[origins + np.arange(len(along) + self._width)[:, None]]
+        shared = np.zeros((len(along) - q + 1, len(passages)), bool)
+        for diagonal in range(self._width):
+            equal = wanted == given[diagonal : diagonal + len(along)]
+            shared |= reduce(np.logical_and, (equal[place : place + len(shared)] for place in range(q)))
+        before, grams = np.pad(shared.cumsum(axis=0, dtype=np.int16), ((1, 0), (0, 0))), self._window - q + 1
+        enough = before[grams:] - before[:-grams] >= self._bound(self._window, q)
+        offsets, bands = np.nonzero(enough & (along[: len(enough)] + self._window <= lengths))
+        return np.stack([passages[bands], origins[bands] + offsets, offsets, np.full_like(offsets, self._window)])
+
     def _align(self, text: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Edit distance within all bands at once, a passage character per step; a band over budget drops out."""
-        passages, diagonals = np.divmod(bands, 2**_DIAGONAL_BITS)
-        origins = diagonals - _DIAGONAL_SHIFT - self._slack
+        """Edit distance within all bands at once, a passage character per step; a band over budget drops out.
+
+        A band is a column: its passage, where it begins in ``text``, and the offset and length of the part to align.
+        """
+        passages, origins, offsets, lengths = bands
+        firsts, budgets = self._passages.bounds[passages] + offsets, self._budget(lengths)
         windows = sliding_window_view(text, self._width)
         across = np.arange(self._width, dtype=np.int32)[:, None]
-        cells = np.repeat(across, len(bands), axis=1)
-        lengths, found, done = self._passages.lengths, [np.empty((4, 0), np.int64)], 0
+        cells = np.repeat(across, len(passages), axis=1)
+        found, done = [np.empty((4, 0), np.int64)], 0
         while len(passages):
-            wanted = self._passages.values[self._passages.bounds[passages] + done]
+            wanted = self._passages.values[firsts + done]
             below = cells + (windows[origins + done].T != wanted) * np.int32(_EDIT)
             np.minimum(below[:-1], cells[1:] + _EDIT, out=below[:-1])
             for skipped in (2**power for power in range(self._slack.bit_length())):
                 np.minimum(below[skipped:], below[:-skipped] + skipped * _EDIT, out=below[skipped:])
             cells, done = below, done + 1
             edits, began = np.divmod(cells.min(axis=0), _EDIT)
-            within, whole = edits <= self._budgets[passages], lengths[passages] == done
+            within, whole = edits <= budgets, lengths == done
             if (within & whole).any():
                 ends = origins + done + cells.argmin(axis=0)
                 found.append(np.stack([passages, origins + began, ends, edits])[:, within & whole])
             if not (going := within & ~whole).all():
                 passages, origins, cells = passages[going], origins[going], cells.compress(going, axis=1)
+                firsts, lengths, budgets = firsts[going], lengths[going], budgets[going]
         return np.concatenate(found, axis=1)
+
+
+def _in_steps(bands: np.ndarray) -> list[np.ndarray]:
+    return np.split(bands, range(BANDS_PER_STEP, bands.shape[1], BANDS_PER_STEP), axis=1)

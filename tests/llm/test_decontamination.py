@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,42 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, hits_per_step)
         assert least_edits(items[row["passage"]], texts[row["text"]][row["start"] : row["end"]]) == row["edits"]
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    items = {size: prose(size, 200).replace(" ", "_")[:size] for size in (101, 199, 300, 555)}
+    excerpts = [(size, item[start : start + 100]) for size, item in items.items() for start in range(size - 99)]
+    excerpts += [(199, items[199][15:185]), (300, items[300][20:180])]
+    docs = documents(spark, [(number, f"<<<{excerpt}>>>") for number, (_, excerpt) in enumerate(excerpts)])
+    found = dict(find_benchmark_passages(docs, benchmark(spark, list(items.items()))).collect())
+    assert sum(map(bool, found.values())) == len(excerpts)
+    for number, (size, excerpt) in enumerate(excerpts):
+        if (size, 3, 103, 0) not in found[number]:
+            # Then the excerpt must be close enough to a whole passage, which is reported instead.
+            edges = [size * part // (size // 100) for part in range(size // 100 + 1)]
+            edits = min(least_edits(items[size][start:end], excerpt) for start, end in pairwise(edges))
+            assert (size, edits) in {(match.item_id, match.edits) for match in found[number]}
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(0.2, 3, 30)])
+def test_the_filters_lose_no_window_within_the_budget(monkeypatch, matching):
+    monkeypatch.setattr(qgram_search, "HITS_PER_STEP", 300)
+    generator, size, rate = random.Random(1), matching.passage_chars, matching.error_rate
+    item = "".join(generator.choices("abc", k=size * 5 // 2))
+    starts = [generator.randrange(len(item) - size) for _ in range(24)]
+    texts = [corrupted(item[start : start + size * 6 // 5], generator, generator.randrange(30)) for start in starts]
+    texts += [item, item[7 : 7 + size - int(size * rate)], item[7 : 6 + size - int(size * rate)], ""]
+    _, passages, continued = cut_into_passages(pa.array([item]), matching)
+    expected = []
+    for number, text in enumerate(texts):
+        for passage, (first, end) in enumerate(pairwise(passages.bounds)):
+            windows = [item[start : start + size] for start in range(first, min(end, len(item) - size + 1))]
+            for parts in ([item[first:end]], windows):
+                if (edits := min(least_edits(part, text) for part in parts)) <= int(len(parts[0]) * rate):
+                    expected.append((number, passage, edits))
+                    break
+    found = PassageIndex(passages, matching, continued).search(pa.array(texts))
+    assert [(row["text"], row["passage"], row["edits"]) for row in found.to_pylist()] == expected
+
+
 @pytest.mark.parametrize("broadcast_chars", [10**6, 2500])
 def test_odd_rows(spark, broadcast_chars):
     short, long, filler = prose(1, 15), prose(2, 1000), prose(3, 60_000)
