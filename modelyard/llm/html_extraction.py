@@ -16,7 +16,7 @@ from modelyard.llm.texts import per_text
 from modelyard.runtime.sizing import spread
 
 WINDOW_LINES, SURGE_CHARS = 3, 80
-# A further stretch is kept if it has this share of the text of the largest.
+# A stretch outside the article's container is kept too if it has this share of the text of the largest.
 LEAST_SHARE = 0.25
 
 
@@ -82,14 +82,26 @@ def _main_stretches(lines: list[Line], window_lines: int, surge_chars: int) -> l
 
 
 def _stretches_in(zone: Zone, lines: list[Line], window_lines: int, surge_chars: int) -> list[list[Line]]:
-    """A zone's large stretches. Articles with a headline put the others aside, and any rise in them is a surge."""
+    """A zone's stretches in the container of its headline or of its largest stretch, and large ones elsewhere.
+
+    That container is the region that encloses the text, or else the page. Articles with a headline put
+    the others aside, and any rise in them is a surge.
+    """
     with_text = {line.zone_start for line in lines if line.zone == zone and line.unlinked_chars}
     headed = with_text & {line.zone_start for line in lines if line.headline and line.zone == zone == Zone.ARTICLE}
     counted = headed or with_text
     lengths = [line.unlinked_chars * (line.zone == zone and line.zone_start in counted) for line in lines]
     stretches = [lines[stretch] for stretch in dense_stretches(lengths, window_lines, 1 if headed else surge_chars)]
-    least = 0 if headed else LEAST_SHARE * max(map(_size, stretches))
-    return [stretch for stretch in stretches if _size(stretch) >= least]
+    most = max(map(_size, stretches))
+    largest = [line for stretch in stretches if _size(stretch) == most for line in stretch if line.unlinked_chars]
+    if headed or not max(largest, key=lambda line: line.unlinked_chars).enclosed:
+        return stretches
+    own = {line.region for line in largest} | {line.region for line in lines if line.headline and line.zone == zone}
+    return [
+        stretch
+        for stretch in stretches
+        if any(line.unlinked_chars and line.region in own for line in stretch) or _size(stretch) >= LEAST_SHARE * most
+    ]
 
 
 def _size(stretch: list[Line]) -> int:

@@ -57,6 +57,10 @@ class Line(NamedTuple):
     # Where in the page the element begins that makes the zone; this tells articles apart.
     zone_start: int = 0
     headline: bool = False
+    # Where the outermost container around the line begins, within its zone, and whether that only wraps
+    # the line's own container or makes the zone. A section is a part of what surrounds it, not a region.
+    region: int | None = None
+    enclosed: bool = False
 
 
 class _Tag(NamedTuple):
@@ -79,6 +83,8 @@ class _Open(NamedTuple):
     headline: bool = False
     zone: Zone = Zone.PAGE
     zone_start: int = 0
+    region: int | None = None
+    enclosed: bool = False
 
 
 def strip_markup(page: str, gap_lines: int, wrappers: Container[int] = ()) -> Iterator[Line]:
@@ -86,13 +92,16 @@ def strip_markup(page: str, gap_lines: int, wrappers: Container[int] = ()) -> It
 
     A form or a labelled container that begins at one of the places in ``wrappers`` is no furniture.
     """
-    stack, parts, unlinked, below_paragraph = [_Open()], [], 0, False
+    stack, parts, unlinked, below_paragraph, region = [_Open()], [], 0, False, None
     for tag in _tags(page):
         before = stack[-1]
         if tag.text_before and not before.furniture:
             parts.append(_decoded(tag.text_before))
             unlinked += 0 if before.link else len(parts[-1].strip())
         del stack[len(stack) - tag.closes :]
+        if tag.name in ("figure", "img") and below_paragraph and stack[-1].region is None:
+            # A picture between two regions joins them.
+            stack[-1] = stack[-1]._replace(region=region)
         if tag.opens:
             stack.append(_enter(stack[-1], tag, tag.start in wrappers))
         if not (tag.name in TEXT_BLOCKS or tag.name in CONTAINERS or tag.name in FURNITURE):
@@ -102,8 +111,8 @@ def strip_markup(page: str, gap_lines: int, wrappers: Container[int] = ()) -> It
             stack[-1] = stack[-1]._replace(furniture=True)
         elif text:
             length = 0 if 2 * unlinked < len(text) and not in_article else unlinked
-            below_paragraph = below_paragraph or length >= PARAGRAPH_CHARS
-            yield Line(text, length, before.zone, before.zone_start, before.headline)
+            below_paragraph, region = below_paragraph or length >= PARAGRAPH_CHARS, before.region
+            yield Line(text, length, before.zone, before.zone_start, before.headline, region, before.enclosed)
         parts, unlinked, below_paragraph = [], 0, below_paragraph and tag.name != "h1"
         if stack[-1].zone != before.zone:
             yield from [Line()] * gap_lines
@@ -152,6 +161,7 @@ def _enter(around: _Open, tag: _Tag, is_wrapper: bool) -> _Open:
     # Labels within code only colour its syntax.
     labelled = bool(tag.attributes) and not (is_wrapper or around.code or tag.name in ("html", "body", "main"))
     zone = max(around.zone, {"article": Zone.ARTICLE, "main": Zone.MAIN}.get(tag.name, Zone.PAGE))
+    contains = tag.name in CONTAINERS and tag.name not in ("body", "section")
     return _Open(
         furniture=around.furniture or by_name or labelled and _declares_furniture(tag, zone),
         link=around.link or tag.name == "a",
@@ -159,6 +169,8 @@ def _enter(around: _Open, tag: _Tag, is_wrapper: bool) -> _Open:
         headline=tag.name == "h1" or around.headline and tag.name not in TEXT_BLOCKS,
         zone=zone,
         zone_start=tag.start if zone > around.zone else around.zone_start,
+        region=tag.start if zone > around.zone or contains and around.region is None else around.region,
+        enclosed=around.enclosed or zone > around.zone or contains and around.region is not None,
     )
 
 

@@ -68,6 +68,28 @@ def test_a_page_of_furniture_has_no_text(page):
     assert main_text(page) == ""
 
 
+LONG, FIGURE = prose(8, 700), "<figure><img></figure>"
+SPLIT_ARTICLES = {
+    "in the page": f"<div>{LONG}</div>{FIGURE}<div>{SECOND}</div>",
+    "in a container": f"<div><div>{LONG}</div>{FIGURE}<div>{SECOND}</div></div><div><div>{FIRST}</div></div>",
+    "deeply nested": f"<div><div><div><div>{LONG}</div></div></div><div>{SECOND}</div></div><div>{FIRST}</div>",
+    "in main": f"<main><div>{LONG}</div>{FIGURE}<div>{SECOND}</div></main><div>{FIRST}</div>",
+    "in sections": f"<body><section><div>{LONG}</div></section><section><div>{SECOND}</div></section>",
+    "around a picture": f"<div><div>{LONG}</div></div>{FIGURE}<div><div>{SECOND}</div></div>",
+    "beside a teaser": f"<div><article>{LONG}<ul>{MENU}</ul>{SECOND}</article><article>{FIRST}</article></div>",
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_ARTICLES)
+def test_a_short_closing_section_of_a_long_article_is_kept(layout):
+    assert main_text(SPLIT_ARTICLES[layout]) == f"{LONG} {SECOND}"
+
+
+def test_a_short_opening_beside_the_headline_is_kept():
+    page = f"<div><h1>Title</h1><p>{SECOND}</div><div><div>{LONG}</div></div><div><div>{FIRST}</div></div>"
+    assert main_text(page) == f"Title {SECOND} {LONG}"
+
+
 def test_words_for_furniture_within_the_article_do_not_cut_it():
     code = "<pre>x = 1 <span class=comment># one</span></pre>"
     page = f"<article><h1>Title</h1><h4>3 comments</h4><p>{FIRST}<h2 id=related-work>Related work</h2>{code}</article>"
