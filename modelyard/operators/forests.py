@@ -1,86 +1,123 @@
-"""Random forest classifiers, trained by MLlib on all given rows."""
+"""Random forest classifiers, trained on all given rows."""
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import as_column
+from modelyard.functions.decision_trees import LEAF, Splitter, Tree
+from modelyard.functions.gated_network import as_matrix
 from modelyard.functions.numeric import all_finite, finite_or_null
 from modelyard.operators.classification import classification_metrics
 from modelyard.operators.splitting import SEED, deal_into_folds
+from modelyard.operators.tree_growth import grow_trees, split_candidates
 from modelyard.runtime.parallel import run_together
 from modelyard.runtime.scratch import materialize
 
-# A level of the trees takes rows / partitions to count, and about this much per partition to merge.
-MERGE_COST_IN_ROWS = 2000
-# MLlib caches a bootstrap count and a node for every row and tree.
-MAX_PARTITION_ROWS = 250_000
+MAX_DEPTH = 30
 
 
 class Forest(NamedTuple):
     """Fully grown Gini trees on bootstrap samples of full size.
 
-    30 is the greatest depth MLlib allows, and it splits a feature only at ``max_bins`` quantiles.
+    A feature with more than ``max_bins`` values is split only at that many quantiles.
     """
 
     n_estimators: int = 100
     criterion: str = "gini"
-    max_depth: int = 30
+    max_depth: int = MAX_DEPTH
     max_features: str = "sqrt"
     min_samples_leaf: int = 1
     max_bins: int = 128
     seed: int = SEED
 
 
+class FittedForest(Transformer):
+    """A stored ``table`` with one row per tree, and the names of the ``features`` that the trees number."""
+
+    def __init__(self, table: DataFrame, features: Sequence[str]):
+        super().__init__()
+        self.table, self.features = table, list(features)
+
+    @property
+    def trees(self) -> list[Tree]:
+        rows = self.table.toArrow().to_struct_array()
+        return [Tree.from_row(row) for row in sorted(rows, key=lambda row: row["tree"].as_py())]
+
+    @property
+    def toDebugString(self) -> str:
+        """Every node of every tree, one to a line."""
+        return "\n".join(
+            f"tree {number}, node {node}: "
+            + (str(tree.shares[lo]) if feature == LEAF else f"{lo} if {self.features[feature]} <= {limit} else {hi}")
+            for number, tree in enumerate(self.trees)
+            for node, (feature, limit, lo, hi) in enumerate(zip(tree.feature, tree.threshold, tree.lo, tree.hi))
+        )
+
+    @cached_property
+    def _shared_trees(self) -> Broadcast:
+        return self.table.sparkSession.sparkContext.broadcast(self.trees)
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        trees = self._shared_trees
+
+        @F.arrow_udf("array<double>")
+        def mean_shares(*columns: pa.Array) -> pa.Array:
+            samples, places = np.unique(as_matrix(columns), axis=0, return_inverse=True)
+            shares = (sum(tree.probabilities(samples) for tree in trees.value) / len(trees.value))[places]
+            return pa.ListArray.from_arrays(np.arange(len(shares) + 1) * shares.shape[1], shares.ravel())
+
+        # Rows with a missing value are given stand-ins, and the answer for them is dropped.
+        inputs = [F.coalesce(finite_or_null(name).cast("double"), F.lit(0.0)) for name in self.features]
+        shares = F.when(all_finite(self.features), mean_shares(*inputs))
+        # Similar rows take the same paths, which then stay in the processor's cache.
+        scored = rows.sortWithinPartitions(*map(as_column, self.features)).withColumn("_shares", shares)
+        return scored.select(
+            *map(as_column, rows.columns),
+            F.expr("array_position(_shares, array_max(_shares)) - 1 AS predicted"),
+            F.col("_shares").alias("probabilities"),
+        )
+
+
 def fit_forest(rows: DataFrame, features: Sequence[str], forest: Forest = Forest()) -> PipelineModel:
-    """Fit a forest to rows with finite features and a ``label``."""
-    count = rows.count()
+    """Fit a forest to rows with finite features and a ``label``. A seed fixes it, whatever the order of the rows."""
+    if forest.criterion.lower() not in ("gini", "entropy") or not 0 <= forest.max_depth <= MAX_DEPTH:
+        raise ValueError(f"Trees split by 'gini' or 'entropy', to a depth of at most {MAX_DEPTH}.")
+    if min(forest.n_estimators, forest.min_samples_leaf, forest.max_bins - 1) < 1:
+        raise ValueError("A forest needs at least one tree, one row per leaf and two bins.")
+    usable = all_finite(features) & F.expr("label >= 0 AND label = floor(label)")
+    count, trainable, last_class = rows.agg(F.count("*"), F.count_if(usable), F.max("label")).first()
     if not count:
         raise ValueError("A forest needs at least one training row.")
-    partitions = math.ceil(max(math.sqrt(count / MERGE_COST_IN_ROWS), count / MAX_PARTITION_ROWS))
-    # An order that depends only on the data lets a seed fix the bootstrap. Ids, if there are any, spread equal rows.
-    columns = list(map(as_column, rows.columns))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    ordered = assembler.transform(rows.repartition(partitions, *columns).sortWithinPartitions(*columns))
-    classifier = RandomForestClassifier(
-        featuresCol="_features",
-        numTrees=forest.n_estimators,
-        impurity=forest.criterion,
-        maxDepth=forest.max_depth,
-        featureSubsetStrategy=forest.max_features,
-        minInstancesPerNode=forest.min_samples_leaf,
-        maxBins=forest.max_bins,
-        seed=forest.seed,
-        bootstrap=True,
-        subsamplingRate=1.0,
-        # Otherwise every task of every level is sent all trees grown so far.
-        cacheNodeIds=True,
+    if trainable < count:
+        raise ValueError("Training rows need finite features and labels that number the classes from 0.")
+    splitter = Splitter(
+        width=len(features),
+        bins=forest.max_bins,
+        classes=int(last_class) + 1,
+        tried=_features_per_split(forest, len(features)),
+        criterion=forest.criterion.lower(),
+        max_depth=forest.max_depth,
+        min_samples_leaf=forest.min_samples_leaf,
+        seed=forest.seed % 2**64,
     )
-    return PipelineModel([assembler, classifier.fit(materialize(ordered.select("_features", "label")))])
+    thresholds = split_candidates(rows, features, forest.max_bins)
+    trees = grow_trees(rows, features, thresholds, splitter, forest.n_estimators)
+    return PipelineModel([FittedForest(trees, features)])
 
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``predicted`` class and the ``probabilities`` of all classes from 0; null if a feature is not finite."""
-    assembler, trees = model.stages
-    features = assembler.getInputCols()
-    # MLlib fails on a missing value, so it is given stand-ins, and its answer for those rows is dropped.
-    inputs = {f"_input{number}": F.coalesce(finite_or_null(name), F.lit(0.0)) for number, name in enumerate(features)}
-    assembled = assembler.transform(rows.withColumns(inputs), {assembler.inputCols: list(inputs)})
-    usable = all_finite(features)
-    return trees.transform(assembled).select(
-        *map(as_column, rows.columns),
-        F.when(usable, F.col("prediction").cast("bigint")).alias("predicted"),
-        F.when(usable, vector_to_array("probability")).alias("probabilities"),
-    )
+    return model.transform(rows)
 
 
 def cross_validate(
@@ -106,11 +143,22 @@ def cross_validate(
     )
 
 
+def _features_per_split(forest: Forest, width: int) -> int:
+    """``max_features`` is the name of a rule, a whole number or a share."""
+    rules = {"all": width, "sqrt": math.sqrt(width), "log2": max(math.log2(width), 1), "onethird": width / 3}
+    rules["auto"] = rules["sqrt" if forest.n_estimators > 1 else "all"]
+    wanted = forest.max_features.lower()
+    tried = rules.get(wanted) or (int(wanted) if wanted.isdigit() else float(wanted) * width)
+    if tried <= 0:
+        raise ValueError("A split tries at least one feature.")
+    return min(math.ceil(tried), width)
+
+
 def _predictions_by_size(rows: DataFrame, models: Sequence[PipelineModel]) -> DataFrame:
     """Each row once per model, with the class that the trees of this and all earlier models favour."""
     rows, size, cases = rows.withColumn("votes", F.expr("array(0D)")), 0, []
     for model in models:
-        trees = model.stages[-1].getNumTrees
+        trees = model.stages[-1].table.count()
         size += trees
         votes = f"zip_with(votes, probabilities, (total, share) -> coalesce(total, 0) + {trees} * share)"
         rows = classify(rows, model).withColumn("votes", F.expr(votes)).drop("predicted", "probabilities")

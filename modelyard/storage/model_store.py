@@ -5,17 +5,20 @@ Every attempt to save writes to a new folder, so one that was cut short is never
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.decision_trees import LEAF, Tree
 from modelyard.functions.signatures import require_signature
 from modelyard.operators.external_models import Predictor, apply_predictor
-from modelyard.operators.forests import classify
+from modelyard.operators.forests import FittedForest, classify
 from modelyard.operators.serving import addressable_models
 from modelyard.runtime.files import Folder
 from modelyard.sources.records import one_row
@@ -23,6 +26,9 @@ from modelyard.storage.run_log import RunLog, describe_models
 
 MODEL_NAME = "model"
 PREDICTOR_FILE = "predictor.pickle"
+TREES_FOLDER = "trees"
+
+_SERVABLE_TREE = "tree int, nodes array<struct<feature: int, threshold: double, lo: int, hi: int, label: bigint>>"
 
 
 class SavedModel(NamedTuple):
@@ -46,8 +52,9 @@ def save_model(
 ) -> DataFrame:
     """Write a forest and return its row for the log's ``models`` table, with its trees in servable form."""
     location = _new_location(artifact_location, run_id)
-    model.save(location)
-    return _describe(_stored_forest(spark.read.parquet(f"{location}/stages/*/data")), location, features, run_id)
+    trees = model.stages[-1].table
+    trees.write.parquet(f"{location}/{TREES_FOLDER}", compression="zstd")
+    return _describe(_stored_forest(spark.read.parquet(f"{location}/{TREES_FOLDER}")), location, features, run_id)
 
 
 def save_predictor(
@@ -75,7 +82,9 @@ def load_model(log: RunLog, uri: str) -> SavedModel:
     if not found:
         raise LookupError(f"No ready model is recorded at {uri!r}.")
     if not found.asDict().get("output_type"):
-        return SavedModel(PipelineModel.load(found["artifact_location"]), found["signature"])
+        features = [entry["name"] for entry in json.loads(found["signature"])]
+        forest = FittedForest(_read_trees(log.spark, found["artifact_location"]), features)
+        return SavedModel(PipelineModel([forest]), found["signature"])
     pickled = Folder(log.spark, found["artifact_location"]).read_bytes(PREDICTOR_FILE)
     return SavedModel(cloudpickle.loads(pickled), found["signature"], found["output_type"])
 
@@ -89,12 +98,32 @@ def _describe(body: DataFrame, location: str, features: Sequence[str], run_id: s
     return describe_models(sized, F.lit(run_id), MODEL_NAME, location, features, keep=sized.columns)
 
 
-def _stored_forest(saved_nodes: DataFrame) -> DataFrame:
-    """One row with the ``forest`` that MLlib's saved nodes make up; it numbers each tree's from the root on."""
+def _read_trees(spark: SparkSession, location: str) -> DataFrame:
+    """The trees of a saved forest, also if it was saved as an MLlib pipeline, which has one row per node."""
+    if Folder(spark, location).contains(TREES_FOLDER):
+        return spark.read.parquet(f"{location}/{TREES_FOLDER}")
     node = """(
-        IF(leftChild < 0, NULL, split.featureIndex) AS feature, get(split.leftCategoriesOrThreshold, 0) AS threshold,
-        nullif(leftChild, -1) AS lo, nullif(rightChild, -1) AS hi,
-        IF(leftChild < 0, bigint(prediction), NULL) AS label)"""
-    nodes = saved_nodes.select("treeID", "nodeData.*").withColumn("node", F.expr(node))
-    trees = nodes.groupBy("treeID").agg(F.expr("sort_array(collect_list(struct(id, node))).node AS tree"))
-    return trees.agg(F.expr("sort_array(collect_list(struct(treeID, tree))).tree AS forest"))
+        id, IF(leftChild < 0, -1, split.featureIndex) AS feature,
+        coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold,
+        IF(leftChild < 0, id, leftChild) AS lo, rightChild AS hi,
+        transform(impurityStats, weight -> weight / aggregate(impurityStats, 0D, (a, b) -> a + b)) AS shares)"""
+    nodes = spark.read.parquet(f"{location}/stages/*/data").selectExpr("treeID AS tree", "nodeData.*")
+    trees = nodes.groupBy("tree").agg(F.expr(f"sort_array(collect_list({node})) AS nodes"))
+    links = [f"nodes.{name} AS {name}" for name in ("feature", "threshold", "lo", "hi")]
+    return trees.selectExpr("tree", "size(nodes[0].shares) AS classes", *links, "flatten(nodes.shares) AS shares")
+
+
+def _stored_forest(trees: DataFrame) -> DataFrame:
+    """One row with the ``forest`` as lists of nodes, in which a leaf has only its label."""
+
+    def servable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            tree = Tree.from_row(row)
+            leaves = tree.feature == LEAF
+            links = [pa.array(column, mask=leaves) for column in (tree.feature, tree.threshold, tree.lo, tree.hi)]
+            labels = pa.array(tree.shares.argmax(axis=1)[np.where(leaves, tree.lo, 0)], mask=~leaves)
+            nodes = pa.StructArray.from_arrays([*links, labels], ["feature", "threshold", "lo", "hi", "label"])
+            yield pa.record_batch({"tree": [row["tree"]], "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes)})
+
+    in_order = F.expr("sort_array(collect_list(struct(tree, nodes))).nodes AS forest")
+    return trees.mapInArrow(servable, _SERVABLE_TREE).agg(in_order)
