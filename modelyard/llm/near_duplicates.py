@@ -1,5 +1,9 @@
 """Classes of near-duplicate documents, by weighted MinHash over TF-IDF shingles.
 
+The more copies a text has, the lower the IDF of its shingles, while that of an edit stays high.
+So that copies do not drift apart as their group grows, the shingles in which two texts differ
+count with at most the mean IDF of those they have in common.
+
 A shingle that only one document has can match nothing, so all such shingles of a document are
 folded into one element of their total weight. This leaves every similarity as it is, and shows
 which documents share too little to have any partner. The others are sampled and banded, once per
@@ -44,14 +48,15 @@ SHINGLES_PER_TASK, SHINGLES_PER_SLICE = 2**21, 2**14
 TILE = 256
 # Allows for rounding in weights of single precision.
 _TOLERANCE = 1e-6
-_VECTOR = "shingles array<bigint>, weights array<float>, total double, reach double, rarity double"
+_VECTOR = "shingles array<bigint>, counts array<int>, idf array<float>, rarity double"
 
 
 class Similarity(NamedTuple):
     """What makes two texts near duplicates, and how they are searched for.
 
-    A pair at the threshold shares no band with probability ``(1 - threshold ** band_size) ** bands``:
-    5 in 100,000 by default, and 2 in 10 billion at a similarity of 0.9.
+    A pair whose samples agree with probability ``s`` shares no band with probability
+    ``(1 - s ** band_size) ** bands``: by default 1 in 100 at 0.7, 5 in 100,000 at 0.8 and 2 in 10 billion
+    at 0.9. Texts are sampled before their partners are known, so ``s`` only approximates their similarity.
     """
 
     shingle_words: int = 5
@@ -67,7 +72,9 @@ def near_duplicate_classes(
     """Group documents that are connected by a weighted Jaccard similarity at or above the threshold.
 
     Shingles are consecutive lower-case words; a shorter text is one shingle. Each weighs its count
-    in the text times ``1 + ln((1 + documents) / (1 + documents that have it))``, over all rows.
+    in the text times ``1 + ln((1 + documents) / (1 + documents that have it))``, over all rows. For the
+    shingles in which two texts differ, that factor is at most its mean over those they share, so their
+    similarity is never below the unweighted one, however many copies they have.
 
     Returns, per input row: ``doc_id``, ``class_id`` (the least id of its class), ``class_size`` and
     ``is_duplicate``, which is false for the one document that stands for the class. Equal texts are
@@ -144,16 +151,14 @@ def _shingles(texts: pa.Array, size: int) -> Ragged:
 
 
 def _vectors(texts: pa.Array, count_of: CountOf, documents: int, similarity: Similarity) -> pa.Table:
-    """TF-IDF vectors, with their ``total`` weight, the greatest total a partner can have and their mean IDF."""
+    """The shingles of each text with their ``counts`` and ``idf``, and the text's mean IDF."""
     occurrences = _shingles(texts, similarity.shingle_words)
     shingles, counts = occurrences.tally()
     frequencies, owners = count_of(shingles.values), shingles.owners()
-    weights = (counts * (1 + np.log((1 + documents) / (1 + frequencies)))).astype(np.float32)
-    total = np.bincount(owners, weights, shingles.rows).astype(float)
-    private = np.bincount(owners, weights * (frequencies == 1), shingles.rows)
-    # Two texts have at most the lesser of their shared weights in common.
-    threshold = similarity.threshold * (1 - 2 * _TOLERANCE)
-    eligible = total - private >= threshold * total
+    idf = (1 + np.log((1 + documents) / (1 + frequencies))).astype(np.float32)
+    private = np.bincount(owners, counts * (frequencies == 1), shingles.rows)
+    # Private shingles have the greatest IDF, so no similarity exceeds the share of the others.
+    eligible = occurrences.lengths - private >= similarity.threshold * (1 - 2 * _TOLERANCE) * occurrences.lengths
     listed = (frequencies > 1) & eligible[owners]
     shared, folded = shingles.where(listed), eligible & (private > 0)
     sums = np.append(np.uint64(0), np.cumsum(shingles.values))
@@ -162,39 +167,50 @@ def _vectors(texts: pa.Array, count_of: CountOf, documents: int, similarity: Sim
     return pa.table(
         {
             "shingles": Ragged(np.insert(shared.values, ends, folded_keys).view(np.int64), bounds).to_lists(),
-            "weights": Ragged(np.insert(weights[listed], ends, private[folded]), bounds).to_lists(),
-            "total": total,
-            "reach": (total - private) * (1 + 1 / threshold) - total,
-            "rarity": total / np.maximum(occurrences.lengths, 1),
+            "counts": Ragged(np.insert(counts[listed], ends, private[folded]).astype(np.int32), bounds).to_lists(),
+            "idf": Ragged(np.insert(idf[listed], ends, 1 + np.log((1 + documents) / 2)), bounds).to_lists(),
+            "rarity": np.bincount(owners, counts * idf, shingles.rows) / np.maximum(occurrences.lengths, 1),
         }
     )
 
 
+def _sampling_weights(counts: Ragged, idf: np.ndarray, threshold: float) -> np.ndarray:
+    """TF-IDF weights in which a text's rarest shingles, as many as a partner may lack, count like the next rarest."""
+    owners = counts.owners()
+    order = np.lexsort((idf, owners))
+    passed = bounds_of(counts.values[order])
+    needed = np.ceil(np.diff(passed[counts.bounds]) * threshold * (1 - _TOLERANCE))
+    limits = idf[order[np.searchsorted(passed, passed[counts.bounds[:-1]] + needed) - 1]]
+    return counts.values * np.minimum(idf, limits[owners])
+
+
 def _sign_distinct_texts(weighed: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text that may have a partner once, with its bands' ``buckets`` and a ``node`` number to store."""
 
     @F.arrow_udf("array<bigint>")
-    def buckets(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def buckets(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         sampler = WeightedSampler(similarity.bands * similarity.band_size, similarity.seed)
-        for shingles, weights in batches:
+        for shingles, counts, idf in batches:
             signatures = []
             for rows in portions(shingles.value_lengths().to_numpy(), SHINGLES_PER_SLICE):
                 keys, bounds = Ragged.from_lists(shingles[rows])
-                sets = Ragged(keys.view(np.uint64), bounds)
-                signatures.append(sampler.signatures(sets, Ragged.from_lists(weights[rows]).values))
+                own_counts, own_idf = Ragged.from_lists(counts[rows]), Ragged.from_lists(idf[rows]).values
+                weights = _sampling_weights(own_counts, own_idf, similarity.threshold)
+                signatures.append(sampler.signatures(Ragged(keys.view(np.uint64), bounds), weights))
             keys = band_keys(np.concatenate(signatures), similarity.bands).ravel().view(np.int64)
             yield Ragged(keys, np.arange(len(shingles) + 1) * similarity.bands).to_lists()
 
-    vectors = weighed.where("size(weights) > 0").drop("doc_id")
-    shingles = vectors.agg(F.zeroifnull(F.sum(F.size("weights")))).first()[0]
+    vectors = weighed.where("size(counts) > 0").drop("doc_id")
+    shingles = vectors.agg(F.zeroifnull(F.sum(F.size("counts")))).first()[0]
     distinct = _one_row_per("digest", vectors)
     dealt = distinct.repartition(min(share_count(vectors, shingles, SHINGLES_PER_TASK), MAX_TASKS), "digest")
-    return dealt.withColumns({"buckets": buckets("shingles", "weights"), "node": F.monotonically_increasing_id()})
+    signed = dealt.withColumn("buckets", buckets("shingles", "counts", "idf"))
+    return signed.withColumn("node", F.monotonically_increasing_id())
 
 
 def _connect(texts: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """The components of the verified links between texts that share a bucket."""
-    entries = texts.select("node", "total", "reach", "rarity", F.explode("buckets").alias("bucket"))
+    entries = texts.select("node", "rarity", F.explode("buckets").alias("bucket"))
     typical = F.min(F.struct("rarity", "node"))["node"].alias("pivot")
     pivots = entries.groupBy("bucket").agg(typical, F.count("*").alias("size")).where("size > 1").drop("size")
     members = scratch.store(lookup(entries.drop("rarity"), scratch.store(pivots), ["bucket"], ["node"], "inner"))
@@ -223,7 +239,7 @@ def _links_within_groups(members: DataFrame, texts: DataFrame, threshold: float,
     tiles = (
         lookup(members, large, ["group"], ["node"])
         .fillna(1, ["lines", "columns"])
-        .join(texts.select("node", "shingles", "weights", "total", "reach"), "node")
+        .join(texts.select("node", "shingles", "counts", "idf"), "node")
         .selectExpr("*", f"inline(concat(IF(probes, {as_probe}, array()), {as_member}))")
         .groupBy("group", "line", "column")
     )
@@ -233,14 +249,17 @@ def _links_within_groups(members: DataFrame, texts: DataFrame, threshold: float,
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Verify each probe against the members that it is not connected with yet and whose weights allow a link."""
-    vectors = WeightedSets(Ragged.from_lists(tile["shingles"]), Ragged.from_lists(tile["weights"]).values)
-    probes, totals, reaches = (tile[name].to_numpy() for name in ("probe", "total", "reach"))
+    """Verify each probe against the members that it is not connected with yet and whose counts allow a link."""
+    shingles, counts, idf = (Ragged.from_lists(tile[name]) for name in ("shingles", "counts", "idf"))
+    vectors, probes = WeightedSets(shingles, counts.values, idf.values), tile["probe"].to_numpy()
+    shared, private = vectors.shared_and_private(np.unique(tile["node"].to_numpy(), return_index=True)[1])
     roots, components = np.unique(tile["root"].to_numpy(), return_inverse=True)
     merged = np.arange(len(roots))
     for probe in np.flatnonzero(probes):
         current = merged[components]
-        possible = ~probes & (current != current[probe]) & (totals <= reaches[probe]) & (totals[probe] <= reaches)
+        most_common = np.minimum(shared, shared[probe])
+        within_reach = most_common >= threshold * (1 - 2 * _TOLERANCE) * (most_common + private + private[probe])
+        possible = ~probes & (current != current[probe]) & within_reach
         if possible.any():
             similar = vectors.similarities(probe, np.flatnonzero(possible)) >= threshold * (1 - _TOLERANCE)
             merged[np.isin(merged, current[possible][similar])] = current[probe]

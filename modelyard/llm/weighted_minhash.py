@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from modelyard.llm.arrays import GOLDEN, Ragged, mix
+from modelyard.llm.arrays import GOLDEN, Ragged, bounds_of, mix, ranges
 
 _DRAWS = 2**16
 
@@ -43,18 +43,42 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
 
 
 class WeightedSets:
-    """Non-empty sets with a weight for each element, ready for exact comparison."""
+    """Non-empty sets ready for exact comparison. An element weighs its count times its ``idf``, 1 by default."""
 
-    def __init__(self, sets: Ragged, weights: np.ndarray):
+    def __init__(self, sets: Ragged, counts: np.ndarray, idf: np.ndarray | float = 1.0):
         numbers, elements = pd.factorize(sets.values)
-        self._sets, self._weights = Ragged(numbers, sets.bounds), Ragged(weights.astype(float), sets.bounds)
-        self._totals = np.add.reduceat(self._weights.values, sets.bounds[:-1])
-        self._elements = len(elements)
+        self._sets, self._counts = Ragged(numbers, sets.bounds), Ragged(counts.astype(float), sets.bounds)
+        self._idf = np.empty(len(elements))
+        self._idf[numbers] = idf
+
+    def shared_and_private(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per set, the total count of the elements that several of the ``distinct`` sets have, and of the others."""
+        holders = np.bincount(self._sets.take(distinct).values, minlength=len(self._idf))
+        shared = self._counts.values * (holders[self._sets.values] > 1)
+        starts = self._sets.bounds[:-1]
+        return np.add.reduceat(shared, starts), np.add.reduceat(self._counts.values - shared, starts)
 
     def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Weighted Jaccard similarities: the sum of all elements' lesser weights over that of their greater ones."""
-        own = np.zeros(self._elements)
-        own[self._sets.row(one)] = self._weights.row(one)
-        theirs = self._weights.take(others)
-        common = np.add.reduceat(np.minimum(own[self._sets.take(others).values], theirs.values), theirs.bounds[:-1])
-        return common / (self._totals[one] + self._totals[others] - common)
+        """Weighted Jaccard similarities: the weight that two sets have in common over that of their union.
+
+        What only one of the two has counts with at most the mean IDF of what they have in common.
+        """
+        own = np.zeros(len(self._idf))
+        own[self._sets.row(one)] = self._counts.row(one)
+        lengths = self._sets.lengths[others]
+        places, starts = ranges(self._sets.bounds[others], lengths), bounds_of(lengths)[:-1]
+        elements, counts = self._sets.values[places], self._counts.values[places]
+        both, idf = np.minimum(own[elements], counts), self._idf[elements]
+        common, matches = np.add.reduceat(both * idf, starts), np.add.reduceat(both, starts)
+        limits = np.divide(common, matches, out=np.ones(len(others)), where=matches > 0)
+        rest = np.add.reduceat((counts - 2 * both) * np.minimum(idf, np.repeat(limits, lengths)), starts)
+        return common / (common + self._limited_totals(one, limits) + rest)
+
+    def _limited_totals(self, one: int, limits: np.ndarray) -> np.ndarray:
+        """The weight of one set under each limit on the IDF."""
+        idf = self._idf[self._sets.row(one)]
+        order = np.argsort(idf)
+        idf, counts = idf[order], self._counts.row(one)[order]
+        below = np.searchsorted(idf, limits)
+        weights, sizes = np.append(0, np.cumsum(counts * idf)), np.append(0, np.cumsum(counts))
+        return weights[below] + limits * (sizes[-1] - sizes[below])
