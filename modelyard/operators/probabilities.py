@@ -28,6 +28,9 @@ BAND_BITS = 7
 BANDS = 2**BAND_BITS
 BAND_ACCURACY = 2_000
 
+# The classes of a group, with their band edges, are copied once for about this many of its rows.
+ROWS_PER_COPY = 20_000
+
 
 def log_loss(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the mean negative logarithm of the probability given to the ``label``."""
@@ -74,15 +77,23 @@ def _class_scores(rows: DataFrame, keys: Sequence[str], edges: Column) -> DataFr
     """Each row once per class of its group, with its ``score`` on that class and the weights it needs."""
     groups = _groups(keys)
     scored = materialize_as_files(_scored(rows).withColumn("_all", F.lit(0)).select(*groups, "label", "probabilities"))
-    classes = (
+    classes = materialize_as_files(
         scored.groupBy(*groups, F.col("label").alias("class_id"))
-        .agg(F.count("*").alias("class_rows"), edges.alias("edges"))
+        .agg(F.count("*").alias("class_rows"), edges.cast("array<double>").alias("edges"))
         .groupBy(*groups)
-        .agg(F.expr("collect_list(struct(class_id, class_rows, edges)) AS classes"))
+        .agg(
+            F.expr("collect_list(struct(class_id, class_rows, edges)) AS classes"),
+            F.ceil(F.sum("class_rows") / ROWS_PER_COPY).alias("_copies"),
+        )
         .withColumn("sizes", F.expr("map_from_arrays(classes.class_id, classes.class_rows)"))
     )
+    # The edges are a hundred times the size of a row, so only large groups are spread over several copies.
+    numbered = scored.withColumn("_row", F.col("_metadata.row_index"))
+    dealt = lookup(numbered, classes.select(*groups, "_copies"), groups, ["_row"], "inner")
+    copies = classes.withColumn("_copy", F.expr("explode(sequence(0, _copies - 1))")).drop("_copies")
     return (
-        lookup(scored.withColumn("_row", F.col("_metadata.row_index")), classes, groups, ["_row"], "inner")
+        dealt.withColumn("_copy", F.expr("pmod(xxhash64(_row), _copies)"))
+        .join(copies.hint("merge"), [*groups, "_copy"])
         .select(*groups, "label", "probabilities", F.expr("sizes[label] AS label_rows"), F.inline("classes"))
         .withColumn("score", _probability_of("class_id"))
     )

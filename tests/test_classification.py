@@ -113,6 +113,25 @@ def test_the_estimated_auc_of_the_logged_scores_is_within_its_bound(spark):
     assert estimated == pytest.approx(exact, abs=0.005)
 
 
+def test_band_edges_are_copied_in_proportion_to_the_size_of_their_group(spark, monkeypatch):
+    monkeypatch.setattr(probabilities, "ROWS_PER_COPY", 500, raising=False)
+    columns = ("IF(id < 2000, -1, id % 21) AS name", "id % 2 AS label", "array(1D - id % 2, id % 2) AS probabilities")
+    rows = spark.range(4000).selectExpr(*columns)
+    joined, join = [], type(rows).join
+
+    def noting_join(left, right, *arguments):
+        if "probabilities" in left.columns and "classes" in right.columns:
+            joined.append(right)
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(type(rows), "join", noting_join)
+    with settings(spark, AS_IF_LARGE):
+        found = probabilities.approx_roc_auc(rows, ["name"]).collect()
+        assert [edges.count() for edges in joined] == [4 + 21]
+    assert sum(row.scored_rows for row in found) == 4000
+    assert [row.roc_auc for row in found] == pytest.approx([1] * 22)
+
+
 def test_auc_without_keys(spark):
     rows = make_table(spark, SCORED, [("", 0, [0.9, 0.1]), ("", 1, [0.9, 0.2])])
     assert tuples(probabilities.roc_auc(rows, [])) == [(2, 2, 0.75)]
