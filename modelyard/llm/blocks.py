@@ -7,7 +7,7 @@ fills a third of the corpus thus costs one entry per block, and no position or i
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -76,9 +76,17 @@ class RepeatedKeys(NamedTuple):
 
     def most_frequent(self, limit: int, least_count: int) -> np.ndarray:
         """At most ``limit`` shortened keys that were counted ``least_count`` times or more."""
-        lists = self.table.where(F.array_max("counts") >= least_count)
-        entries = lists.select(F.inline(F.arrays_zip("keys", "counts")))
-        frequent = entries.where(F.col("counts") >= least_count).distinct()
+
+        # A key is listed once for every block that holds it, so lists are thinned out before they become rows.
+        def frequent_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, counts = (Ragged.from_lists(batch[name]).values for name in ("keys", "counts"))
+                chosen = np.flatnonzero(counts >= least_count)
+                distinct, firsts = np.unique(keys[chosen], return_index=True)
+                yield pa.record_batch({"keys": distinct, "counts": counts[chosen[firsts]]})
+
+        lists = self.table.where(F.array_max("counts") >= least_count).select("keys", "counts")
+        frequent = lists.mapInArrow(frequent_once, "keys bigint, counts bigint").distinct()
         return frequent.orderBy(F.desc("counts"), "keys").limit(limit).toArrow()["keys"].to_numpy().view(np.uint64)
 
 

@@ -1,5 +1,6 @@
-from modelyard.llm.blocks import deal_into_blocks
+from modelyard.llm.blocks import KeyLayout, RepeatedKeys, deal_into_blocks
 from modelyard.runtime.scratch import Scratch
+from tests.support import plan_text
 
 
 def test_a_row_repeated_in_a_third_of_the_table_is_spread_over_blocks(spark):
@@ -9,3 +10,13 @@ def test_a_row_repeated_in_a_third_of_the_table_is_spread_over_blocks(spark):
         sizes = [size for _, size in table.groupBy("block").count().collect()]
         assert sum(sizes) == table.select("row").distinct().count() == 6000
     assert max(sizes) < 800
+
+
+def test_frequent_keys_are_found_without_a_row_per_block_and_key(spark, monkeypatch):
+    lists = spark.range(50).selectExpr("id AS block", "sequence(1L, 2000L) AS keys", "sequence(2L, 2001L) AS counts")
+    repeated, plans, to_arrow = RepeatedKeys(lists, KeyLayout(1, 5)), [], type(lists).toArrow
+    monkeypatch.setattr(type(lists), "toArrow", lambda rows: plans.append(plan_text(rows)) or to_arrow(rows))
+    assert repeated.most_frequent(10, 1999).tolist() == [2000, 1999, 1998]
+    assert repeated.most_frequent(2, 1000).tolist() == [2000, 1999]
+    assert repeated.most_frequent(2, 5000).tolist() == []
+    assert plans and not any("Generate" in plan for plan in plans)
