@@ -4,6 +4,8 @@ A forest is a list of trees, and a tree a list of nodes with the root first. A n
 is a leaf. Any other leads to node ``lo`` if its ``feature`` is at most ``threshold``, else to ``hi``.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,8 +13,45 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.gated_network import as_matrix
 
-# This many pairs of a row and a tree are walked at a time.
+# Trees are walked in groups that make about this many pairs of a row and a tree.
 WALKS_PER_STEP = 2**16
+# Finished walks are set aside only every so many levels, as that costs more than a level does.
+LEVELS_PER_STEP = 4
+
+
+class Paths:
+    """The links between the nodes of trees of the given ``sizes``, numbered through. A leaf leads to itself."""
+
+    def __init__(
+        self,
+        sizes: np.ndarray,
+        is_leaf: np.ndarray,
+        feature: np.ndarray,
+        threshold: np.ndarray,
+        lo: np.ndarray,
+        hi: np.ndarray,
+    ):
+        self._roots, self._inner = np.cumsum(sizes) - sizes, ~is_leaf
+        self._features, self._thresholds = np.where(is_leaf, 0, feature), threshold
+        children = np.column_stack([hi, lo])
+        children += np.repeat(self._roots, sizes)[:, None]
+        children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+        self._children = children.ravel()
+
+    def leaves(self, samples: np.ndarray) -> Iterator[np.ndarray]:
+        """For a few trees at a time, whose nodes fit the processor's cache: per tree, the leaf of each row."""
+        values, count = samples.T.ravel(), np.intp(len(samples))
+        together = max(WALKS_PER_STEP // max(count, 1), 1)
+        for roots in np.split(self._roots, range(together, len(self._roots), together)):
+            rows, at = np.tile(np.arange(count), len(roots)), np.repeat(roots, count)
+            reached, walking = at.copy(), np.arange(len(at))
+            while len(going := np.flatnonzero(self._inner.take(at))):
+                rows, at, walking = rows.take(going), at.take(going), walking.take(going)
+                for _ in range(LEVELS_PER_STEP):
+                    low = values.take(self._features.take(at) * count + rows) <= self._thresholds.take(at)
+                    at = self._children.take(2 * at + low).astype(np.intp)
+                reached[walking] = at
+            yield reached.reshape(len(roots), count)
 
 
 class StoredForest:
@@ -20,18 +59,20 @@ class StoredForest:
 
     def __init__(self, forest: pa.ListScalar):
         sizes, nodes = forest.values.value_lengths().to_numpy(), forest.values.flatten()
-        self._roots = np.cumsum(sizes) - sizes
         fields = {name: nodes.field(name).fill_null(0).to_numpy() for name in nodes.type.names}
-        self._features, self._thresholds = fields["feature"], fields["threshold"]
-        self._children = np.stack([fields["hi"], fields["lo"]]) + np.repeat(self._roots, sizes)
-        self._is_leaf = nodes.field("label").is_valid().to_numpy(zero_copy_only=False)
-        self._labels, self._classes = np.unique(fields["label"], return_inverse=True)
+        is_leaf = nodes.field("label").is_valid().to_numpy(zero_copy_only=False)
+        self._paths = Paths(sizes, is_leaf, *(fields[name] for name in ("feature", "threshold", "lo", "hi")))
+        self._trees, self._labels = len(sizes), np.unique(fields["label"])
+        self._classes = np.searchsorted(self._labels, fields["label"]).astype(np.min_scalar_type(len(self._labels)))
 
     def vote(self, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per row of features, the label that most trees give, ties to the smallest, and their share."""
-        steps = np.array_split(samples, 1 + len(samples) * len(self._roots) // WALKS_PER_STEP)
-        votes = np.concatenate([self._count_votes(some) for some in steps])
-        return self._labels[votes.argmax(axis=1)], votes.max(axis=1) / len(self._roots)
+        samples, places = without_repeats(samples)
+        votes = np.zeros((len(samples), len(self._labels)), np.int64)
+        for leaves in self._paths.leaves(samples):
+            cells = self._classes.take(leaves) + np.arange(0, votes.size, len(self._labels))
+            votes += np.bincount(cells.ravel(), minlength=votes.size).reshape(votes.shape)
+        return self._labels[votes.argmax(axis=1)][places], (votes.max(axis=1) / self._trees)[places]
 
     def vote_on(self, features: list[Column]) -> Column:
         """``prediction`` and ``vote_share`` as an expression; the forest is sent once to each task."""
@@ -42,13 +83,9 @@ class StoredForest:
 
         return vote(*features)
 
-    def _count_votes(self, samples: np.ndarray) -> np.ndarray:
-        rows, nodes = np.tile(np.arange(len(samples)), len(self._roots)), np.repeat(self._roots, len(samples))
-        walking = np.flatnonzero(~self._is_leaf[nodes])
-        while len(walking):
-            at = nodes[walking]
-            low = samples[rows[walking], self._features[at]] <= self._thresholds[at]
-            nodes[walking] = at = self._children[low.view(np.int8), at]
-            walking = walking[~self._is_leaf[at]]
-        cells = rows * len(self._labels) + self._classes[nodes]
-        return np.bincount(cells, minlength=len(samples) * len(self._labels)).reshape(-1, len(self._labels))
+
+def without_repeats(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that differ from the one before them, and the place of every row among these."""
+    differs = np.ones(len(samples), bool)
+    differs[1:] = (samples[1:] != samples[:-1]).any(axis=1)
+    return samples[differs], differs.cumsum() - 1

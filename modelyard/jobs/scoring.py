@@ -33,7 +33,7 @@ def score_table(
 ) -> DataFrame:
     """Classify every row with the Production version of ``name``, replacing ``<output>/predictions``."""
     require_columns(rows, layout.features, NumericType)
-    inputs = spread(rows.select(layout.row_id, *layout.features))
+    inputs = rows.select(layout.row_id, *layout.features)
     scored = serving.classify_with_production_model(inputs, layout.features, versions, models, name)
     predictions = Table(rows.sparkSession, f"{output}/predictions")
     predictions.replace(scored.select(layout.row_id, "version_no", "prediction", "vote_share"))

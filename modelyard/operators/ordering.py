@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import as_column
 from modelyard.runtime.scratch import materialize
 
 
@@ -91,3 +92,12 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], car
     It is an aggregate, so hot groups and copies shrink to one row before the shuffle.
     """
     return rows.groupBy(*keys).agg(F.max(F.struct(*order, *carry)).alias("_row")).select(*keys, "_row.*")
+
+
+def alike_together(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put rows that are equal in ``columns`` next to each other, and similar ones nearby.
+
+    Spark splits a partition that a very frequent value makes too large.
+    """
+    values = [as_column(name) for name in columns]
+    return rows.hint("rebalance", *values).sortWithinPartitions(*values)

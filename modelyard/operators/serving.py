@@ -15,7 +15,7 @@ from modelyard.functions.numeric import all_finite
 from modelyard.functions.signatures import signature_inputs
 from modelyard.functions.tracking import MODEL_READY, is_model_uri, model_uri
 from modelyard.operators.joins import lookup
-from modelyard.operators.ordering import first_rows
+from modelyard.operators.ordering import alike_together, first_rows
 from modelyard.runtime.scratch import materialize
 from modelyard.runtime.sizing import spread
 
@@ -153,7 +153,8 @@ def classify_with_production_model(
     forest = StoredForest(forests.where(F.col("model_id") == chosen["model_id"]).toArrow()["forest"][0])
     vote = F.when(all_finite(features), forest.vote_on([as_column(feature).cast("double") for feature in features]))
     version = F.lit(chosen["version_no"]).cast("bigint").alias("version_no")
-    return rows.withColumn("_vote", vote).select(*map(as_column, rows.columns), version, "_vote.*")
+    voted = alike_together(rows, features).withColumn("_vote", vote)
+    return voted.select(*map(as_column, rows.columns), version, "_vote.*")
 
 
 def _classify_requests(requests: DataFrame, models: DataFrame, width: int) -> DataFrame:
