@@ -12,6 +12,8 @@ import pandas as pd
 import pyarrow as pa
 
 LEAF = -1
+# Keys are numbered through a table of all possible ones while it has at most this many entries per given key.
+TABLE_ENTRIES_PER_KEY = 64
 
 
 class Cells(NamedTuple):
@@ -39,6 +41,12 @@ class Nodes(NamedTuple):
     last_bin: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence["Nodes"]) -> "Nodes":
+        nodes = cls(*map(np.concatenate, zip(*parts)))
+        order = np.argsort(nodes.node, kind="stable")
+        return cls(*(column.take(order, axis=0) for column in nodes))
+
     def pruned(self) -> "Nodes":
         """A subtree whose leaves all give one class becomes a single leaf, which changes no vote."""
         feature, kept, label = self.feature.copy(), np.ones(len(self.node), bool), self.weights.argmax(axis=1)
@@ -63,44 +71,75 @@ class Splitter(NamedTuple):
     min_samples_leaf: int
     seed: int
 
-    def tally(self, tree: int, nodes: np.ndarray, at: np.ndarray, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted keys for (place in ``nodes``, tried feature, bin), and the weight of each class under them."""
+    def locate(self, tree: int, nodes: np.ndarray, at: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys for (place in ``nodes``, tried feature, bin) and, per tried feature, each cell's place there."""
         salts = np.random.default_rng([self.seed, tree]).integers(2**63, size=self.width)
         draws = pd.util.hash_array((nodes[:, None] ^ salts).ravel()).reshape(-1, self.width)
-        features = draws.argsort(axis=1)[:, : self.tried].T.take(at, axis=1)
-        bins = cells.bins.ravel().take(features + np.arange(len(at)) * self.width)
-        codes, keys = pd.factorize(((at * self.width + features) * self.bins + bins).ravel(), sort=True)
-        slots = codes * self.classes + np.tile(cells.label, self.tried)
-        weights = np.bincount(slots, np.tile(cells.weight, self.tried), len(keys) * self.classes)
-        return keys, weights.reshape(-1, self.classes)
-
-    def choose(self, nodes: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> Nodes:
-        """The split that lowers the impurity of each tallied node most; a node without one is a leaf."""
-        run, at = keys // self.bins, keys // (self.bins * self.width)
-        bounds = np.flatnonzero(np.diff(run, prepend=-1, append=-1))
-        passed = np.pad(weights.T, ((0, 0), (1, 0))).cumsum(axis=1)
-        low = passed[:, 1:] - np.repeat(passed[:, bounds[:-1]], np.diff(bounds), axis=1)
-        whole = np.repeat(np.diff(passed[:, bounds]), np.diff(bounds), axis=1)
-        gain = (self._impurity(whole) - self._impurity(low) - self._impurity(whole - low)) / whole.sum(axis=0)
-        gain[np.minimum(low.sum(axis=0), (whole - low).sum(axis=0)) < self.min_samples_leaf] = 0
-        bounds = np.flatnonzero(np.diff(at, prepend=-1, append=-1))
-        best = np.flatnonzero(gain == np.repeat(np.maximum.reduceat(gain, bounds[:-1]), np.diff(bounds)))
+        keys, starts = np.empty((self.tried, len(at)), np.int64), np.arange(0, bins.size, self.width)
+        for row, feature in zip(keys, draws.argsort(axis=1).T):
+            first = (np.arange(len(nodes)) * self.width + feature) * self.bins
+            np.add(first.take(at), bins.ravel().take(feature.take(at) + starts), out=row)
+        return _numbered(keys, len(nodes) * self.width * self.bins)
+
+    def tally(self, size: int, places: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Per class, its weight under each of ``size`` keys, from the places that ``locate`` gave the cells."""
+        starts = label.astype(np.intp) * size
+        return sum(np.bincount(starts + row, weight, self.classes * size) for row in places).reshape(-1, size)
+
+    def choose(self, nodes: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> tuple[Nodes, np.ndarray]:
+        """The split that lowers the impurity of each node most, and the class weights of its first child.
+
+        A node without such a split is a leaf.
+        """
+        run = keys // self.bins
+        runs = np.flatnonzero(np.diff(run, prepend=-1, append=-1) != 0)
+        totals, steps = np.add.reduceat(weights, runs[:-1], axis=1), weights.copy()
+        steps[:, runs[1:-1]] -= totals[:, :-1]
+        low = steps.cumsum(axis=1)
+        high = np.repeat(totals, np.diff(runs), axis=1) - low
+        bounds = runs[:: self.tried]
+        near = self._contenders(low, high, bounds)
+        low, high, bounds = low.take(near, axis=1), high.take(near, axis=1), np.searchsorted(near, bounds)
+        whole = low + high
+        gain = (self._impurity(whole) - self._impurity(low) - self._impurity(high)) / whole.sum(axis=0)
+        gain[np.minimum(low.sum(axis=0), high.sum(axis=0)) < self.min_samples_leaf] = 0
+        best = np.flatnonzero(gain == _greatest(gain, bounds))
         best = best[np.searchsorted(best, bounds[:-1])]
-        splits = (gain[best] > 1e-14) & (nodes[at[best]] < 2**self.max_depth)
-        feature = np.where(splits, run[best] % self.width, LEAF)
+        splits, cut = (gain[best] > 1e-14) & (nodes < 2**self.max_depth), near[best]
+        feature = np.where(splits, run[cut] % self.width, LEAF)
         # The cut lies halfway between the occupied bins on either side.
-        last_bin = (keys[best] + keys.take(best + 1, mode="clip") - 1) // 2 % self.bins
-        return Nodes(nodes[at[best]], feature, last_bin * splits, whole[:, best].T)
+        last_bin = (keys[cut] + keys.take(cut + 1, mode="clip") - 1) // 2 % self.bins
+        return Nodes(nodes, feature, last_bin * splits, whole[:, best].T), low[:, best].T
 
     def grow(self, tree: int, cells: Cells) -> Nodes:
         """The whole subtree of a node, from all cells that reach it."""
-        levels = []
-        while len(cells.node):
-            at, nodes = pd.factorize(cells.node, sort=True)
-            levels.append(level := self.choose(nodes, *self.tally(tree, nodes, at, cells)))
-            feature = level.feature[at]
-            cells = cells.descend(feature, level.last_bin[at]).take(np.flatnonzero(feature != LEAF))
-        return Nodes(*map(np.concatenate, zip(*levels))).pruned()
+        levels, nodes, at = [], cells.node[:1], np.zeros(len(cells.node), np.intp)
+        _, bins, label, weight = cells
+        while len(nodes):
+            keys, places = self.locate(tree, nodes, at, bins)
+            level, low = self.choose(nodes, keys, self.tally(len(keys), places, label, weight))
+            children, born = (2 * nodes[:, None] + [0, 1]).ravel(), (level.feature != LEAF).repeat(2)
+            weights = np.hstack([low, level.weights - low]).reshape(-1, self.classes)
+            # A child of one class, or at the full depth, is known to be a leaf without a tally of its own.
+            growing = born & (np.count_nonzero(weights, axis=1) > 1) & (children < 2**self.max_depth)
+            ends = np.flatnonzero(born & ~growing)
+            levels += [level, Nodes(children[ends], np.full_like(ends, LEAF), np.zeros_like(ends), weights[ends])]
+            values = bins.ravel().take(level.feature.take(at) + np.arange(0, bins.size, self.width))
+            child = 2 * at + (values > level.last_bin.take(at))
+            going = np.flatnonzero(growing.take(child))
+            if len(going) < len(child):
+                child, bins, label, weight = (column.take(going, axis=0) for column in (child, bins, label, weight))
+            nodes, at = children[growing], (growing.cumsum() - 1).take(child)
+        return Nodes.joined(levels).pruned()
+
+    def _contenders(self, low: np.ndarray, high: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The cuts that can be the best of their node; Gini impurity falls as the squared class weights rise."""
+        if self.criterion != "gini":
+            return np.arange(low.shape[1])
+        sizes = low.sum(axis=0), high.sum(axis=0)
+        purity = sum(np.einsum("ij,ij->j", side, side) / np.maximum(size, 1) for side, size in zip((low, high), sizes))
+        purity *= np.minimum(*sizes) >= self.min_samples_leaf
+        return np.flatnonzero(purity >= _greatest(purity, bounds) * (1 - 1e-9))
 
     def _impurity(self, weights: np.ndarray) -> np.ndarray:
         """The impurity of each column of class weights, times its total."""
@@ -139,3 +178,19 @@ class Tree(NamedTuple):
 
     def predict(self, sample: Sequence[float]) -> int:
         return int(self.probabilities(np.array([list(sample)], float)).argmax())
+
+
+def _numbered(keys: np.ndarray, possible: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each key among them; all keys are below ``possible``."""
+    if possible > TABLE_ENTRIES_PER_KEY * keys.size:
+        return np.unique(keys, return_inverse=True)
+    present, places = np.zeros(possible, bool), np.empty(possible, np.int32)
+    present[keys.ravel()] = True
+    distinct = np.flatnonzero(present)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(keys)
+
+
+def _greatest(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each value, the greatest one between the same two bounds."""
+    return np.repeat(np.maximum.reduceat(values, bounds[:-1]), np.diff(bounds))

@@ -4,13 +4,14 @@ A forest is a list of trees, and a tree a list of nodes with the root first. A n
 is a leaf. Any other leads to node ``lo`` if its ``feature`` is at most ``threshold``, else to ``hi``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from modelyard.functions.decision_trees import LEAF, Tree
 from modelyard.functions.gated_network import as_matrix
 
 # Trees are walked in groups that make about this many pairs of a row and a tree.
@@ -84,6 +85,25 @@ class StoredForest:
         return vote(*features)
 
 
+class LeafShares:
+    """The nodes of fitted trees as flat arrays, with the class shares of their leaves."""
+
+    def __init__(self, trees: Sequence[Tree]):
+        sizes, distinct = np.array([(len(tree.feature), len(tree.shares)) for tree in trees]).T
+        feature, threshold, lo, hi, self._shares = map(np.concatenate, zip(*trees))
+        self._paths, self._trees = Paths(sizes, feature == LEAF, feature, threshold, lo, hi), len(trees)
+        self._rows = lo + np.repeat(np.cumsum(distinct) - distinct, sizes).astype(lo.dtype)
+
+    def mean(self, samples: np.ndarray) -> np.ndarray:
+        """Per row of features, the class shares of its leaves, averaged over the trees."""
+        samples, places = without_repeats(samples)
+        total = np.zeros((len(samples), self._shares.shape[1]))
+        for leaves in self._paths.leaves(samples):
+            for rows in self._rows.take(leaves):
+                total += self._shares.take(rows, axis=0)
+        return (total / self._trees)[places]
+
+
 def without_repeats(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows that differ from the one before them, and the place of every row among these."""
     differs = np.ones(len(samples), bool)

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import as_column
 from modelyard.functions.decision_trees import LEAF, Splitter, Tree
+from modelyard.functions.forest_vote import LeafShares
 from modelyard.functions.gated_network import as_matrix
 from modelyard.functions.numeric import all_finite, finite_or_null
 from modelyard.operators.classification import classification_metrics
+from modelyard.operators.ordering import alike_together
 from modelyard.operators.splitting import SEED, deal_into_folds
 from modelyard.operators.tree_growth import grow_trees, split_candidates
 from modelyard.runtime.parallel import run_together
@@ -65,22 +67,21 @@ class FittedForest(Transformer):
 
     @cached_property
     def _shared_trees(self) -> Broadcast:
-        return self.table.sparkSession.sparkContext.broadcast(self.trees)
+        return self.table.sparkSession.sparkContext.broadcast(LeafShares(self.trees))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         trees = self._shared_trees
 
         @F.arrow_udf("array<double>")
         def mean_shares(*columns: pa.Array) -> pa.Array:
-            samples, places = np.unique(as_matrix(columns), axis=0, return_inverse=True)
-            shares = (sum(tree.probabilities(samples) for tree in trees.value) / len(trees.value))[places]
+            shares = trees.value.mean(as_matrix(columns))
             return pa.ListArray.from_arrays(np.arange(len(shares) + 1) * shares.shape[1], shares.ravel())
 
         # Rows with a missing value are given stand-ins, and the answer for them is dropped.
         inputs = [F.coalesce(finite_or_null(name).cast("double"), F.lit(0.0)) for name in self.features]
         shares = F.when(all_finite(self.features), mean_shares(*inputs))
-        # Similar rows take the same paths, which then stay in the processor's cache.
-        scored = rows.sortWithinPartitions(*map(as_column, self.features)).withColumn("_shares", shares)
+        # Equal rows then take one walk, and similar ones paths that stay in the processor's cache.
+        scored = alike_together(rows, self.features).withColumn("_shares", shares)
         return scored.select(
             *map(as_column, rows.columns),
             F.expr("array_position(_shares, array_max(_shares)) - 1 AS predicted"),

@@ -135,7 +135,8 @@ def _count_cells(rows: DataFrame, features: Sequence[str], thresholds: Sequence[
 def _tally_block(growth: _Growth) -> Callable:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, node, cells in growth.open_nodes(pa.Table.from_batches(batches)):
-            keys, weights = growth.splitter.tally(tree, np.array([node]), np.zeros_like(cells.node), cells)
+            keys, places = growth.splitter.locate(tree, np.array([node]), np.zeros_like(cells.node), cells.bins)
+            weights = growth.splitter.tally(len(keys), places, cells.label, cells.weight).T
             yield _row(tree, node=node, cells=len(cells.node), keys=keys, weights=weights)
 
     return tally
@@ -145,7 +146,7 @@ def _split_node(splitter: Splitter, tallies: pa.Table) -> pa.Table:
     keys, codes = np.unique(_flat(tallies["keys"]), return_inverse=True)
     weights = np.zeros((len(keys), splitter.classes))
     np.add.at(weights, codes, _flat(tallies["weights"]).reshape(-1, splitter.classes))
-    chosen = splitter.choose(tallies["node"].to_numpy()[:1], keys, weights)
+    chosen, _ = splitter.choose(tallies["node"].to_numpy()[:1], keys, weights.T)
     return pa.table(_row(tallies["tree"][0].as_py(), **chosen._asdict()))
 
 

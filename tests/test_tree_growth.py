@@ -5,7 +5,8 @@ import uuid
 import numpy as np
 import pytest
 
-from modelyard.functions.decision_trees import Cells, Splitter
+from modelyard.functions import decision_trees
+from modelyard.functions.decision_trees import LEAF, Cells, Splitter
 from modelyard.operators import tree_growth
 from modelyard.operators.forests import Forest, fit_forest
 from tests.support import make_table
@@ -45,6 +46,26 @@ def test_a_node_gets_the_split_of_least_impurity():
     assert (nodes.feature[0], nodes.last_bin[0]) == min(np.ndindex(3, 7), key=lambda split: impurity(*split))
 
 
+def test_children_of_one_class_become_leaves_without_being_tallied(monkeypatch):
+    tally, calls = Splitter.tally, []
+    monkeypatch.setattr(Splitter, "tally", lambda *given: calls.append(given) or tally(*given))
+    cells = Cells(np.ones(8, int), np.arange(8)[:, None], np.arange(8) // 5, np.ones(8))
+    nodes = Splitter(1, 8, 2, 1, "gini", 30, 1, 0).grow(0, cells)
+    assert (nodes.feature.tolist(), nodes.weights.tolist()) == ([0, LEAF, LEAF], [[5, 3], [5, 0], [0, 3]])
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize("min_samples_leaf", [1, 7])
+def test_a_tree_is_that_of_sorting_all_keys_and_weighing_every_cut(monkeypatch, min_samples_leaf):
+    drawn = np.random.default_rng(2).integers([16, 16, 16, 3, 4], size=(2000, 5))
+    cells = Cells(np.ones(2000, int), drawn[:, :3], drawn[:, 3], drawn[:, 4] + 1)
+    splitter = Splitter(3, 16, 3, 2, "gini", 30, min_samples_leaf, 0)
+    grown = splitter.grow(0, cells)
+    monkeypatch.setattr(decision_trees, "TABLE_ENTRIES_PER_KEY", 0)
+    monkeypatch.setattr(Splitter, "_contenders", lambda _, low, *rest: np.arange(low.shape[1]))
+    assert all(map(np.array_equal, grown, splitter.grow(0, cells)))
+
+
 def test_deeper_trees_take_no_further_passes(spark, noisy):
     def jobs(depth):
         return jobs_of(spark, lambda: fit_forest(noisy, FEATURES, Forest(2, max_depth=depth)))
