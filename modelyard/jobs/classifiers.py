@@ -15,13 +15,12 @@ from modelyard.functions.tracking import model_uri
 from modelyard.operators.classification import classification_metrics, confusion_matrix
 from modelyard.operators.external_models import Predictor
 from modelyard.operators.forests import Forest, classify, fit_forest
-from modelyard.operators.labeled import LabeledLayout, profile_datasets, triage
+from modelyard.operators.labeled import REPEATS, LabeledLayout, count_repeats, profile_datasets, triage
 from modelyard.operators.probabilities import log_loss, roc_auc
 from modelyard.operators.runs import next_versions, with_run_name
 from modelyard.operators.splitting import split_at_random
 from modelyard.runtime.parallel import run_together
 from modelyard.runtime.scratch import materialize
-from modelyard.runtime.sizing import spread
 from modelyard.storage.model_store import MODEL_NAME, load_model, save_model, save_predictor
 from modelyard.storage.run_log import RunLog, describe_runs, metric_points
 from modelyard.storage.table import Table
@@ -162,18 +161,23 @@ class _TestedRun(NamedTuple):
 
 def _train_and_test(rows: DataFrame, layout: LabeledLayout, forest: Forest, run_id: str, artifacts: str) -> _TestedRun:
     split = split_at_random(rows, layout.row_id, seed=forest.seed)
-    model = fit_forest(split.where("split = 'train'"), layout.features, forest)
-    scored = materialize(classify(spread(split), model).withColumn("run_id", F.lit(run_id)))
+    inputs = split.withColumn("run_id", F.lit(run_id))
+    model, profiles, distinct = run_together(
+        rows.sparkSession,
+        lambda: fit_forest(split.where("split = 'train'"), layout.features, forest),
+        lambda: materialize(profile_datasets(inputs, ["run_id", "split"], layout.features)),
+        lambda: materialize(count_repeats(inputs, ["run_id", "split"], layout.features)),
+    )
+    scored = materialize(classify(distinct, model))
     saved, metrics = run_together(
         rows.sparkSession,
         lambda: save_model(rows.sparkSession, model, layout.features, artifacts, run_id),
         lambda: materialize(_metrics_by_split(scored)),
     )
-    profiles = profile_datasets(scored, ["run_id", "split"], layout.features)
     details = {
         "models": saved,
         "datasets": profiles.withColumn("schema", F.lit(signature_of(layout.features))),
-        "confusion_matrices": confusion_matrix(scored.where("split = 'test'"), ["run_id"]),
+        "confusion_matrices": confusion_matrix(scored.where("split = 'test'"), ["run_id"], REPEATS),
     }
     return _TestedRun(forest, metrics, details)
 
@@ -195,9 +199,9 @@ def _metrics_by_split(scored: DataFrame) -> DataFrame:
     """The run's row, with a struct of metrics for ``train`` and one for ``test``."""
     keys, training = ["run_id", "split"], scored.where("split = 'train'")
     metrics = (
-        classification_metrics(scored, keys)
-        .join(log_loss(training, keys).drop("scored_rows"), keys, "left")
-        .join(roc_auc(training, keys), keys, "left")
+        classification_metrics(scored, keys, REPEATS)
+        .join(log_loss(training, keys, REPEATS).drop("scored_rows"), keys, "left")
+        .join(roc_auc(training, keys, REPEATS), keys, "left")
     )
     splits = [F.expr(f"first(struct(*)) FILTER (WHERE split = '{split}') AS {split}") for split in ("train", "test")]
     return metrics.groupBy("run_id").agg(*splits)

@@ -11,6 +11,8 @@ from modelyard.functions.columns import as_column, quoted
 from modelyard.functions.numeric import all_finite, is_finite
 from modelyard.validation import require_columns
 
+REPEATS = "_repeats"
+
 
 @dataclass(frozen=True)
 class LabeledLayout:
@@ -55,6 +57,11 @@ def triage(rows: DataFrame, layout: LabeledLayout) -> DataFrame:
     )
 
 
+def count_repeats(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """One row for all of a group that agree in features and ``label``, with their number in ``REPEATS``."""
+    return rows.groupBy(*keys, "label", *map(as_column, features)).agg(F.count("*").alias(REPEATS))
+
+
 def profile_datasets(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Per dataset: its size, columns, number of non-finite elements and a digest of its feature rows.
 

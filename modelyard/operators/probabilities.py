@@ -8,6 +8,8 @@ the weighted mean equals
     of (1 / n(a) + 1 / n(b)), with ties counting half, divided by 2 (k - 1) N.
 
 So on the scores of class a, every other row carries a weight, and one running sum finds the total.
+
+Where a ``weight`` column is named, each row stands for that many equal ones.
 """
 
 from collections.abc import Sequence
@@ -32,16 +34,18 @@ BAND_ACCURACY = 2_000
 ROWS_PER_COPY = 20_000
 
 
-def log_loss(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def log_loss(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group, the mean negative logarithm of the probability given to the ``label``."""
     clipped = F.least(F.greatest(_probability_of("label"), F.lit(CLIP)), F.lit(1 - CLIP))
-    return _scored(rows).groupBy(*keys).agg(F.count("*").alias("scored_rows"), F.avg(-F.log(clipped)).alias("log_loss"))
+    count, loss = F.sum("_weight"), F.sum(-F.log(clipped) * F.col("_weight"))
+    groups = _scored(rows, weight).groupBy(*keys)
+    return groups.agg(F.zeroifnull(count).alias("scored_rows"), (loss / count).alias("log_loss"))
 
 
-def roc_auc(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def roc_auc(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group: its ``classes``, ``scored_rows`` and exact ``roc_auc``, null with fewer than two labels."""
     groups = _groups(keys)
-    levels = _levels(_class_scores(rows, keys, F.lit(None)), groups, F.col("score"))
+    levels = _levels(_class_scores(rows, keys, F.lit(None), weight), groups, F.col("score"))
     return _auc(with_preceding(levels, [*groups, "class_id"], ["level"], below=sum_of("others")), keys)
 
 
@@ -58,9 +62,10 @@ def approx_roc_auc(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _auc(levels.withColumn("below", F.zeroifnull(F.sum("others").over(lower))), keys)
 
 
-def _scored(rows: DataFrame) -> DataFrame:
+def _scored(rows: DataFrame, weight: str | None) -> DataFrame:
     finite = "forall(probabilities, p -> abs(p) < double('inf'))"
-    return rows.where(f"label IS NOT NULL AND array_size(probabilities) > 0 AND {finite}")
+    weighted = rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
+    return weighted.where(f"_weight > 0 AND label IS NOT NULL AND array_size(probabilities) > 0 AND {finite}")
 
 
 def _probability_of(class_id: str) -> Column:
@@ -73,17 +78,22 @@ def _groups(keys: Sequence[str]) -> list[str]:
     return list(keys) or ["_all"]
 
 
-def _class_scores(rows: DataFrame, keys: Sequence[str], edges: Column) -> DataFrame:
+def _class_scores(rows: DataFrame, keys: Sequence[str], edges: Column, weight: str | None = None) -> DataFrame:
     """Each row once per class of its group, with its ``score`` on that class and the weights it needs."""
     groups = _groups(keys)
-    scored = materialize_as_files(_scored(rows).withColumn("_all", F.lit(0)).select(*groups, "label", "probabilities"))
+    needed = [*groups, "label", "probabilities", "_weight"]
+    scored = materialize_as_files(_scored(rows, weight).withColumn("_all", F.lit(0)).select(needed))
     classes = materialize_as_files(
         scored.groupBy(*groups, F.col("label").alias("class_id"))
-        .agg(F.count("*").alias("class_rows"), edges.cast("array<double>").alias("edges"))
+        .agg(
+            F.count("*").alias("_stored"),
+            F.sum("_weight").alias("class_rows"),
+            edges.cast("array<double>").alias("edges"),
+        )
         .groupBy(*groups)
         .agg(
             F.expr("collect_list(struct(class_id, class_rows, edges)) AS classes"),
-            F.ceil(F.sum("class_rows") / ROWS_PER_COPY).alias("_copies"),
+            F.ceil(F.sum("_stored") / ROWS_PER_COPY).alias("_copies"),
         )
         .withColumn("sizes", F.expr("map_from_arrays(classes.class_id, classes.class_rows)"))
     )
@@ -94,7 +104,7 @@ def _class_scores(rows: DataFrame, keys: Sequence[str], edges: Column) -> DataFr
     return (
         dealt.withColumn("_copy", F.expr("pmod(xxhash64(_row), _copies)"))
         .join(copies.hint("merge"), [*groups, "_copy"])
-        .select(*groups, "label", "probabilities", F.expr("sizes[label] AS label_rows"), F.inline("classes"))
+        .select(*needed, F.expr("sizes[label] AS label_rows"), F.inline("classes"))
         .withColumn("score", _probability_of("class_id"))
     )
 
@@ -102,8 +112,8 @@ def _class_scores(rows: DataFrame, keys: Sequence[str], edges: Column) -> DataFr
 def _levels(scores: DataFrame, groups: Sequence[str], level: Column) -> DataFrame:
     """Per class and level of score: the number of the class's ``own`` rows and the weight of the ``others``."""
     return scores.groupBy(*groups, "class_id", level.alias("level")).agg(
-        F.expr("count_if(label = class_id) AS own"),
-        F.expr("sum(IF(label = class_id, 0D, 1 / class_rows + 1 / label_rows)) AS others"),
+        F.expr("sum(IF(label = class_id, _weight, 0)) AS own"),
+        F.expr("sum(IF(label = class_id, 0D, _weight / class_rows + _weight / label_rows)) AS others"),
     )
 
 
