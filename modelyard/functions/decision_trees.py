@@ -4,7 +4,7 @@ While a tree grows, its root is node 1 and the children of node ``n`` are ``2n``
 that a node tries depend only on that number and the tree, so any task can grow any part of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +24,6 @@ class Cells(NamedTuple):
     label: np.ndarray
     weight: np.ndarray
 
-    def take(self, places: np.ndarray) -> "Cells":
-        return Cells(*(column.take(places, axis=0) for column in self))
-
-    def descend(self, feature: np.ndarray, last_bin: np.ndarray) -> "Cells":
-        """Move each cell to a child of its node, given that node's split. Cells at a leaf stay."""
-        high = self.bins[np.arange(len(feature)), feature] > last_bin
-        return self._replace(node=np.where(feature == LEAF, self.node, 2 * self.node + high))
-
 
 class Nodes(NamedTuple):
     """Nodes in order, with the ``weights`` of their classes. Bins up to ``last_bin`` go to the first child."""
@@ -47,6 +39,18 @@ class Nodes(NamedTuple):
         order = np.argsort(nodes.node, kind="stable")
         return cls(*(column.take(order, axis=0) for column in nodes))
 
+    def route(self, bins: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Send the rows of ``bins`` at ``places`` down from the root; yield each node beyond these with its own."""
+        splits, waiting = dict(zip(self.node.tolist(), zip(self.feature, self.last_bin))), [(1, places)]
+        while waiting:
+            node, places = waiting.pop()
+            if len(places) and node not in splits:
+                yield node, places
+            elif len(places) and splits[node][0] != LEAF:
+                feature, last_bin = splits[node]
+                high = bins[:, feature][places] > last_bin
+                waiting += [(2 * node, places.compress(~high)), (2 * node + 1, places.compress(high))]
+
     def pruned(self) -> "Nodes":
         """A subtree whose leaves all give one class becomes a single leaf, which changes no vote."""
         feature, kept, label = self.feature.copy(), np.ones(len(self.node), bool), self.weights.argmax(axis=1)

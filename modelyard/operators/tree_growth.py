@@ -10,11 +10,9 @@ The number of passes thus follows the size of the table rather than the number o
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,36 +29,35 @@ CELLS_PER_TASK = 2**21
 TREES = """tree int, classes int, feature array<int>, threshold array<double>, lo array<int>, hi array<int>,
     shares array<double>"""
 _NODES = "tree int, node array<bigint>, feature array<bigint>, last_bin array<bigint>, weights array<double>"
-_TALLIES = "tree int, node bigint, cells bigint, keys array<bigint>, weights array<double>"
+_LEVEL = f"{_NODES}, large_children array<bigint>"
+_TALLIES = "tree int, node bigint, keys array<bigint>, cells array<bigint>, weights array<double>"
 _CELLS = "tree int, node bigint, bins binary, label binary, weight array<bigint>"
 
 
 class _Growth(NamedTuple):
-    """The number of rows in each block and, per tree, the nodes that were decided so far."""
+    """The number of rows in each block and, per tree, the nodes that were decided so far.
+
+    Where there are fewer blocks than cores, several ``copies`` of each divide the trees among them.
+    """
 
     splitter: Splitter
     block_rows: np.ndarray
+    copies: int
     decided: list[Nodes]
 
     def open_nodes(self, block: pa.Table) -> Iterator[tuple[int, int, Cells]]:
         """Each tree and undecided node, with the cells of the block that it drew and that reach this node."""
         block = block.sort_by([(name, "ascending") for name in block.column_names])
-        number, label, rows = block["block"][0].as_py(), block["label"].to_numpy(), block["count"].to_numpy()
+        number, copy = divmod(block["part"][0].as_py(), self.copies)
+        label, rows, total = block["label"].to_numpy(), block["count"].to_numpy(), self.block_rows.sum()
         bins = np.column_stack([block[f"bin{feature}"] for feature in range(self.splitter.width)])
-        total = self.block_rows.sum()
-        for tree, decided in enumerate(self.decided):
+        bins = bins.astype(_packed_type(self.splitter))
+        for tree in range(copy, len(self.decided), self.copies):
             draws = np.random.default_rng([self.splitter.seed, tree, 1]).multinomial(total, self.block_rows / total)
             generator = np.random.default_rng([self.splitter.seed, tree, 2, number])
             weight = generator.multinomial(draws[number], rows / rows.sum())
-            cells = Cells(np.ones(len(rows), np.int64), bins, label, weight).take(np.flatnonzero(weight))
-            # An undecided node gets the place -1, where it looks like a leaf and keeps its cells.
-            index, feature = pd.Index(decided.node), np.append(decided.feature, LEAF)
-            while (feature[at := index.get_indexer(cells.node)] != LEAF).any():
-                cells = cells.descend(feature[at], decided.last_bin[at])
-            cells = cells.take(np.flatnonzero(at < 0))
-            order = np.argsort(cells.node, kind="stable")
-            for start, end in pairwise(np.flatnonzero(np.diff(cells.node[order], prepend=0, append=0))):
-                yield tree, int(cells.node[order[start]]), cells.take(order[start:end])
+            for node, own in self.decided[tree].route(bins, np.flatnonzero(weight > 0)):
+                yield tree, node, Cells(np.full(len(own), node), bins.take(own, axis=0), label[own], weight[own])
 
 
 def split_candidates(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[np.ndarray]:
@@ -96,22 +93,22 @@ def grow_trees(
         cells = cells.withColumn("block", F.pmod(F.xxhash64(*cells.columns), F.lit(len(block_rows))))
         for block, count in cells.groupBy("block").sum("count").collect():
             block_rows[block] = count
-        blocks = cells.repartition(4 * len(block_rows), "block").groupBy("block")
-
-        upper = spark.createDataFrame([], _NODES).limit(0)
-        growth = _Growth(splitter, block_rows, [Nodes(*np.empty((4, 0), np.int64))] * trees)
-        while size > CELLS_PER_SUBTREE:
-            tallies = scratch.store(blocks.applyInArrow(_tally_block(growth), _TALLIES))
-            large = tallies.groupBy("tree", "node").agg(F.sum("cells").alias("size"))
-            large = tallies.join(large.where(F.col("size") > CELLS_PER_SUBTREE), ["tree", "node"], "left_semi")
-            by_node = large.groupBy("tree", "node")
-            level = scratch.store(by_node.applyInArrow(lambda own: _split_node(splitter, own), _NODES))
-            if level.isEmpty():
-                break
-            upper = upper.union(level)
-            known = upper.toArrow()
+        copies = min(max(cores // len(block_rows), 1), math.ceil(size * trees / CELLS_PER_SUBTREE), trees)
+        parts = cells.withColumn("part", F.expr(f"explode(sequence(block * {copies}, (block + 1) * {copies} - 1))"))
+        parts = parts.withColumn("part", F.col("part").cast("int"))
+        blocks = parts.repartitionById(copies * len(block_rows), "part").groupBy("part")
+
+        upper, levels = spark.createDataFrame([], _NODES).limit(0), []
+        growth = _Growth(splitter, block_rows, copies, [Nodes(*np.empty((4, 0), np.int64))] * trees)
+        large = {(tree, 1) for tree in range(trees) if size > CELLS_PER_SUBTREE}
+        while large:
+            by_node = blocks.applyInArrow(_tally_block(growth, large), _TALLIES).groupBy("tree", "node")
+            levels.append(by_node.applyInArrow(_split_node(splitter, CELLS_PER_SUBTREE), _LEVEL).toArrow())
+            parents = levels[-1].select(["tree", "large_children"]).to_pylist()
+            large = {(parent["tree"], child) for parent in parents for child in parent["large_children"]}
+            known = pa.concat_tables(levels).drop_columns("large_children")
             decided = [_nodes_of(known.filter(known["tree"].to_numpy() == tree), splitter) for tree in range(trees)]
-            growth = growth._replace(decided=decided)
+            upper, growth = spark.createDataFrame(known, _NODES), growth._replace(decided=decided)
 
         tasks = max(math.ceil(size * trees / CELLS_PER_TASK), cores * min(len(block_rows), 4))
         dealt = blocks.applyInArrow(_deal_block(growth), _CELLS).repartition(tasks, "tree", "node")
@@ -132,29 +129,36 @@ def _count_cells(rows: DataFrame, features: Sequence[str], thresholds: Sequence[
     return values.mapInArrow(binned, ", ".join(f"{name} bigint" for name in names)).groupBy(names).count()
 
 
-def _tally_block(growth: _Growth) -> Callable:
+def _tally_block(growth: _Growth, large: set[tuple[int, int]]) -> Callable:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, node, cells in growth.open_nodes(pa.Table.from_batches(batches)):
-            keys, places = growth.splitter.locate(tree, np.array([node]), np.zeros_like(cells.node), cells.bins)
-            weights = growth.splitter.tally(len(keys), places, cells.label, cells.weight).T
-            yield _row(tree, node=node, cells=len(cells.node), keys=keys, weights=weights)
+            if (tree, node) in large:
+                keys, places = growth.splitter.locate(tree, np.array([node]), np.zeros_like(cells.node), cells.bins)
+                weights = growth.splitter.tally(len(keys), places, cells.label, cells.weight).T
+                yield _row(tree, node=node, keys=keys, cells=np.bincount(places.ravel()), weights=weights)
 
     return tally
 
 
-def _split_node(splitter: Splitter, tallies: pa.Table) -> pa.Table:
-    keys, codes = np.unique(_flat(tallies["keys"]), return_inverse=True)
-    weights = np.zeros((len(keys), splitter.classes))
-    np.add.at(weights, codes, _flat(tallies["weights"]).reshape(-1, splitter.classes))
-    chosen, _ = splitter.choose(tallies["node"].to_numpy()[:1], keys, weights.T)
-    return pa.table(_row(tallies["tree"][0].as_py(), **chosen._asdict()))
+def _split_node(splitter: Splitter, subtree_cells: int) -> Callable:
+    def split(tallies: pa.Table) -> pa.Table:
+        tree, node = tallies["tree"][0].as_py(), tallies["node"][0].as_py()
+        keys, codes = np.unique(_flat(tallies["keys"]), return_inverse=True)
+        weights, cells = np.zeros((len(keys), splitter.classes)), np.bincount(codes, _flat(tallies["cells"]))
+        np.add.at(weights, codes, _flat(tallies["weights"]).reshape(-1, splitter.classes))
+        chosen, _ = splitter.choose(np.array([node]), keys, weights.T)
+        feature, bins = np.divmod(keys, splitter.bins)
+        sizes = np.bincount(bins > chosen.last_bin, cells * (feature == chosen.feature))
+        return pa.table(_row(tree, **chosen._asdict(), large_children=2 * node + np.flatnonzero(sizes > subtree_cells)))
+
+    return split
 
 
 def _deal_block(growth: _Growth) -> Callable:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = _packed_type(growth.splitter)
         for tree, node, cells in growth.open_nodes(pa.Table.from_batches(batches)):
-            bins, label = cells.bins.astype(packed).tobytes(), cells.label.astype(packed).tobytes()
+            bins, label = cells.bins.tobytes(), cells.label.astype(packed).tobytes()
             yield _row(tree, node=node, bins=bins, label=label, weight=cells.weight)
 
     return deal

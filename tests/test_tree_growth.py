@@ -80,6 +80,26 @@ def test_a_forest_is_the_same_however_its_trees_are_divided_among_tasks(noisy, m
     assert fit_forest(noisy, FEATURES, Forest(3, max_depth=6)).stages[-1].toDebugString == whole
 
 
+@pytest.mark.parametrize("label", ["bigint(id % 40 < 20)", "1L"])
+def test_no_pass_is_spent_on_finding_that_all_nodes_are_small(spark, monkeypatch, label):
+    rows = spark.range(4000).selectExpr("double(id % 40) AS x", "double(id % 40) AS y", f"{label} AS label")
+    whole = fit_forest(rows, FEATURES, Forest(3)).stages[-1].toDebugString
+    tally_block, passes = tree_growth._tally_block, []
+    monkeypatch.setattr(tree_growth, "_tally_block", lambda *given: passes.append(given) or tally_block(*given))
+    monkeypatch.setattr(tree_growth, "CELLS_PER_SUBTREE", 20)
+    assert fit_forest(rows, FEATURES, Forest(3)).stages[-1].toDebugString == whole
+    assert len(passes) == 1
+
+
+def test_a_child_too_large_for_one_task_gets_a_further_pass(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("double(id % 40) AS x", "double(id % 40) AS y", "bigint(id % 40 < 19) AS label")
+    tally_block, passes = tree_growth._tally_block, []
+    monkeypatch.setattr(tree_growth, "_tally_block", lambda *given: passes.append(given[1]) or tally_block(*given))
+    monkeypatch.setattr(tree_growth, "CELLS_PER_SUBTREE", 20)
+    fit_forest(rows, FEATURES, Forest(2))
+    assert passes == [{(0, 1), (1, 1)}, {(0, 3), (1, 3)}]
+
+
 def test_equal_rows_are_drawn_one_by_one_into_samples_of_full_size(spark):
     rows = spark.range(1009).selectExpr("0D AS x", "1D AS y", "bigint(id < 303) AS label")
     drawn = np.array([tree.shares[0, 1] * 1009 for tree in fit_forest(rows, FEATURES, Forest(200)).stages[-1].trees])
