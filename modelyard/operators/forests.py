@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import cached_property, partial, reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +19,10 @@ from modelyard.functions.forest_vote import LeafShares
 from modelyard.functions.gated_network import as_matrix
 from modelyard.functions.numeric import all_finite, finite_or_null
 from modelyard.operators.classification import classification_metrics
+from modelyard.operators.labeled import REPEATS, count_repeats
 from modelyard.operators.ordering import alike_together
 from modelyard.operators.splitting import SEED, deal_into_folds
-from modelyard.operators.tree_growth import grow_trees, split_candidates
+from modelyard.operators.tree_growth import Seedling, grow_trees, split_candidates
 from modelyard.runtime.parallel import run_together
 from modelyard.runtime.scratch import materialize
 
@@ -91,29 +92,29 @@ class FittedForest(Transformer):
 
 def fit_forest(rows: DataFrame, features: Sequence[str], forest: Forest = Forest()) -> PipelineModel:
     """Fit a forest to rows with finite features and a ``label``. A seed fixes it, whatever the order of the rows."""
-    if forest.criterion.lower() not in ("gini", "entropy") or not 0 <= forest.max_depth <= MAX_DEPTH:
-        raise ValueError(f"Trees split by 'gini' or 'entropy', to a depth of at most {MAX_DEPTH}.")
-    if min(forest.n_estimators, forest.min_samples_leaf, forest.max_bins - 1) < 1:
-        raise ValueError("A forest needs at least one tree, one row per leaf and two bins.")
+    return fit_forests(rows, features, [forest])[0]
+
+
+def fit_forests(rows: DataFrame, features: Sequence[str], forests: Sequence[Forest]) -> list[PipelineModel]:
+    """What ``fit_forest`` gives for each of several forests with equal ``max_bins``, in the passes of one."""
+    for forest in forests:
+        if forest.criterion.lower() not in ("gini", "entropy") or not 0 <= forest.max_depth <= MAX_DEPTH:
+            raise ValueError(f"Trees split by 'gini' or 'entropy', to a depth of at most {MAX_DEPTH}.")
+        if min(forest.n_estimators, forest.min_samples_leaf, forest.max_bins - 1) < 1:
+            raise ValueError("A forest needs at least one tree, one row per leaf and two bins.")
+    if len({forest.max_bins for forest in forests}) != 1:
+        raise ValueError("Forests that are fitted together need one number of bins.")
     usable = all_finite(features) & F.expr("label >= 0 AND label = floor(label)")
     count, trainable, last_class = rows.agg(F.count("*"), F.count_if(usable), F.max("label")).first()
     if not count:
         raise ValueError("A forest needs at least one training row.")
     if trainable < count:
         raise ValueError("Training rows need finite features and labels that number the classes from 0.")
-    splitter = Splitter(
-        width=len(features),
-        bins=forest.max_bins,
-        classes=int(last_class) + 1,
-        tried=_features_per_split(forest, len(features)),
-        criterion=forest.criterion.lower(),
-        max_depth=forest.max_depth,
-        min_samples_leaf=forest.min_samples_leaf,
-        seed=forest.seed % 2**64,
-    )
-    thresholds = split_candidates(rows, features, forest.max_bins)
-    trees = grow_trees(rows, features, thresholds, splitter, forest.n_estimators)
-    return PipelineModel([FittedForest(trees, features)])
+    seedlings = [seedling for forest in forests for seedling in _seedlings(forest, len(features), int(last_class) + 1)]
+    trees = grow_trees(rows, features, split_candidates(rows, features, forests[0].max_bins), seedlings)
+    spans, tree = pairwise([0, *accumulate(forest.n_estimators for forest in forests)]), F.col("tree")
+    tables = [trees.where(tree.between(first, end - 1)).withColumn("tree", tree - first) for first, end in spans]
+    return [PipelineModel([FittedForest(table, features)]) for table in tables]
 
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -135,8 +136,9 @@ def cross_validate(
 
     def score_fold(fold: int) -> DataFrame:
         training, held_out = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
-        models = run_together(spark, *[partial(fit_forest, training, features, added) for added in additions])
-        return materialize(classification_metrics(_predictions_by_size(held_out, models), ["n_estimators", "fold"]))
+        models = fit_forests(training, features, additions)
+        predictions = _predictions_by_size(count_repeats(held_out, ["fold"], features), models)
+        return materialize(classification_metrics(predictions, ["n_estimators", "fold"], REPEATS))
 
     scores = run_together(spark, *[partial(score_fold, fold) for fold in range(1, folds + 1)])
     return reduce(DataFrame.union, scores).selectExpr(
@@ -144,6 +146,20 @@ def cross_validate(
     )
 
 
+def _seedlings(forest: Forest, width: int, classes: int) -> list[Seedling]:
+    splitter = Splitter(
+        width=width,
+        bins=forest.max_bins,
+        classes=classes,
+        tried=_features_per_split(forest, width),
+        criterion=forest.criterion.lower(),
+        max_depth=forest.max_depth,
+        min_samples_leaf=forest.min_samples_leaf,
+        seed=forest.seed % 2**64,
+    )
+    return [Seedling(splitter, number) for number in range(forest.n_estimators)]
+
+
 def _features_per_split(forest: Forest, width: int) -> int:
     """``max_features`` is the name of a rule, a whole number or a share."""
     rules = {"all": width, "sqrt": math.sqrt(width), "log2": max(math.log2(width), 1), "onethird": width / 3}

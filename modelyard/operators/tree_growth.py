@@ -34,13 +34,20 @@ _TALLIES = "tree int, node bigint, keys array<bigint>, cells array<bigint>, weig
 _CELLS = "tree int, node bigint, bins binary, label binary, weight array<bigint>"
 
 
+class Seedling(NamedTuple):
+    """A tree to be grown. The seed of its ``splitter`` and its ``number`` fix all its random choices."""
+
+    splitter: Splitter
+    number: int
+
+
 class _Growth(NamedTuple):
     """The number of rows in each block and, per tree, the nodes that were decided so far.
 
     Where there are fewer blocks than cores, several ``copies`` of each divide the trees among them.
     """
 
-    splitter: Splitter
+    seedlings: Sequence[Seedling]
     block_rows: np.ndarray
     copies: int
     decided: list[Nodes]
@@ -50,11 +57,12 @@ class _Growth(NamedTuple):
         block = block.sort_by([(name, "ascending") for name in block.column_names])
         number, copy = divmod(block["part"][0].as_py(), self.copies)
         label, rows, total = block["label"].to_numpy(), block["count"].to_numpy(), self.block_rows.sum()
-        bins = np.column_stack([block[f"bin{feature}"] for feature in range(self.splitter.width)])
-        bins = bins.astype(_packed_type(self.splitter))
+        shape = self.seedlings[0].splitter
+        bins = np.column_stack([block[f"bin{feature}"] for feature in range(shape.width)]).astype(_packed_type(shape))
         for tree in range(copy, len(self.decided), self.copies):
-            draws = np.random.default_rng([self.splitter.seed, tree, 1]).multinomial(total, self.block_rows / total)
-            generator = np.random.default_rng([self.splitter.seed, tree, 2, number])
+            seed = self.seedlings[tree].splitter.seed, self.seedlings[tree].number
+            draws = np.random.default_rng([*seed, 1]).multinomial(total, self.block_rows / total)
+            generator = np.random.default_rng([*seed, 2, number])
             weight = generator.multinomial(draws[number], rows / rows.sum())
             for node, own in self.decided[tree].route(bins, np.flatnonzero(weight > 0)):
                 yield tree, node, Cells(np.full(len(own), node), bins.take(own, axis=0), label[own], weight[own])
@@ -81,10 +89,13 @@ def split_candidates(rows: DataFrame, features: Sequence[str], max_bins: int) ->
 
 
 def grow_trees(
-    rows: DataFrame, features: Sequence[str], thresholds: Sequence[np.ndarray], splitter: Splitter, trees: int
+    rows: DataFrame, features: Sequence[str], thresholds: Sequence[np.ndarray], seedlings: Sequence[Seedling]
 ) -> DataFrame:
-    """A stored table of ``TREES``, each grown on as many draws from the rows as there are rows."""
-    spark = rows.sparkSession
+    """A stored table of ``TREES``, each grown on as many draws from the rows as there are rows.
+
+    The seedlings must agree in their numbers of features, bins and classes.
+    """
+    spark, splitter, trees = rows.sparkSession, seedlings[0].splitter, len(seedlings)
     cores = spark.sparkContext.defaultParallelism
     with Scratch(spark) as scratch:
         cells = scratch.store(_count_cells(rows, features, thresholds))
@@ -99,11 +110,11 @@ def grow_trees(
         blocks = parts.repartitionById(copies * len(block_rows), "part").groupBy("part")
 
         upper, levels = spark.createDataFrame([], _NODES).limit(0), []
-        growth = _Growth(splitter, block_rows, copies, [Nodes(*np.empty((4, 0), np.int64))] * trees)
+        growth = _Growth(seedlings, block_rows, copies, [Nodes(*np.empty((4, 0), np.int64))] * trees)
         large = {(tree, 1) for tree in range(trees) if size > CELLS_PER_SUBTREE}
         while large:
             by_node = blocks.applyInArrow(_tally_block(growth, large), _TALLIES).groupBy("tree", "node")
-            levels.append(by_node.applyInArrow(_split_node(splitter, CELLS_PER_SUBTREE), _LEVEL).toArrow())
+            levels.append(by_node.applyInArrow(_split_node(seedlings, CELLS_PER_SUBTREE), _LEVEL).toArrow())
             parents = levels[-1].select(["tree", "large_children"]).to_pylist()
             large = {(parent["tree"], child) for parent in parents for child in parent["large_children"]}
             known = pa.concat_tables(levels).drop_columns("large_children")
@@ -112,7 +123,7 @@ def grow_trees(
 
         tasks = max(math.ceil(size * trees / CELLS_PER_TASK), cores * min(len(block_rows), 4))
         dealt = blocks.applyInArrow(_deal_block(growth), _CELLS).repartition(tasks, "tree", "node")
-        lower = dealt.groupBy("tree", "node").applyInArrow(lambda own: _grow_subtree(splitter, own), _NODES)
+        lower = dealt.groupBy("tree", "node").applyInArrow(lambda own: _grow_subtree(seedlings, own), _NODES)
         by_tree = upper.union(lower).repartition(min(trees, 2 * cores), "tree").groupBy("tree")
         return materialize_as_files(by_tree.applyInArrow(lambda own: _assemble(splitter, thresholds, own), TREES))
 
@@ -133,16 +144,18 @@ def _tally_block(growth: _Growth, large: set[tuple[int, int]]) -> Callable:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, node, cells in growth.open_nodes(pa.Table.from_batches(batches)):
             if (tree, node) in large:
-                keys, places = growth.splitter.locate(tree, np.array([node]), np.zeros_like(cells.node), cells.bins)
-                weights = growth.splitter.tally(len(keys), places, cells.label, cells.weight).T
+                splitter, number = growth.seedlings[tree]
+                keys, places = splitter.locate(number, np.array([node]), np.zeros_like(cells.node), cells.bins)
+                weights = splitter.tally(len(keys), places, cells.label, cells.weight).T
                 yield _row(tree, node=node, keys=keys, cells=np.bincount(places.ravel()), weights=weights)
 
     return tally
 
 
-def _split_node(splitter: Splitter, subtree_cells: int) -> Callable:
+def _split_node(seedlings: Sequence[Seedling], subtree_cells: int) -> Callable:
     def split(tallies: pa.Table) -> pa.Table:
         tree, node = tallies["tree"][0].as_py(), tallies["node"][0].as_py()
+        splitter = seedlings[tree].splitter
         keys, codes = np.unique(_flat(tallies["keys"]), return_inverse=True)
         weights, cells = np.zeros((len(keys), splitter.classes)), np.bincount(codes, _flat(tallies["cells"]))
         np.add.at(weights, codes, _flat(tallies["weights"]).reshape(-1, splitter.classes))
@@ -156,20 +169,21 @@ def _split_node(splitter: Splitter, subtree_cells: int) -> Callable:
 
 def _deal_block(growth: _Growth) -> Callable:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = _packed_type(growth.splitter)
         for tree, node, cells in growth.open_nodes(pa.Table.from_batches(batches)):
-            bins, label = cells.bins.tobytes(), cells.label.astype(packed).tobytes()
+            bins, label = cells.bins.tobytes(), cells.label.astype(cells.bins.dtype).tobytes()
             yield _row(tree, node=node, bins=bins, label=label, weight=cells.weight)
 
     return deal
 
 
-def _grow_subtree(splitter: Splitter, pieces: pa.Table) -> pa.Table:
-    tree, node, packed = pieces["tree"][0].as_py(), pieces["node"][0].as_py(), _packed_type(splitter)
+def _grow_subtree(seedlings: Sequence[Seedling], pieces: pa.Table) -> pa.Table:
+    tree, node = pieces["tree"][0].as_py(), pieces["node"][0].as_py()
+    splitter, number = seedlings[tree]
+    packed = _packed_type(splitter)
     bins, label = (np.frombuffer(b"".join(pieces[name].to_pylist()), packed) for name in ("bins", "label"))
     weight = _flat(pieces["weight"]).astype(float)
     cells = Cells(np.full(len(label), node), bins.reshape(-1, splitter.width), label, weight)
-    return pa.table(_row(tree, **splitter.grow(tree, cells)._asdict()))
+    return pa.table(_row(tree, **splitter.grow(number, cells)._asdict()))
 
 
 def _assemble(splitter: Splitter, thresholds: Sequence[np.ndarray], parts: pa.Table) -> pa.Table:

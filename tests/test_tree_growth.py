@@ -7,9 +7,9 @@ import pytest
 
 from modelyard.functions import decision_trees
 from modelyard.functions.decision_trees import LEAF, Cells, Splitter
-from modelyard.operators import tree_growth
+from modelyard.operators import forests, tree_growth
 from modelyard.operators.forests import Forest, fit_forest
-from tests.support import make_table
+from tests.support import make_table, tuples
 
 FEATURES = ("x", "y")
 
@@ -105,3 +105,21 @@ def test_equal_rows_are_drawn_one_by_one_into_samples_of_full_size(spark):
     drawn = np.array([tree.shares[0, 1] * 1009 for tree in fit_forest(rows, FEATURES, Forest(200)).stages[-1].trees])
     assert drawn == pytest.approx(drawn.round())
     assert (drawn.mean(), drawn.std()) == pytest.approx((303, (1009 * 0.3 * 0.7) ** 0.5), abs=3)
+
+
+def test_forests_fitted_together_are_those_fitted_alone(noisy, monkeypatch):
+    settings = [Forest(2, max_depth=4), Forest(3, "entropy", max_depth=5, seed=7)]
+    alone = [fit_forest(noisy, FEATURES, forest).stages[-1].toDebugString for forest in settings]
+    monkeypatch.setattr(tree_growth, "CELLS_PER_SUBTREE", 1200)
+    assert [model.stages[-1].toDebugString for model in forests.fit_forests(noisy, FEATURES, settings)] == alone
+    with pytest.raises(ValueError, match="bins"):
+        forests.fit_forests(noisy, FEATURES, [Forest(2), Forest(2, max_bins=8)])
+
+
+def test_cross_validation_bins_each_fold_once_and_counts_every_repeated_row(spark, monkeypatch):
+    rows = spark.range(301).selectExpr("id", "double(id % 2) AS x", "0D AS y", "id % 2 AS label")
+    candidates, calls = forests.split_candidates, []
+    monkeypatch.setattr(forests, "split_candidates", lambda *given: calls.append(given) or candidates(*given))
+    scores = forests.cross_validate(rows, FEATURES, "id", [2, 3], 2, Forest(max_features="all"))
+    assert tuples(scores) == [(trees, *fold, 1, 1) for trees in (2, 3) for fold in ((1, 150, 151), (2, 151, 150))]
+    assert len(calls) == 2
