@@ -122,9 +122,14 @@ def tokenize_into_pieces(
 
 
 def _letters_and_punctuation(words: pa.Array) -> pa.Array:
-    """Two strings per word: its letters in lower case and the punctuation after them, or else itself and nothing."""
+    """Two strings per word: its letters in lower case and the punctuation after them, or else itself and nothing.
+
+    A word is cut only after an ASCII letter. Others, such as İ, may be normalized to a letter and
+    a combining mark, which the tokenizer then joins to the punctuation.
+    """
     stems, (data, bounds) = pc.ascii_rtrim(words, string.punctuation), Ragged.from_bytes(words)
-    plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
+    ends_in_ascii = pc.string_is_ascii(pc.utf8_slice_codeunits(stems, -1))
+    plain = pc.and_(pc.utf8_is_alpha(stems), ends_in_ascii).to_numpy(zero_copy_only=False)
     cuts = np.where(plain, bounds[:-1] + pc.binary_length(stems).to_numpy(), bounds[1:])
     halves = Ragged(data, np.append(np.column_stack([bounds[:-1], cuts]), bounds[-1])).to_binary().view(pa.string())
     return pc.if_else(pc.utf8_is_alpha(halves), pc.ascii_lower(halves), halves)
