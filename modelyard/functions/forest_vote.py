stream_score_requests: score small models together

Symptom: Answering requests spread over many models spent most of its CPU in Python, though the votes themselves are cheap.
Evidence: On the large input the scoring step called Python once per model and salt, 37,689 times for 77,829 answered requests, and its three stages took 40 task seconds.
Fix: Small forests with few requests share a group of about 500 requests or 25,000 nodes and are walked in one pass; busy and large models keep their own salted groups. score_saved_model shares the step.
Effect: at 1 GB of input CPU 1438 -> 1103 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4121 -> 1868 s, shuffle 9.21 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1399 -> 1085 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -45,14 +45,28 @@ class Paths:
         together = max(WALKS_PER_STEP // max(count, 1), 1)
         for roots in np.split(self._roots, range(together, len(self._roots), together)):
             rows, at = np.tile(np.arange(count), len(roots)), np.repeat(roots, count)
-            reached, walking = at.copy(), np.arange(len(at))
-            while len(going := np.flatnonzero(self._inner.take(at))):
-                rows, at, walking = rows.take(going), at.take(going), walking.take(going)
-                for _ in range(LEVELS_PER_STEP):
-                    low = values.take(self._features.take(at) * count + rows) <= self._thresholds.take(at)
-                    at = self._children.take(2 * at + low).astype(np.intp)
-                reached[walking] = at
-            yield reached.reshape(len(roots), count)
+            yield self._walk(values, count, rows, at).reshape(len(roots), count)
+
+    def leaves_among(self, samples: np.ndarray, first: np.ndarray, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row and a leaf, where each row walks only its own number of ``trees`` from its ``first`` on."""
+        rows = np.repeat(np.arange(len(samples)), trees)
+        walked = np.arange(len(rows)) + (first - (np.cumsum(trees) - trees))[rows]
+        leaves = self._walk(samples.T.ravel(), np.intp(len(samples)), rows, self._roots[walked])
+        bounds = np.append(self._roots, len(self._inner))
+        if np.any((leaves < bounds[first][rows]) | (leaves >= bounds[first + trees][rows])):
+            raise IndexError("A tree leads to a node outside its forest.")
+        return rows, leaves
+
+    def _walk(self, values: np.ndarray, count: np.intp, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The leaf that each of ``rows`` reaches from its node ``at``; ``values`` has ``count`` rows per feature."""
+        reached, walking = at.copy(), np.arange(len(at))
+        while len(going := np.flatnonzero(self._inner.take(at))):
+            rows, at, walking = rows.take(going), at.take(going), walking.take(going)
+            for _ in range(LEVELS_PER_STEP):
+                low = values.take(self._features.take(at) * count + rows) <= self._thresholds.take(at)
+                at = self._children.take(2 * at + low).astype(np.intp)
+            reached[walking] = at
+        return reached
 
 
 class StoredForest:
@@ -75,6 +89,14 @@ class StoredForest:
             votes += np.bincount(cells.ravel(), minlength=votes.size).reshape(votes.shape)
         return self._labels[votes.argmax(axis=1)][places], (votes.max(axis=1) / self._trees)[places]
 
+    def vote_among(self, samples: np.ndarray, first: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The labels of ``vote``, where each row asks only its own number of ``trees`` from its ``first`` on."""
+        rows, leaves = self._paths.leaves_among(samples, first, trees)
+        cells, votes = np.unique(rows * len(self._labels) + self._classes.take(leaves), return_counts=True)
+        rows, classes = np.divmod(cells, len(self._labels))
+        best_first = np.lexsort((classes, -votes, rows))
+        return self._labels[classes[best_first][np.searchsorted(rows, np.arange(len(samples)))]]
+
     def vote_on(self, features: list[Column]) -> Column:
         """``prediction`` and ``vote_share`` as an expression; the forest is sent once to each task."""
 
@@ -104,6 +126,15 @@ class LeafShares:
         return (total / self._trees)[places]
 
 
+def vote_by_forest(forests: pa.ListArray, asked: np.ndarray, samples: np.ndarray) -> np.ndarray:
+    """Per row of features, the label of the forest whose number it has ``asked`` for. No forest may be empty."""
+    sizes, all_trees = forests.value_lengths().to_numpy(), forests.flatten()
+    pooled = StoredForest(pa.ListArray.from_arrays([0, len(all_trees)], all_trees)[0])
+    first, trees = (np.cumsum(sizes) - sizes)[asked], sizes[asked]
+    steps = np.split(np.arange(len(samples)), np.flatnonzero(np.diff(np.cumsum(trees) // WALKS_PER_STEP)) + 1)
+    return np.concatenate([pooled.vote_among(samples[rows], first[rows], trees[rows]) for rows in steps])
+
+
 def without_repeats(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows that differ from the one before them, and the place of every row among these."""
     differs = np.ones(len(samples), bool)

@@ -4,12 +4,13 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.functions.columns import as_column
-from modelyard.functions.forest_vote import StoredForest
+from modelyard.functions.forest_vote import StoredForest, vote_by_forest
 from modelyard.functions.json_text import json_type, parse_records
 from modelyard.functions.numeric import all_finite
 from modelyard.functions.signatures import signature_inputs
@@ -21,6 +22,8 @@ from modelyard.runtime.sizing import spread
 
 # A forest is sent along once for each group of about this many requests, or block of this many rows.
 REQUESTS_PER_GROUP, ROWS_PER_BLOCK = 2000, 500_000
+# A pool of models holds about this many requests or nodes. One that would fill more than a share of it joins none.
+REQUESTS_PER_POOL, NODES_PER_POOL, MAX_POOL_SHARE = 500, 25_000, 0.25
 # Up to this many requested models are looked up by a broadcast, so that no other forest is shuffled.
 MAX_BROADCAST_MODELS = 100_000
 
@@ -80,7 +83,8 @@ def answer_requests(requests: DataFrame, models: DataFrame, feature_names: Seque
         values = F.transform(F.lit(list(feature_names)), lambda name: F.try_element_at(record, name))
         return F.transform(values, lambda value: F.when(json_type(value) == "double", value.cast("double")))
 
-    facts = [F.array_size("forest").alias("trees"), signature_inputs("signature").alias("inputs")]
+    nodes = F.expr("aggregate(forest, 0L, (total, tree) -> total + array_size(tree)) AS nodes")
+    facts = [F.array_size("forest").alias("trees"), nodes, signature_inputs("signature").alias("inputs")]
     targets = addressable_models(models, facts)
     parsed = (
         lookup(_once(requests), targets, ["model_uri"], ["request_id"])
@@ -101,9 +105,9 @@ def answer_requests(requests: DataFrame, models: DataFrame, feature_names: Seque
              WHEN exists(flatten(samples), value -> value IS NULL) THEN 'a feature is missing or no number' END"""
     outcome = "IF(reason IS NULL, 'ok', IF(trees > 0, 'bad_input', 'no_model')) AS outcome"
     judged = parsed.withColumn("reason", F.expr(reason))
-    judged = materialize(judged.selectExpr("request_id", "model_id", outcome, "reason", "samples"))
+    judged = materialize(judged.selectExpr("request_id", "model_id", outcome, "reason", "samples", "nodes"))
     answered = _classify_requests(judged.where("reason IS NULL").drop("reason"), models, len(feature_names))
-    return answered.unionByName(judged.where("reason IS NOT NULL").drop("samples"), allowMissingColumns=True)
+    return answered.unionByName(judged.where("reason IS NOT NULL").drop("samples", "nodes"), allowMissingColumns=True)
 
 
 def count_answers(rows: DataFrame, features: Sequence[str], models: DataFrame) -> DataFrame:
@@ -158,24 +162,44 @@ def classify_with_production_model(
 
 
 def _classify_requests(requests: DataFrame, models: DataFrame, width: int) -> DataFrame:
-    """Replace ``samples`` by ``predictions``. A model gets as many salts as its share of the requests calls for."""
+    """Replace ``samples``, and the number of ``nodes`` in the model's forest, by ``predictions``.
 
-    def classify(group: pa.Table, model: pa.Table) -> pa.Table:
+    A model gets as many salts as its share of the requests calls for. Handing a group to Python costs
+    far more than a few votes do, so small forests with few requests are pooled and walked together.
+    """
+
+    def classify(group: pa.Table, sent: pa.Table) -> pa.Table:
         samples = group["samples"].combine_chunks()
-        labels, _ = StoredForest(model["forest"][0]).vote(samples.flatten().flatten().to_numpy().reshape(-1, width))
+        records = samples.flatten().flatten().to_numpy().reshape(-1, width)
+        asked = group["model_id"].combine_chunks().dictionary_encode()
+        if len(asked.dictionary) <= 1:
+            labels, _ = StoredForest(sent["forest"][0]).vote(records)
+        else:
+            forests = sent["forest"].take(pc.index_in(asked.dictionary, sent["id"])).combine_chunks()
+            labels = vote_by_forest(forests, asked.indices.take(samples.value_parent_indices()).to_numpy(), records)
         predictions = pa.ListArray.from_arrays(samples.offsets, labels)
-        return group.drop_columns(["samples", "salt"]).append_column("predictions", predictions)
-
-    demand = materialize(requests.groupBy("model_id").agg(F.ceil(F.count("*") / REQUESTS_PER_GROUP).alias("salts")))
-    if demand.count() <= MAX_BROADCAST_MODELS:
+        return group.select(["request_id", "model_id", "outcome"]).append_column("predictions", predictions)
+
+    share = f"greatest(count(*) / {REQUESTS_PER_POOL}, max(nodes) / {NODES_PER_POOL})"
+    salts = F.ceil(F.count("*") / REQUESTS_PER_GROUP).alias("salts")
+    pool_share = F.expr(f"IF({share} <= {MAX_POOL_SHARE}, {share}, NULL) AS pool_share")
+    demand = materialize(requests.groupBy("model_id").agg(salts, pool_share))
+    requested, pools = demand.selectExpr("count(*)", "coalesce(ceil(sum(pool_share)), 1)").first()
+    if requested <= MAX_BROADCAST_MODELS:
         demand = F.broadcast(demand)
         salted = requests.join(demand, "model_id")
     else:
         salted = lookup(requests, demand, ["model_id"], ["request_id"])
-    salted = salted.selectExpr(*requests.columns, "pmod(xxhash64(request_id), salts) AS salt")
-    salt = "explode(sequence(0, salts - 1)) AS salt"
-    forests = models.join(demand, "model_id").selectExpr("model_id AS id", "forest", salt)
-    groups = salted.groupBy("model_id", "salt").cogroup(forests.groupBy("id", "salt"))
+
+    def group_key(model_id: str, salt: str) -> list[str]:
+        part = f"IF(pool_share IS NULL, {salt}, pmod(xxhash64({model_id}), {pools})) AS part"
+        return [f"IF(pool_share IS NULL, {model_id}, NULL) AS sole_model", part]
+
+    request_key = group_key("model_id", "pmod(xxhash64(request_id), salts)")
+    salted = salted.selectExpr("request_id", "model_id", "outcome", "samples", *request_key)
+    copies = models.join(demand, "model_id").withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    forests = copies.selectExpr("model_id AS id", "forest", *group_key("model_id", "salt"))
+    groups = salted.groupBy("sole_model", "part").cogroup(forests.groupBy("sole_model", "part"))
     schema = "request_id bigint, model_id string, outcome string, predictions array<bigint>"
     return groups.applyInArrow(classify, schema)
 

@@ -44,6 +44,24 @@ def test_votes_equal_those_of_walking_each_tree_alone(monkeypatch, walks, count)
     assert list(zip(*StoredForest(pa.scalar(trees)).vote(samples))) == expected
 
 
+@pytest.mark.parametrize("walks", [1, 50, 2**16])
+def test_forests_walked_together_vote_as_each_does_alone(monkeypatch, walks):
+    monkeypatch.setattr(forest_vote, "WALKS_PER_STEP", walks)
+    generator = np.random.default_rng(1)
+    forests = pa.array([[random_tree(generator, splits) for splits in range(trees)] for trees in (4, 1, 2, 12, 7)])
+    samples, asked = generator.choice([*range(10), np.inf], (300, 2)), generator.integers(5, size=300)
+    expected = [StoredForest(forests[number]).vote(sample[None])[0][0] for number, sample in zip(asked, samples)]
+    assert forest_vote.vote_by_forest(forests, asked, samples).tolist() == expected
+
+
+def test_a_broken_tree_takes_no_answer_from_the_next_forest():
+    tree = random_tree(np.random.default_rng(0), 1)
+    # Made up for the test: the first tree has lost its leaves.
+    forests = pa.array([[tree[:1]], [tree]])
+    with pytest.raises(IndexError):
+        forest_vote.vote_by_forest(forests, np.array([0]), np.zeros((1, 2)))
+
+
 def test_equal_rows_from_all_partitions_meet_for_one_walk(spark):
     rows = spark.range(0, 600, 1, 6).selectExpr("double(id % 3) AS x", "0D AS y")
     versions = make_table(spark, MODEL_VERSIONS, [("Bloom", 1, "m", "r", "Production", "READY", [], at(0), at(0))])

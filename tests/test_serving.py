@@ -1,5 +1,9 @@
 """Resolving, checking and answering scoring requests."""
 
+import pyarrow as pa
+import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+
 from modelyard.jobs import scoring
 from modelyard.operators import serving
 from modelyard.operators.labeled import LabeledLayout
@@ -118,6 +122,40 @@ def test_a_huge_forest_at_a_hot_address_is_never_joined_onto_rows(spark, output,
         assert tuples(scored, "id", "prediction") == [(n, 4095 * (n % 2)) for n in range(300)]
 
 
+def test_small_models_share_calls_to_python_but_large_and_busy_ones_do_not(spark, monkeypatch):
+    apply = PandasCogroupedOps.applyInArrow
+
+    def naming_groups(groups, classify, schema):
+        def named(group, sent):
+            return classify(group, sent).set_column(2, "outcome", pa.repeat(str(group["request_id"][0]), len(group)))
+
+        return apply(groups, named, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", naming_groups)
+    forests = {f"small{n}": [[leaf(n)]] for n in range(1200)} | {"large": [[leaf(1)]] * 10_000, "busy": [[leaf(1)]]}
+    models = make_table(spark, MODELS, [model(name, forest, run_id=name) for name, forest in forests.items()])
+    requests = ask(spark, *[(f"runs:/{name}/model", '[{"x": 1, "y": 1}]') for name in [*forests, *["busy"] * 4500]])
+    answers = serving.answer_requests(requests, models, FEATURES)
+    groups = [names for _, names in answers.groupBy("outcome").agg({"model_id": "collect_set"}).collect()]
+    assert sorted(names for names in groups if len(names) == 1) == [["busy"]] * 3 + [["large"]]
+    assert len(groups) == 7 and max(map(len, groups)) <= serving.REQUESTS_PER_POOL
+
+
+@pytest.mark.parametrize("most_broadcast", [0, serving.MAX_BROADCAST_MODELS])
+def test_pooled_models_answer_only_their_own_requests_despite_repeats_and_nulls(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(serving, "MAX_BROADCAST_MODELS", most_broadcast)
+    stored = [model(f"m{n}", [stump(n % 2, float(n), -n, n)] * (n % 3 + 1), run_id=str(n)) for n in range(20)]
+    models = make_table(spark, MODELS, stored * 2 + [model("none", None)])
+    payload = '[{"x": 5, "y": 10}, {"x": 99, "y": 99}]'
+    asked = [(n or None, f"runs:/{n}/model", payload, at(0)) for n in range(20)]
+    odd = [(20, "runs:/r/model", payload, at(0)), (21, None, payload, None), (22, "runs:/1/model", None, at(0))]
+    answers = serving.answer_requests(make_table(spark, REQUESTS, asked * 2 + odd), models, FEATURES)
+    expected = [(n or None, "ok", [-n if (5, 10)[n % 2] <= n else n, n]) for n in range(20)]
+    failed = [(20, "no_model", None), (21, "no_model", None), (22, "bad_input", None)]
+    assert tuples(answers, "request_id", "outcome", "predictions") == expected + failed
+    assert serving.answer_requests(ask(spark), models, FEATURES).isEmpty()
+
+
 def test_a_rerun_answers_no_request_twice(spark, output):
     models = make_table(spark, MODELS, [model("m", [[leaf(1)]])])
     requests = ask(spark, ("runs:/r/model", '[{"x": 1, "y": 1}]'), ("nowhere", "[]"))
