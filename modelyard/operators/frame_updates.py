@@ -8,7 +8,7 @@ from modelyard.functions.times import hour_of, week_of
 from modelyard.operators.framing import feature_names, prepare_frame
 from modelyard.operators.joins import lookup
 from modelyard.operators.series import SeriesLayout
-from modelyard.runtime.scratch import Scratch
+from modelyard.runtime.scratch import Scratch, materialize
 from modelyard.storage.table import DELETED, WEEK
 
 # A rebuild starts from the last complete reading that is this much older than the arrivals. That is
@@ -19,13 +19,19 @@ MAX_NAMED_SERIES = 1000
 
 
 def frame_changes(
-    stored: DataFrame, readings: DataFrame, arrivals: DataFrame, layout: SeriesLayout, scratch: Scratch
+    stored: DataFrame,
+    readings: DataFrame,
+    arrivals: DataFrame,
+    layout: SeriesLayout,
+    scratch: Scratch,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """The upserts and deletions that turn ``stored`` into the frame of ``readings``.
 
     ``arrivals`` are those of the readings that ``stored`` has not seen. Only their series are
     prepared again, and only from the first hour that they can have changed. Both tables are scanned
     from a literal date on, so one that is partitioned by week keeps its earlier folders unread.
+    A rebuild never starts from an arrival, so if the other readings are given as ``known``, only they are searched.
     """
     if not layout.keys:
         raise ValueError("Updating a frame needs a series key; give a single series a constant one.")
@@ -37,7 +43,8 @@ def frame_changes(
         moment = F.lit(since).cast(rows.schema[column].dataType)
         return F.col(WEEK) >= since if WEEK in rows.columns else as_column(column) >= moment
 
-    recent = layout.dated(readings.where(is_recent(readings, layout.time)))
+    known = readings if known is None else known
+    recent = layout.dated(known.where(is_recent(known, layout.time)))
     scope = scratch.store(_rebuild_scope(recent, touched, layout))
     whole = scope.where("read_from IS NULL").select(keys[0]).limit(MAX_NAMED_SERIES + 1).toArrow()[0].to_pylist()
 
@@ -51,8 +58,10 @@ def frame_changes(
         return rows.select(*row_key, F.struct(*feature_names(layout), "target").alias(name))
 
     sources = lookup(layout.dated(needed(readings, layout.time)), scope, keys, layout.order, "inner")
+    # Preparing a frame takes three passes, each of which would repeat the scan and the lookup.
+    sources = materialize(sources.where(f"read_from IS NULL OR {time} >= read_from").drop("read_from", "rebuild_from"))
     return (
-        in_scope(prepare_frame(sources.where(f"read_from IS NULL OR {time} >= read_from"), layout), "new")
+        in_scope(prepare_frame(sources, layout), "new")
         .join(in_scope(needed(stored, "hour_start"), "old"), row_key, "full")
         .where("NOT (new <=> old)")
         .select(*row_key, "new.*", F.col("new").isNull().alias(DELETED))

@@ -46,10 +46,12 @@ def monitor_degradation(
     status = Table(spark, f"{output}/model_status", key=model_key)
 
     def revise(events: DataFrame, batch_id: int) -> None:
-        new = materialize(_by_hour(events, keys))
+        new = materialize(_by_hour(events, keys).selectExpr("*", "date(hour_start) AS day"))
         append_once(parts, new, batch_id)
-        touched = parts.read_partitions_of(new).join(new.select(day_key).distinct(), day_key, "left_semi")
-        totals = materialize(error_totals(_pairs(_by_hour(touched, keys), keys), [*day_key, "model_id"]))
+        # Every step up to the totals stays within one day of a series, so they share one shuffle and one sort.
+        hours = _by_hour(parts.read_partitions_of(new).repartition(*day_key), day_key)
+        touched = hours.join(new.select(day_key).distinct(), day_key, "left_semi")
+        totals = materialize(error_totals(_pairs(touched, day_key), [*day_key, "model_id"]))
         days.upsert(totals)
 
         starts = totals.selectExpr(*model_key, "day AS first_day")
@@ -79,8 +81,7 @@ def _events(forecasts: DataFrame, readings: DataFrame, layout: SeriesLayout) ->
 def _by_hour(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge events, or parts made of them: per hour, one row for the readings and one for each model."""
     merged = ("sum(total) AS total", "sum(readings) AS readings", "max(forecast) AS forecast")
-    hours = events.groupBy(*keys, "hour_start", "model_id").agg(*map(F.expr, merged))
-    return hours.selectExpr("*", "date(hour_start) AS day")
+    return events.groupBy(*keys, "hour_start", "model_id").agg(*map(F.expr, merged))
 
 
 def _pairs(hours: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -78,6 +78,18 @@ def spoil_files(folder: str | Path) -> None:
         path.write_bytes(bytes(path.stat().st_size))
 
 
+def counting(rows):
+    """The same rows, and an accumulator of how many are read from them over all passes."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def plan_text(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -10,7 +10,7 @@ from modelyard.operators.framing import prepare_frame
 from modelyard.runtime.scratch import Scratch, materialize
 from modelyard.storage.table import DELETED
 from tests.readings import LAYOUT, SCHEMA, learnable_readings, messy_readings, numbered
-from tests.support import AS_IF_LARGE, INF, assert_same_rows, at, make_table, settings, stopped_at, tuples
+from tests.support import AS_IF_LARGE, INF, assert_same_rows, at, counting, make_table, settings, stopped_at, tuples
 
 
 def test_a_rerun_replaces_the_frame(spark, output):
@@ -65,6 +65,14 @@ def test_late_readings_insert_update_and_delete_only_what_they_affect(spark):
     ]
 
 
+def test_readings_are_scanned_once_to_find_where_a_rebuild_starts_and_once_to_rebuild(spark):
+    rows = numbered(learnable_readings(1, 100, 0))
+    stored, late = prepare_frame(make_table(spark, SCHEMA, rows[:-1]), LAYOUT), make_table(spark, SCHEMA, rows[-1:])
+    readings, read = counting(make_table(spark, SCHEMA, rows))
+    assert tuples(frame_changes(stored, readings, late, LAYOUT, Scratch(spark)), "hour_start") == [(at(99),)]
+    assert read.value == 2 * len(rows)
+
+
 def test_each_split_of_the_tensors_can_be_read_alone(spark, output):
     samples = frames.export_tensors(make_table(spark, SCHEMA, numbered(learnable_readings(1, 11, 0))), LAYOUT, output)
     test_files = [path for path in samples.inputFiles() if "/split=test/" in path]
