stream_prepare_series: skip history that a batch does not need

Symptom: Every batch that brought a new meter scanned all stored readings three times, so reads grew with the age of the stream.
Evidence: On the large input the last batch read 3.55 million rows three times to use 1.3 million. Its filter was an OR of the week folder and the meter, which prunes neither folders nor row groups.
Fix: Scan recent weeks and the named meters' earlier weeks apart, so both filters are pushed down. The batch and the readings to rebuild stay checkpointed as in 3f7bdef, but the batch is stored first again, which restores the earlier rounding of means. refresh_frame_late_rows shares the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 872 -> 1002 s, shuffle 6.71 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.30 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3902 -> 4050 s, shuffle 40.30 -> 40.29 GB, spill 5.64 -> 5.42 GB, read 31.75 -> 19.38 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 941 -> 906 MB; with hot keys, at 1 GB of input CPU 868 -> 976 s, shuffle 6.33 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -19,19 +19,13 @@ MAX_NAMED_SERIES = 1000
 
 
 def frame_changes(
-    stored: DataFrame,
-    readings: DataFrame,
-    arrivals: DataFrame,
-    layout: SeriesLayout,
-    scratch: Scratch,
-    known: DataFrame | None = None,
+    stored: DataFrame, readings: DataFrame, arrivals: DataFrame, layout: SeriesLayout, scratch: Scratch
 ) -> DataFrame:
     """The upserts and deletions that turn ``stored`` into the frame of ``readings``.
 
     ``arrivals`` are those of the readings that ``stored`` has not seen. Only their series are
     prepared again, and only from the first hour that they can have changed. Both tables are scanned
     from a literal date on, so one that is partitioned by week keeps its earlier folders unread.
-    A rebuild never starts from an arrival, so if the other readings are given as ``known``, only they are searched.
     """
     if not layout.keys:
         raise ValueError("Updating a frame needs a series key; give a single series a constant one.")
@@ -43,15 +37,18 @@ def frame_changes(
         moment = F.lit(since).cast(rows.schema[column].dataType)
         return F.col(WEEK) >= since if WEEK in rows.columns else as_column(column) >= moment
 
-    known = readings if known is None else known
-    recent = layout.dated(known.where(is_recent(known, layout.time)))
+    recent = layout.dated(readings.where(is_recent(readings, layout.time)))
     scope = scratch.store(_rebuild_scope(recent, touched, layout))
     whole = scope.where("read_from IS NULL").select(keys[0]).limit(MAX_NAMED_SERIES + 1).toArrow()[0].to_pylist()
 
     def needed(rows: DataFrame, column: str) -> DataFrame:
         if len(whole) > MAX_NAMED_SERIES:
             return rows
-        return rows.where(is_recent(rows, column) | (F.col(keys[0]).isin(whole) if whole else F.lit(False)))
+        lately, named = is_recent(rows, column), F.col(keys[0]).isin(whole) if whole else F.lit(False)
+        if WEEK not in rows.columns:
+            return rows.where(lately | named)
+        # An OR of a folder's week and a stored column skips neither folders nor row groups, so each gets its own scan.
+        return rows.where(lately).union(rows.where(~lately & named))
 
     def in_scope(frame: DataFrame, name: str) -> DataFrame:
         rows = frame.join(scope, keys).where("rebuild_from IS NULL OR hour_start >= rebuild_from")

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from modelyard.functions.times import week_of
 from modelyard.jobs.frames import frame_table
 from modelyard.operators.frame_updates import frame_changes
 from modelyard.operators.framing import prepare_frame
 from modelyard.operators.series import SeriesLayout
 from modelyard.runtime.scratch import Scratch, materialize
-from modelyard.storage.table import WEEK, Table, by_week
-from modelyard.streaming.sinks import append_once, has_batch, run_stream
+from modelyard.storage.table import Table, by_week
+from modelyard.streaming.sinks import append_once, run_stream
 
 
 def keep_frame(readings: DataFrame, layout: SeriesLayout, output: str, interval: str | None = None) -> DataFrame:
@@ -23,16 +22,13 @@ def keep_frame(readings: DataFrame, layout: SeriesLayout, output: str, interval:
     frame = frame_table(readings.sparkSession, output, layout)
 
     def absorb(arrivals: DataFrame, batch_id: int) -> None:
-        # The batch is read once and written last, so that it need not be read back from its weekly files.
+        # Every pass over the batch would otherwise read it from the stream's source again.
         arrivals = materialize(arrivals)
-        new = arrivals.withColumn(WEEK, week_of(layout.time))
-        known = received.scan() if received.exists() else new.limit(0)
-        so_far = known if has_batch(received, batch_id) else known.unionByName(new)
+        append_once(received, arrivals, batch_id)
         if frame.exists():
             with Scratch(frame.spark) as scratch:
-                frame.upsert(frame_changes(frame.scan(), so_far, arrivals, layout, scratch, known))
+                frame.upsert(frame_changes(frame.scan(), received.scan(), arrivals, layout, scratch))
         else:
-            frame.replace(prepare_frame(so_far, layout))
-        append_once(received, arrivals, batch_id)
+            frame.replace(prepare_frame(received.read(), layout))
 
     return run_stream(layout.dated(readings), absorb, frame, interval)

@@ -1,16 +1,30 @@
 """Stored frames: writing, refreshing and exporting."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
 from modelyard.jobs import frames
+from modelyard.operators import frame_updates
 from modelyard.operators.audits import NonFiniteError
 from modelyard.operators.frame_updates import frame_changes
 from modelyard.operators.framing import prepare_frame
 from modelyard.runtime.scratch import Scratch, materialize
-from modelyard.storage.table import DELETED
+from modelyard.storage.table import DELETED, WEEK, Table, by_week
 from tests.readings import LAYOUT, SCHEMA, learnable_readings, messy_readings, numbered
-from tests.support import AS_IF_LARGE, INF, assert_same_rows, at, counting, make_table, settings, stopped_at, tuples
+from tests.support import (
+    AS_IF_LARGE,
+    INF,
+    assert_same_rows,
+    at,
+    counting,
+    make_table,
+    plan_text,
+    settings,
+    stopped_at,
+    tuples,
+)
 
 
 def test_a_rerun_replaces_the_frame(spark, output):
@@ -73,6 +87,31 @@ def test_readings_are_scanned_once_to_find_where_a_rebuild_starts_and_once_to_re
     assert read.value == 2 * len(rows)
 
 
+def test_earlier_weeks_are_scanned_only_for_the_series_that_need_them(spark, output):
+    silent, new, steady = 1, 2, 3
+    early = [(silent, at(0), 1.0, 0.0), (silent, at(1), None, 0.0), (None, at(0), 9.0, 9.0), (steady, None, 9.0, 9.0)]
+    early += [(steady, at(hour), 4.0, 0.0) for hour in (0, 1, 900, 999)]
+    late = [(silent, at(1000), 3.0, 0.0), (new, at(999), 5.0, 0.0), (new, at(1000), 6.0, 0.0)]
+    rows = numbered([*early, *late, (None, at(1000), 9.0, 9.0), (steady, at(1000), 7.0, 0.0)])
+    rows.append(rows[-1])
+    readings = Table(spark, f"{output}/readings", ["meter_id"], by_week("dt"))
+    readings.replace(make_table(spark, SCHEMA, rows))
+    frame, arrivals = frames.frame_table(spark, output, LAYOUT), make_table(spark, SCHEMA, rows[len(early) :])
+    frame.replace(prepare_frame(make_table(spark, SCHEMA, rows[: len(early)]), LAYOUT))
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with mock.patch.object(frame_updates, "materialize", lambda sources: sources):
+            changes = frame_changes(frame.scan(), readings.scan(), arrivals, LAYOUT, Scratch(spark))
+        scans = [line for line in plan_text(changes).splitlines() if "FileScan" in line and WEEK in line]
+    filters = [scan.split("PartitionFilters")[1].split("PushedFilters") for scan in scans]
+    assert filters and all(">=" in folders or "In(meter_id, [1,2])" in row_groups for folders, row_groups in filters)
+    assert tuples(changes, "meter_id", "hour_start", "target", DELETED) == [
+        (silent, at(1), 2.0, False),
+        (new, at(1000), 6.0, False),
+        (steady, at(1000), 7.0, False),
+    ]
+
+
 def test_each_split_of_the_tensors_can_be_read_alone(spark, output):
     samples = frames.export_tensors(make_table(spark, SCHEMA, numbered(learnable_readings(1, 11, 0))), LAYOUT, output)
     test_files = [path for path in samples.inputFiles() if "/split=test/" in path]
