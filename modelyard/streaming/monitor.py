stream_degradation_monitor: pair and total each day in one shuffle

Symptom: Keeping the models' errors current shuffled about ten times the size of the input.
Evidence: On the large input each batch shuffled its hourly parts to pick the touched days, to merge hours and to pair them, at 16 to 29 MB a time, and then shuffled the daily totals.
Fix: Partition the parts once by series and day, which serves all four steps, as begun in 3f7bdef. A list of days within the broadcast limit is applied before that shuffle and a larger one after the pairing, so the parts are sorted only once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 755 s, shuffle 6.02 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 337 -> 271 MB; at 6 GB of input CPU 3195 -> 2867 s, shuffle 38.22 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 8.86 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 861 -> 944 s, shuffle 5.83 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 337 -> 272 MB.

@@ -18,6 +18,7 @@ from modelyard.operators.regression import (
 )
 from modelyard.operators.series import SeriesLayout
 from modelyard.runtime.scratch import materialize
+from modelyard.runtime.sizing import fits_broadcast
 from modelyard.storage.table import WEEK, Table, by_week
 from modelyard.streaming.sinks import append_once, run_stream
 
@@ -48,10 +49,8 @@ def monitor_degradation(
     def revise(events: DataFrame, batch_id: int) -> None:
         new = materialize(_by_hour(events, keys).selectExpr("*", "date(hour_start) AS day"))
         append_once(parts, new, batch_id)
-        # Every step up to the totals stays within one day of a series, so they share one shuffle and one sort.
-        hours = _by_hour(parts.read_partitions_of(new).repartition(*day_key), day_key)
-        touched = hours.join(new.select(day_key).distinct(), day_key, "left_semi")
-        totals = materialize(error_totals(_pairs(touched, day_key), [*day_key, "model_id"]))
+        pairs = _pairs_of_days(parts.read_partitions_of(new), new.select(day_key).distinct())
+        totals = materialize(error_totals(pairs, [*day_key, "model_id"]))
         days.upsert(totals)
 
         starts = totals.selectExpr(*model_key, "day AS first_day")
@@ -84,6 +83,22 @@ def _by_hour(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return events.groupBy(*keys, "hour_start", "model_id").agg(*map(F.expr, merged))
 
 
+def _pairs_of_days(parts: DataFrame, touched: DataFrame) -> DataFrame:
+    """The pairs of the ``touched`` days of each series.
+
+    Merging parts, pairing them and totalling their errors all stay within such a day, so they share one shuffle.
+    """
+    day_key = touched.columns
+
+    def paired(rows: DataFrame) -> DataFrame:
+        return _pairs(_by_hour(rows.repartition(*day_key), day_key), day_key)
+
+    if fits_broadcast(touched):
+        return paired(parts.join(touched, day_key, "left_semi"))
+    # A merge join keeps only the order of its own keys; ahead of the pairing, it would cost a second sort.
+    return paired(parts).join(touched, day_key, "left_semi")
+
+
 def _pairs(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
     actual = F.expr("max(total / readings)").over(Window.partitionBy(*keys, "hour_start"))
     paired = hours.withColumns({"target": actual, "prediction": F.col("forecast.predicted")})
